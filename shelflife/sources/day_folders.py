@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from shelflife.functions.keys import quoted
 from shelflife.operators.counts import counted
-from shelflife.session import in_parallel
 from shelflife.sources import files
 
 _APPEND = "append"
@@ -84,9 +83,9 @@ class DayFolders:
         if missing := sorted(set(days) - set(self.days())):
             raise MissingDayError(f"{self.path} has no folder for {', '.join(map(str, missing))}")
         alike = defaultdict(list)
-        for day, schema in zip(days, in_parallel(self.spark, self._schema_of, days)):
-            alike[tuple(schema)].append(day)
-        scans = [self._scan(same_days, T.StructType(list(fields))) for fields, same_days in alike.items()]
+        for day in days:
+            alike[files.parquet_layout(self.spark, self.location(day))].append(day)
+        scans = [self._scan(same_days, self._schema_of(same_days[0])) for same_days in alike.values()]
         conformed = map(conform, scans) if conform else scans
         return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), conformed)
 

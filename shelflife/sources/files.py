@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+def java_class(spark: SparkSession, name: str) -> JavaClass:
+    """A class of the session's JVM, for the few things that PySpark has no wrapper for."""
+    return JavaClass(name, spark._jvm._gateway_client)
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    hadoop_path = java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -27,8 +34,23 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below ``folder`` that match the glob ``pattern``, relative to ``folder``."""
     file_system, glob = _resolve(spark, f"{glob_escape(folder)}/{pattern}")
     depth = pattern.count("/") + 1
-    found = file_system.globStatus(glob) or []
-    return sorted("/".join(found[index].getPath().toString().split("/")[-depth:]) for index in range(len(found)))
+    paths = java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(glob))
+    # Joined in the JVM, which saves three calls into it for each path.
+    found = java_class(spark, "org.apache.commons.lang3.StringUtils").joinWith("\n", paths) if paths else ""
+    return sorted("/".join(path.split("/")[-depth:]) for path in found.splitlines())
+
+
+def parquet_layout(spark: SparkSession, folder: str) -> str | None:
+    """The physical schema of one Parquet file below ``folder``, as text. It takes one footer and no Spark job."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    prefix, listing = file_system.makeQualified(hadoop_path).toString(), file_system.listFiles(hadoop_path, True)
+    while listing.hasNext():
+        path = listing.next().getPath()
+        if not re.search(r"/[_.]", path.toString().removeprefix(prefix)):
+            reader = java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+            with closing(reader.open(file_system.getConf(), path)) as file:
+                return file.getFileMetaData().getSchema().toString()
+    return None
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

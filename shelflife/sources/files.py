@@ -34,10 +34,8 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below ``folder`` that match the glob ``pattern``, relative to ``folder``."""
     file_system, glob = _resolve(spark, f"{glob_escape(folder)}/{pattern}")
     depth = pattern.count("/") + 1
-    paths = java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(glob))
-    # Joined in the JVM, which saves three calls into it for each path.
-    found = java_class(spark, "org.apache.commons.lang3.StringUtils").joinWith("\n", paths) if paths else ""
-    return sorted("/".join(path.split("/")[-depth:]) for path in found.splitlines())
+    paths = (status.getPath().toString() for status in file_system.globStatus(glob) or [])
+    return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
 def parquet_layout(spark: SparkSession, folder: str) -> str | None:

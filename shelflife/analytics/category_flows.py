@@ -15,7 +15,7 @@ from shelflife.session import checkpoint
 
 def monthly_moves(history: DataFrame) -> DataFrame:
     """Moves and moving products per month and pair of categories. Gaining or losing a category is a move too."""
-    versions = in_version_order(history, PRODUCT).with_previous("before", F.struct("category")).rows
+    versions = in_version_order(history, PRODUCT, ["category"]).with_previous("before", F.struct("category")).rows
     moves = versions.where(F.col("before").isNotNull() & differs(F.col("before.category"), F.col("category")))
     return moves.groupBy(
         month_start(F.col("valid_from")).alias("month_start"),

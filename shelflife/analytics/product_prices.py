@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflife.functions.clock import MICROS_PER_DAY, epoch_micros, midnight, month_start, run_timestamp
+from shelflife.functions.clock import MICROS_PER_DAY, micros, midnight, month_start, run_timestamp
 from shelflife.functions.keys import differs, same_values
 from shelflife.operators.asof import join_in_force
 from shelflife.operators.ordered import OrderedGroups
@@ -17,9 +17,11 @@ from shelflife.operators.versions import in_version_order
 from shelflife.schemas import PRODUCT
 from shelflife.session import materialize
 
+_LOOKBACK_MICROS = 30 * MICROS_PER_DAY
 
-def _with_old_price(history: DataFrame) -> OrderedGroups:
-    return in_version_order(history, PRODUCT).with_previous("old_price", F.col("price"))
+
+def _with_old_price(history: DataFrame, *columns: str) -> OrderedGroups:
+    return in_version_order(history, PRODUCT, ["price", *columns]).with_previous("old_price", F.col("price"))
 
 
 def edits_with_versions(edits: DataFrame, history: DataFrame) -> DataFrame:
@@ -48,8 +50,8 @@ def time_weighted_prices(history: DataFrame, until: datetime | date) -> DataFram
         .where(start < end)
         .withColumn("months_in", F.explode(months))
         .withColumn("month_start", F.add_months(month_start(start), F.col("months_in")))
-        .withColumn("from", epoch_micros(F.greatest(start, midnight(month))))
-        .withColumn("micros", epoch_micros(F.least(end, midnight(F.add_months(month, 1)))) - F.col("from"))
+        .withColumn("from", micros(F.greatest(start, midnight(month))))
+        .withColumn("micros", micros(F.least(end, midnight(F.add_months(month, 1)))) - F.col("from"))
     )
     covered = F.sum(F.col("micros").cast("double"))
     return (
@@ -67,7 +69,7 @@ def time_weighted_prices(history: DataFrame, until: datetime | date) -> DataFram
 def top_movers(history: DataFrame, places: int = 10) -> DataFrame:
     """The largest single changes between positive prices in each category, rises and cuts alike."""
     old, new = F.col("old_price"), F.col("price")
-    changes = _with_old_price(history).rows.where((old > 0) & (new > 0) & (old != new))
+    changes = _with_old_price(history, "category").rows.where((old > 0) & (new > 0) & (old != new))
     # With the filter on the row number, each task keeps only its own best before the shuffle by category.
     place = F.row_number().over(Window.partitionBy("category").orderBy(F.desc("factor"), "scd_id"))
     ranked = changes.withColumn("factor", F.greatest(old, new) / F.least(old, new)).withColumn("place", place)
@@ -89,23 +91,30 @@ def checked_price_cuts(history: DataFrame) -> DataFrame:
     A sliding minimum costs Spark the length of the window for every row. So time is cut into blocks of 30 days, which
     makes any window the end of one block and the start of the next: two running minimums, one backward, one forward.
     """
-    block_length = timedelta(days=30) // timedelta(microseconds=1)
-    versions = _with_old_price(history)
+    halves = _with_old_price(history).regrouped(_half_windows, ["forward", "block"], ["position", "is_ending", "scd_id"])
+    lowest = (
+        halves.with_running_min("lowest", F.col("ended_price"))
+        .rows.where(F.col("cut").isNotNull())
+        .select("product_id", "scd_id", "cut.*", "lowest")
+        .groupBy("scd_id", "product_id", "cut_at", "old_price", "new_price")
+        .agg(F.min("lowest").alias("lowest_30d"))
+    )
+    return lowest.withColumn("is_new_low", F.col("new_price") < F.col("lowest_30d"))
+
+
+def _half_windows(versions: DataFrame) -> DataFrame:
+    """Place the end of each price, and each cut that asks about those, in the blocks of :func:`checked_price_cuts`."""
     price, old_price, at = F.col("price"), F.col("old_price"), F.col("at")
-    cut = F.struct("scd_id", F.col("valid_from").alias("cut_at"), "old_price", price.alias("new_price"))
+    cut = F.struct(F.col("valid_from").alias("cut_at"), "old_price", price.alias("new_price"))
     # Each row stands for the moment at which the previous version's price ends.
-    endings = versions.rows.where(old_price > 0).select(
-        "product_id",
-        "scd_id",
-        "old_price",
-        epoch_micros(F.col("valid_from")).alias("at"),
-        F.when((price > 0) & (price < old_price), cut).alias("cut"),
+    endings = versions.where(old_price > 0).withColumns(
+        {"at": micros(F.col("valid_from")), "cut": F.when((price > 0) & (price < old_price), cut)}
     )
 
-    def entry(forward: bool, moment, ended_price, asking):
+    def entry(forward: bool, moment: Column, ended_price: Column, asking: Column) -> Column:
         return F.struct(
             F.lit(forward).alias("forward"),
-            (moment - F.pmod(moment, block_length)).alias("block"),
+            (moment - moment % _LOOKBACK_MICROS).alias("block"),
             (moment if forward else -moment).alias("position"),
             ended_price.alias("ended_price"),
             asking.alias("cut"),
@@ -114,23 +123,14 @@ def checked_price_cuts(history: DataFrame) -> DataFrame:
     entries = F.array(
         entry(True, at, old_price, F.col("cut")),
         entry(False, at, old_price, F.lit(None)),
-        entry(False, at - block_length, F.lit(None), F.col("cut")),
+        entry(False, at - _LOOKBACK_MICROS, F.lit(None), F.col("cut")),
     )
     # A price that ends exactly as the window opens is outside it, so at equal times the question sorts first.
-    points = (
+    return (
         endings.select("product_id", "scd_id", F.inline(entries))
         .withColumn("is_ending", F.col("ended_price").isNotNull())
         .where(F.col("is_ending") | F.col("cut").isNotNull())
     )
-    halves = versions.regrouped(points, ["forward", "block"], ["position", "is_ending", "scd_id"])
-    lowest = (
-        halves.with_running_min("lowest", F.col("ended_price"))
-        .rows.where(F.col("cut").isNotNull())
-        .select("product_id", "cut.*", "lowest")
-        .groupBy("scd_id", "product_id", "cut_at", "old_price", "new_price")
-        .agg(F.min("lowest").alias("lowest_30d"))
-    )
-    return lowest.withColumn("is_new_low", F.col("new_price") < F.col("lowest_30d"))
 
 
 def price_outliers(products: DataFrame, spreads: float = 3.0) -> DataFrame:
@@ -151,7 +151,7 @@ def price_lifetimes(history: DataFrame) -> DataFrame:
     price, day = F.struct("price"), F.col("valid_from").cast("date")
     observed_until = history.dropna(subset="product_id").agg(F.max(day)).scalar()
     spells = (
-        in_version_order(history, PRODUCT)
+        in_version_order(history, PRODUCT, ["price", "category"])
         .with_previous("previous", price)
         .where(differs(F.col("previous"), price))
         .with_next("ended_on", day)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelflife.functions.keys import differs
 from shelflife.operators.calendar import adjacent_days
 from shelflife.operators.components import edges_from_shared_values, least_connected
+from shelflife.operators.skew import lookup_join
 from shelflife.session import materialize
 
 
@@ -62,13 +63,9 @@ def relisted_groups(dumps: DataFrame, linked_by: tuple[str, ...] = ("title", "im
     """Every id with the least id and the size of its group: all ids that chains of shared titles or images connect."""
     listings = materialize(dumps.dropna(subset="id").select("id", *linked_by).distinct())
     marks = listings.select("id", F.posexplode(F.array(*linked_by)).alias("field", "mark")).where(F.col("mark") != "")
-    links = least_connected(edges_from_shared_values(marks, "id", ["field", "mark"]))
+    links = least_connected(edges_from_shared_values(marks, "id", ["field", "mark"])).toDF("id", "group_id")
 
-    sizes = links.groupBy(F.col("parent").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
-    grouped = (
-        listings.select("id")
-        .distinct()
-        .join(links, F.col("id") == F.col("child"), "left")
-        .select("id", F.coalesce("parent", "id").alias("group_id"))
-    )
-    return grouped.join(sizes, "group_id", "left").select("id", "group_id", "group_size").fillna({"group_size": 1})
+    sizes = links.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
+    members = lookup_join(links, sizes, ["group_id"]).unionByName(sizes.withColumn("id", F.col("group_id")))
+    grouped = listings.select("id").distinct().join(members, "id", "left")
+    return grouped.withColumn("group_id", F.coalesce("group_id", "id")).fillna({"group_size": 1})

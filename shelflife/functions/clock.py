@@ -36,12 +36,13 @@ def midnight(day: Column) -> Column:
 
 def whole_seconds(moment: Column) -> Column:
     """``moment`` without its fraction of a second. ``date_trunc`` would take it through the session zone."""
-    return moment - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), moment) % 1)
+    return moment - _fraction(_elapsed(moment))
 
 
-def epoch_micros(moment: Column) -> Column:
-    """Microseconds from the start of 1970 to ``moment``."""
-    return ((moment - run_timestamp(date(1970, 1, 1))).cast("decimal(18,6)") * 1_000_000).cast("long")
+def micros(moment: Column) -> Column:
+    """``moment`` as a number of microseconds since a fixed origin, for exact arithmetic."""
+    elapsed = _elapsed(moment)
+    return elapsed.cast("long") * 1_000_000 + (_fraction(elapsed) * 1_000_000).cast("long")
 
 
 def iso_timestamp(moment: Column) -> Column:
@@ -59,3 +60,12 @@ def iso_date(text: Column) -> Column:
 def month_start(moment: Column) -> Column:
     """The first day of the month of a date or timestamp."""
     return F.trunc(moment.cast("date"), "month")
+
+
+def _elapsed(moment: Column) -> Column:
+    """The interval since the year 1. It is never negative, so truncating it rounds down."""
+    return moment - run_timestamp(date.min)
+
+
+def _fraction(interval: Column) -> Column:
+    return interval - interval.cast("long").cast("interval second")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelflife.models import features
 from shelflife.operators.counts import collect_small
+from shelflife.session import materialize
 
 _MAX_CATEGORIES = 50_000
 # The model has a weight per category and word and travels with every task; the vocabulary shrinks to fit.
@@ -23,6 +24,7 @@ def predict_categories(products: DataFrame) -> DataFrame:
         "category",
         features.words("title", "description").alias("terms"),
     )
+    described = materialize(described)
     training = described.where(F.col("split") == "train")
     categories = sorted(row[0] for row in collect_small(training.select("category").distinct(), _MAX_CATEGORIES, "categories"))
     if len(categories) < 2:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.models import features
+from shelflife.session import materialize
 
 # Few enough terms for the normal equations, which take one pass over the data instead of one per iteration.
 _TERMS = 1024
@@ -32,6 +33,7 @@ def predict_prices(products: DataFrame) -> DataFrame:
         F.when(is_rated, F.col("rating_rate")).otherwise(0.0).alias("stars"),
         F.log1p(F.greatest("rating_count", F.lit(0))).alias("log_reviews"),
     )
+    described = materialize(described)
     is_training = F.col("split") == "train"
     lowest, highest = described.where(is_training).agg(F.min("price"), F.max("price")).first()
     if lowest == highest:

@@ -11,6 +11,7 @@ from shelflife.functions.keys import all_of, has_key
 from shelflife.operators.dimension import VERSION_ORDER
 from shelflife.operators.ordered import OrderedGroups
 from shelflife.operators.scd2 import in_force_at
+from shelflife.operators.skew import salted
 from shelflife.session import materialize
 
 _SCANNED_VERSIONS = 512
@@ -57,6 +58,7 @@ def join_in_force(
 
 
 def _scan_versions(probes: DataFrame, versions: DataFrame, keys: list[str]) -> DataFrame:
+    probes, versions, keys = salted(probes, versions, keys)
     same_key = all_of(F.col(f"probes.{key}") == F.col(f"versions.{key}") for key in keys)
     joined = probes.alias("probes").join(versions.alias("versions"), same_key & in_force_at(F.col("_at")), "left")
     return joined.select("_id", "_event", "version")
@@ -91,7 +93,8 @@ def _search_versions(probes: DataFrame, versions: DataFrame, keys: list[str]) ->
 
 def _number_events(probes: DataFrame, versions: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """Events with their ``number`` from 0, and versions with the numbers from ``first`` up to ``end`` that they cover."""
-    bounds = versions.select(*keys, "version", F.posexplode(F.array("valid_from", "valid_to")).alias("_side", "_at"))
+    spans = versions.groupBy(*keys, "valid_from", "valid_to").agg(F.max("version").alias("version"))
+    bounds = spans.select(*keys, "version", F.posexplode(F.array("valid_from", "valid_to")).alias("_side", "_at"))
     points = probes.select(*keys, "_id", "_at").unionByName(bounds, allowMissingColumns=True)
     points = points.where(F.col("_at").isNotNull()).withColumns(
         {"_is_event": F.col("version").isNull(), "_version_id": F.col("version.scd_id")}

@@ -2,7 +2,7 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It needs about log(n)
 passes however long the chains are, and never has more edges than it started with. A node's neighbours are only ever
-aggregated or joined, so a hub with a third of all edges is spread over many tasks.
+aggregated or joined with salt, so a hub with a third of all edges is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelflife.operators.skew import lookup_join
 from shelflife.session import checkpoint
 
 
@@ -19,7 +20,7 @@ def edges_from_shared_values(marks: DataFrame, node: str, value: Sequence[str])
     """Edges (``child``, ``parent``) that connect the nodes sharing a ``value``: each to the least of them."""
     hubs = marks.groupBy(*value).agg(F.min(node).alias("parent"), F.max(node).alias("_last"))
     shared = hubs.where(F.col("parent") < F.col("_last"))
-    edges = marks.join(shared, list(value)).select(F.col(node).alias("child"), "parent")
+    edges = lookup_join(marks, shared, value).select(F.col(node).alias("child"), "parent")
     return edges.where(F.col("child") > F.col("parent"))
 
 
@@ -30,7 +31,7 @@ def least_connected(edges: DataFrame) -> DataFrame:
     """
     edges = checkpoint(edges.distinct())
     while not _are_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
     return edges
 
 
@@ -42,8 +43,8 @@ def _ends(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's children to its least parent, if it has one."""
-    least = edges.groupBy(F.col("child").alias("node")).agg(F.min("parent").alias("least"))
-    moved = edges.join(least, F.col("parent") == F.col("node"), "left")
+    least = edges.groupBy("child").agg(F.min("parent")).toDF("parent", "least")
+    moved = lookup_join(edges, least, ["parent"], "left")
     return moved.select("child", F.coalesce("least", "parent").alias("parent"))
 
 
@@ -51,7 +52,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node and all its parents to the least of those parents."""
     least = edges.groupBy("child").agg(F.min("parent").alias("least"))
     moved = F.when(F.col("parent") == F.col("least"), F.col("child")).otherwise(F.col("parent"))
-    return edges.join(least, "child").select(moved.alias("child"), F.col("least").alias("parent")).distinct()
+    return lookup_join(edges, least, ["child"]).select(moved.alias("child"), F.col("least").alias("parent")).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -1,24 +1,26 @@
 """One row per key, chosen the same way whatever the order of the input.
 
-Rows are compared column by column, nulls lowest and text by code point. The choice is an aggregate, so a key that
-floods the input is cut down to one row per task before anything is shuffled.
+Rows are compared column by column, nulls lowest and text by code point. A key that floods the input is cut down to one
+row per task before anything is shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """``keys`` and the columns ``by`` of each key's greatest row. Null keys form a group like any other."""
-    return rows.groupBy(*keys).agg(F.max(F.struct(*by)).alias("_kept")).select(*keys, "_kept.*")
+    """Each key's greatest row in the order ``by``, which should leave no ties. Null keys are a group like any other."""
+    # Spark plans a filter on the row number as a partial limit before the shuffle and a final one after it.
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, by)))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
 def keep_greatest_with_counts(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """:func:`keep_greatest` with each key's number of rows (``copies``) and of different rows (``variants``)."""
+    """The columns ``by`` of each key's greatest row, its number of rows (``copies``) and of different ``variants``."""
     variants = rows.groupBy(*keys, *by).agg(F.count("*").alias("copies"))
     kept = variants.groupBy(*keys).agg(
         F.max(F.struct(*by)).alias("_kept"), F.sum("copies").alias("copies"), F.count("*").alias("variants")

@@ -1,8 +1,8 @@
 """Ordered window functions that stay parallel when one key holds a large share of the rows.
 
-A plain window sends all rows of a key to one task. :class:`OrderedGroups` first looks for keys that are too large for
-that. If there are none, it is a plain window. Otherwise it cuts those keys into consecutive slices, runs the window in
-each slice, and carries one summary row per slice across the cuts. Where the cuts fall never changes the result.
+A plain window sends all rows of a key to one task. :class:`OrderedGroups` uses one for ordinary keys only. Hot keys are
+range-partitioned into consecutive slices; the window runs in each slice, and one summary row per slice is carried
+across the cuts. Where the cuts fall never changes the result.
 """
 
 from __future__ import annotations
@@ -13,52 +13,45 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelflife.functions.keys import all_of, same_values
-from shelflife.session import checkpoint
+from shelflife.functions.keys import same_values
+from shelflife.operators import skew
+from shelflife.session import materialize
 
-HOT_KEY_ROWS_SETTING = "spark.shelflife.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 100_000
-_MAX_CUTS = 4096
-_PROBES_PER_HOT_KEY = 100
-_PROBES_PER_SLICE = 25
-_SLICE, _UNSLICED = "_slice", -1
-_EXACT_TIMES = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
+_SLICE = "_slice"
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by ``keys`` and sorted, ascending, by ``order``, which should leave no ties within a group."""
 
-    _rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    is_sliced: bool
+    _ordinary: DataFrame
+    _sliced: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Runs one job over the key columns, so give it a scan or a stored result, not a long computation."""
-        cuts = _cut_points(rows, keys, order)
-        if cuts is not None:
-            # Without the explicit repartition Spark would be content with an earlier partitioning by the key alone.
-            rows = rows.withColumn(_SLICE, _slice_number(cuts, keys, order)).repartition(*keys, _SLICE)
-        return cls(rows, tuple(keys), tuple(order), cuts is not None)
+        """Looks for hot keys at once and stores their rows, so select the needed columns first."""
+        is_hot = skew.hot_keys(rows, keys)
+        if is_hot is None:
+            return cls(tuple(keys), tuple(order), rows)
+        return cls(tuple(keys), tuple(order), rows.where(~is_hot), _cut(rows.where(is_hot), [*keys, *order]))
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_SLICE)
+        return self._ordinary if self._sliced is None else self._ordinary.unionByName(self._sliced.drop(_SLICE))
 
-    def regrouped(self, rows: DataFrame, subkeys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Finer groups, in another order, of ``rows`` derived from these. Parts of small groups need no second look."""
+    def regrouped(
+        self, derive: Callable[[DataFrame], DataFrame], subkeys: Sequence[str], order: Sequence[str]
+    ) -> OrderedGroups:
+        """Finer groups, in another order, of what ``derive`` makes of each row. Ordinary keys need no new shuffle."""
         keys = (*self.keys, *subkeys)
-        if self.is_sliced:
-            return OrderedGroups.of(checkpoint(rows), keys, order)
-        return OrderedGroups(rows, keys, tuple(order), False)
+        sliced = None if self._sliced is None else _cut(derive(self._sliced.drop(_SLICE)), [*keys, *order])
+        return OrderedGroups(keys, tuple(order), derive(self._ordinary), sliced)
 
-    def where(self, condition: Column | str) -> OrderedGroups:
-        return replace(self, _rows=self._rows.where(condition))
+    def where(self, condition: Column) -> OrderedGroups:
+        sliced = None if self._sliced is None else self._sliced.where(condition)
+        return replace(self, _ordinary=self._ordinary.where(condition), _sliced=sliced)
 
     def with_previous(self, name: str, value: Column) -> OrderedGroups:
         """Add ``value`` as the row before has it; null in a group's first row."""
@@ -80,79 +73,49 @@ class OrderedGroups:
         """Number each group's rows from 1, in 64 bits."""
         return self.with_running_sum(name, F.lit(1))
 
-    def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *([_SLICE] if self.is_sliced else [])).orderBy(*self.order)
+    def with_total(self, name: str, value: Column) -> OrderedGroups:
+        """Add the sum of ``value`` over the row's whole group."""
+        group = Window.partitionBy(*self.keys)
+        return self._with(name, F.sum(value).over(group), carry=F.sum(F.sum(value)).over(group), finish=F.col("_carry"))
+
+    def _window(self, *subkeys: str) -> WindowSpec:
+        return Window.partitionBy(*self.keys, *subkeys).orderBy(*self.order)
+
+    def _slices(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(_SLICE)
 
     def _with_neighbour(self, name: str, value: Column, shift: Callable, edge: Callable) -> OrderedGroups:
-        if not self.is_sliced:
-            return replace(self, _rows=self._rows.withColumn(name, shift(value).over(self._window())))
         # In a box, a neighbour's null can be told from having no neighbour in the slice.
         boxed = F.struct(value.alias("value"))
-        rows = self._with_carry(edge(boxed, F.struct(*self.order)), lambda edges, slices: shift(edges).over(slices))
-        neighbour = F.coalesce(shift(boxed).over(self._window()), F.col("_carry"))["value"]
-        return replace(self, _rows=rows.withColumn(name, neighbour).drop("_carry"))
+        return self._with(
+            name,
+            shift(value).over(self._window()),
+            carry=shift(edge(boxed, F.struct(*self.order))).over(self._slices()),
+            finish=F.coalesce(shift(boxed).over(self._window(_SLICE)), F.col("_carry"))["value"],
+        )
 
     def _with_running(self, name: str, value: Column, total: Callable, combine: Callable) -> OrderedGroups:
-        so_far = total(value).over(self._window().rowsBetween(Window.unboundedPreceding, 0))
-        if not self.is_sliced:
-            return replace(self, _rows=self._rows.withColumn(name, so_far))
-        rows = self._with_carry(
-            total(value), lambda totals, slices: total(totals).over(slices.rowsBetween(Window.unboundedPreceding, -1))
+        start = Window.unboundedPreceding
+        return self._with(
+            name,
+            total(value).over(self._window().rowsBetween(start, 0)),
+            carry=total(total(value)).over(self._slices().rowsBetween(start, -1)),
+            finish=combine(total(value).over(self._window(_SLICE).rowsBetween(start, 0)), F.col("_carry")),
         )
-        return replace(self, _rows=rows.withColumn(name, combine(so_far, F.col("_carry"))).drop("_carry"))
 
-    def _with_carry(self, summary: Column, across: Callable[[Column, WindowSpec], Column]) -> DataFrame:
-        """Add ``_carry``: what ``across`` makes of the ``summary`` of the other slices of the row's key."""
+    def _with(self, name: str, plain: Column, carry: Column, finish: Column) -> OrderedGroups:
+        """Add ``plain`` for ordinary keys. Slices get ``finish``, which may use the aggregate ``carry`` as ``_carry``."""
+        ordinary = self._ordinary.withColumn(name, plain)
+        if self._sliced is None:
+            return replace(self, _ordinary=ordinary)
         slice_key = (*self.keys, _SLICE)
-        summaries = self._rows.where(F.col(_SLICE) != _UNSLICED).groupBy(*slice_key).agg(summary.alias("_summary"))
-        carry = across(F.col("_summary"), Window.partitionBy(*self.keys).orderBy(_SLICE))
-        # One row on either side of each cut, so at most 2 * _MAX_CUTS.
-        carries = F.broadcast(checkpoint(summaries.select(*slice_key, carry.alias("_carry"))))
-        joined = self._rows.alias("rows").join(carries.alias("carry"), same_values("rows", "carry", slice_key), "left")
-        return joined.select("rows.*", "_carry")
-
-
-def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """A sorted literal array of evenly spaced positions inside the hot keys, or ``None`` if no key is hot.
-
-    As in a range partitioner, a sample only places the cuts; every row is still processed.
-    """
-    hot_key_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _PROBES_PER_HOT_KEY / hot_key_rows)
-    probes = rows.select(*keys, *order).sample(fraction, seed=0)
-    sizes = probes.groupBy(*keys).agg(F.count("*").alias("_probes"))
-    hot = sizes.where(F.col("_probes") > fraction * hot_key_rows).orderBy(F.desc("_probes")).limit(_MAX_CUTS)
-    hot_probes = sum(row["_probes"] for row in hot.select("_probes").collect())
-    if not hot_probes:
-        return None
-
-    spacing = max(1, round(fraction * hot_key_rows * _PROBES_PER_SLICE / _PROBES_PER_HOT_KEY))
-    wanted = _MAX_CUTS * spacing
-    positions = (
-        probes.alias("probes")
-        .join(F.broadcast(hot).alias("hot"), same_values("probes", "hot", keys), "left_semi")
-        .sample(min(1.0, 0.95 * wanted / hot_probes), seed=1)
-        .limit(wanted)
-        .agg(F.sort_array(F.collect_list(F.struct(*keys, *order))).alias("all"))
-    )
-    cuts = positions.select(F.filter("all", lambda _, index: (index + 1) % spacing == 0).alias("cuts"))
-    as_text = cuts.select(F.to_json("cuts", _EXACT_TIMES)).first()[0]
-    return F.from_json(F.lit(as_text), cuts.schema["cuts"].dataType, _EXACT_TIMES)
-
-
-def _slice_number(cuts: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
-    """The number of cuts at or before the row, by binary search; ``_UNSLICED`` if none lies inside its key."""
-    here = F.struct(*keys, *order)
-    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(_MAX_CUTS.bit_length()))))
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= here, passed + stride).otherwise(passed)
-
-    def in_same_key(cut: Column) -> Column:
-        return cut.isNotNull() & all_of(cut[key].eqNullSafe(F.col(key)) for key in keys)
-
-    def finish(passed: Column) -> Column:
-        beside_a_cut = in_same_key(F.get(cuts, passed - 1)) | in_same_key(F.get(cuts, passed))
-        return F.when(beside_a_cut, passed).otherwise(_UNSLICED)
-
-    return F.aggregate(strides, F.lit(0), advance, finish)
+        carries = materialize(self._sliced.groupBy(*slice_key).agg(carry.alias("_carry"))).alias("carry")
+        joined = self._sliced.alias("rows").join(carries, same_values("rows", "carry", slice_key))
+        sliced = joined.select("rows.*", "_carry").withColumn(name, finish).drop("_carry")
+        return replace(self, _ordinary=ordinary, _sliced=sliced)
+
+
+def _cut(rows: DataFrame, sort_key: Sequence[str]) -> DataFrame:
+    """Number consecutive ranges of ``rows``. They are stored, because each evaluation would draw other bounds."""
+    ranges = rows.repartitionByRange(skew.spread(rows.sparkSession), *sort_key)
+    return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))

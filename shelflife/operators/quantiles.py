@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflife.functions.keys import same_values
 from shelflife.operators.ordered import OrderedGroups
 from shelflife.session import checkpoint
 
@@ -20,11 +19,11 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, shares: Ma
     and then summed up in order, in slices if need be.
     """
     counts = checkpoint(rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_rows")))
-    ranked = OrderedGroups.of(counts, keys, [value]).with_running_sum("_so_far", F.col("_rows")).rows
-    totals = counts.groupBy(*keys).agg(F.sum("_rows").alias("_total"))
-    joined = ranked.alias("ranked").join(totals.alias("totals"), same_values("ranked", "totals", keys))
-    quantiles = (
-        F.min(F.when(F.col("_so_far") * share.denominator >= F.col("_total") * share.numerator, F.col(value))).alias(name)
-        for name, share in shares.items()
-    )
-    return joined.select("ranked.*", "_total").groupBy(*keys).agg(*quantiles)
+    ranked = OrderedGroups.of(counts, keys, [value]).with_running_sum("_so_far", F.col("_rows"))
+    ranked = ranked.with_total("_total", F.col("_rows"))
+
+    def quantile(share: Fraction) -> Column:
+        is_reached = F.col("_so_far") * share.denominator >= F.col("_total") * share.numerator
+        return F.min(F.when(is_reached, F.col(value)))
+
+    return ranked.rows.groupBy(*keys).agg(*(quantile(share).alias(name) for name, share in shares.items()))

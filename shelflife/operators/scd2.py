@@ -15,6 +15,7 @@ from shelflife.functions.clock import run_timestamp
 from shelflife.functions.keys import differs, has_key, version_id
 from shelflife.operators.dedup import keep_greatest
 from shelflife.operators.dimension import VERSION_ORDER, Dimension
+from shelflife.operators.skew import lookup_join
 
 
 def open_versions(history: DataFrame) -> DataFrame:
@@ -28,9 +29,7 @@ def in_force_at(moment: Column) -> Column:
 
 def latest_versions(history: DataFrame, dimension: Dimension) -> DataFrame:
     """The last version of each key. Select the needed columns first: all of them are shuffled."""
-    others = [name for name in history.columns if name not in (*dimension.keys, *VERSION_ORDER)]
-    latest = keep_greatest(history.where(has_key(dimension.keys)), dimension.keys, [*VERSION_ORDER, *others])
-    return latest.select(*history.columns)
+    return keep_greatest(history.where(has_key(dimension.keys)), dimension.keys, VERSION_ORDER)
 
 
 def as_of(history: DataFrame, dimension: Dimension, moment: datetime | date) -> DataFrame:
@@ -98,13 +97,13 @@ def changed_versions(
 def add_versions(history: DataFrame, versions: DataFrame, dimension: Dimension) -> DataFrame:
     """``history`` with ``versions`` added, and every open row of their keys closed where the first of them begins.
 
-    Closed rows and rows without a key pass through without a shuffle. ``versions`` is used twice; persist it if it is
-    costly.
+    Closed rows and rows without a key pass through without a shuffle. ``versions`` is used twice, so store it first. If
+    it then turns out small, the open rows are not shuffled either.
     """
     keys = list(dimension.keys)
     can_close = F.col("valid_to").isNull() & has_key(keys)
     successors = versions.groupBy(*keys).agg(F.min("valid_from").alias("valid_to"))
-    reviewed = history.where(can_close).drop("valid_to").join(successors, keys, "left")
+    reviewed = lookup_join(history.where(can_close).drop("valid_to"), successors, keys, "left")
     return history.where(~can_close).unionByName(reviewed).unionByName(versions.select(*history.columns))
 
 

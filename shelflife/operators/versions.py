@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,19 +14,22 @@ from shelflife.operators.ordered import OrderedGroups
 from shelflife.operators.projection import lookup
 
 
-def in_version_order(history: DataFrame, dimension: Dimension) -> OrderedGroups:
-    """Each key's versions, oldest first. Rows without a key belong to no one and are left out."""
-    return OrderedGroups.of(history.where(has_key(dimension.keys)), dimension.keys, VERSION_ORDER)
+def in_version_order(history: DataFrame, dimension: Dimension, columns: Sequence[str]) -> OrderedGroups:
+    """Each key's versions, oldest first, with their identity and ``columns``. Rows without a key are left out."""
+    needed = dict.fromkeys([*columns, *dimension.keys, *VERSION_ORDER])
+    return OrderedGroups.of(history.where(has_key(dimension.keys)).select(*needed), dimension.keys, VERSION_ORDER)
 
 
 def versions_of_key(history: DataFrame, dimension: Dimension, key: Mapping[str, object]) -> DataFrame:
     """One key's versions, oldest first and numbered from 1 in ``version_no``."""
-    return in_version_order(lookup(history, key), dimension).with_row_number("version_no").rows.orderBy("version_no")
+    versions = in_version_order(lookup(history, key), dimension, history.columns)
+    return versions.with_row_number("version_no").rows.orderBy("version_no")
 
 
 def change_log(history: DataFrame, dimension: Dimension) -> DataFrame:
     """One row per version and tracked column that differs from the version before, with the old and new value."""
-    compared = in_version_order(history, dimension).with_previous("_before", dimension.tracked_values()).rows
+    versions = in_version_order(history, dimension, dimension.tracked)
+    compared = versions.with_previous("_before", dimension.tracked_values()).rows
     no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
     changes = []
     for name in dimension.tracked:
@@ -61,7 +64,7 @@ def defects(history: DataFrame, dimension: Dimension) -> DataFrame:
         "last_closed": ends.isNotNull() & next_start.isNull(),
         "no_change": F.col("_before").eqNullSafe(tracked),
     }
-    versions = in_version_order(history, dimension)
+    versions = in_version_order(history, dimension, [*dimension.tracked, "valid_to"])
     compared = versions.with_previous("_before", tracked).with_next("_next_start", F.col("valid_from")).rows
     broken = F.explode(F.array(*(F.when(condition, name) for name, condition in rules.items())))
     columns = ("scd_id", "defect", *dimension.keys, "valid_from")
@@ -77,7 +80,7 @@ def repair(history: DataFrame, dimension: Dimension) -> DataFrame:
     """
     tracked, start = dimension.tracked_values(), F.col("valid_from")
     repaired = (
-        in_version_order(history, dimension)
+        in_version_order(history, dimension, history.columns)
         .with_next("_next_start", start)
         .where(differs(F.col("_next_start"), start))
         .with_previous("_before", tracked)

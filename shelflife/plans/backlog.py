@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from shelflife import feed
 from shelflife.operators import scd2, timeline
-from shelflife.operators.calendar import day_table
+from shelflife.operators.calendar import day_table, days_of, is_one_of
 from shelflife.plans.staging import stage
 from shelflife.schemas import PRODUCT
-from shelflife.session import persisted
+from shelflife.session import materialize
 from shelflife.sources.tables import Table
 from shelflife.warehouse import Warehouse
 
@@ -60,6 +60,12 @@ def next_step(warehouse: Warehouse, days_per_load: int = DAYS_PER_LOAD) -> Step
     return next((Step(name, days) for name, days in due.items() if days), None)
 
 
+def missed_days(warehouse: Warehouse) -> list[date]:
+    """Days that landed only after later ones had been loaded. The backlog never goes back; a backfill takes them in."""
+    entered, reached = set(days_of(warehouse.ledger.read())), _last_day(warehouse.ledger)
+    return [day for day in warehouse.raw.products.days() if day < reached and day not in entered]
+
+
 def _last_day(table: Table) -> date:
     label = table.label
     return date.fromisoformat(label) if label else date.min
@@ -68,10 +74,9 @@ def _last_day(table: Table) -> date:
 def _snapshot_days(warehouse: Warehouse, days: list[date], label: str) -> None:
     """Staging shows only the last of the days, so the states in between are taken from their raw folders."""
     delivered = warehouse.raw.products.read_days(days, conform=feed.typed)
-    open_versions = warehouse.history.read_open()
-    observations = feed.as_snapshots(feed.daily_observations(delivered))
-    with persisted(timeline.versions_after(open_versions, observations, PRODUCT)) as versions:
-        warehouse.history.replace_open(scd2.add_versions(open_versions, versions, PRODUCT), label)
+    history, observations = warehouse.history, feed.as_snapshots(feed.daily_observations(delivered))
+    versions = materialize(timeline.versions_after(history.read_open(), observations, PRODUCT))
+    history.replace_recent(days[0], scd2.add_versions(history.read_recent(days[0]), versions, PRODUCT), label)
 
 
 def _enter_days(warehouse: Warehouse, days: list[date], label: str) -> None:
@@ -79,24 +84,22 @@ def _enter_days(warehouse: Warehouse, days: list[date], label: str) -> None:
     delivered = warehouse.raw.products.read_days(days, conform=feed.typed).select(
         "dt", F.lit(1).alias("raw_rows"), F.col("product_id").isNull().cast("int").alias("rejected_rows")
     )
-    bounds = warehouse.history.read().select(F.posexplode(F.array("valid_from", "valid_to")).alias("changed", "at"))
-    versions = bounds.dropna().select(F.to_date("at").alias("dt"), "changed", (1 - F.col("changed")).alias("opened"))
-    events = (
-        day_table(warehouse.spark, days)
-        .withColumn("is_due", F.lit(1))
-        .unionByName(delivered, allowMissingColumns=True)
-        .unionByName(versions, allowMissingColumns=True)
-    )
-    per_day = events.groupBy("dt").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in events.columns[1:]))
+    # A change closes one version and opens another. The versions opened beyond those are new products.
+    recent = warehouse.history.read_recent(days[0])
+    bounds = recent.select(F.posexplode(F.array("valid_from", "valid_to").cast("array<date>")).alias("changed", "dt"))
+    versions = bounds.where(is_one_of("dt", days)).withColumn("inserted", 1 - 2 * F.col("changed"))
+
+    events = warehouse.ledger.read()
+    for more in (day_table(warehouse.spark, days), delivered, versions):
+        events = events.unionByName(more, allowMissingColumns=True)
+    counts = ("raw_rows", "rejected_rows", "inserted", "changed")
+    per_day = events.groupBy("dt").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
 
     # One row per calendar day is left by now.
-    so_far = Window.orderBy("dt")
-    inserted = F.col("opened") - F.col("changed")
-    entries = per_day.withColumns(
-        {"inserted": inserted, "staged_rows": F.sum(inserted).over(so_far), "history_rows": F.sum("opened").over(so_far)}
-    )
-    ledger = warehouse.ledger
-    ledger.replace(ledger.read().union(entries.where("is_due = 1").select(*ledger.schema.names)), label)
+    so_far, inserted = Window.orderBy("dt"), F.col("inserted")
+    sizes = {"staged_rows": inserted, "history_rows": inserted + F.col("changed")}
+    entries = per_day.withColumns({name: F.sum(growth).over(so_far) for name, growth in sizes.items()})
+    warehouse.ledger.replace(entries, label)
 
 
 _ACTIONS: dict[str, Callable[..., object]] = {"upsert": stage, "snapshot": _snapshot_days, "ledger": _enter_days}

@@ -1,4 +1,7 @@
-"""Changes made to staging by hand. The next snapshot records them like any other."""
+"""Changes made to staging by hand. The next snapshot records them like any other.
+
+Both functions return the number of rows in staging afterwards.
+"""
 
 from __future__ import annotations
 
@@ -13,13 +16,13 @@ from shelflife.schemas import PRODUCT
 from shelflife.warehouse import Warehouse
 
 
-def update_products(warehouse: Warehouse, condition: Column | str, assignments: Mapping[str, object]) -> None:
+def update_products(warehouse: Warehouse, condition: Column | str, assignments: Mapping[str, object]) -> int:
     """``UPDATE`` the staging table. No other column changes, not even ``stg_updated_at``."""
-    warehouse.staging.replace(update_where(warehouse.staging.read(), condition, assignments))
+    return warehouse.staging.replace(update_where(warehouse.staging.read(), condition, assignments))
 
 
-def apply_price_edits(warehouse: Warehouse, edits: DataFrame) -> None:
+def apply_price_edits(warehouse: Warehouse, edits: DataFrame) -> int:
     """Give each product the ``new_price`` of its latest edit. A null clears the price; unknown products are ignored."""
-    latest = keep_greatest(edits, PRODUCT.keys, ["requested_at", "edit_id", "new_price"])
+    latest = keep_greatest(edits, PRODUCT.keys, ["requested_at", "edit_id"])
     prices = latest.select(*PRODUCT.keys, F.col("new_price").alias("price"))
-    warehouse.staging.replace(update_from(warehouse.staging.read(), prices, PRODUCT.keys))
+    return warehouse.staging.replace(update_from(warehouse.staging.read(), prices, PRODUCT.keys))

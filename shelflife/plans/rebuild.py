@@ -12,6 +12,7 @@ from shelflife.functions.clock import midnight
 from shelflife.operators import scd2, timeline, versions
 from shelflife.operators.calendar import days_of
 from shelflife.schemas import PRODUCT
+from shelflife.session import materialize
 from shelflife.sources.tables import PartitionedTable
 from shelflife.warehouse import Warehouse
 
@@ -31,7 +32,8 @@ def absorb_into_history(warehouse: Warehouse, dumps: DataFrame) -> None:
 
     A late row can split, move or remove versions, and which it does depends on observations that opened no version.
     Those are kept in a table of their own. Only the products in ``dumps`` are rebuilt, each from its earliest day in
-    them, and earlier days' observations are not read. Taking in the same rows again changes nothing.
+    them; earlier days' observations and earlier months' versions are not read. Taking in the same rows again changes
+    nothing.
     """
     observations, history = warehouse.observations(), warehouse.history
     if history.is_written and not observations.is_written:
@@ -44,7 +46,8 @@ def absorb_into_history(warehouse: Warehouse, dumps: DataFrame) -> None:
         return
     revised = feed.identified(feed.typed(dumps)).groupBy(*PRODUCT.keys).agg(midnight(F.min("dt")).alias("since"))
     recent = observations.read(day for day in observations.partitions() if day >= days[0].isoformat())
-    history.replace(timeline.splice(history.read(), feed.as_snapshots(recent), revised, PRODUCT))
+    spliced = timeline.splice(history.read_recent(days[0]), feed.as_snapshots(recent), materialize(revised), PRODUCT)
+    history.replace_recent(days[0], spliced)
 
 
 def record_observations(observations: PartitionedTable, dumps: DataFrame) -> list[date]:

@@ -17,6 +17,7 @@ from shelflife.plans.corrections import apply_price_edits
 from shelflife.queries.loading import scratch_warehouse
 from shelflife.schemas import PRODUCT
 from shelflife.sources.datasets import read_dataset
+from shelflife.warehouse import Warehouse
 
 _VERSION = (*PRODUCT.attributes, "valid_from", "valid_to")
 
@@ -62,9 +63,10 @@ def current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_history(spark: SparkSession, data_dir: str, product_id: int = 1) -> DataFrame:
     """One product's prices, oldest first."""
-    history = read_dataset(spark, data_dir, "product_history")
+    shown = ("scd_id", "price", "valid_from", "valid_to")
+    history = read_dataset(spark, data_dir, "product_history").select("product_id", *shown)
     numbered = versions.versions_of_key(history, PRODUCT, {"product_id": product_id})
-    return numbered.select("product_id", "version_no", "scd_id", "price", "valid_from", "valid_to")
+    return numbered.select("product_id", "version_no", *shown)
 
 
 def catalog_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2025, 11, 28, 12)) -> DataFrame:
@@ -93,14 +95,14 @@ def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of the whole feed, built in one pass."""
-    warehouse = scratch_warehouse(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
     rebuild.backfill_history(warehouse, read_dataset(spark, data_dir, "raw_products"))
     return warehouse.history.read().select("scd_id", "product_id", *_VERSION)
 
 
 def splice_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of the punctual rows after the late ones were spliced in, with each version's ``revision``."""
-    warehouse, dumps = scratch_warehouse(spark, data_dir), read_dataset(spark, data_dir, "raw_products")
+    warehouse, dumps = Warehouse.scratch(spark), read_dataset(spark, data_dir, "raw_products")
 
     def absorb(rows: DataFrame) -> DataFrame:
         rebuild.absorb_into_history(warehouse, rows)
@@ -126,4 +128,4 @@ def history_with_delistings(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as the logged loads and snapshots left it."""
     dumps, runs = read_dataset(spark, data_dir, "raw_products"), read_dataset(spark, data_dir, "job_runs")
-    return replay.replay_history(scratch_warehouse(spark, data_dir), dumps, runs).read()
+    return replay.replay_history(Warehouse.scratch(spark), dumps, runs).read()

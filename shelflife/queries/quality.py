@@ -6,8 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflife.analytics import audits, turnover
 from shelflife.operators import scd2, versions
+from shelflife.plans.smoke import fill_scratch_table
 from shelflife.schemas import PRODUCT
+from shelflife.sources.catalog import scan_table
 from shelflife.sources.datasets import read_dataset
+from shelflife.warehouse import Warehouse
+
+
+def catalog_table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the installation check reads back from its catalog table: a literal row, and each staged id and title."""
+    name = fill_scratch_table(Warehouse.scratch(spark), read_dataset(spark, data_dir, "stg_products"))
+    return scan_table(spark, name)
 
 
 def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:

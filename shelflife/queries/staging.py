@@ -16,6 +16,7 @@ from shelflife.plans.staging import stage
 from shelflife.queries.loading import scratch_warehouse
 from shelflife.schemas import PRODUCT
 from shelflife.sources.datasets import read_dataset
+from shelflife.warehouse import Warehouse
 
 
 def stage_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +28,7 @@ def stage_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_drifted_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """A staging table built from day folders of which some have their numbers as text."""
-    warehouse = scratch_warehouse(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
     typed, text = read_dataset(spark, data_dir, "raw_products"), read_dataset(spark, data_dir, "raw_products_text")
     # A day's folder has one schema, so a day that came both ways is landed as text, which loses nothing.
     has_text = is_one_of("dt", days_of(text))
@@ -57,7 +58,7 @@ def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     due = feed.typed(dumps.where(is_one_of("dt", days_of(dumps)[:1])))
     batch = feed.as_staged(keep_greatest(due, PRODUCT.keys, ["dt", *PRODUCT.attributes]))
     merged = upsert(read_dataset(spark, data_dir, "stg_products"), batch, PRODUCT.keys, action_column="merge_action")
-    return scratch_warehouse(spark, data_dir).materialize("stg", "merged_products", merged).read()
+    return Warehouse.scratch(spark).materialize("stg", "merged_products", merged).read()
 
 
 def update_where(spark: SparkSession, data_dir: str, product_id: int = 1, price: float = 1.23) -> DataFrame:

@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from shelflife import feed
 from shelflife.functions.keys import partition_key
 from shelflife.queries.loading import scratch_warehouse
+from shelflife.serving import SERVING_SUMMARY, ParquetStore
 from shelflife.sources.datasets import read_dataset, stream_dataset
 from shelflife.streaming import alerts, categories, ingest, products
+from shelflife.streaming.runner import await_all
+from shelflife.warehouse import Warehouse
 
 
 def stream_ingest_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product of every usable answer, landed exactly once, with the folder that it went to."""
-    warehouse = scratch_warehouse(spark, data_dir)
-    for stream in ingest.land_responses(stream_dataset(spark, data_dir, "api_responses"), warehouse):
-        stream.awaitTermination()
+    warehouse = Warehouse.scratch(spark)
+    await_all(ingest.land_responses(stream_dataset(spark, data_dir, "api_responses"), warehouse))
     landed = feed.with_plain_names(ingest.landed_products(warehouse))
     return landed.withColumn("partition_key", partition_key("products", F.col("dt"))).select(
         "response_id", "element_no", "partition_key", "id", "title", "price", "category", "rating_rate", "ingested_at"
@@ -25,7 +27,7 @@ def stream_ingest_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct observation of the feed, once."""
-    warehouse = scratch_warehouse(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
     products.deduplicate_feed(stream_dataset(spark, data_dir, "raw_products"), warehouse).awaitTermination()
     return products.distinct_feed(warehouse)
 
@@ -39,27 +41,27 @@ def stream_upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history that the streamed feed builds."""
-    warehouse = scratch_warehouse(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
     products.maintain_history(stream_dataset(spark, data_dir, "raw_products"), warehouse).awaitTermination()
     return warehouse.history.read().drop("scd_id", "stg_updated_at", "updated_at")
 
 
 def stream_daily_category_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category prices of each streamed dump."""
-    warehouse = scratch_warehouse(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
     categories.maintain_daily_prices(stream_dataset(spark, data_dir, "raw_products"), warehouse).awaitTermination()
     return warehouse.daily_prices.read()
 
 
 def stream_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category summary of the latest streamed row of each product."""
-    warehouse = scratch_warehouse(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
     categories.maintain_summary(stream_dataset(spark, data_dir, "raw_products"), warehouse).awaitTermination()
-    return warehouse.category_summary.read().drop("computed_at")
+    return ParquetStore(warehouse).read(SERVING_SUMMARY).drop("computed_at")
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed prices that are more than 20% below or 25% above the staged one."""
-    warehouse, staged = scratch_warehouse(spark, data_dir), read_dataset(spark, data_dir, "stg_products")
-    alerts.watch_prices(stream_dataset(spark, data_dir, "raw_products"), staged, warehouse).awaitTermination()
+    warehouse, staged = Warehouse.scratch(spark), read_dataset(spark, data_dir, "stg_products")
+    alerts.watch_prices(stream_dataset(spark, data_dir, "raw_products"), warehouse, products=staged).awaitTermination()
     return alerts.price_alerts(warehouse)

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,8 +23,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot join key is worth an extra shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Lets cached intermediate results have their partitions coalesced and split like any other stage.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A run over several days repeats more generated stages than the default of 100 keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -87,15 +84,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a block. Their lineage is kept, so a lost executor costs only time."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: columns can be pruned, and joins are planned on the true size."""
     folder = scratch_folder(rows.sparkSession, "step")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from contextlib import closing
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -70,8 +71,10 @@ class OwnFolders:
         file_system.mkdirs(hadoop_path)
         self._created.add(path)
 
-    def remove_all_but(self, needed: set[str]) -> None:
-        for path in self._created - needed:
-            file_system, hadoop_path = _resolve(self._spark, path)
-            file_system.delete(hadoop_path, True)
-        self._created &= needed
+    def remove_own(self, paths: Iterable[str]) -> None:
+        """Remove those of ``paths`` that are, or lie directly in, a folder of :meth:`create`."""
+        for path in paths:
+            if {path, path.rsplit("/", 1)[0]} & self._created:
+                file_system, hadoop_path = _resolve(self._spark, path)
+                file_system.delete(hadoop_path, True)
+                self._created.discard(path)

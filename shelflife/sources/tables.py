@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +30,8 @@ from shelflife.sources import catalog, files
 _FOLDER_NAME = re.compile(r"v(\d+)-(whole|parts)(?:-([\w.-]+))?")
 _CURRENT_FOLDER = "shelflife.folder"
 _PARTITION = "part"
+_OPEN = "open"
+_MONTH_LENGTH = len("2026-01")
 
 
 @dataclass(frozen=True, order=True)
@@ -76,9 +79,9 @@ class Table:
         return self._write(self._conformed(rows), "whole", label)
 
     def expired_folders(self) -> list[str]:
-        """Folders of failed and long-superseded writes that earlier processes left, for a retention job to remove."""
-        needed = self._needed_folders(self._completed())
-        return [path for path in map(self._path, self._started()) if path not in needed]
+        """The folders of failed and long-superseded writes. Those of other processes are left to a retention job."""
+        writes = self._completed()
+        return [self._path(write) for write in self._started() if write not in (writes[0], *writes[-2:])]
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*map(quoted, self.schema.names)).to(self.schema)
@@ -96,20 +99,19 @@ class Table:
     def _completed(self) -> list[_Write]:
         return self._find("v*/_SUCCESS")
 
-    def _next_number(self) -> int:
-        return self._started()[-1].number + 1
-
-    def _write(self, rows: DataFrame, scope: str, label: str | None) -> int:
+    def _write(self, rows: DataFrame, scope: str, label: str | None, subfolders: Iterable[str] = ()) -> int:
         before = self._completed()
-        write = _Write(self._next_number(), scope, label or before[-1].label)
+        write = _Write(self._started()[-1].number + 1, scope, label or before[-1].label)
         if not _FOLDER_NAME.fullmatch(write.name):
             raise ValueError(f"a label may hold only letters, digits, dots and dashes: {label!r}")
         self._own_folders.create(self._path(write))
+        for name in subfolders:
+            files.make_folder(self.spark, f"{self._path(write)}/{name}")
         observed, count = counted(rows)
         writer = observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._path(write), mode="append", partitionBy=self._partition_column)
         self._publish([*before, write], before)
-        self._own_folders.remove_all_but(self._needed_folders([*before, write]))
+        self._own_folders.remove_own(self.expired_folders())
         return count.get["rows"]
 
     def _register(self) -> None:
@@ -144,14 +146,11 @@ class Table:
     def _alter(self, clause: str) -> None:
         self.spark.sql(f"ALTER TABLE {catalog.sql_name(self.name)} {clause}")
 
-    def _needed_folders(self, writes: list[_Write]) -> set[str]:
-        return {self._path(write) for write in [writes[0], *writes[-2:]]}
-
 
 class PartitionedTable(Table):
     """A table of which a write can replace some partitions and leave the files of the others alone.
 
-    In the catalog it has one more column, ``part``, holding the text of ``partition_by``.
+    In the catalog it has one more column, ``part``, holding the date in ``partition_by`` as text.
     """
 
     _partition_column = _PARTITION
@@ -175,28 +174,40 @@ class PartitionedTable(Table):
     def replace(self, rows: DataFrame, label: str | None = None) -> int:
         return self._write(self._partitioned(rows), "whole", label)
 
-    def replace_partitions(self, rows: DataFrame, label: str | None = None) -> int:
-        """Replace, all at once, exactly the partitions that ``rows`` fall into. Returns the number of rows."""
-        return self._write(self._partitioned(rows), "parts", label)
+    def replace_partitions(self, rows: DataFrame, label: str | None = None, also: Iterable[str] = ()) -> int:
+        """Replace, all at once, the partitions that ``rows`` fall into and those in ``also``. Returns the row count."""
+        return self._write(self._partitioned(rows), "parts", label, [f"{_PARTITION}={value}" for value in also])
+
+    def expired_folders(self) -> list[str]:
+        writes = self._completed()
+        in_use = {*self._locations(writes).values(), *self._locations(writes[:-1] or writes).values()}
+        partly_used = {self._path(_last_whole(writes)), *(path.rsplit("/", 1)[0] for path in in_use)}
+        superseded = (path for write, _, path in self._stored_partitions() if self._path(write) in partly_used)
+        return sorted((set(super().expired_folders()) - partly_used) | (set(superseded) - in_use))
 
     def _partition_value(self) -> Column:
-        return F.col(self._partition_by).cast("string")
+        return F.col(self._partition_by).cast("date").cast("string")
 
     def _partitioned(self, rows: DataFrame) -> DataFrame:
         return self._conformed(rows).withColumn(_PARTITION, self._partition_value())
 
+    def _stored_partitions(self) -> list[tuple[_Write, str, str]]:
+        """Every partition folder there is, oldest first: its write, its value and its path."""
+        found = (path.split("/") for path in files.matching(self.spark, self.folder, f"v*/{_PARTITION}=*"))
+        return sorted(
+            (_Write.named(write), _value_of(partition), f"{self.folder}/{write}/{partition}")
+            for write, partition in found
+        )
+
     def _locations(self, writes: list[_Write]) -> dict[str, str]:
         """The folder of each partition: the latest one written since the table was last replaced whole."""
-        base = max(write for write in writes if write.scope == "whole")
-        current = {write.name: write for write in writes if write >= base}
-        found = (path.split(f"/{_PARTITION}=") for path in files.matching(self.spark, self.folder, f"v*/{_PARTITION}=*"))
-        ordered = sorted((current[name], value) for name, value in found if name in current)
-        return {unquote(value): f"{self._path(write)}/{_PARTITION}={value}" for write, value in ordered}
+        current = set(writes[writes.index(_last_whole(writes)) :])
+        return {value: path for write, value, path in self._stored_partitions() if write in current}
 
     def _repoint(self, writes: list[_Write], published: list[_Write] | None) -> None:
         if published is None:
             listed = self.spark.sql(f"SHOW PARTITIONS {catalog.sql_name(self.name)}").collect()
-            old = {unquote(row[0].removeprefix(f"{_PARTITION}=")): None for row in listed}
+            old = {_value_of(row[0]): None for row in listed}
         else:
             old = self._locations(published)
         new = self._locations(writes)
@@ -212,28 +223,38 @@ class PartitionedTable(Table):
         if dropped := old.keys() - new.keys():
             self._alter("DROP " + ", ".join(map(spec, dropped)))
 
-    def _needed_folders(self, writes: list[_Write]) -> set[str]:
-        partitions = [*self._locations(writes).values(), *self._locations(writes[:-1] or writes).values()]
-        last_whole = max(write for write in writes if write.scope == "whole")
-        return super()._needed_folders(writes) | {self._path(last_whole)} | {p.rsplit("/", 1)[0] for p in partitions}
-
 
 class HistoryTable(PartitionedTable):
-    """A type-2 history whose open versions are stored apart from the closed ones.
+    """A type-2 history, partitioned by the month in which versions were closed, with the open ones in ``open``.
 
-    Closed versions never change again, so a snapshot reads and rewrites only the open ones. Its cost follows the size
-    of the catalogue, however many years of history lie behind it.
+    A change can affect only versions that had not ended before it, so a snapshot or a late row leaves earlier months
+    alone. Its cost follows the size of the catalogue, however many years of history lie behind it.
     """
 
     def __init__(self, spark: SparkSession, name: str, folder: str, schema: T.StructType) -> None:
         super().__init__(spark, name, folder, schema, partition_by="valid_to")
 
     def read_open(self) -> DataFrame:
-        return self.read(["open"])
+        return self.read([_OPEN])
+
+    def read_recent(self, since: date) -> DataFrame:
+        """The open versions, and those closed in the month of ``since`` or later."""
+        return self.read(self._recent(since))
 
-    def replace_open(self, rows: DataFrame, label: str | None = None) -> int:
-        """Store the outcome of a snapshot: every version that was open, closed or not, and the new ones."""
-        return self.replace_partitions(rows, label)
+    def replace_recent(self, since: date, rows: DataFrame, label: str | None = None) -> int:
+        """Store ``rows`` in place of :meth:`read_recent`. None of them may end in an earlier month."""
+        return self.replace_partitions(rows, label, also=self._recent(since))
+
+    def _recent(self, since: date) -> list[str]:
+        return [value for value in self.partitions() if value == _OPEN or value >= since.isoformat()[:_MONTH_LENGTH]]
 
     def _partition_value(self) -> Column:
-        return F.when(F.col(self._partition_by).isNull(), "open").otherwise(f"closed-{self._next_number():06d}")
+        return F.coalesce(super()._partition_value().substr(1, _MONTH_LENGTH), F.lit(_OPEN))
+
+
+def _last_whole(writes: list[_Write]) -> _Write:
+    return max(write for write in writes if write.scope == "whole")
+
+
+def _value_of(partition: str) -> str:
+    return unquote(partition.removeprefix(f"{_PARTITION}="))

@@ -27,16 +27,21 @@ def stray_prices(prices: DataFrame, products: DataFrame, drop_below: float, rise
 
 def watch_prices(
     dumps: DataFrame,
-    products: DataFrame,
     warehouse: Warehouse,
+    every: str | None = None,
+    *,
+    products: DataFrame | None = None,
     drop_below: float = 0.8,
     rise_above: float = 1.25,
-    every: str | None = None,
 ) -> StreamingQuery:
-    """Append :func:`stray_prices` to :func:`price_alerts`, each once, however often it is delivered."""
+    """Append :func:`stray_prices` to :func:`price_alerts`, each once, however often it is delivered.
+
+    Prices are compared with ``products``, or else with the staging table as each batch finds it.
+    """
 
     def merge(batch: DataFrame, _: int) -> None:
-        alerts = stray_prices(batch, products, drop_below, rise_above)
+        staged = warehouse.staging.read() if products is None else products
+        alerts = stray_prices(batch, staged, drop_below, rise_above)
         append_unseen(_alert_folders(warehouse), alerts, _ALERT_KEY, batch)
 
     return for_each_batch(dumps.select(*_ALERT_KEY).dropna(), merge, warehouse, "price_alerts", every)

@@ -15,6 +15,7 @@ from shelflife.analytics.category_prices import daily_prices
 from shelflife.operators.calendar import is_one_of
 from shelflife.plans.rebuild import record_observations
 from shelflife.plans.summary import store_summary
+from shelflife.serving import ParquetStore
 from shelflife.streaming.products import keep_latest
 from shelflife.streaming.runner import for_each_batch
 from shelflife.warehouse import Warehouse
@@ -38,6 +39,6 @@ def maintain_summary(dumps: DataFrame, warehouse: Warehouse, every: str | None =
 
     def merge(batch: DataFrame, _: int) -> None:
         keep_latest(products, batch)
-        store_summary(warehouse, products.read())
+        store_summary(ParquetStore(warehouse), products.read())
 
     return for_each_batch(feed.typed(dumps), merge, warehouse, "category_summary", every)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelflife import feed, schemas
 from shelflife.operators.merge import upsert
 from shelflife.plans.rebuild import absorb_into_history
+from shelflife.plans.staging import set_aside_staged_without_id
 from shelflife.schemas import PRODUCT
 from shelflife.sources.day_folders import DayFolders
 from shelflife.sources.tables import Table
@@ -47,11 +48,12 @@ def maintain_staging(dumps: DataFrame, warehouse: Warehouse, every: str | None =
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         set_aside = warehouse.set_aside(f"streamed_without_id/batch={batch_id}").replace_days(feed.unidentified(batch))
+        without_id = set_aside.rows + set_aside_staged_without_id(warehouse)
         keep_latest(winners, batch)
         touched = winners.read().join(batch.select(*PRODUCT.keys).distinct(), list(PRODUCT.keys), "left_semi")
         stored = feed.identified(warehouse.staging.read())
         staged = warehouse.staging.replace(upsert(stored, feed.as_staged(touched), PRODUCT.keys, known_unique=True))
-        log.info("batch %d: %d rows without an id set aside, %d products staged", batch_id, set_aside.rows, staged)
+        log.info("batch %d: %d rows without an id set aside, %d products staged", batch_id, without_id, staged)
 
     return for_each_batch(feed.typed(dumps), merge, warehouse, "staging", every)
 

@@ -35,6 +35,17 @@ def for_each_batch(
     return start(stream.writeStream.foreachBatch(merge), warehouse, name, every)
 
 
+def await_all(streams: Sequence[StreamingQuery]) -> None:
+    """Wait for streams that belong together. If one fails, the others are stopped and its error is raised."""
+    running = list(streams)
+    try:
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
+    finally:
+        for stream in running:
+            stream.stop()
+
+
 def append_unseen(target: DayFolders, rows: DataFrame, identity: Sequence[str], batch: DataFrame) -> int:
     """Append those of ``rows``, derived from ``batch``, that are not stored yet. Only the batch's days are searched."""
     stored_days = set(target.days())

@@ -70,11 +70,6 @@ class Warehouse:
         """Prices and ratings per category, as each day's run found them."""
         return self.table("mart", "daily_prices", schemas.DAILY_PRICES)
 
-    @property
-    def category_summary(self) -> Table:
-        """Prices and ratings per category, now."""
-        return self.table("serving", "category_summary", schemas.CATEGORY_SUMMARY)
-
     @property
     def ledger(self) -> Table:
         """The row counts of each finished day of a backlog."""

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, settings
 
-from shelflife.operators.ordered import HOT_KEY_ROWS_SETTING
+from shelflife.operators.skew import HOT_KEY_ROWS_SETTING
 from shelflife.session import build_session
 from shelflife.warehouse import Warehouse
 from tests.support import session_settings

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -28,6 +30,22 @@ def frame(spark: SparkSession, rows: Iterable[tuple | dict], schema: T.StructTyp
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def evaluate(spark: SparkSession, expression: Callable[[Column], Column], values: list, data_type: str) -> list:
+    """What ``expression`` makes of each of ``values``, in their order."""
+    rows = frame(spark, enumerate(values), f"position int, value {data_type}")
+    return [result for _, result in tuples(rows.select("position", expression(F.col("value"))))]
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """``rows`` in a job that fails once it is running."""
+    return rows.repartition(2).where(F.assert_true(F.spark_partition_id() < 0, "planned failure").isNull())
+
+
+def files_under(folder: str) -> set[str]:
+    """The Parquet files below a local folder."""
+    return set(map(str, Path(urlparse(folder).path).rglob("*.parquet")))
+
+
 def write_datasets(folder: Path, **datasets: Iterable[tuple | dict]) -> Path:
     """A data folder with the given rows. The datasets not given are there too, empty."""
     folder.mkdir(exist_ok=True)

@@ -11,6 +11,7 @@ from shelflife.functions.clock import month_start
 from shelflife.functions.rounding import round_half_even, round_half_up
 from shelflife.operators.calendar import adjacent_days
 from shelflife.operators.conform import UNSIGNED_32
+from shelflife.operators.intervals import BLOCK, covering_blocks, numbers_in_block
 
 
 def _price_measures(rounded: Callable[[Column], Column]) -> list[Column]:
@@ -38,8 +39,9 @@ def summarize_categories(products: DataFrame) -> DataFrame:
 def prices_over_spans(spans: DataFrame, horizon: Column) -> DataFrame:
     """The measures of :func:`daily_prices` per category and integer ``step`` below ``horizon``.
 
-    A row counts in the steps from ``first`` up to but excluding ``end``, or for ever if that is null. Rows with the
-    same span are summed up before they are repeated, so the repetition does not grow with the number of products.
+    A row counts in the steps from ``first`` up to but excluding ``end``, or for ever if that is null. Rows are summed
+    up per span and then per block of steps, and only the blocks, about two for each step, are spread over their steps.
+    The cost therefore follows neither the number of products nor how long their prices last.
     """
     sums = {
         "rows": F.count("*"),
@@ -48,24 +50,25 @@ def prices_over_spans(spans: DataFrame, horizon: Column) -> DataFrame:
         "ratings": F.count("rating_rate"),
         "rating_sum": F.sum("rating_rate"),
     }
+    merged = [F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price")]
+    merged += [F.sum(name).alias(name) for name in sums]
+
     per_span = spans.groupBy("category", "first", "end").agg(
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
         *(total.alias(name) for name, total in sums.items()),
     )
-    last = F.least("end", horizon) - 1
-    steps = F.explode(F.when(F.col("first") <= F.col("last"), F.sequence("first", "last")))
-    return (
-        per_span.withColumn("last", last)
-        .withColumn("step", steps)
-        .groupBy("category", "step")
-        .agg(
-            F.sum("rows").alias("product_count"),
-            round_half_up(F.try_divide(F.sum("price_sum"), F.sum("prices"))).alias("avg_price"),
-            F.min("min_price").alias("min_price"),
-            F.max("max_price").alias("max_price"),
-            round_half_up(F.try_divide(F.sum("rating_sum"), F.sum("ratings"))).alias("avg_rating"),
-        )
+    bounded = per_span.withColumn("end", F.least("end", horizon))
+    per_block = covering_blocks(bounded, "first", "end").groupBy("category", *BLOCK).agg(*merged)
+    per_step = per_block.withColumn("step", F.explode(numbers_in_block())).groupBy("category", "step").agg(*merged)
+    return per_step.select(
+        "category",
+        "step",
+        F.col("rows").alias("product_count"),
+        round_half_up(F.try_divide("price_sum", "prices")).alias("avg_price"),
+        "min_price",
+        "max_price",
+        round_half_up(F.try_divide("rating_sum", "ratings")).alias("avg_rating"),
     )
 
 

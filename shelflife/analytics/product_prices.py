@@ -8,7 +8,15 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflife.functions.clock import MICROS_PER_DAY, micros, midnight, month_start, run_timestamp
+from shelflife.functions.clock import (
+    MICROS_PER_DAY,
+    SECONDS_PER_DAY,
+    micros,
+    midnight,
+    month_start,
+    run_timestamp,
+    seconds,
+)
 from shelflife.functions.keys import differs, same_values
 from shelflife.operators.asof import join_in_force
 from shelflife.operators.ordered import OrderedGroups
@@ -44,25 +52,21 @@ def edits_with_versions(edits: DataFrame, history: DataFrame) -> DataFrame:
 def time_weighted_prices(history: DataFrame, until: datetime | date) -> DataFrame:
     """Each product's mean price per month, weighted by how long each price held before ``until``."""
     start, end, month = F.col("valid_from"), F.least("valid_to", run_timestamp(until)), F.col("month_start")
-    months = F.sequence(F.lit(0), F.months_between(month_start(end), month_start(start)).cast("int"))
+    later_months = (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)
+    overlap = F.least(end, midnight(F.add_months(month, 1))) - F.greatest(start, midnight(month))
     pieces = (
         history.dropna(subset=["product_id", "price"])
         .where(start < end)
-        .withColumn("months_in", F.explode(months))
+        .withColumn("months_in", F.explode(F.sequence(F.lit(0), later_months)))
         .withColumn("month_start", F.add_months(month_start(start), F.col("months_in")))
-        .withColumn("from", micros(F.greatest(start, midnight(month))))
-        .withColumn("micros", micros(F.least(end, midnight(F.add_months(month, 1)))) - F.col("from"))
+        .where(midnight(month) < end)
+        .withColumn("seconds", seconds(overlap).cast("double"))
     )
-    covered = F.sum(F.col("micros").cast("double"))
-    return (
-        pieces.where(F.col("micros") > 0)
-        .groupBy("product_id", "month_start")
-        .agg(
-            (covered / MICROS_PER_DAY).alias("covered_days"),
-            (F.sum(F.col("price") * F.col("micros")) / covered).alias("avg_price"),
-            F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"),
-        )
+    return pieces.groupBy("product_id", "month_start").agg(
+        (F.sum("seconds") / SECONDS_PER_DAY).alias("covered_days"),
+        (F.sum(F.col("price") * F.col("seconds")) / F.sum("seconds")).alias("avg_price"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
     )
 
 

@@ -135,8 +135,7 @@ def _scripts(spark: SparkSession, options: Options) -> object:
 @_command("backlog", *_WAREHOUSE, "--days-per-load")
 def _backlog(spark: SparkSession, options: Options) -> object:
     """Load and snapshot every raw day that is due, resuming wherever the last run stopped."""
-    warehouse = _warehouse(spark, options)
-    return {"steps": backlog.run_backlog(warehouse, options.days_per_load), "missed": backlog.missed_days(warehouse)}
+    return {"steps": backlog.run_backlog(_warehouse(spark, options), options.days_per_load)}
 
 
 @_command("backfill", *_WAREHOUSE)
@@ -176,7 +175,7 @@ def _stream(spark: SparkSession, options: Options) -> None:
         await_all(land_responses(responses, warehouse, options.every))
     else:
         dumps = spark.readStream.schema(schemas.FEED).parquet(options.source)
-        _FEED_STREAMS[options.stream](dumps, warehouse, options.every).awaitTermination()
+        await_all(_FEED_STREAMS[options.stream](dumps, warehouse, options.every))
 
 
 @_command("history", "product_id", *_WAREHOUSE, *_RESULT)

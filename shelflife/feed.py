@@ -9,8 +9,9 @@ from pyspark.sql import types as T
 from shelflife import schemas
 from shelflife.functions.clock import iso_date, midnight
 from shelflife.functions.keys import has_key
-from shelflife.operators.dedup import keep_greatest
+from shelflife.operators.dedup import keep_greatest, keep_greatest_per_time
 from shelflife.operators.projection import project
+from shelflife.operators.timeline import changes_in
 from shelflife.schemas import PRODUCT
 
 # Landed files name nested fields by their path in the payload.
@@ -36,6 +37,11 @@ def typed(feed: DataFrame, count_failures_as: str | None = None) -> DataFrame:
     return project(feed, schemas.OBSERVATION, {"product_id": "id"} | _LANDED_NAMES, count_failures_as)
 
 
+def declared(landed: DataFrame) -> DataFrame:
+    """Landed rows with all the columns of the feed, in their declared types."""
+    return project(landed, schemas.FEED, _LANDED_NAMES)
+
+
 def identified(products: DataFrame) -> DataFrame:
     return products.where(has_key(PRODUCT.keys))
 
@@ -49,6 +55,16 @@ def daily_observations(feed: DataFrame) -> DataFrame:
     return keep_greatest(identified(typed(feed)), [*PRODUCT.keys, "dt"], PRODUCT.attributes)
 
 
+def timelines(feed: DataFrame) -> DataFrame:
+    """The :func:`daily_observations`, already arranged for windows over each product's days."""
+    return keep_greatest_per_time(identified(typed(feed)), PRODUCT.keys, "dt", PRODUCT.attributes)
+
+
+def changes(feed: DataFrame) -> DataFrame:
+    """Each product's first observation and those that changed it, as snapshots. The others add nothing to a history."""
+    return as_snapshots(changes_in(timelines(feed), PRODUCT, ["dt"]))
+
+
 def latest_observations(feed: DataFrame) -> DataFrame:
     """One row per product: the last of its :func:`daily_observations`."""
     return keep_greatest(identified(typed(feed)), PRODUCT.keys, ["dt", *PRODUCT.attributes])

@@ -6,9 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# An ASCII decimal between optional spaces. Groups: sign, whole digits, fraction digits, exponent.
-_DECIMAL = r"\A *+([+-]?)(?=\.?[0-9])([0-9]*+)(?:\.([0-9]*+))?(?:[eE]([+-]?[0-9]++))? *+\z"
+# An ASCII decimal between optional spaces.
+_DECIMAL = r"\A *+[+-]?(?=\.?[0-9])[0-9]*+(?:\.[0-9]*+)?(?:[eE][+-]?[0-9]++)? *+\z"
 _DECIMAL_WITHOUT_EXPONENT = r"\A *+[+-]?[0-9]++(?:\.[0-9]*+)? *+\z"
+_LONG_DIGITS = 19
 
 
 def text_to_double(text: Column) -> Column:
@@ -22,17 +23,19 @@ def text_to_long(text: Column) -> Column:
 
     The digits are cut as text. Going through a double would merge neighbouring ids above 2**53.
     """
-    sign, whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL, group) for group in (1, 2, 3, 4))
-    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    width = F.length(digits) - F.length(fraction) + F.coalesce(exponent.try_cast("double"), F.lit(0.0))
-    shifted = F.when((digits == "") | (width <= 0), F.lit("0")).when(
-        width <= 19, F.concat(sign, F.rpad(digits, width.try_cast("int"), "0"))
-    )
-    return (
-        F.when(text.rlike(_DECIMAL_WITHOUT_EXPONENT), F.substring_index(text, ".", 1))
-        .when(text.rlike(_DECIMAL), shifted)
-        .try_cast("long")
-    )
+    plain = F.substring_index(text, ".", 1).try_cast("long")
+    return F.when(text.rlike(_DECIMAL_WITHOUT_EXPONENT), plain).when(text.rlike(_DECIMAL), _with_point_moved(text))
+
+
+def _with_point_moved(decimal: Column) -> Column:
+    """The whole part of any valid ``decimal``: its digits, cut or padded where the exponent puts the point."""
+    compact = F.translate(decimal, "E ", "e")
+    mantissa, exponent = F.substring_index(compact, "e", 1), F.split_part(compact, F.lit("e"), F.lit(2))
+    point = F.length(F.substring_index(mantissa, ".", 1)) + F.coalesce(exponent.try_cast("double"), F.lit(0.0))
+    # Padding any further could only repeat the overflow, or the zero.
+    width = F.greatest(F.least(point, F.length(decimal) + _LONG_DIGITS), F.lit(0)).cast("int")
+    whole = F.rpad(F.replace(mantissa, F.lit(".")), width, "0")
+    return F.concat(whole, F.lit(".0")).try_cast(T.DecimalType(_LONG_DIGITS)).try_cast("long")
 
 
 def lenient_cast(value: Column, source: T.DataType, target: T.DataType) -> Column:

@@ -7,7 +7,8 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_DAY = 86_400_000_000
+SECONDS_PER_DAY = 86_400
+MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
 
 
 def run_time(as_of: datetime | date | None = None) -> datetime:
@@ -36,20 +37,24 @@ def midnight(day: Column) -> Column:
 
 def whole_seconds(moment: Column) -> Column:
     """``moment`` without its fraction of a second. ``date_trunc`` would take it through the session zone."""
-    return moment - _fraction(_elapsed(moment))
+    return run_timestamp(date.min) + _elapsed(moment).cast("long").cast("interval second")
+
+
+def seconds(interval: Column) -> Column:
+    """The exact length in seconds, as a decimal, of the difference of two timestamps."""
+    return interval.cast("decimal(18,6)")
 
 
 def micros(moment: Column) -> Column:
     """``moment`` as a number of microseconds since a fixed origin, for exact arithmetic."""
-    elapsed = _elapsed(moment)
-    return elapsed.cast("long") * 1_000_000 + (_fraction(elapsed) * 1_000_000).cast("long")
+    return (seconds(_elapsed(moment)) * 1_000_000).cast("long")
 
 
 def iso_timestamp(moment: Column) -> Column:
     """``moment`` as text like ``2026-02-01T00:05:09.000000+00:00``."""
     text = moment.cast("string")
-    seconds, fraction = F.substring(text, 1, 19), F.substring(text, 21, 6)
-    return F.concat(F.translate(seconds, " ", "T"), F.lit("."), F.rpad(fraction, 6, "0"), F.lit("+00:00"))
+    whole, fraction = F.substring(text, 1, 19), F.substring(text, 21, 6)
+    return F.concat(F.translate(whole, " ", "T"), F.lit("."), F.rpad(fraction, 6, "0"), F.lit("+00:00"))
 
 
 def iso_date(text: Column) -> Column:
@@ -65,7 +70,3 @@ def month_start(moment: Column) -> Column:
 def _elapsed(moment: Column) -> Column:
     """The interval since the year 1. It is never negative, so truncating it rounds down."""
     return moment - run_timestamp(date.min)
-
-
-def _fraction(interval: Column) -> Column:
-    return interval - interval.cast("long").cast("interval second")

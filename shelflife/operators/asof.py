@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.functions.keys import all_of, has_key
 from shelflife.operators.dimension import VERSION_ORDER
+from shelflife.operators.intervals import BLOCK, covering_blocks, enclosing_blocks
 from shelflife.operators.ordered import OrderedGroups
 from shelflife.operators.scd2 import in_force_at
 from shelflife.operators.skew import salted
@@ -67,32 +68,19 @@ def _scan_versions(probes: DataFrame, versions: DataFrame, keys: list[str]) -> D
 def _search_versions(probes: DataFrame, versions: DataFrame, keys: list[str]) -> DataFrame:
     """Candidates for each event, at most one per tree level, among which is its version.
 
-    Number a key's events in time order. A version then covers a range of numbers, which is a union of at most two
-    aligned blocks of each size 1, 2, 4, ... Each block keeps its greatest version, and an event looks at the one block
-    of each size that it lies in.
+    With a key's events numbered in time order, a version covers a range of numbers. Each block of such a range keeps
+    its greatest version, and an event looks at the blocks that it lies in.
     """
     numbered, ranges = _number_events(probes, versions, keys)
     most_events = numbered.agg(F.max("number") + 1).first()[0] or 1
-    sizes = F.explode(F.array(*(F.lit(1 << level).cast("long") for level in range(most_events.bit_length()))))
-
-    def block_of(number: Column) -> Column:
-        return F.call_function("div", number, F.col("size"))
-
-    first, end = block_of(F.col("first") + F.col("size") - 1), block_of(F.coalesce("end", F.lit(most_events)))
-    unpaired_blocks = F.array(F.when(first % 2 == 1, first), F.when(end % 2 == 1, end - 1))
-    blocks = (
-        ranges.withColumn("size", sizes)
-        .where(first < end)
-        .withColumn("block", F.explode(unpaired_blocks))
-        .groupBy(*keys, "size", "block")
-        .agg(F.max("version").alias("version"))
-    )
-    lookups = numbered.withColumn("size", sizes).withColumn("block", block_of(F.col("number")))
-    return lookups.join(blocks, [*keys, "size", "block"]).select("_id", "version")
+    covered = covering_blocks(ranges.fillna({"end": most_events}), "first", "end")
+    blocks = covered.groupBy(*keys, *BLOCK).agg(F.max("version").alias("version"))
+    lookups = enclosing_blocks(numbered, "number", levels=most_events.bit_length())
+    return lookups.join(blocks, [*keys, *BLOCK]).select("_id", "version")
 
 
 def _number_events(probes: DataFrame, versions: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Events with their ``number`` from 0, and versions with the numbers from ``first`` up to ``end`` that they cover."""
+    """Events with their ``number`` from 0, and versions with the numbers they cover, from ``first`` up to ``end``."""
     spans = versions.groupBy(*keys, "valid_from", "valid_to").agg(F.max("version").alias("version"))
     bounds = spans.select(*keys, "version", F.posexplode(F.array("valid_from", "valid_to")).alias("_side", "_at"))
     points = probes.select(*keys, "_id", "_at").unionByName(bounds, allowMissingColumns=True)

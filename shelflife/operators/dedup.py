@@ -1,7 +1,7 @@
 """One row per key, chosen the same way whatever the order of the input.
 
-Rows are compared column by column, nulls lowest and text by code point. A key that floods the input is cut down to one
-row per task before anything is shuffled.
+Rows are compared column by column, nulls lowest and text by code point. A key that floods the input is reduced in each
+task before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelflife.operators.skew import hot_keys
+
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Each key's greatest row in the order ``by``, which should leave no ties. Null keys are a group like any other."""
@@ -19,8 +21,42 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> Da
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def keep_greatest_per_time(rows: DataFrame, keys: Sequence[str], time: str, by: Sequence[str]) -> DataFrame:
+    """:func:`keep_greatest` per key and ``time``, partitioned by key alone and sorted by ``time``.
+
+    A window over each key's times can follow without another shuffle. Only hot keys are shuffled twice: first to cut
+    them down to one row per time, which is then little enough for one task.
+    """
+    is_hot = hot_keys(rows, keys)
+    if is_hot is not None:
+        rows = rows.where(~is_hot).union(keep_greatest(rows.where(is_hot), [*keys, time], by))
+    return keep_greatest(rows.repartition(*keys), [*keys, time], by)
+
+
 def keep_greatest_with_counts(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
     """The columns ``by`` of each key's greatest row, its number of rows (``copies``) and of different ``variants``."""
+    rows = rows.select(*keys, *by)
+    is_hot = hot_keys(rows, keys)
+    if is_hot is None:
+        return _count_in_order(rows, keys, by)
+    return _count_in_order(rows.where(~is_hot), keys, by).union(_count_by_variant(rows.where(is_hot), keys, by))
+
+
+def _count_in_order(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """One shuffle, which brings all rows of a key to one task. Both counts are the ranks of its last row."""
+    ascending = Window.partitionBy(*keys).orderBy(*by)
+    ranked = rows.withColumns(
+        {
+            "copies": F.row_number().over(ascending).cast("long"),
+            "variants": F.dense_rank().over(ascending).cast("long"),
+            "_is_last": F.lead(F.lit(False), default=True).over(ascending),
+        }
+    )
+    return ranked.where("_is_last").drop("_is_last")
+
+
+def _count_by_variant(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Two shuffles, with a partial aggregate before each, so that a key may have any number of rows and variants."""
     variants = rows.groupBy(*keys, *by).agg(F.count("*").alias("copies"))
     kept = variants.groupBy(*keys).agg(
         F.max(F.struct(*by)).alias("_kept"), F.sum("copies").alias("copies"), F.count("*").alias("variants")

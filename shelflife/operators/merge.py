@@ -47,6 +47,13 @@ def upsert(
     return kept.withColumn(action_column, F.lit("kept")).union(incoming.select(*columns, action_column))
 
 
+def upsert_unless_older(target: DataFrame, batch: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """An :func:`upsert` in which a stored row with a later ``time`` stays. Both sides must have one row per key."""
+    stored = target.where(has_key(keys)).select(*keys, F.col(time).alias("_stored_at"))
+    due = batch.join(stored, list(keys), "left").where(F.coalesce(F.col(time) >= F.col("_stored_at"), F.lit(True)))
+    return upsert(target, due, keys, known_unique=True)
+
+
 def update_where(rows: DataFrame, condition: Column | str, assignments: Mapping[str, object]) -> DataFrame:
     """Assign values or expressions in the rows where ``condition`` is true. All of them see the old values."""
     matches = F.expr(condition) if isinstance(condition, str) else condition

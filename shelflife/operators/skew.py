@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.shelflife.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 10_000
-_MAX_HOT_KEYS = 1000
+_LEAST_SHARES = 1000
 _PROBES_PER_HOT_KEY = 25
 _SALT = "_salt"
 
@@ -21,16 +21,19 @@ _SALT = "_salt"
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the hot keys of ``rows``, or ``None`` if there are none.
 
-    A key is hot if it has more than ``spark.shelflife.hotKeyRows`` rows and more than a thousandth of all rows. That is
-    judged from a sample of the key columns, in one job, so pass a scan or a stored result and not a long computation.
-    The answer decides only how rows are spread over tasks; a wrong guess cannot change a result.
+    A key is hot if it has more than ``spark.shelflife.hotKeyRows`` rows, and more than a thousandth of all rows or one
+    task's even share of them. That is judged from a sample of the key columns, in one job, so pass a scan or a stored
+    result and not a long computation. The answer decides only how rows are spread over tasks; a wrong guess cannot
+    change a result.
     """
-    least_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _PROBES_PER_HOT_KEY / least_rows)
+    spark = rows.sparkSession
+    least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    fraction, shares = min(1.0, _PROBES_PER_HOT_KEY / least_rows), max(_LEAST_SHARES, spread(spark))
     fingerprint = F.xxhash64(F.struct(*keys))
     sizes = rows.select(fingerprint.alias("key")).sample(fraction, seed=0).rollup("key").count()
-    probes = dict(sizes.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1).collect())
-    threshold = max(fraction * least_rows, probes.pop(None, 0) / _MAX_HOT_KEYS)
+    # Fewer than ``shares`` keys can have more than one share each, so the limit loses none of them.
+    probes = dict(sizes.orderBy(F.desc("count")).limit(shares + 1).collect())
+    threshold = max(fraction * least_rows, probes.pop(None, 0) / shares)
     hot = sorted(key for key, count in probes.items() if count > threshold)
     return fingerprint.isin(hot) if hot else None
 

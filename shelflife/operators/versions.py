@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from shelflife.functions.keys import differs, has_key
 from shelflife.operators.dimension import VERSION_ORDER, Dimension
 from shelflife.operators.ordered import OrderedGroups
 from shelflife.operators.projection import lookup
+from shelflife.operators.scd2 import as_of
 
 
 def in_version_order(history: DataFrame, dimension: Dimension, columns: Sequence[str]) -> OrderedGroups:
@@ -53,6 +55,45 @@ def change_log(history: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
+def with_revisions(before: DataFrame, after: DataFrame, dimension: Dimension) -> DataFrame:
+    """``after`` with a ``revision`` that says whether each version was ``added``, ``altered`` or ``kept`` since.
+
+    Both are states of one history, in which a key has no two versions that start together.
+    """
+    identity, content = [*dimension.keys, "valid_from"], F.struct(*dimension.attributes, "valid_to")
+    earlier = F.col("_before")
+    revision = F.when(earlier.isNull(), "added").when(differs(earlier, content), "altered").otherwise("kept")
+    compared = after.join(before.select(*identity, content.alias("_before")), identity, "left")
+    return compared.select(*after.columns, revision.alias("revision"))
+
+
+def net_changes(history: DataFrame, dimension: Dimension, start: datetime | date, end: datetime | date) -> DataFrame:
+    """The keys that were ``added``, ``removed`` or ``changed`` between two moments, with their version at each.
+
+    ``changed_columns`` lists the tracked columns that differ. A change that was undone in between does not show.
+    """
+    compared = history.select(*dimension.keys, *VERSION_ORDER, "valid_to", *dimension.tracked)
+    old, new = (
+        as_of(compared, dimension, moment).select(*dimension.keys, F.struct("scd_id", *dimension.tracked).alias(side))
+        for side, moment in (("_old", start), ("_new", end))
+    )
+    before, after = F.col("_old"), F.col("_new")
+    differing = F.array(*(F.when(differs(before[name], after[name]), name) for name in dimension.tracked))
+    change_type = (
+        F.when(before.isNull(), "added")
+        .when(after.isNull(), "removed")
+        .when(differs(before.dropFields("scd_id"), after.dropFields("scd_id")), "changed")
+    )
+    changes = old.join(new, list(dimension.keys), "full").withColumn("change_type", change_type)
+    return changes.dropna(subset="change_type").select(
+        *dimension.keys,
+        "change_type",
+        before["scd_id"].alias("old_scd_id"),
+        after["scd_id"].alias("new_scd_id"),
+        F.when(F.col("change_type") == "changed", F.array_join(differing, ",")).alias("changed_columns"),
+    )
+
+
 def defects(history: DataFrame, dimension: Dimension) -> DataFrame:
     """One row per version and rule of a type-2 history that it breaks. A sound history gives no rows."""
     tracked, ends, next_start = dimension.tracked_values(), F.col("valid_to"), F.col("_next_start")

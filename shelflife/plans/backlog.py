@@ -2,12 +2,12 @@
 
 Days go through three steps: the upsert into staging, the snapshot into the history, and their entry in the ledger.
 Each step is one atomic write, labelled with the last day it covers, so the three labels always tell which step is due.
+A day that lands after later ones are through is missing from the ledger, and is spliced in last.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -17,15 +17,17 @@ from pyspark.sql import functions as F
 from shelflife import feed
 from shelflife.operators import scd2, timeline
 from shelflife.operators.calendar import day_table, days_of, is_one_of
+from shelflife.plans.late import take_in_late_days
 from shelflife.plans.staging import stage
 from shelflife.schemas import PRODUCT
-from shelflife.session import materialize
+from shelflife.session import materialize, temporary_scratch
 from shelflife.sources.tables import Table
 from shelflife.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-DAYS_PER_LOAD = 14
+# A month, which is also the span of the history that a snapshot has to rewrite in any case.
+DAYS_PER_LOAD = 31
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,7 @@ def run_backlog(warehouse: Warehouse, days_per_load: int = DAYS_PER_LOAD, max_st
     done = []
     while (max_steps is None or len(done) < max_steps) and (step := next_step(warehouse, days_per_load)):
         log.info("%s of %s to %s", step.name, step.days[0], step.days[-1])
-        _ACTIONS[step.name](warehouse, step.days, label=step.days[-1].isoformat())
+        _ACTIONS[step.name](warehouse, step.days)
         done.append(step)
     return done
 
@@ -57,13 +59,11 @@ def next_step(warehouse: Warehouse, days_per_load: int = DAYS_PER_LOAD) -> Step
         "ledger": [day for day in landed if entered < day <= snapshotted],
         "upsert": [day for day in landed if staged < day][:days_per_load],
     }
-    return next((Step(name, days) for name, days in due.items() if days), None)
-
-
-def missed_days(warehouse: Warehouse) -> list[date]:
-    """Days that landed only after later ones had been loaded. The backlog never goes back; a backfill takes them in."""
-    entered, reached = set(days_of(warehouse.ledger.read())), _last_day(warehouse.ledger)
-    return [day for day in warehouse.raw.products.days() if day < reached and day not in entered]
+    for name, days in due.items():
+        if days:
+            return Step(name, days)
+    missed = sorted(set(landed) - set(days_of(warehouse.ledger.read())))
+    return Step("splice", missed) if missed else None
 
 
 def _last_day(table: Table) -> date:
@@ -71,25 +71,37 @@ def _last_day(table: Table) -> date:
     return date.fromisoformat(label) if label else date.min
 
 
-def _snapshot_days(warehouse: Warehouse, days: list[date], label: str) -> None:
+def _upsert_days(warehouse: Warehouse, days: list[date]) -> None:
+    stage(warehouse, days, label=str(days[-1]))
+
+
+def _snapshot_days(warehouse: Warehouse, days: list[date]) -> None:
     """Staging shows only the last of the days, so the states in between are taken from their raw folders."""
-    delivered = warehouse.raw.products.read_days(days, conform=feed.typed)
-    history, observations = warehouse.history, feed.as_snapshots(feed.daily_observations(delivered))
-    versions = materialize(timeline.versions_after(history.read_open(), observations, PRODUCT))
-    history.replace_recent(days[0], scd2.add_versions(history.read_recent(days[0]), versions, PRODUCT), label)
+    history, changes = warehouse.history, feed.changes(warehouse.raw.dumps(days))
+    with temporary_scratch(warehouse.spark):
+        versions = timeline.versions_after(history.read_open(), changes, PRODUCT)
+        if history.is_written:
+            versions = scd2.add_versions(history.read_recent(days[0]), materialize(versions), PRODUCT)
+        history.replace_recent(days[0], versions, label=str(days[-1]))
+
+
+def _splice_days(warehouse: Warehouse, days: list[date]) -> None:
+    """A missed day takes changes away from the days after it, so those are counted again too."""
+    take_in_late_days(warehouse, days, through=_last_day(warehouse.ledger))
+    _enter_days(warehouse, sorted({*days, *(day for day in days_of(warehouse.ledger.read()) if day > days[0])}))
 
 
-def _enter_days(warehouse: Warehouse, days: list[date], label: str) -> None:
+def _enter_days(warehouse: Warehouse, days: list[date]) -> None:
     """Count what is stored, not what was sent, so that the ledger is evidence of what the steps did."""
-    delivered = warehouse.raw.products.read_days(days, conform=feed.typed).select(
-        "dt", F.lit(1).alias("raw_rows"), F.col("product_id").isNull().cast("int").alias("rejected_rows")
+    delivered = warehouse.raw.dumps(days).select(
+        "dt", F.lit(1).alias("raw_rows"), F.col("id").isNull().cast("int").alias("rejected_rows")
     )
     # A change closes one version and opens another. The versions opened beyond those are new products.
     recent = warehouse.history.read_recent(days[0])
     bounds = recent.select(F.posexplode(F.array("valid_from", "valid_to").cast("array<date>")).alias("changed", "dt"))
     versions = bounds.where(is_one_of("dt", days)).withColumn("inserted", 1 - 2 * F.col("changed"))
 
-    events = warehouse.ledger.read()
+    events = warehouse.ledger.read().where(~is_one_of("dt", days))
     for more in (day_table(warehouse.spark, days), delivered, versions):
         events = events.unionByName(more, allowMissingColumns=True)
     counts = ("raw_rows", "rejected_rows", "inserted", "changed")
@@ -99,7 +111,7 @@ def _enter_days(warehouse: Warehouse, days: list[date], label: str) -> None:
     so_far, inserted = Window.orderBy("dt"), F.col("inserted")
     sizes = {"staged_rows": inserted, "history_rows": inserted + F.col("changed")}
     entries = per_day.withColumns({name: F.sum(growth).over(so_far) for name, growth in sizes.items()})
-    warehouse.ledger.replace(entries, label)
+    warehouse.ledger.replace(entries, label=str(days[-1]))
 
 
-_ACTIONS: dict[str, Callable[..., object]] = {"upsert": stage, "snapshot": _snapshot_days, "ledger": _enter_days}
+_ACTIONS = {"upsert": _upsert_days, "snapshot": _snapshot_days, "ledger": _enter_days, "splice": _splice_days}

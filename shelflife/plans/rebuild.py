@@ -1,64 +1,22 @@
-"""Jobs that rewrite the past of the history: a backfill, late rows and repair."""
+"""Jobs that replace the whole history: a backfill from the feed, and a repair from itself."""
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelflife import feed
-from shelflife.functions.clock import midnight
 from shelflife.operators import scd2, timeline, versions
-from shelflife.operators.calendar import days_of
 from shelflife.schemas import PRODUCT
-from shelflife.session import materialize
-from shelflife.sources.tables import PartitionedTable
+from shelflife.session import temporary_scratch
 from shelflife.warehouse import Warehouse
 
 
 def backfill_history(warehouse: Warehouse, dumps: DataFrame) -> int:
     """Replace the history by the one that loading and snapshotting each day of ``dumps`` in turn would have left."""
-    return warehouse.history.replace(_history_of(feed.daily_observations(dumps)))
+    return warehouse.history.replace(scd2.with_bookkeeping(timeline.versions_of(feed.changes(dumps), PRODUCT), PRODUCT))
 
 
 def repair_history(warehouse: Warehouse) -> int:
     """Rewrite the history with gapless intervals, one open version per product and no version that changes nothing."""
-    return warehouse.history.replace(versions.repair(warehouse.history.read(), PRODUCT))
-
-
-def absorb_into_history(warehouse: Warehouse, dumps: DataFrame) -> None:
-    """Take in feed rows of any days, in any order, leaving the history as a backfill of all rows so far would.
-
-    A late row can split, move or remove versions, and which it does depends on observations that opened no version.
-    Those are kept in a table of their own. Only the products in ``dumps`` are rebuilt, each from its earliest day in
-    them; earlier days' observations and earlier months' versions are not read. Taking in the same rows again changes
-    nothing.
-    """
-    observations, history = warehouse.observations(), warehouse.history
-    if history.is_written and not observations.is_written:
-        raise ValueError(f"{history.name} was not built by this job, which cannot know what it has been made from")
-    days = record_observations(observations, dumps)
-    if not days:
-        return
-    if not history.is_written:
-        history.replace(_history_of(observations.read()))
-        return
-    revised = feed.identified(feed.typed(dumps)).groupBy(*PRODUCT.keys).agg(midnight(F.min("dt")).alias("since"))
-    recent = observations.read(day for day in observations.partitions() if day >= days[0].isoformat())
-    spliced = timeline.splice(history.read_recent(days[0]), feed.as_snapshots(recent), materialize(revised), PRODUCT)
-    history.replace_recent(days[0], spliced)
-
-
-def record_observations(observations: PartitionedTable, dumps: DataFrame) -> list[date]:
-    """Let the rows of ``dumps`` compete with the stored row of their product and day. Returns the days rewritten."""
-    delivered = feed.identified(feed.typed(dumps))
-    days = days_of(delivered)
-    if days:
-        winners = feed.daily_observations(delivered.unionByName(observations.read(days)))
-        observations.replace_partitions(winners.hint("rebalance", "dt") if len(days) > 1 else winners)
-    return days
-
-
-def _history_of(observations: DataFrame) -> DataFrame:
-    return scd2.with_bookkeeping(timeline.versions_of(feed.as_snapshots(observations), PRODUCT), PRODUCT)
+    with temporary_scratch(warehouse.spark):
+        return warehouse.history.replace(versions.repair(warehouse.history.read(), PRODUCT))

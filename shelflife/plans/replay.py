@@ -35,11 +35,12 @@ def replayed_daily_prices(dumps: DataFrame, job_runs: DataFrame) -> DataFrame:
     replaced_at = F.lead("reader_no").over(Window.partitionBy(*PRODUCT.keys).orderBy("load_no"))
     spans = states.withColumns({"first": F.col("reader_no"), "end": replaced_at})
     per_run = prices_over_spans(spans, horizon=aggregates.agg(F.count("*")).scalar())
-    dated = per_run.join(aggregates, F.col("step") == F.col("reader_no")).withColumn("agg_date", F.to_date("started_at"))
+    run_dates = aggregates.select(F.col("reader_no").alias("step"), F.to_date("started_at").alias("agg_date"))
 
     # A later run of the same date replaces the rows it matches, and a null category matches none.
     is_last = F.col("step") == F.max("step").over(Window.partitionBy("category", "agg_date"))
-    return dated.withColumn("survives", F.col("category").isNull() | is_last).where("survives").select(*DAILY_PRICES.names)
+    merged = per_run.join(run_dates, "step").withColumn("survives", F.col("category").isNull() | is_last)
+    return merged.where("survives").select(*DAILY_PRICES.names)
 
 
 def replay_history(warehouse: Warehouse, dumps: DataFrame, job_runs: DataFrame) -> Table:
@@ -67,6 +68,6 @@ def _states_seen_by(reader: str, dumps: DataFrame, job_runs: DataFrame) -> tuple
     readers = runs.where(F.col("job_name") == reader).select("reader_no", "run_id", "started_at")
     loads = runs.where(F.col("job_name") == "stage").groupBy("dt", "reader_no").agg(F.max("load_no").alias("load_no"))
 
-    loaded = feed.daily_observations(dumps).join(loads, "dt")
+    loaded = feed.timelines(dumps).join(loads, "dt")
     next_reader = F.lead("reader_no").over(Window.partitionBy(*PRODUCT.keys).orderBy("load_no"))
     return loaded.withColumn("seen", differs(next_reader, F.col("reader_no"))).where("seen").drop("seen"), readers

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from shelflife import feed
 from shelflife.analytics.product_prices import edits_with_versions
-from shelflife.functions.keys import differs
 from shelflife.operators import scd2, timeline, versions
-from shelflife.operators.calendar import adjacent_days
+from shelflife.operators.calendar import adjacent_days, days_of
 from shelflife.plans import marts, rebuild, replay
 from shelflife.plans.corrections import apply_price_edits
+from shelflife.plans.late import splice_history
 from shelflife.queries.loading import scratch_warehouse
 from shelflife.schemas import PRODUCT
 from shelflife.sources.datasets import read_dataset
@@ -75,6 +75,13 @@ def catalog_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetim
     return scd2.as_of(history.select("product_id", "scd_id", *_VERSION), PRODUCT, moment)
 
 
+def catalog_changes_between(
+    spark: SparkSession, data_dir: str, start: datetime = datetime(2025, 11, 1), end: datetime = datetime(2025, 12, 1)
+) -> DataFrame:
+    """What a consumer who last read the catalogue at ``start`` has to change to have it as of ``end``."""
+    return versions.net_changes(read_dataset(spark, data_dir, "product_history"), PRODUCT, start, end)
+
+
 def edits_as_of_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested price edit beside the price that was in force at the time."""
     edits, history = read_dataset(spark, data_dir, "price_edits"), read_dataset(spark, data_dir, "product_history")
@@ -103,26 +110,19 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def splice_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of the punctual rows after the late ones were spliced in, with each version's ``revision``."""
     warehouse, dumps = Warehouse.scratch(spark), read_dataset(spark, data_dir, "raw_products")
-
-    def absorb(rows: DataFrame) -> DataFrame:
-        rebuild.absorb_into_history(warehouse, rows)
-        by_date = {name: F.col(name).cast("date") for name in ("valid_from", "valid_to")}
-        return warehouse.history.read().select("product_id", *_VERSION).withColumns(by_date)
-
-    before = absorb(dumps.where(~feed.is_late())).select("product_id", "valid_from", F.struct(*_VERSION).alias("before"))
-    after = absorb(dumps.where(feed.is_late()))
-    revision = (
-        F.when(F.col("before").isNull(), "added")
-        .when(differs(F.col("before"), F.struct(*_VERSION)), "altered")
-        .otherwise("kept")
-    )
-    return after.join(before, ["product_id", "valid_from"], "left").select(*after.columns, revision.alias("revision"))
+    rebuild.backfill_history(warehouse, dumps.where(~feed.is_late()))
+    before, late = warehouse.history.read(), dumps.where(feed.is_late())
+    if late_days := days_of(late):
+        splice_history(warehouse, late, archive=dumps, first_day=late_days[0])
+    revised = versions.with_revisions(before, warehouse.history.read(), PRODUCT)
+    by_date = {name: F.col(name).cast("date") for name in ("valid_from", "valid_to")}
+    return revised.select("product_id", *_VERSION, "revision").withColumns(by_date)
 
 
 def history_with_delistings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A history of the feed in which missing a dump closes a version and coming back opens one."""
     dumps = read_dataset(spark, data_dir, "raw_products")
-    return timeline.versions_with_absences(feed.daily_observations(dumps), adjacent_days(dumps), PRODUCT)
+    return timeline.versions_with_absences(feed.timelines(dumps), adjacent_days(dumps), PRODUCT)
 
 
 def replay_run_history(spark: SparkSession, data_dir: str) -> DataFrame:

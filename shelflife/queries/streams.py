@@ -28,40 +28,40 @@ def stream_ingest_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct observation of the feed, once."""
     warehouse = Warehouse.scratch(spark)
-    products.deduplicate_feed(stream_dataset(spark, data_dir, "raw_products"), warehouse).awaitTermination()
+    await_all(products.deduplicate_feed(stream_dataset(spark, data_dir, "raw_products"), warehouse))
     return products.distinct_feed(warehouse)
 
 
 def stream_upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after the feed has streamed into it."""
     warehouse = scratch_warehouse(spark, data_dir, "stg_products")
-    products.maintain_staging(stream_dataset(spark, data_dir, "raw_products"), warehouse).awaitTermination()
+    await_all(products.maintain_staging(stream_dataset(spark, data_dir, "raw_products"), warehouse))
     return feed.identified(warehouse.staging.read())
 
 
 def stream_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history that the streamed feed builds."""
     warehouse = Warehouse.scratch(spark)
-    products.maintain_history(stream_dataset(spark, data_dir, "raw_products"), warehouse).awaitTermination()
+    await_all(products.maintain_history(stream_dataset(spark, data_dir, "raw_products"), warehouse))
     return warehouse.history.read().drop("scd_id", "stg_updated_at", "updated_at")
 
 
 def stream_daily_category_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category prices of each streamed dump."""
     warehouse = Warehouse.scratch(spark)
-    categories.maintain_daily_prices(stream_dataset(spark, data_dir, "raw_products"), warehouse).awaitTermination()
+    await_all(categories.maintain_daily_prices(stream_dataset(spark, data_dir, "raw_products"), warehouse))
     return warehouse.daily_prices.read()
 
 
 def stream_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category summary of the latest streamed row of each product."""
     warehouse = Warehouse.scratch(spark)
-    categories.maintain_summary(stream_dataset(spark, data_dir, "raw_products"), warehouse).awaitTermination()
+    await_all(categories.maintain_summary(stream_dataset(spark, data_dir, "raw_products"), warehouse))
     return ParquetStore(warehouse).read(SERVING_SUMMARY).drop("computed_at")
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed prices that are more than 20% below or 25% above the staged one."""
     warehouse, staged = Warehouse.scratch(spark), read_dataset(spark, data_dir, "stg_products")
-    alerts.watch_prices(stream_dataset(spark, data_dir, "raw_products"), warehouse, products=staged).awaitTermination()
+    await_all(alerts.watch_prices(stream_dataset(spark, data_dir, "raw_products"), warehouse, products=staged))
     return alerts.price_alerts(warehouse)

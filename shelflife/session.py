@@ -4,17 +4,23 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from shelflife.sources.files import OwnFolders
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 8
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -25,6 +31,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A run over several days repeats more generated stages than the default of 100 keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Two of the streams keep a row per product, which is more than the executors' heaps should hold.
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -50,7 +59,7 @@ def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Itera
     """Submit the Spark jobs of independent ``items`` side by side, so that none leaves the cluster idle."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         # Wrapped anew for each item, so that no two threads share one set of job properties.
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
 
 
@@ -73,7 +82,21 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the shared root that nothing has used yet."""
-    return f"{shared_root(spark).rstrip('/')}/shelflife/{purpose}-{uuid.uuid4().hex}"
+    parent = _temporary_root.get() or f"{shared_root(spark).rstrip('/')}/shelflife"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch folders of a block in one new folder, and remove that folder when the block ends."""
+    own_folders, folder = OwnFolders(spark), scratch_folder(spark, "job")
+    own_folders.create(folder)
+    token = _temporary_root.set(folder)
+    try:
+        yield
+    finally:
+        _temporary_root.reset(token)
+        own_folders.remove_own([folder])
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

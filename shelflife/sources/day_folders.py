@@ -104,7 +104,7 @@ class DayFolders:
         return reader.parquet(*(files.glob_escape(self.location(day)) for day in days))
 
     def _write(self, rows: DataFrame, folders: list[str]) -> Landing:
-        observed, count = counted(rows, days=F.collect_set(F.col("dt").cast("string")))
+        observed, count = counted(rows, days=F.collect_set("dt").cast("array<string>"))
         writer = observed.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=folders)
         days = sorted(map(date.fromisoformat, count.get["days"]))

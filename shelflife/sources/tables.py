@@ -14,12 +14,12 @@ A table must have one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -147,36 +147,34 @@ class Table:
         self.spark.sql(f"ALTER TABLE {catalog.sql_name(self.name)} {clause}")
 
 
-class PartitionedTable(Table):
-    """A table of which a write can replace some partitions and leave the files of the others alone.
+class HistoryTable(Table):
+    """A type-2 history, partitioned by the month in which versions were closed, with the open ones in ``open``.
 
-    In the catalog it has one more column, ``part``, holding the date in ``partition_by`` as text.
+    A change can affect only versions that had not ended before it, so a snapshot or a late row writes only the recent
+    partitions, and earlier months stay in the folders of earlier writes. Its cost follows the size of the catalogue,
+    however many years of history lie behind it. In the catalog the partition is one more column, ``part``.
     """
 
     _partition_column = _PARTITION
 
-    def __init__(self, spark: SparkSession, name: str, folder: str, schema: T.StructType, partition_by: str) -> None:
-        self._partition_by = partition_by
-        super().__init__(spark, name, folder, schema)
+    def read(self) -> DataFrame:
+        return self._read_partitions(lambda _: True)
 
-    def partitions(self) -> list[str]:
-        return sorted(self._locations(self._completed()))
+    def read_open(self) -> DataFrame:
+        return self._read_partitions(lambda partition: partition == _OPEN)
 
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """All rows, or those of the given partitions. Partitions that do not exist have no rows."""
-        locations = self._locations(self._completed())
-        wanted = locations.keys() if partitions is None else locations.keys() & set(map(str, partitions))
-        rows = self.spark.read.schema(self.schema).parquet(
-            *(files.glob_escape(path) for path in sorted(map(locations.get, wanted)) or [self._path(_Write(0))])
-        )
-        return rows if wanted else rows.limit(0)
+    def read_recent(self, since: date) -> DataFrame:
+        """The open versions, and those closed in the month of ``since`` or later."""
+        return self._read_partitions(lambda partition: _is_recent(partition, since))
 
     def replace(self, rows: DataFrame, label: str | None = None) -> int:
         return self._write(self._partitioned(rows), "whole", label)
 
-    def replace_partitions(self, rows: DataFrame, label: str | None = None, also: Iterable[str] = ()) -> int:
-        """Replace, all at once, the partitions that ``rows`` fall into and those in ``also``. Returns the row count."""
-        return self._write(self._partitioned(rows), "parts", label, [f"{_PARTITION}={value}" for value in also])
+    def replace_recent(self, since: date, rows: DataFrame, label: str | None = None) -> int:
+        """Store ``rows`` in place of :meth:`read_recent`. None of them may end in an earlier month."""
+        # A partition that is left without rows gets an empty folder, which hides the one written before.
+        replaced = [f"{_PARTITION}={value}" for value in self._locations(self._completed()) if _is_recent(value, since)]
+        return self._write(self._partitioned(rows), "parts", label, replaced)
 
     def expired_folders(self) -> list[str]:
         writes = self._completed()
@@ -185,11 +183,15 @@ class PartitionedTable(Table):
         superseded = (path for write, _, path in self._stored_partitions() if self._path(write) in partly_used)
         return sorted((set(super().expired_folders()) - partly_used) | (set(superseded) - in_use))
 
-    def _partition_value(self) -> Column:
-        return F.col(self._partition_by).cast("date").cast("string")
-
     def _partitioned(self, rows: DataFrame) -> DataFrame:
-        return self._conformed(rows).withColumn(_PARTITION, self._partition_value())
+        month = F.col("valid_to").cast("date").cast("string").substr(1, _MONTH_LENGTH)
+        return self._conformed(rows).withColumn(_PARTITION, F.coalesce(month, F.lit(_OPEN)))
+
+    def _read_partitions(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        """By path and not by name, since the catalog would look the partitions up only when the rows are used."""
+        folders = [path for value, path in sorted(self._locations(self._completed()).items()) if is_wanted(value)]
+        rows = self.spark.read.schema(self.schema).parquet(*map(files.glob_escape, folders or [self._path(_Write(0))]))
+        return rows if folders else rows.limit(0)
 
     def _stored_partitions(self) -> list[tuple[_Write, str, str]]:
         """Every partition folder there is, oldest first: its write, its value and its path."""
@@ -224,32 +226,8 @@ class PartitionedTable(Table):
             self._alter("DROP " + ", ".join(map(spec, dropped)))
 
 
-class HistoryTable(PartitionedTable):
-    """A type-2 history, partitioned by the month in which versions were closed, with the open ones in ``open``.
-
-    A change can affect only versions that had not ended before it, so a snapshot or a late row leaves earlier months
-    alone. Its cost follows the size of the catalogue, however many years of history lie behind it.
-    """
-
-    def __init__(self, spark: SparkSession, name: str, folder: str, schema: T.StructType) -> None:
-        super().__init__(spark, name, folder, schema, partition_by="valid_to")
-
-    def read_open(self) -> DataFrame:
-        return self.read([_OPEN])
-
-    def read_recent(self, since: date) -> DataFrame:
-        """The open versions, and those closed in the month of ``since`` or later."""
-        return self.read(self._recent(since))
-
-    def replace_recent(self, since: date, rows: DataFrame, label: str | None = None) -> int:
-        """Store ``rows`` in place of :meth:`read_recent`. None of them may end in an earlier month."""
-        return self.replace_partitions(rows, label, also=self._recent(since))
-
-    def _recent(self, since: date) -> list[str]:
-        return [value for value in self.partitions() if value == _OPEN or value >= since.isoformat()[:_MONTH_LENGTH]]
-
-    def _partition_value(self) -> Column:
-        return F.coalesce(super()._partition_value().substr(1, _MONTH_LENGTH), F.lit(_OPEN))
+def _is_recent(partition: str, since: date) -> bool:
+    return partition == _OPEN or partition >= since.isoformat()[:_MONTH_LENGTH]
 
 
 def _last_whole(writes: list[_Write]) -> _Write:

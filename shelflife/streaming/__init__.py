@@ -1 +1,4 @@
-"""Structured Streaming jobs whose final result does not depend on order, batching, lateness or restarts."""
+"""Structured Streaming jobs whose final result does not depend on order, batching, lateness or restarts.
+
+Each job returns the queries that it has started, to be passed to :func:`~shelflife.streaming.runner.await_all`.
+"""

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelflife import schemas
-from shelflife.sources.day_folders import DayFolders
-from shelflife.streaming.runner import append_unseen, for_each_batch
+from shelflife.streaming.runner import append_unseen, each_batch, start
 from shelflife.warehouse import Warehouse
 
 _ALERT_KEY = ("dt", "id", "price")
@@ -33,23 +32,20 @@ def watch_prices(
     products: DataFrame | None = None,
     drop_below: float = 0.8,
     rise_above: float = 1.25,
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Append :func:`stray_prices` to :func:`price_alerts`, each once, however often it is delivered.
 
     Prices are compared with ``products``, or else with the staging table as each batch finds it.
     """
 
-    def merge(batch: DataFrame, _: int) -> None:
+    def append(batch: DataFrame, _: int) -> None:
         staged = warehouse.staging.read() if products is None else products
         alerts = stray_prices(batch, staged, drop_below, rise_above)
-        append_unseen(_alert_folders(warehouse), alerts, _ALERT_KEY, batch)
+        append_unseen(warehouse.streamed("price_alerts"), alerts, _ALERT_KEY, batch)
 
-    return for_each_batch(dumps.select(*_ALERT_KEY).dropna(), merge, warehouse, "price_alerts", every)
+    return [start(each_batch(dumps.select(*_ALERT_KEY).dropna(), append), warehouse, "price_alerts", every)]
 
 
 def price_alerts(warehouse: Warehouse) -> DataFrame:
-    return _alert_folders(warehouse).read_as(schemas.PRICE_ALERT)
-
-
-def _alert_folders(warehouse: Warehouse) -> DayFolders:
-    return DayFolders(warehouse.spark, f"{warehouse.root}/ops/price_alerts")
+    """Every alert that :func:`watch_prices` has raised."""
+    return warehouse.streamed("price_alerts").read_as(schemas.PRICE_ALERT)

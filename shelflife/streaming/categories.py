@@ -1,7 +1,7 @@
 """Streams that keep the category tables up to date from the feed.
 
 A new row can displace an earlier one, which must then leave its category's minimum and maximum too. A running
-aggregate cannot take values back, so both streams store the rows that count and aggregate those again.
+aggregate cannot take values back, so both streams keep the rows that count and aggregate those again.
 """
 
 from __future__ import annotations
@@ -13,32 +13,30 @@ from pyspark.sql.streaming import StreamingQuery
 from shelflife import feed, schemas
 from shelflife.analytics.category_prices import daily_prices
 from shelflife.operators.calendar import is_one_of
-from shelflife.plans.rebuild import record_observations
 from shelflife.plans.summary import store_summary
 from shelflife.serving import ParquetStore
-from shelflife.streaming.products import keep_latest
-from shelflife.streaming.runner import for_each_batch
+from shelflife.streaming.products import latest_products
+from shelflife.streaming.runner import each_batch, start
 from shelflife.warehouse import Warehouse
 
 
-def maintain_daily_prices(dumps: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def maintain_daily_prices(dumps: DataFrame, warehouse: Warehouse, every: str | None = None) -> list[StreamingQuery]:
     """Keep the daily table at the prices of each day's own dump. Only the days in a batch are aggregated again."""
-    observations, table = warehouse.observations("daily_price_observations"), warehouse.daily_prices
+    archive, table = warehouse.streamed("daily_prices_feed"), warehouse.daily_prices
 
     def merge(batch: DataFrame, _: int) -> None:
-        if days := record_observations(observations, batch):
+        if days := list(archive.append(batch).locations):
+            observations = feed.daily_observations(archive.read_as(schemas.OBSERVATION, days))
             other_days = table.read().where(~is_one_of("agg_date", days))
-            table.replace(other_days.unionByName(daily_prices(observations.read(days), F.col("dt"))))
+            table.replace(other_days.unionByName(daily_prices(observations, F.col("dt"))))
 
-    return for_each_batch(feed.typed(dumps), merge, warehouse, "daily_prices", every)
+    return [start(each_batch(feed.identified(feed.typed(dumps)), merge), warehouse, "daily_prices", every)]
 
 
-def maintain_summary(dumps: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def maintain_summary(dumps: DataFrame, warehouse: Warehouse, every: str | None = None) -> list[StreamingQuery]:
     """Keep the category summary at the latest observation of every product."""
-    products = warehouse.table("stg", "summarized_products", schemas.OBSERVATION)
 
-    def merge(batch: DataFrame, _: int) -> None:
-        keep_latest(products, batch)
-        store_summary(ParquetStore(warehouse), products.read())
+    def refresh(products: DataFrame, _: int) -> None:
+        store_summary(ParquetStore(warehouse), products)
 
-    return for_each_batch(feed.typed(dumps), merge, warehouse, "category_summary", every)
+    return [start(each_batch(latest_products(dumps), refresh, "complete"), warehouse, "category_summary", every)]

@@ -5,17 +5,17 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shelflife import feed, schemas
-from shelflife.operators.merge import upsert
-from shelflife.plans.rebuild import absorb_into_history
-from shelflife.plans.staging import set_aside_staged_without_id
+from shelflife.plans.late import splice_history
+from shelflife.plans.rebuild import backfill_history
+from shelflife.plans.staging import merge_into_staging
 from shelflife.schemas import PRODUCT
-from shelflife.sources.day_folders import DayFolders
-from shelflife.sources.tables import Table
-from shelflife.streaming.runner import append_unseen, for_each_batch
+from shelflife.session import materialize
+from shelflife.streaming.runner import append_unseen, each_batch, start
 from shelflife.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -24,53 +24,65 @@ log = logging.getLogger(__name__)
 _DISTINCT_FEED = T.StructType([schemas.FEED[name] for name in ("dt", "id", *PRODUCT.attributes)])
 
 
-def deduplicate_feed(dumps: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def deduplicate_feed(dumps: DataFrame, warehouse: Warehouse, every: str | None = None) -> list[StreamingQuery]:
     """Append each distinct observation to :func:`distinct_feed` once, however often and late it is redelivered."""
 
-    def merge(batch: DataFrame, _: int) -> None:
-        append_unseen(_distinct_feed_folders(warehouse), batch.distinct(), batch.columns, batch)
+    def append(batch: DataFrame, _: int) -> None:
+        append_unseen(warehouse.streamed("distinct_feed"), batch.distinct(), batch.columns, batch)
 
     observations = dumps.select(*_DISTINCT_FEED.names).dropna(subset="id")
-    return for_each_batch(observations, merge, warehouse, "distinct_feed", every)
+    return [start(each_batch(observations, append), warehouse, "distinct_feed", every)]
 
 
 def distinct_feed(warehouse: Warehouse) -> DataFrame:
-    return _distinct_feed_folders(warehouse).read_as(_DISTINCT_FEED)
+    """All that :func:`deduplicate_feed` has passed on."""
+    return warehouse.streamed("distinct_feed").read_as(_DISTINCT_FEED)
 
 
-def maintain_staging(dumps: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Upsert streamed products into staging. A late row never rolls back one of a later day.
+def latest_products(dumps: DataFrame) -> DataFrame:
+    """The latest observation of each product so far, as a streaming aggregate.
 
-    Streamed rows compete only with each other, in a table of the stream's own, so the winner also replaces a row that
-    staging had before the stream began, whatever that row's time.
+    A maximum does not depend on the order of arrival, and is taken in each task before the shuffle, so a product that
+    floods the feed reaches the state store once per task.
     """
-    winners = warehouse.table("stg", "streamed_products", schemas.OBSERVATION)
+    latest = F.max(F.struct("dt", *PRODUCT.attributes)).alias("latest")
+    return feed.identified(feed.typed(dumps)).groupBy(*PRODUCT.keys).agg(latest).select(*PRODUCT.keys, "latest.*")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        set_aside = warehouse.set_aside(f"streamed_without_id/batch={batch_id}").replace_days(feed.unidentified(batch))
-        without_id = set_aside.rows + set_aside_staged_without_id(warehouse)
-        keep_latest(winners, batch)
-        touched = winners.read().join(batch.select(*PRODUCT.keys).distinct(), list(PRODUCT.keys), "left_semi")
-        stored = feed.identified(warehouse.staging.read())
-        staged = warehouse.staging.replace(upsert(stored, feed.as_staged(touched), PRODUCT.keys, known_unique=True))
-        log.info("batch %d: %d rows without an id set aside, %d products staged", batch_id, without_id, staged)
 
-    return for_each_batch(feed.typed(dumps), merge, warehouse, "staging", every)
+def maintain_staging(dumps: DataFrame, warehouse: Warehouse, every: str | None = None) -> list[StreamingQuery]:
+    """Upsert streamed products into staging, and set aside the rows without an id.
 
+    A late row never rolls back one of a later day. Streamed rows compete only with each other, so the winner also
+    replaces a row that staging had before the stream began, whatever that row's time.
+    """
 
-def maintain_history(dumps: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep the history equal to a backfill of all rows so far, splicing late rows in where they belong."""
+    def merge(touched: DataFrame, number: int) -> None:
+        # Stored first, because the merge reads its batch twice, and each reading would load and commit the state.
+        report = merge_into_staging(warehouse, materialize(feed.as_staged(touched)))
+        log.info("%s after batch %d: %s", warehouse.staging.name, number, report)
 
-    def merge(batch: DataFrame, _: int) -> None:
-        absorb_into_history(warehouse, batch)
+    def set_aside(strays: DataFrame, number: int) -> None:
+        landing = warehouse.set_aside(f"streamed_without_id/batch={number}").replace_days(strays)
+        log.info("set aside %d rows without an id from batch %d", landing.rows, number)
 
-    return for_each_batch(feed.typed(dumps), merge, warehouse, "history", every)
+    return [
+        start(each_batch(latest_products(dumps), merge, "update"), warehouse, "staging", every),
+        start(each_batch(feed.unidentified(feed.typed(dumps)), set_aside), warehouse, "rows_without_id", every),
+    ]
 
 
-def keep_latest(winners: Table, batch: DataFrame) -> None:
-    """Leave in ``winners`` the latest observation of each product, out of those it has and those in ``batch``."""
-    winners.replace(feed.latest_observations(batch.unionByName(winners.read())))
-
+def maintain_history(dumps: DataFrame, warehouse: Warehouse, every: str | None = None) -> list[StreamingQuery]:
+    """Keep the history equal to a backfill of all rows so far, splicing late rows in where they belong."""
+    history, archive = warehouse.history, warehouse.streamed("history_feed")
+    if history.is_written and not archive.days():
+        raise ValueError(f"{history.name} was not built by this stream, which cannot know what it has been made from")
 
-def _distinct_feed_folders(warehouse: Warehouse) -> DayFolders:
-    return DayFolders(warehouse.spark, f"{warehouse.root}/stg/distinct_feed")
+    def merge(batch: DataFrame, _: int) -> None:
+        first_day = min(archive.append(batch).locations, default=None)
+        if first_day and history.is_written:
+            since_then = archive.read_as(schemas.OBSERVATION, (day for day in archive.days() if day >= first_day))
+            splice_history(warehouse, batch, since_then, first_day)
+        elif first_day:
+            backfill_history(warehouse, archive.read_as(schemas.OBSERVATION))
+
+    return [start(each_batch(feed.identified(feed.typed(dumps)), merge), warehouse, "history", every)]

@@ -1,9 +1,9 @@
 """Starting streams, and a sink that stores each row once.
 
-None of the streams has a watermark, since a dump can be redelivered weeks late and must still count. Their state
-would therefore only grow in Spark's state store, where a hot key also gets no map-side reduction. They keep it in
-warehouse tables instead, and merge each micro-batch in a way that is indifferent to order and repetition. That is also
-what makes the batch that Spark repeats after a restart harmless.
+None of the streams has a watermark, since a dump can be redelivered weeks late and must still count. So only state that
+the catalogue bounds, a row per product, is kept in Spark's state store. State that grows with every day is kept in day
+folders, of which a batch reads just the days that it touches. Each sink is indifferent to order and repetition, which
+makes the batch that Spark repeats after a restart harmless.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelflife.operators.calendar import days_of
 from shelflife.operators.merge import not_yet_in
+from shelflife.session import temporary_scratch
 from shelflife.sources.day_folders import DayFolders
 from shelflife.warehouse import Warehouse
 
@@ -29,10 +30,14 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str
     return named.option("checkpointLocation", f"{warehouse.root}/streams/{name}").start()
 
 
-def for_each_batch(
-    stream: DataFrame, merge: Callable[[DataFrame, int], None], warehouse: Warehouse, name: str, every: str | None
-) -> StreamingQuery:
-    return start(stream.writeStream.foreachBatch(merge), warehouse, name, every)
+def each_batch(stream: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append") -> DataStreamWriter:
+    """A sink that hands each micro-batch and its number to ``store``, and leaves no scratch files behind."""
+
+    def store_and_tidy(batch: DataFrame, number: int) -> None:
+        with temporary_scratch(stream.sparkSession):
+            store(batch, number)
+
+    return stream.writeStream.outputMode(mode).foreachBatch(store_and_tidy)
 
 
 def await_all(streams: Sequence[StreamingQuery]) -> None:

@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import partial
+from datetime import date
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from shelflife import schemas
+from shelflife import feed, schemas
 from shelflife.session import scratch_folder
 from shelflife.sources import catalog, files
 from shelflife.sources.day_folders import DayFolders
-from shelflife.sources.tables import HistoryTable, PartitionedTable, Table
+from shelflife.sources.tables import HistoryTable, Table
 
 AnyTable = TypeVar("AnyTable", bound=Table)
 
@@ -41,6 +41,10 @@ class RawZone:
         """The answers that could not be landed, each with its ``outcome``."""
         return DayFolders(self.spark, f"{self.root}/rejected_responses")
 
+    def dumps(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The landed products of ``days``, which must all exist, or of every day, cast to the feed's declared types."""
+        return self.products.read_days(self.products.days() if days is None else days, conform=feed.declared)
+
 
 class Warehouse:
     """All tables under one ``root``. Each is created on first use, in the namespace ``<name>_<layer>``."""
@@ -79,6 +83,10 @@ class Warehouse:
         """Rows that a load could not use, by day."""
         return DayFolders(self.spark, f"{self.root}/quarantine/{name}")
 
+    def streamed(self, name: str) -> DayFolders:
+        """Rows that a stream has taken in or put out, by day."""
+        return DayFolders(self.spark, f"{self.root}/streamed/{name}")
+
     def table(self, layer: str, name: str, schema: T.StructType) -> Table:
         return self._open(Table, layer, name, schema)
 
@@ -88,17 +96,13 @@ class Warehouse:
         table.replace(rows)
         return table
 
-    def observations(self, name: str = "observations") -> PartitionedTable:
-        """One row per product and day, kept so that a late row can be weighed against what was known."""
-        return self._open(partial(PartitionedTable, partition_by="dt"), "stg", name, schemas.OBSERVATION)
-
     def namespace(self, layer: str) -> str:
         """The catalog namespace of a layer, created if absent."""
         namespace = f"{self.name}_{layer}"
         catalog.create_namespace_if_absent(self.spark, namespace, f"{self.root}/{layer}")
         return namespace
 
-    def _open(self, kind: Callable[..., AnyTable], layer: str, name: str, schema: T.StructType) -> AnyTable:
+    def _open(self, kind: type[AnyTable], layer: str, name: str, schema: T.StructType) -> AnyTable:
         if (layer, name) not in self._tables:
             qualified_name, folder = f"{self.namespace(layer)}.{name}", f"{self.root}/{layer}/{name}"
             self._tables[layer, name] = kind(self.spark, qualified_name, folder, schema)

@@ -79,9 +79,11 @@ def test_later_observations_extend_a_stored_history(spark, observations):
 def test_splicing_in_late_observations_equals_having_had_them_in_time(spark, observations):
     late = set(random.Random(1).sample(observations, 80))
     history = built(spark, [row for row in observations if row not in late])
-    revised = frame(spark, late, OBSERVATION).groupBy(*SHELF.keys).agg(F.min("valid_from").alias("since"))
-    spliced = timeline.splice(history, frame(spark, observations, OBSERVATION), revised, SHELF)
+    revised = timeline.first_surprises(history, frame(spark, late, OBSERVATION), SHELF)
+    since_then = frame(spark, observations, OBSERVATION).join(revised, list(SHELF.keys)).where("valid_from >= since")
+    spliced = timeline.splice(history, since_then.drop("since"), revised, SHELF)
     assert_same_rows(spliced.select(*VERSION), simulated(observations))
+    assert revised.count() < len({row[:2] for row in late})
 
 
 @pytest.mark.parametrize("moment", TIMES[:2])

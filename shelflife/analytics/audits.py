@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflife import feed
+from shelflife.functions.clock import iso_moment
 from shelflife.functions.keys import differs
 from shelflife.operators import responses as answers
 from shelflife.operators import scd2
+from shelflife.operators.calendar import adjacent_days
 from shelflife.operators.conform import UNSIGNED_32
 from shelflife.operators.dimension import VERSION_ORDER
 from shelflife.schemas import PRODUCT
@@ -56,9 +58,41 @@ def feed_profile(dumps: DataFrame) -> DataFrame:
         *(F.sum(name).alias(name) for name in flaws),
     )
     calendar = dumps.agg(F.sequence(F.min("dt"), F.max("dt")).alias("days")).select(F.explode("days").alias("dt"))
+    # Both sides have at most one row per calendar day.
     return calendar.join(F.broadcast(per_day), "dt", "left").fillna(0)
 
 
+def category_volumes(dumps: DataFrame, lookback_days: int = 7, least_share: float = 0.8) -> DataFrame:
+    """The products per dump and category, and whether they fall short of the median of the days before.
+
+    A dump that was cut off, or lost a section of the catalogue, looks like a wave of delistings to everything
+    downstream. A category is followed for ``lookback_days`` after it was last seen, so its absence shows as 0.
+    """
+    counts = dumps.dropna(subset="id").groupBy("category", "dt").agg(F.count_distinct("id").alias("products"))
+    # Each count serves the day itself, and as evidence for each of the days that look back on it.
+    ahead = counts.withColumn("days_on", F.explode(F.sequence(F.lit(0), F.lit(lookback_days))))
+    evidence = ahead.withColumn("dt", F.date_add("dt", "days_on")).join(adjacent_days(dumps), "dt", "left_semi")
+    products, is_own_day = F.col("products"), F.col("days_on") == 0
+    volumes = evidence.groupBy("dt", "category").agg(
+        F.zeroifnull(F.max(F.when(is_own_day, products))).alias("products"),
+        F.median(F.when(~is_own_day, products)).alias("usual_products"),
+    )
+    return volumes.withColumn("is_short", products < least_share * F.zeroifnull("usual_products"))
+
+
+def load_coverage(dumps: DataFrame, job_runs: DataFrame) -> DataFrame:
+    """Per dump, its successful ``loads`` and the ``unloaded_rows``, which landed after the last of them had started."""
+    staged = job_runs.where((F.col("job_name") == "stage") & (F.col("outcome") == "success"))
+    loads = staged.groupBy("dt").agg(F.count("*").alias("loads"), F.max("started_at").alias("last_load_at"))
+    is_unloaded = F.coalesce(iso_moment(F.col("ingested_at")) > F.col("last_load_at"), F.lit(True))
+    # The calendar bounds ``loads``, which has one row per day.
+    landings = dumps.groupBy("dt", "ingested_at").count().join(F.broadcast(loads), "dt", "left")
+    return landings.groupBy("dt", F.zeroifnull("loads").alias("loads"), "last_load_at").agg(
+        F.sum("count").alias("row_count"),
+        F.sum(F.when(is_unloaded, F.col("count")).otherwise(0)).alias("unloaded_rows"),
+    )
+
+
 def payload_fields(responses: DataFrame) -> DataFrame:
     """How often each field came with each JSON type on each day, and the first day it came with that type."""
     objects = answers.explode_objects(answers.with_outcome(responses), F.col("elements"), keep=["dt"])

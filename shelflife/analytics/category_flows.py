@@ -25,7 +25,7 @@ def monthly_moves(history: DataFrame) -> DataFrame:
 
 
 def projected_mix(dumps: DataFrame, dumps_ahead: int = 30) -> DataFrame:
-    """Each category's share of the catalogue now, and after ``dumps_ahead`` more if products go on moving as they have."""
+    """Each category's share of the products now, and after ``dumps_ahead`` more if products keep moving as they did."""
     placed = dumps.dropna(subset=["id", "category"]).groupBy("id", "dt").agg(F.max("category").alias("source"))
     following = F.lead("source").over(Window.partitionBy("id").orderBy("dt"))
     steps = checkpoint(placed.withColumn("target", following).groupBy("source", "target").count())

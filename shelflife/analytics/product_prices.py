@@ -49,8 +49,8 @@ def edits_with_versions(edits: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def time_weighted_prices(history: DataFrame, until: datetime | date) -> DataFrame:
-    """Each product's mean price per month, weighted by how long each price held before ``until``."""
+def time_weighted_prices(history: DataFrame, until: datetime | date | None = None) -> DataFrame:
+    """Each product's mean price per month, weighted by how long each price held before ``until``, by default now."""
     start, end, month = F.col("valid_from"), F.least("valid_to", run_timestamp(until)), F.col("month_start")
     later_months = (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)
     overlap = F.least(end, midnight(F.add_months(month, 1))) - F.greatest(start, midnight(month))
@@ -95,7 +95,8 @@ def checked_price_cuts(history: DataFrame) -> DataFrame:
     A sliding minimum costs Spark the length of the window for every row. So time is cut into blocks of 30 days, which
     makes any window the end of one block and the start of the next: two running minimums, one backward, one forward.
     """
-    halves = _with_old_price(history).regrouped(_half_windows, ["forward", "block"], ["position", "is_ending", "scd_id"])
+    versions = _with_old_price(history)
+    halves = versions.regrouped(_half_windows, ["forward", "block"], ["position", "is_ending", "scd_id"])
     lowest = (
         halves.with_running_min("lowest", F.col("ended_price"))
         .rows.where(F.col("cut").isNotNull())
@@ -140,7 +141,8 @@ def _half_windows(versions: DataFrame) -> DataFrame:
 def price_outliers(products: DataFrame, spreads: float = 3.0) -> DataFrame:
     """Prices more than ``spreads`` interquartile ranges outside their category's exact quartiles."""
     priced = products.dropna(subset=["product_id", "price"]).select("product_id", "category", "price")
-    quartiles = materialize(exact_quantiles(priced, ["category"], "price", {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}))
+    shares = {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
+    quartiles = materialize(exact_quantiles(priced, ["category"], "price", shares))
     price, q1, q3 = F.col("price"), F.col("q1"), F.col("q3")
     side = F.when(price < q1 - spreads * (q3 - q1), "low").when(price > q3 + spreads * (q3 - q1), "high")
     compared = priced.alias("priced").join(quartiles.alias("usual"), same_values("priced", "usual", ["category"]))
@@ -171,3 +173,19 @@ def price_lifetimes(history: DataFrame) -> DataFrame:
     survival = F.product(1 - F.col("ended") / F.col("at_risk")).over(by_category.orderBy("length_days"))
     ended = lengths.withColumn("at_risk", at_risk).where(F.col("ended") > 0)
     return ended.select("category", "length_days", "at_risk", "ended", survival.alias("survival"))
+
+
+def temporary_discounts(history: DataFrame) -> DataFrame:
+    """Sales: cuts after which the price went straight back to what it had been, each with its depth and its span."""
+    price, regular = F.col("price"), F.col("old_price")
+    changes = _with_old_price(history).where(differs(regular, price))
+    followed = changes.with_next("next", F.struct("price", "valid_from")).rows
+    return followed.where((price > 0) & (price < regular) & (F.col("next.price") == regular)).select(
+        "scd_id",
+        "product_id",
+        F.col("valid_from").alias("started_at"),
+        F.col("next.valid_from").alias("ended_at"),
+        regular.alias("regular_price"),
+        price.alias("sale_price"),
+        (1 - price / regular).alias("discount"),
+    )

@@ -55,7 +55,8 @@ def frequent_ids(dumps: DataFrame, share: float = 0.015) -> DataFrame:
 
 def catalog_overlap(dumps: DataFrame) -> DataFrame:
     """For any two dumps, how many products are in both and in either, from one theta sketch per day."""
-    sketches = materialize(dumps.dropna(subset="id").groupBy("dt").agg(F.theta_sketch_agg("id", _SKETCH_BITS).alias("ids")))
+    ids = F.theta_sketch_agg("id", _SKETCH_BITS).alias("ids")
+    sketches = materialize(dumps.dropna(subset="id").groupBy("dt").agg(ids))
     # The pairs are made of bare dates, which the calendar bounds; the sketches join them afterwards.
     days = sketches.agg(F.collect_list("dt").alias("days")).select("days", F.explode("days").alias("first_dt"))
     later = F.explode(F.filter("days", lambda day: day > F.col("first_dt")))

@@ -61,11 +61,12 @@ def stale_products(products: DataFrame, dumps: DataFrame, min_days_unseen: int =
 
 def relisted_groups(dumps: DataFrame, linked_by: tuple[str, ...] = ("title", "image")) -> DataFrame:
     """Every id with the least id and the size of its group: all ids that chains of shared titles or images connect."""
-    listings = materialize(dumps.dropna(subset="id").select("id", *linked_by).distinct())
-    marks = listings.select("id", F.posexplode(F.array(*linked_by)).alias("field", "mark")).where(F.col("mark") != "")
-    links = least_connected(edges_from_shared_values(marks, "id", ["field", "mark"])).toDF("id", "group_id")
+    listings = dumps.dropna(subset="id").select("id", *linked_by).distinct()
+    marks = materialize(listings.select("id", F.posexplode(F.array(*linked_by)).alias("field", "mark")).distinct())
+    edges = edges_from_shared_values(marks.where(F.col("mark") != ""), "id", ["field", "mark"])
+    links = least_connected(edges).toDF("id", "group_id")
 
     sizes = links.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     members = lookup_join(links, sizes, ["group_id"]).unionByName(sizes.withColumn("id", F.col("group_id")))
-    grouped = listings.select("id").distinct().join(members, "id", "left")
+    grouped = marks.select("id").distinct().join(members, "id", "left")
     return grouped.withColumn("group_id", F.coalesce("group_id", "id")).fillna({"group_size": 1})

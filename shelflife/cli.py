@@ -12,16 +12,18 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflife import feed, schemas
+from shelflife import schemas
 from shelflife.functions.clock import run_time
 from shelflife.operators.versions import versions_of_key
-from shelflife.plans import backlog, corrections, daily, ingest, marts, publish, rebuild, smoke, sql_scripts
+from shelflife.plans import backlog, corrections, daily, ingest, marts, publish, rebuild, restore, smoke, sql_scripts
 from shelflife.plans.ingest_inferred import ingest_inferred
+from shelflife.plans.late import take_in_late_days
 from shelflife.plans.staging import stage
 from shelflife.plans.summary import rebuild_summary
 from shelflife.queries.directory import all_queries
+from shelflife.reports import REPORTS, run_report
 from shelflife.serving import SERVING_TABLES, DatabaseStore, ParquetStore, ServingStore
-from shelflife.session import build_session
+from shelflife.session import build_session, temporary_scratch
 from shelflife.sources import http, jdbc
 from shelflife.sources.tables import Table
 from shelflife.streaming import alerts, categories, products
@@ -60,11 +62,13 @@ _ARGUMENTS = {
     "--every": {"help": "an interval like '1 minute' (default: take in what has arrived and stop)"},
     "--scripts": {"default": sql_scripts.BUNDLED_SCRIPTS, "help": "a folder of .sql files (default: the bundled ones)"},
     "--data": {"required": True, "help": "a folder of <dataset>.parquet"},
+    "--datasets": {"nargs": "+", "choices": restore.DATASETS, "default": restore.DATASETS, "help": "default: all"},
     "--output": {"help": "a new folder to write the whole result to"},
     "--rows": {"type": int, "default": 50, "help": "the number of rows to show without --output"},
     "product_id": {"type": int},
     "statement": {},
     "stream": {"choices": ["ingest", *_FEED_STREAMS]},
+    "report": {"choices": list(REPORTS), "metavar": "report", "help": "one of %(choices)s"},
     "query": {"choices": list(all_queries()), "metavar": "query", "help": "one of %(choices)s"},
 }
 _WAREHOUSE = ("--root", "--name")
@@ -142,8 +146,19 @@ def _backlog(spark: SparkSession, options: Options) -> object:
 def _backfill(spark: SparkSession, options: Options) -> object:
     """Replace the history by one built from all raw days."""
     warehouse = _warehouse(spark, options)
-    raw = warehouse.raw.products
-    return {"versions": rebuild.backfill_history(warehouse, raw.read_days(raw.days(), conform=feed.typed))}
+    return {"versions": rebuild.backfill_history(warehouse, warehouse.raw.dumps())}
+
+
+@_command("late", *_WAREHOUSE, "--days")
+def _late(spark: SparkSession, options: Options) -> object:
+    """Correct staging and the history for past raw days that have received rows since they were loaded."""
+    return {"products_rebuilt": take_in_late_days(_warehouse(spark, options), _days(options))}
+
+
+@_command("restore", *_WAREHOUSE, "--data", "--datasets")
+def _restore(spark: SparkSession, options: Options) -> object:
+    """Start a warehouse from a folder of exported datasets."""
+    return restore.restore(_warehouse(spark, options), options.data, options.datasets)
 
 
 @_command("repair", *_WAREHOUSE)
@@ -192,6 +207,12 @@ def _sql(spark: SparkSession, options: Options) -> None:
     _deliver(spark.sql(options.statement), options)
 
 
+@_command("report", "report", *_WAREHOUSE, *_RESULT)
+def _report(spark: SparkSession, options: Options) -> None:
+    """Run an audit, a report or a model on the warehouse."""
+    _deliver(run_report(_warehouse(spark, options), options.report), options)
+
+
 @_command("query", "query", "--data", *_RESULT)
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a report, or try out a job, on a folder of exported datasets."""
@@ -277,6 +298,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("shelflife").setLevel(logging.INFO)
-    report = options.run(build_session(f"shelflife {options.command}"), options)
+    spark = build_session(f"shelflife {options.command}")
+    with temporary_scratch(spark):
+        report = options.run(spark, options)
     if report is not None:
         print(json.dumps(_as_json(report)))

@@ -62,6 +62,11 @@ def iso_date(text: Column) -> Column:
     return text.try_cast("date")
 
 
+def iso_moment(text: Column) -> Column:
+    """The time that such a text spells."""
+    return text.try_cast("timestamp_ntz")
+
+
 def month_start(moment: Column) -> Column:
     """The first day of the month of a date or timestamp."""
     return F.trunc(moment.cast("date"), "month")

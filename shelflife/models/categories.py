@@ -1,7 +1,12 @@
-"""A product's category from its title and description, by naive Bayes."""
+"""A product's category from its title and description, by complement naive Bayes.
+
+Most words of a listing are boilerplate, and small categories have too few products to average that noise out. The
+complement form (Rennie et al., 2003) estimates each category from all the products outside it, and so is not misled.
+"""
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame
@@ -14,6 +19,7 @@ from shelflife.session import materialize
 _MAX_CATEGORIES = 50_000
 # The model has a weight per category and word and travels with every task; the vocabulary shrinks to fit.
 _MAX_WEIGHTS = 2**23
+_MAX_TERMS = 2**18
 
 
 def predict_categories(products: DataFrame) -> DataFrame:
@@ -26,13 +32,20 @@ def predict_categories(products: DataFrame) -> DataFrame:
     )
     described = materialize(described)
     training = described.where(F.col("split") == "train")
-    categories = sorted(row[0] for row in collect_small(training.select("category").distinct(), _MAX_CATEGORIES, "categories"))
+    seen = collect_small(training.select("category").distinct(), _MAX_CATEGORIES, "categories")
+    categories = sorted(row["category"] for row in seen)
     if len(categories) < 2:
         predicted = described.withColumn("predicted_category", F.lit(min(categories, default=None)).cast("string"))
     else:
-        vectorizer = features.fit_vectorizer(training, size=_MAX_WEIGHTS // len(categories), min_products=2)
-        labels = StringIndexerModel.from_labels(categories, inputCol="category", outputCol="label")
-        model = NaiveBayes(featuresCol="term_vector", smoothing=0.1).fit(labels.transform(vectorizer.transform(training)))
-        names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories)
-        predicted = names.transform(model.transform(vectorizer.transform(described)))
+        predicted = _fit(training, categories).transform(described)
     return predicted.select("product_id", "split", "category", "predicted_category")
+
+
+def _fit(training: DataFrame, categories: list[str]) -> PipelineModel:
+    terms = min(_MAX_TERMS, _MAX_WEIGHTS // len(categories))
+    vectorizer = features.fit_vectorizer(training, size=terms, min_products=2)
+    labels = StringIndexerModel.from_labels(categories, inputCol="category", outputCol="label")
+    examples = labels.transform(vectorizer.transform(training))
+    classifier = NaiveBayes(featuresCol="term_vector", modelType="complement").fit(examples)
+    names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories)
+    return PipelineModel([vectorizer, classifier, names])

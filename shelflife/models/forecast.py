@@ -37,7 +37,9 @@ def forecast_mean_prices(
     # The trend of a series that stopped long ago is followed no further than that of a live one.
     reach = F.least(t - F.col("last_t"), F.lit(horizon_days + _NEIGHBOURS))
     forecasts = ahead.select(
-        "category", F.date_add(cutoff, t).alias("agg_date"), F.exp(level + F.col("slope") * reach).alias("forecast_price")
+        "category",
+        F.date_add(cutoff, t).alias("agg_date"),
+        F.exp(level + F.col("slope") * reach).alias("forecast_price"),
     )
     actuals = series.select("category", "agg_date", F.col("avg_price").alias("actual_price"))
     return forecasts.join(actuals, ["category", "agg_date"], "left")

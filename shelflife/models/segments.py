@@ -25,10 +25,12 @@ def segment_products(products: DataFrame, segments: int = 6, seed: int = 0) -> D
         return points.select("product_id", F.lit(0).alias("segment"), F.lit(0.0).alias("squared_distance"))
 
     vectors = points.withColumn("features", array_to_vector(F.array(*_FEATURES)))
-    assigned = KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment").fit(vectors).transform(vectors)
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment").fit(vectors)
+    assigned = model.transform(vectors)
     means = assigned.groupBy("segment").agg(*(F.avg(name).alias(f"mean_{name}") for name in _FEATURES))
-    distance = sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in _FEATURES)
-    return assigned.join(F.broadcast(means), "segment").select("product_id", "segment", distance.alias("squared_distance"))
+    distance = sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in _FEATURES).alias("squared_distance")
+    # ``means`` has one row per segment.
+    return assigned.join(F.broadcast(means), "segment").select("product_id", "segment", distance)
 
 
 def _standardized(measured: DataFrame) -> DataFrame:

@@ -104,7 +104,7 @@ class OrderedGroups:
         )
 
     def _with(self, name: str, plain: Column, carry: Column, finish: Column) -> OrderedGroups:
-        """Add ``plain`` for ordinary keys. Slices get ``finish``, which may use the aggregate ``carry`` as ``_carry``."""
+        """Add ``plain`` for ordinary keys. Slices get ``finish``, which sees the aggregate ``carry`` as ``_carry``."""
         ordinary = self._ordinary.withColumn(name, plain)
         if self._sliced is None:
             return replace(self, _ordinary=ordinary)

@@ -16,6 +16,8 @@ from shelflife.session import materialize
 from shelflife.sources.datasets import read_dataset
 from shelflife.warehouse import Warehouse
 
+_COLUMN_PROFILE = "dt date, column_name string, data_type string, day_rows long, filled_rows long"
+
 
 def ingest_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the last usable answer of every page and day, and return the landed products."""
@@ -30,7 +32,7 @@ def ingest_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, responses = Warehouse.scratch(spark).raw, read_dataset(spark, data_dir, "api_responses")
     days = days_of(responses)
     if not days:
-        return spark.createDataFrame([], "dt date, column_name string, data_type string, day_rows long, filled_rows long")
+        return spark.createDataFrame([], _COLUMN_PROFILE)
     ingest_inferred(responses, raw.root, days)
     return raw.products.read_days(days, conform=_column_profile)
 

@@ -4,20 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from shelflife.plans.ingest import import_dumps
-from shelflife.session import in_parallel
-from shelflife.sources.datasets import read_dataset
+from shelflife.plans.restore import restore
 from shelflife.warehouse import Warehouse
 
 
 def scratch_warehouse(spark: SparkSession, data_dir: str, *datasets: str) -> Warehouse:
-    """Copy ``datasets``, row for row, into the layers of a new warehouse that they were exported from."""
     warehouse = Warehouse.scratch(spark)
-    restore = {
-        "raw_products": lambda rows: import_dumps(rows, warehouse.raw.root),
-        "stg_products": lambda rows: warehouse.staging.replace(rows),
-        "product_history": lambda rows: warehouse.history.replace(rows),
-        "price_daily_agg": lambda rows: warehouse.daily_prices.replace(rows),
-    }
-    in_parallel(spark, lambda name: restore[name](read_dataset(spark, data_dir, name)), datasets)
+    restore(warehouse, data_dir, datasets)
     return warehouse

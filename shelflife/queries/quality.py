@@ -37,6 +37,17 @@ def feed_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.feed_profile(read_dataset(spark, data_dir, "raw_products"))
 
 
+def dump_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products per dump and category against those of the week before, to catch a dump that was cut short."""
+    return audits.category_volumes(read_dataset(spark, data_dir, "raw_products"))
+
+
+def load_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each dump no logged load has seen, and so which days have to be taken in again."""
+    dumps, runs = read_dataset(spark, data_dir, "raw_products"), read_dataset(spark, data_dir, "job_runs")
+    return audits.load_coverage(dumps, runs)
+
+
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that the API sent each day, and when each first appeared."""
     return audits.payload_fields(read_dataset(spark, data_dir, "api_responses"))

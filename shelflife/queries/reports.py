@@ -55,6 +55,11 @@ def price_cut_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_prices.checked_price_cuts(read_dataset(spark, data_dir, "product_history"))
 
 
+def temporary_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cuts that were only sales, since the old price came back right after them."""
+    return product_prices.temporary_discounts(read_dataset(spark, data_dir, "product_history"))
+
+
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged prices far enough outside their category's usual range to distort its mean."""
     return product_prices.price_outliers(read_dataset(spark, data_dir, "stg_products"))

@@ -15,6 +15,7 @@ from shelflife.plans.ingest import import_dumps
 from shelflife.plans.staging import stage
 from shelflife.queries.loading import scratch_warehouse
 from shelflife.schemas import PRODUCT
+from shelflife.session import materialize
 from shelflife.sources.datasets import read_dataset
 from shelflife.warehouse import Warehouse
 
@@ -56,7 +57,7 @@ def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the next day that is due, the feed's first, into staging, and say what became of each row."""
     dumps = read_dataset(spark, data_dir, "raw_products")
     due = feed.typed(dumps.where(is_one_of("dt", days_of(dumps)[:1])))
-    batch = feed.as_staged(keep_greatest(due, PRODUCT.keys, ["dt", *PRODUCT.attributes]))
+    batch = materialize(feed.as_staged(keep_greatest(due, PRODUCT.keys, PRODUCT.attributes)))
     merged = upsert(read_dataset(spark, data_dir, "stg_products"), batch, PRODUCT.keys, action_column="merge_action")
     return Warehouse.scratch(spark).materialize("stg", "merged_products", merged).read()
 

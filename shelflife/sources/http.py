@@ -26,7 +26,7 @@ _ANSWER_FIELDS = [
 _ANSWER_ARROW_TYPES = [pa.timestamp("us"), pa.int32(), pa.string()]
 _BODIES_IN_MEMORY = 256
 
-# This is the only module whose code runs in Python workers. Sending it with the task spares installing the package there.
+# No other module runs in Python workers. Sending this one with the task spares installing the package there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 

@@ -19,6 +19,8 @@ log = logging.getLogger(__name__)
 
 _LOAD_ATTEMPTS = 3
 _SETTINGS = "spark.shelflife.jdbc."
+_REGISTRY = "org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry"
+_HEX_DIGITS = "0123456789abcdef"
 
 
 class LoadMismatchError(RuntimeError):
@@ -73,18 +75,23 @@ class Database:
         return appended
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
-        """The table's rows, over several connections if ``split_by`` names a numeric or date column."""
-        reader = self.spark.read.format("jdbc").options(
-            url=self.url, dbtable=table, fetchsize=self.batch_rows, preferTimestampNTZ=True, **self.options
-        )
-        if split_by:
-            column = self._quoted(split_by)
-            lowest, highest = self._one_row(f"SELECT MIN({column}), MAX({column}) FROM {table}")
-            if lowest is not None:
-                reader = reader.options(
-                    partitionColumn=split_by, lowerBound=lowest, upperBound=highest, numPartitions=self.connections
-                )
-        return reader.load()
+        """The table's rows, over several connections if there is a column to ``split_by``.
+
+        A number or a date is cut into equal ranges. Text is cut by its first character, which suits a hexadecimal hash:
+        the pieces are then even, however skewed the keys behind it are.
+        """
+        reader = self.spark.read.options(fetchsize=self.batch_rows, preferTimestampNTZ=True, **self.options)
+        whole = reader.jdbc(self.url, table)
+        if not split_by or self.connections == 1:
+            return whole
+        column = self._quoted(split_by)
+        if isinstance(whole.schema[split_by].dataType, T.StringType):
+            return reader.jdbc(self.url, table, predicates=_by_first_hex_digit(column, self.connections))
+        lowest, highest = self._one_row(f"SELECT MIN({column}), MAX({column}) FROM {table}")
+        if lowest is None:
+            return whole
+        bounds = {"partitionColumn": split_by, "lowerBound": lowest, "upperBound": highest}
+        return reader.jdbc(self.url, table, properties=bounds | {"numPartitions": str(self.connections)})
 
     def count(self, table: str) -> int:
         return int(self._one_row(f"SELECT COUNT(*) FROM {table}")[0])
@@ -113,6 +120,9 @@ class Database:
     @contextmanager
     def _statement(self) -> Iterator:
         java = self.spark._jvm.java
+        # The JVM does not find a JDBC class from ``--jars`` or ``--packages`` until Spark has registered it.
+        if class_name := self.options.get("driver"):
+            files.java_class(self.spark, _REGISTRY).register(class_name)
         properties = java.util.Properties()
         for key, value in self.options.items():
             properties.setProperty(key, value)
@@ -121,6 +131,13 @@ class Database:
                 yield statement
 
 
+def _by_first_hex_digit(column: str, pieces: int) -> list[str]:
+    """Conditions of which each row meets exactly one. The last also takes nulls and text that is no hash."""
+    pieces = min(pieces, len(_HEX_DIGITS))
+    shares = [" OR ".join(f"{column} LIKE '{digit}%'" for digit in _HEX_DIGITS[n::pieces]) for n in range(1, pieces)]
+    return [*shares, f"{column} IS NULL OR NOT ({' OR '.join(shares)})"]
+
+
 def configured_database(spark: SparkSession) -> Database | None:
     """The database that ``spark.shelflife.jdbc.url`` names, if any. Other settings with that prefix are its options."""
     options = {

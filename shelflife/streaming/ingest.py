@@ -40,5 +40,5 @@ def landed_products(warehouse: Warehouse) -> DataFrame:
 
 def _flat_products(judged: DataFrame) -> DataFrame:
     stamped = judged.withColumn("ingested_at", iso_timestamp(F.col("fetched_at")))
-    records = answers.text_records(schemas.PAYLOAD)
-    return flatten(answers.explode_records(stamped, records, schemas.PAYLOAD, keep=["response_id", "dt", "ingested_at"]))
+    records, origin = answers.text_records(schemas.PAYLOAD), ["response_id", "dt", "ingested_at"]
+    return flatten(answers.explode_records(stamped, records, schemas.PAYLOAD, keep=origin))

@@ -18,7 +18,10 @@ _PRICES = [None, -1.0, 0.0, 0.125, 1.005, 10.0, 10.0, 12.5, 8.0, 12.51, 1000.0]
 _RATES = [None, 0.0, 4.5, 4.5, 5.0, 7.0]
 _COUNTS = [None, -1, 0, 3, 3, 2**32 - 1, 2**32]
 # Deliberately corrupted numbers, made up for the tests.
-_SPELLINGS = ["07", "7.0", "7.7", "+7", " 7 ", "7e0", "-3.9", "12,5", "$3", "NaN", "Infinity", "1e999", "", "9" * 23, None]
+_SPELLINGS = ["07", "7.0", "7.7", "+7", " 7 ", "7e0", "-3.9"]
+_SPELLINGS += ["12,5", "$3", "NaN", "Infinity", "1e999", "", "9" * 23, None]
+_SURPRISES = [{}, {}, {}, {"rating": "unrated"}, {"title": 12}, {"ID": True}, {"a": {"b": {"c": {"d": {"e": 1}}}}}]
+_STATUSES = [*[200] * 6, None, 204, 500]
 _BAD_BODIES = [None, "", "<html></html>", '{"error": 1}', '[{"id": 1}', '[{"id": 1}] x', "null", "[1], [2]"]
 
 
@@ -29,7 +32,7 @@ def write_awkward_data(folder: Path, seed: int = 0) -> Path:
     ids = [None, -5, *range(2, 30), *[1] * 15]
     days = [date(2026, 1, 1) + timedelta(days=offset) for offset in (0, 1, 2, 5, 6, 7, 15, 16)]
     # Noons, month ends, moments exactly 30 days apart, and an hour that does not exist in New York.
-    times = [datetime(2025, 10, 29, 12) + timedelta(days=offset) for offset in (-60, -30, -29, 0, 1, 2.5, 30, 31, 60, 70)]
+    times = [datetime(2025, 10, 29, 12) + timedelta(days=n) for n in (-60, -30, -29, 0, 1, 2.5, 30, 31, 60, 70)]
     times += [times[3] + timedelta(microseconds=step) for step in (-1, 1)] + [datetime(2025, 3, 9, 2, 30, 0, 250000)]
 
     def attributes(like: dict | None = None) -> dict:
@@ -64,8 +67,9 @@ def write_awkward_data(folder: Path, seed: int = 0) -> Path:
     def body() -> str | None:
         if rng.random() < 0.25:
             return pick(_BAD_BODIES)
-        surprises = [{}, {}, {}, {"rating": "unrated"}, {"title": 12}, {"ID": True}, {"a": {"b": {"c": {"d": {"e": 1}}}}}]
-        objects = [payload_object(pick([dict, as_text])(delivery(days[0]))) | pick(surprises) for _ in range(pick([0, 9]))]
+        objects = [
+            payload_object(pick([dict, as_text])(delivery(days[0]))) | pick(_SURPRISES) for _ in range(pick([0, 9]))
+        ]
         elements = rng.sample([*objects, None, 3, "{}", [], {}], k=len(objects) + 2)
         return json.dumps(elements, ensure_ascii=pick([True, False]), indent=pick([None, 1])) + pick(["", " \n"])
 
@@ -79,18 +83,19 @@ def write_awkward_data(folder: Path, seed: int = 0) -> Path:
         return identity | values | bookkeeping | {"valid_to": end}
 
     feed = [delivery(pick(days)) for _ in range(450)] + [delivery(date(2026, 1, 10)) | {"id": None}]
+    load_times = [*times, datetime(2026, 1, 12)]
     return write_datasets(
         folder,
         raw_products=feed + feed[:40],
         raw_products_text=[as_text(delivery(pick([days[-1], date(2026, 1, 29)]))) for _ in range(60)],
         api_products=[payload_object(delivery(days[0])) for _ in range(30)],
         api_responses=[
-            (number, pick(days[:3]), f"page/{pick(range(5))}", pick(times[-3:]), pick([*[200] * 6, None, 204, 500]), body())
+            (number, pick(days[:3]), f"page/{pick(range(5))}", pick(times[-3:]), pick(_STATUSES), body())
             for number in range(60)
         ]
         + [(60, days[3], "page/0", times[0], 503, "[]")],
         stg_products=[
-            {"product_id": product, **attributes(usual[product]), "stg_updated_at": pick([*times, datetime(2026, 1, 12)])}
+            {"product_id": product, **attributes(usual[product]), "stg_updated_at": pick(load_times)}
             for product in [None, -5, 40, *range(1, 25)]
         ],
         product_history=[version(number) for number in range(300)],

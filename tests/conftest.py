@@ -9,6 +9,7 @@ from hypothesis import HealthCheck, settings
 from shelflife.operators.skew import HOT_KEY_ROWS_SETTING
 from shelflife.session import build_session
 from shelflife.warehouse import Warehouse
+from tests.awkward_data import write_awkward_data
 from tests.support import session_settings
 
 # Every example runs Spark jobs, so there are few of them, and each packs many cases.
@@ -26,6 +27,9 @@ def spark(tmp_path_factory):
         local_cores=8,
         settings={
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs are over before the optimizing compiler could pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+            "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.ui.showConsoleProgress": "false",
         },
@@ -40,6 +44,12 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> Path:
+    """A small data folder that is full of nulls, ties and conflicts."""
+    return write_awkward_data(tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)

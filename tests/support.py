@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -17,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelflife.sources.datasets import DATASET_SCHEMAS
+from shelflife.warehouse import Warehouse
 
 
 def arrow_table(rows: Iterable[tuple | dict], schema: T.StructType) -> pa.Table:
@@ -46,6 +49,11 @@ def files_under(folder: str) -> set[str]:
     return set(map(str, Path(urlparse(folder).path).rglob("*.parquet")))
 
 
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The warehouse as a process finds it whose catalog has never heard of it."""
+    return Warehouse(warehouse.spark, warehouse.root, f"reopened_{uuid.uuid4().hex}")
+
+
 def write_datasets(folder: Path, **datasets: Iterable[tuple | dict]) -> Path:
     """A data folder with the given rows. The datasets not given are there too, empty."""
     folder.mkdir(exist_ok=True)
@@ -114,3 +122,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text, with nothing cut short."""
+    settings = {"spark.sql.maxMetadataStringLength": "100000", "spark.sql.debug.maxToStringFields": "1000"}
+    with session_settings(rows.sparkSession, settings), redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()

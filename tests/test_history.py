@@ -46,7 +46,8 @@ def simulated(observations: list[tuple]) -> list[tuple]:
 
 
 def built(spark, observations):
-    return checkpoint(scd2.with_bookkeeping(timeline.versions_of(frame(spark, observations, OBSERVATION), SHELF), SHELF))
+    history = timeline.versions_of(frame(spark, observations, OBSERVATION), SHELF)
+    return checkpoint(scd2.with_bookkeeping(history, SHELF))
 
 
 def source_at(spark, observations, moment):

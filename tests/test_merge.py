@@ -8,7 +8,14 @@ from pyspark.sql import types as T
 
 from shelflife.operators.counts import TooManyRowsError, collect_small
 from shelflife.operators.dedup import keep_greatest, keep_greatest_with_counts
-from shelflife.operators.merge import RepeatedKeyError, not_yet_in, update_from, update_where, upsert
+from shelflife.operators.merge import (
+    RepeatedKeyError,
+    not_yet_in,
+    update_from,
+    update_where,
+    upsert,
+    upsert_unless_older,
+)
 from shelflife.operators.projection import lookup, project
 from tests.support import assert_same_rows, frame
 
@@ -43,6 +50,14 @@ def test_upsert_refuses_a_batch_in_which_a_key_repeats(spark):
         upsert(frame(spark, [], KEYED), frame(spark, [(1, "a"), (1, "a")], KEYED), ["key"])
 
 
+def test_an_older_row_does_not_replace_a_later_one(spark):
+    schema = f"{KEYED}, time int"
+    target = frame(spark, [(key, "stored", 5) for key in (1, 2, 3)], schema)
+    batch = frame(spark, [(1, "older", 4), (2, "as old", 5), (3, "later", 6), (4, "new", 0)], schema)
+    merged = upsert_unless_older(target, batch, ["key"], "time")
+    assert_same_rows(merged.drop("time"), [(1, "stored"), (2, "as old"), (3, "later"), (4, "new")])
+
+
 def test_assignments_see_the_old_values_and_skip_rows_whose_condition_is_null(spark):
     rows = frame(spark, [(1, 2), (0, 2), (None, 2)], "a int, b int")
     assert_same_rows(update_where(rows, "a > 0", {"a": F.col("b"), "b": F.col("a")}), [(2, 1), (0, 2), (None, 2)])

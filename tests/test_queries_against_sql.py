@@ -2,66 +2,76 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from shelflife import queries
+from shelflife.operators.skew import HOT_KEY_ROWS_SETTING
 from shelflife.queries import expected_sql
 from shelflife.queries.directory import all_queries
-from tests.awkward_data import write_awkward_data
-from tests.support import assert_same_rows, run_duckdb, session_settings, write_datasets
+from tests.support import assert_same_rows, run_duckdb, write_datasets
 
 QUERIES = all_queries()
 STATED = sorted(QUERIES.keys() & {path.stem for path in Path(queries.__file__).parent.glob("sql/*.sql")})
-ORDERED_BY_KEY = [
+WITH_A_PATH_FOR_HOT_KEYS = [
+    "backfill_history",
     "category_moves",
+    "dedup_by_key",
+    "edits_as_of_join",
     "history_change_log",
     "history_integrity_audit",
     "history_repair",
+    "history_with_delistings",
     "key_history",
     "price_cut_check",
     "price_lifetimes",
     "price_outliers",
+    "relisted_product_groups",
     "replay_run_aggregates",
     "replay_run_history",
+    "scd2_apply",
+    "temporary_discounts",
     "top_price_movers",
 ]
+# The data, the session settings and the queries of each trial.
+TRIALS = {
+    "sample": ("sample", {}, STATED),
+    "awkward": ("awkward", {"spark.sql.session.timeZone": "America/New_York"}, STATED),
+    "hot_keys": ("awkward", {HOT_KEY_ROWS_SETTING: "8"}, WITH_A_PATH_FOR_HOT_KEYS),
+    "empty": ("empty", {}, sorted(QUERIES)),
+}
 
 
 @pytest.fixture(scope="module")
-def awkward(tmp_path_factory) -> Path:
-    return write_awkward_data(tmp_path_factory.mktemp("awkward"))
+def folders(data_root, awkward, tmp_path_factory) -> dict[str, Path]:
+    empty = write_datasets(tmp_path_factory.mktemp("empty"))
+    return {"sample": data_root / "sf0.01", "awkward": awkward, "empty": empty}
 
 
 @pytest.fixture(scope="module")
-def empty(tmp_path_factory) -> Path:
-    return write_datasets(tmp_path_factory.mktemp("empty"))
-
-
-def check(spark, name: str, folder: Path) -> None:
-    assert_same_rows(QUERIES[name](spark, str(folder)), run_duckdb(expected_sql(name), folder))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, data_root, name):
-    check(spark, name, data_root / "sf0.01")
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data_in_another_time_zone(spark, awkward, name):
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        check(spark, name, awkward)
-
-
-@pytest.mark.parametrize("name", ORDERED_BY_KEY)
-def test_with_hot_keys_cut_into_slices(spark, awkward, tiny_hot_keys, name):
-    check(spark, name, awkward)
-
-
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_on_empty_data(spark, empty, name):
-    if name in STATED:
-        check(spark, name, empty)
-    else:
-        assert QUERIES[name](spark, str(empty)).collect() == []
+def results(request, spark, folders):
+    """The future result of each selected case. A small query mostly waits, so several run at a time."""
+
+    def run(trial: str, name: str) -> pa.Table:
+        data, settings, _ = TRIALS[trial]
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        return QUERIES[name](session, str(folders[data])).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(params["trial"], params["name"]) for params in selected]
+    # PySpark cannot start its first streams from several threads at once.
+    batches, streams = ThreadPoolExecutor(5), ThreadPoolExecutor(1)
+    yield {case: (streams if case[1].startswith("stream") else batches).submit(run, *case) for case in cases}
+    for pool in (batches, streams):
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("trial", "name"), [(trial, name) for trial in TRIALS for name in TRIALS[trial][2]])
+def test_result(folders, results, trial, name):
+    expected = run_duckdb(expected_sql(name), folders[TRIALS[trial][0]]) if name in STATED else []
+    assert_same_rows(results[trial, name].result(), expected)

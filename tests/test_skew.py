@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelflife.operators import skew
 from shelflife.operators.asof import join_in_force
 from shelflife.operators.components import least_connected
+from shelflife.operators.intervals import covering_blocks, numbers_in_block
 from shelflife.operators.markov import project_shares
 from shelflife.operators.ordered import OrderedGroups
 from shelflife.operators.quantiles import exact_quantiles
@@ -113,7 +114,8 @@ def test_as_of_join_with_gaps_overlaps_and_reversed_intervals(spark, either_path
     versions = []
     for number in range(200):
         start, hours = rng.choice(times), rng.choice([None, -2, 0, *range(1, 12), 70])
-        versions.append((rng.choice(KEYS), start, f"{number:03}", None if hours is None else start + timedelta(hours=hours)))
+        end = None if hours is None else start + timedelta(hours=hours)
+        versions.append((rng.choice(KEYS), start, f"{number:03}", end))
     events = [(number, rng.choice([*KEYS, 99]), rng.choice(times)) for number in range(400)]
 
     joined = join_in_force(
@@ -131,7 +133,16 @@ def test_as_of_join_with_gaps_overlaps_and_reversed_intervals(spark, either_path
         holding = [(start, scd_id) for start, scd_id, end in own if start <= at < (end or datetime.max)]
         return max(holding)[1] if holding else None
 
-    assert_same_rows(joined.select("number", "version.scd_id"), [(number, in_force(*event)) for number, *event in events])
+    expected = [(number, in_force(key, at)) for number, key, at in events]
+    assert_same_rows(joined.select("number", "version.scd_id"), expected)
+
+
+def test_blocks_cover_each_number_of_a_range_once(spark):
+    ranges = [(first, end) for first in range(-9, 20) for end in range(-9, 20)]
+    blocks = covering_blocks(frame(spark, ranges, "first int, end int"), "first", "end")
+    numbers = blocks.select("first", "end", F.explode(numbers_in_block()))
+    assert_same_rows(numbers, [(first, end, number) for first, end in ranges for number in range(first, end)])
+    assert blocks.groupBy("first", "end").count().agg(F.max("count")).first()[0] <= 2 * math.log2(28)
 
 
 def test_components_of_a_long_chain_and_of_hubs(spark, either_path):

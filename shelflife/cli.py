@@ -65,6 +65,7 @@ _ARGUMENTS = {
     "--datasets": {"nargs": "+", "choices": restore.DATASETS, "default": restore.DATASETS, "help": "default: all"},
     "--output": {"help": "a new folder to write the whole result to"},
     "--rows": {"type": int, "default": 50, "help": "the number of rows to show without --output"},
+    "days": {"nargs": "+", "type": date.fromisoformat, "metavar": "day"},
     "product_id": {"type": int},
     "statement": {},
     "stream": {"choices": ["ingest", *_FEED_STREAMS]},
@@ -149,10 +150,10 @@ def _backfill(spark: SparkSession, options: Options) -> object:
     return {"versions": rebuild.backfill_history(warehouse, warehouse.raw.dumps())}
 
 
-@_command("late", *_WAREHOUSE, "--days")
+@_command("late", "days", *_WAREHOUSE)
 def _late(spark: SparkSession, options: Options) -> object:
     """Correct staging and the history for past raw days that have received rows since they were loaded."""
-    return {"products_rebuilt": take_in_late_days(_warehouse(spark, options), _days(options))}
+    return {"products_rebuilt": take_in_late_days(_warehouse(spark, options), options.days)}
 
 
 @_command("restore", *_WAREHOUSE, "--data", "--datasets")
@@ -236,7 +237,7 @@ def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
 
 
 def _days(options: Options) -> list[date]:
-    return options.days or [run_time(options.as_of).date()]
+    return options.days or [options.as_of.date()]
 
 
 def _store(warehouse: Warehouse, options: Options) -> ServingStore:
@@ -296,6 +297,9 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
+    # A named day is run as of its midnight. Today is run as of now, so that a later run can record further changes.
+    if "as_of" in options and not getattr(options, "days", None):
+        options.as_of = run_time(options.as_of)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("shelflife").setLevel(logging.INFO)
     spark = build_session(f"shelflife {options.command}")

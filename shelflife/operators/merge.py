@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflife.functions.keys import has_key, quoted, same_values
+from shelflife.functions.keys import has_key, quoted
 
 
 class RepeatedKeyError(ValueError):
@@ -47,10 +47,10 @@ def upsert(
     return kept.withColumn(action_column, F.lit("kept")).union(incoming.select(*columns, action_column))
 
 
-def upsert_unless_older(target: DataFrame, batch: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+def upsert_unless_older(target: DataFrame, batch: DataFrame, keys: Sequence[str], time: Column) -> DataFrame:
     """An :func:`upsert` in which a stored row with a later ``time`` stays. Both sides must have one row per key."""
-    stored = target.where(has_key(keys)).select(*keys, F.col(time).alias("_stored_at"))
-    due = batch.join(stored, list(keys), "left").where(F.coalesce(F.col(time) >= F.col("_stored_at"), F.lit(True)))
+    stored = target.where(has_key(keys)).select(*keys, time.alias("_stored_at"))
+    due = batch.join(stored, list(keys), "left").where(F.coalesce(time >= F.col("_stored_at"), F.lit(True)))
     return upsert(target, due, keys, known_unique=True)
 
 
@@ -76,5 +76,12 @@ def update_from(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def not_yet_in(batch: DataFrame, stored: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """The rows of ``batch`` whose ``identity`` columns match no stored row. Here null does match null."""
-    return batch.alias("batch").join(stored.alias("stored"), same_values("batch", "stored", identity), "left_anti")
+    """One row of ``batch`` for each ``identity`` that no stored row has. Here null does match null.
+
+    One aggregation both removes the repeats and takes the place of an anti join, and its partial step collapses a flood
+    of copies before the shuffle. The other columns must be the same for all rows of an identity.
+    """
+    known = stored.select(*identity, F.lit(True).alias("_stored"))
+    both = batch.unionByName(known, allowMissingColumns=True)
+    grouped = both.groupBy(*identity).agg(*(F.max(name).alias(name) for name in both.columns if name not in identity))
+    return grouped.where(F.col("_stored").isNull()).select(*batch.columns)

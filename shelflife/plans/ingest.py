@@ -55,8 +55,8 @@ def ingest(
     judged = answers.with_outcome(responses.where(is_one_of("dt", days)), strict)
     failures = set_aside_failures(judged, zone, days)
 
-    pages = answers.latest_usable(judged, PAGE, ATTEMPT_ORDER, answers.text_records(schemas.PAYLOAD))
-    records = answers.explode_records(pages, F.col("content"), schemas.PAYLOAD, keep=["dt"]).drop("element_no")
+    pages = answers.latest_usable(judged, PAGE, ATTEMPT_ORDER, answers.records(schemas.PAYLOAD))
+    records = answers.explode_records(pages, F.col("content"), keep=["dt"]).drop("element_no")
     rows = flatten(records).withColumn("ingested_at", iso_timestamp(run_timestamp(as_of)))
     landing = zone.products.replace_days(rows)
     land_empty_days(judged, zone, sorted(set(days) - landing.locations.keys()), like=rows)

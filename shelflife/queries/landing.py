@@ -73,7 +73,7 @@ def reland_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_json_array(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every usable answer, refetches included, into one typed row per product."""
     judged = answers.with_outcome(read_dataset(spark, data_dir, "api_responses"))
-    records = answers.explode_records(judged, answers.text_records(schemas.PAYLOAD), schemas.PAYLOAD, ["response_id"])
+    records = answers.explode_records(judged, answers.records(schemas.PAYLOAD), keep=["response_id"])
     return flatten(records, separator="_")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -11,6 +12,14 @@ from shelflife.functions.keys import quoted
 from shelflife.operators.counts import counted
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """A layout in which rows are hashed on ``keys`` into ``count`` files, so that a join on them need not move them."""
+
+    count: int
+    keys: tuple[str, ...]
+
+
 def sql_name(name: str) -> str:
     """A qualified name, safe to put in a statement."""
     return ".".join(quoted(part) for part in name.split("."))
@@ -32,6 +41,7 @@ def create_table_if_absent(
     *,
     location: str | None = None,
     partition_by: str | None = None,
+    buckets: Buckets | None = None,
     properties: Mapping[str, str] | None = None,
 ) -> None:
     """Create an empty table. Without a ``location`` the catalog owns its files, and dropping it removes them."""
@@ -39,6 +49,8 @@ def create_table_if_absent(
     statement = f"CREATE TABLE IF NOT EXISTS {sql_name(name)} ({columns}) USING parquet"
     if partition_by:
         statement += f" PARTITIONED BY ({quoted(partition_by)})"
+    if buckets:
+        statement += f" CLUSTERED BY ({', '.join(map(quoted, buckets.keys))}) INTO {buckets.count} BUCKETS"
     if location:
         statement += f" LOCATION {sql_text(location)}"
     if properties:

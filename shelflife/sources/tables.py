@@ -14,12 +14,13 @@ A table must have one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +30,7 @@ from shelflife.sources import catalog, files
 
 _FOLDER_NAME = re.compile(r"v(\d+)-(whole|parts)(?:-([\w.-]+))?")
 _CURRENT_FOLDER = "shelflife.folder"
+_BUCKETS = "buckets-"
 _PARTITION = "part"
 _OPEN = "open"
 _MONTH_LENGTH = len("2026-01")
@@ -54,6 +56,7 @@ class Table:
     """A table that is always replaced whole. Opening it creates it, empty, if it is absent."""
 
     _partition_column: str | None = None
+    _buckets: catalog.Buckets | None = None
 
     def __init__(self, spark: SparkSession, name: str, folder: str, schema: T.StructType) -> None:
         self.spark, self.name, self.folder, self.schema = spark, name, folder.rstrip("/"), schema
@@ -108,12 +111,14 @@ class Table:
         for name in subfolders:
             files.make_folder(self.spark, f"{self._path(write)}/{name}")
         observed, count = counted(rows)
-        writer = observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._path(write), mode="append", partitionBy=self._partition_column)
+        self._save(observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"), self._path(write))
         self._publish([*before, write], before)
         self._own_folders.remove_own(self.expired_folders())
         return count.get["rows"]
 
+    def _save(self, writer: DataFrameWriter, folder: str) -> None:
+        writer.parquet(folder, mode="append", partitionBy=self._partition_column)
+
     def _register(self) -> None:
         writes = self._completed()
         if self.spark.catalog.tableExists(catalog.sql_name(self.name)):
@@ -131,6 +136,7 @@ class Table:
                 T.StructType([*self.schema, *partition]),
                 location=published,
                 partition_by=self._partition_column,
+                buckets=self._buckets,
                 properties={_CURRENT_FOLDER: published},
             )
         if published != self._path(writes[-1]):
@@ -147,6 +153,40 @@ class Table:
         self.spark.sql(f"ALTER TABLE {catalog.sql_name(self.name)} {clause}")
 
 
+class KeyedTable(Table):
+    """A table with one row per key, which can be bucketed on that key so that merges and joins do not shuffle it.
+
+    ``buckets`` counts only for a table that is new. The number is then recorded beside the data, because reading the
+    files under another one would silently give wrong joins.
+    """
+
+    def __init__(
+        self, spark: SparkSession, name: str, folder: str, schema: T.StructType, keys: Sequence[str], buckets: int = 0
+    ) -> None:
+        if buckets and not files.matching(spark, folder, "*"):
+            files.make_folder(spark, f"{folder}/{_BUCKETS}{buckets}")
+        if recorded := files.matching(spark, folder, f"{_BUCKETS}*"):
+            self._buckets = catalog.Buckets(int(recorded[0].removeprefix(_BUCKETS)), tuple(keys))
+        super().__init__(spark, name, folder, schema)
+
+    def aligned(self, rows: DataFrame) -> DataFrame:
+        """``rows`` partitioned like the table. Spark skips the shuffle for rows that already are."""
+        return rows.repartition(self._buckets.count, *self._buckets.keys) if self._buckets else rows
+
+    def replace(self, rows: DataFrame, label: str | None = None) -> int:
+        return super().replace(self.aligned(rows), label)
+
+    def _save(self, writer: DataFrameWriter, folder: str) -> None:
+        if not self._buckets:
+            super()._save(writer, folder)
+            return
+        # Spark writes buckets only through the catalog. The files of an external table outlive its name.
+        passing_name = f"{self.name}_{uuid.uuid4().hex}"
+        bucketed = writer.format("parquet").bucketBy(self._buckets.count, *self._buckets.keys)
+        bucketed.saveAsTable(catalog.sql_name(passing_name), path=folder)
+        catalog.drop_table(self.spark, passing_name)
+
+
 class HistoryTable(Table):
     """A type-2 history, partitioned by the month in which versions were closed, with the open ones in ``open``.
 

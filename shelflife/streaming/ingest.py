@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from shelflife import schemas
+from shelflife import feed, schemas
 from shelflife.functions.clock import iso_timestamp
 from shelflife.operators import responses as answers
 from shelflife.operators.flatten import flatten
 from shelflife.streaming.runner import start
 from shelflife.warehouse import Warehouse
 
+_LANDED = T.StructType([schemas.RESPONSE["response_id"], T.StructField("element_no", T.IntegerType()), *feed.LANDED])
+
 
 def land_responses(responses: DataFrame, warehouse: Warehouse, every: str | None = None) -> list[StreamingQuery]:
     """Append the products of every usable response to its day's raw folder, and the others to the rejected ones.
@@ -33,12 +36,11 @@ def land_responses(responses: DataFrame, warehouse: Warehouse, every: str | None
 
 
 def landed_products(warehouse: Warehouse) -> DataFrame:
-    """All rows that :func:`land_responses` has committed."""
-    shape = _flat_products(answers.with_outcome(warehouse.spark.createDataFrame([], schemas.RESPONSE))).schema
-    return warehouse.spark.read.schema(shape).parquet(warehouse.raw.products.path)
+    """All rows that :func:`land_responses` has committed: where each came from, and the columns of the feed."""
+    return warehouse.spark.read.schema(_LANDED).parquet(warehouse.raw.products.path)
 
 
 def _flat_products(judged: DataFrame) -> DataFrame:
     stamped = judged.withColumn("ingested_at", iso_timestamp(F.col("fetched_at")))
-    records, origin = answers.text_records(schemas.PAYLOAD), ["response_id", "dt", "ingested_at"]
-    return flatten(answers.explode_records(stamped, records, schemas.PAYLOAD, keep=origin))
+    origin = ["response_id", "dt", "ingested_at"]
+    return flatten(answers.explode_records(stamped, answers.records(schemas.PAYLOAD), keep=origin))

@@ -28,7 +28,7 @@ def deduplicate_feed(dumps: DataFrame, warehouse: Warehouse, every: str | None =
     """Append each distinct observation to :func:`distinct_feed` once, however often and late it is redelivered."""
 
     def append(batch: DataFrame, _: int) -> None:
-        append_unseen(warehouse.streamed("distinct_feed"), batch.distinct(), batch.columns, batch)
+        append_unseen(warehouse.streamed("distinct_feed"), batch, batch.columns, batch)
 
     observations = dumps.select(*_DISTINCT_FEED.names).dropna(subset="id")
     return [start(each_batch(observations, append), warehouse, "distinct_feed", every)]

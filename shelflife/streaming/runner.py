@@ -52,8 +52,6 @@ def await_all(streams: Sequence[StreamingQuery]) -> None:
 
 
 def append_unseen(target: DayFolders, rows: DataFrame, identity: Sequence[str], batch: DataFrame) -> int:
-    """Append those of ``rows``, derived from ``batch``, that are not stored yet. Only the batch's days are searched."""
-    stored_days = set(target.days())
-    if stored_days and (shared_days := stored_days & set(days_of(batch))):
-        rows = not_yet_in(rows, target.read_as(rows.schema, shared_days), identity)
-    return target.append(rows.hint("rebalance", "dt")).rows
+    """Append once each of ``rows``, derived from ``batch``, that is not stored yet. Only its days are searched."""
+    stored = target.read_as(rows.schema, days_of(batch) if target.days() else [])
+    return target.append(not_yet_in(rows, stored, identity)).rows

@@ -15,10 +15,12 @@ from shelflife import feed, schemas
 from shelflife.session import scratch_folder
 from shelflife.sources import catalog, files
 from shelflife.sources.day_folders import DayFolders
-from shelflife.sources.tables import HistoryTable, Table
+from shelflife.sources.tables import HistoryTable, KeyedTable, Table
 
 AnyTable = TypeVar("AnyTable", bound=Table)
 
+STAGING_BUCKETS_SETTING = "spark.shelflife.stagingBuckets"
+
 
 @dataclass(frozen=True)
 class RawZone:
@@ -60,9 +62,10 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}")
 
     @property
-    def staging(self) -> Table:
+    def staging(self) -> KeyedTable:
         """The last known state of every product ever seen."""
-        return self.table("stg", "products", schemas.STAGING)
+        buckets = int(self.spark.conf.get(STAGING_BUCKETS_SETTING, "0"))
+        return self._open(KeyedTable, "stg", "products", schemas.STAGING, keys=schemas.PRODUCT.keys, buckets=buckets)
 
     @property
     def history(self) -> HistoryTable:
@@ -102,8 +105,8 @@ class Warehouse:
         catalog.create_namespace_if_absent(self.spark, namespace, f"{self.root}/{layer}")
         return namespace
 
-    def _open(self, kind: type[AnyTable], layer: str, name: str, schema: T.StructType) -> AnyTable:
+    def _open(self, kind: type[AnyTable], layer: str, name: str, schema: T.StructType, **layout) -> AnyTable:
         if (layer, name) not in self._tables:
             qualified_name, folder = f"{self.namespace(layer)}.{name}", f"{self.root}/{layer}/{name}"
-            self._tables[layer, name] = kind(self.spark, qualified_name, folder, schema)
+            self._tables[layer, name] = kind(self.spark, qualified_name, folder, schema, **layout)
         return self._tables[layer, name]

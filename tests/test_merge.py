@@ -54,7 +54,7 @@ def test_an_older_row_does_not_replace_a_later_one(spark):
     schema = f"{KEYED}, time int"
     target = frame(spark, [(key, "stored", 5) for key in (1, 2, 3)], schema)
     batch = frame(spark, [(1, "older", 4), (2, "as old", 5), (3, "later", 6), (4, "new", 0)], schema)
-    merged = upsert_unless_older(target, batch, ["key"], "time")
+    merged = upsert_unless_older(target, batch, ["key"], F.col("time"))
     assert_same_rows(merged.drop("time"), [(1, "stored"), (2, "as old"), (3, "later"), (4, "new")])
 
 
@@ -71,7 +71,7 @@ def test_update_from_assigns_nulls_and_ignores_unknown_keys(spark):
 
 
 def test_a_stored_row_with_nulls_counts_as_seen(spark):
-    batch, stored = frame(spark, [(1, None), (1, "")], KEYED), frame(spark, [(1, None)], KEYED)
+    batch, stored = frame(spark, [(1, None), (1, ""), (1, "")], KEYED), frame(spark, [(1, None)], KEYED)
     assert_same_rows(not_yet_in(batch, stored, ["key", "text"]), [(1, "")])
 
 

@@ -17,10 +17,11 @@ from shelflife.functions.clock import (
     run_timestamp,
     seconds,
 )
-from shelflife.functions.keys import differs, same_values
+from shelflife.functions.keys import differs
 from shelflife.operators.asof import join_in_force
 from shelflife.operators.ordered import OrderedGroups
 from shelflife.operators.quantiles import exact_quantiles
+from shelflife.operators.skew import lookup_join
 from shelflife.operators.versions import in_version_order
 from shelflife.schemas import PRODUCT
 from shelflife.session import materialize
@@ -140,13 +141,14 @@ def _half_windows(versions: DataFrame) -> DataFrame:
 
 def price_outliers(products: DataFrame, spreads: float = 3.0) -> DataFrame:
     """Prices more than ``spreads`` interquartile ranges outside their category's exact quartiles."""
-    priced = products.dropna(subset=["product_id", "price"]).select("product_id", "category", "price")
-    shares = {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
-    quartiles = materialize(exact_quantiles(priced, ["category"], "price", shares))
+    # In a struct, the null category joins like any other.
+    group = F.struct("category").alias("group")
+    priced = products.dropna(subset=["product_id", "price"]).select("product_id", "category", "price", group)
+    quartiles = exact_quantiles(priced, ["category"], "price", {"q1": Fraction(1, 4), "q3": Fraction(3, 4)})
+    compared = lookup_join(priced, materialize(quartiles.select(group, "q1", "q3")), ["group"]).drop("group")
     price, q1, q3 = F.col("price"), F.col("q1"), F.col("q3")
     side = F.when(price < q1 - spreads * (q3 - q1), "low").when(price > q3 + spreads * (q3 - q1), "high")
-    compared = priced.alias("priced").join(quartiles.alias("usual"), same_values("priced", "usual", ["category"]))
-    return compared.select("priced.*", "q1", "q3", side.alias("side")).where(F.col("side").isNotNull())
+    return compared.withColumn("side", side).where(F.col("side").isNotNull())
 
 
 def price_lifetimes(history: DataFrame) -> DataFrame:

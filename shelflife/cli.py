@@ -34,13 +34,14 @@ from shelflife.warehouse import Warehouse
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], object]
 
-_FEED_STREAMS = {
-    "dedup": products.deduplicate_feed,
-    "staging": products.maintain_staging,
-    "history": products.maintain_history,
-    "daily-prices": categories.maintain_daily_prices,
-    "summary": categories.maintain_summary,
-    "alerts": alerts.watch_prices,
+_STREAMS = {
+    "ingest": (land_responses, schemas.RESPONSE),
+    "dedup": (products.deduplicate_feed, schemas.FEED),
+    "staging": (products.maintain_staging, schemas.FEED),
+    "history": (products.maintain_history, schemas.FEED),
+    "daily-prices": (categories.maintain_daily_prices, schemas.FEED),
+    "summary": (categories.maintain_summary, schemas.FEED),
+    "alerts": (alerts.watch_prices, schemas.FEED),
 }
 
 _ARGUMENTS = {
@@ -54,11 +55,13 @@ _ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "fail on the first unusable answer"},
     "--infer-schema": {"action": "store_true", "help": "land every field that was sent, not only the declared ones"},
     "--full-refresh": {"action": "store_true", "help": "rebuild the daily prices instead of merging into them"},
+    "--since": {"type": date.fromisoformat, "metavar": "DAY", "help": "send only what can have changed from then on"},
     "--table-options": {"default": "", "help": "text to end CREATE TABLE with; {sort_key} stands for the sort columns"},
+    "--first-day": {"type": date.fromisoformat, "default": date.min, "help": "leave earlier days to other jobs"},
     "--days-per-load": {"type": int, "default": backlog.DAYS_PER_LOAD, "help": "default: %(default)s"},
     "--where": {"required": True, "help": "a SQL condition"},
     "--set": {"required": True, "nargs": "+", "metavar": "COLUMN=SQL"},
-    "--source": {"required": True, "help": "a Parquet file or folder"},
+    "--source": {"help": "a folder that Parquet files arrive in (default: the warehouse's raw products)"},
     "--every": {"help": "an interval like '1 minute' (default: take in what has arrived and stop)"},
     "--scripts": {"default": sql_scripts.BUNDLED_SCRIPTS, "help": "a folder of .sql files (default: the bundled ones)"},
     "--data": {"required": True, "help": "a folder of <dataset>.parquet"},
@@ -66,9 +69,10 @@ _ARGUMENTS = {
     "--output": {"help": "a new folder to write the whole result to"},
     "--rows": {"type": int, "default": 50, "help": "the number of rows to show without --output"},
     "days": {"nargs": "+", "type": date.fromisoformat, "metavar": "day"},
+    "edits": {"help": "a Parquet file or folder"},
     "product_id": {"type": int},
     "statement": {},
-    "stream": {"choices": ["ingest", *_FEED_STREAMS]},
+    "stream": {"choices": list(_STREAMS)},
     "report": {"choices": list(REPORTS), "metavar": "report", "help": "one of %(choices)s"},
     "query": {"choices": list(all_queries()), "metavar": "query", "help": "one of %(choices)s"},
 }
@@ -87,12 +91,12 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("run", *_WAREHOUSE, *_ANSWERS, "--table-options")
+@_command("run", *_WAREHOUSE, *_ANSWERS, "--strict", "--table-options")
 def _run(spark: SparkSession, options: Options) -> object:
     """Run the five daily jobs in order, from API answers to the category summary."""
     warehouse = _warehouse(spark, options)
     responses, store = _responses(warehouse, options), _store(warehouse, options)
-    return daily.run_days(warehouse, responses, _days(options), store, options.as_of)
+    return daily.run_days(warehouse, responses, _days(options), store, options.as_of, options.strict)
 
 
 @_command("ingest", *_WAREHOUSE, *_ANSWERS, "--strict", "--infer-schema")
@@ -115,11 +119,11 @@ def _marts(spark: SparkSession, options: Options) -> object:
     return marts.build_marts(_warehouse(spark, options), options.as_of, options.full_refresh)
 
 
-@_command("publish", *_WAREHOUSE, "--table-options")
+@_command("publish", *_WAREHOUSE, "--since", "--table-options")
 def _publish(spark: SparkSession, options: Options) -> object:
     """Job 4: refresh the serving tables from the marts."""
     warehouse = _warehouse(spark, options)
-    return publish.publish(warehouse, _store(warehouse, options))
+    return publish.publish(warehouse, _store(warehouse, options), since=options.since)
 
 
 @_command("summary", *_WAREHOUSE, "--as-of", "--table-options")
@@ -137,10 +141,10 @@ def _scripts(spark: SparkSession, options: Options) -> object:
     return sql_scripts.run_scripts(spark, options.scripts, parameters)
 
 
-@_command("backlog", *_WAREHOUSE, "--days-per-load")
+@_command("backlog", *_WAREHOUSE, "--first-day", "--days-per-load")
 def _backlog(spark: SparkSession, options: Options) -> object:
     """Load and snapshot every raw day that is due, resuming wherever the last run stopped."""
-    return {"steps": backlog.run_backlog(_warehouse(spark, options), options.days_per_load)}
+    return {"steps": backlog.run_backlog(_warehouse(spark, options), options.first_day, options.days_per_load)}
 
 
 @_command("backfill", *_WAREHOUSE)
@@ -175,10 +179,10 @@ def _update(spark: SparkSession, options: Options) -> object:
     return {"staged_rows": corrections.update_products(_warehouse(spark, options), options.where, assignments)}
 
 
-@_command("edit-prices", *_WAREHOUSE, "--source")
+@_command("edit-prices", "edits", *_WAREHOUSE)
 def _edit_prices(spark: SparkSession, options: Options) -> object:
     """Apply a table of price corrections to the staged products."""
-    edits = spark.read.schema(schemas.PRICE_EDIT).parquet(options.source)
+    edits = spark.read.schema(schemas.PRICE_EDIT).parquet(options.edits)
     return {"staged_rows": corrections.apply_price_edits(_warehouse(spark, options), edits)}
 
 
@@ -186,12 +190,14 @@ def _edit_prices(spark: SparkSession, options: Options) -> object:
 def _stream(spark: SparkSession, options: Options) -> None:
     """Run a streaming job over a folder that answers (for ingest) or dump files arrive in."""
     warehouse = _warehouse(spark, options)
-    if options.stream == "ingest":
-        responses = spark.readStream.schema(schemas.RESPONSE).parquet(options.source)
-        await_all(land_responses(responses, warehouse, options.every))
+    job, schema = _STREAMS[options.stream]
+    if options.source:
+        arrivals = spark.readStream.schema(schema).parquet(options.source)
+    elif schema == schemas.FEED:
+        arrivals = warehouse.raw.stream_dumps()
     else:
-        dumps = spark.readStream.schema(schemas.FEED).parquet(options.source)
-        await_all(_FEED_STREAMS[options.stream](dumps, warehouse, options.every))
+        raise SystemExit("the ingest stream needs a --source")
+    await_all(job(arrivals, warehouse, options.every))
 
 
 @_command("history", "product_id", *_WAREHOUSE, *_RESULT)

@@ -12,7 +12,7 @@ from shelflife.operators.dimension import VERSION_ORDER
 from shelflife.operators.intervals import BLOCK, covering_blocks, enclosing_blocks
 from shelflife.operators.ordered import OrderedGroups
 from shelflife.operators.scd2 import in_force_at
-from shelflife.operators.skew import salted
+from shelflife.operators.skew import lookup_join, salted
 from shelflife.session import materialize
 
 _SCANNED_VERSIONS = 512
@@ -46,11 +46,10 @@ def join_in_force(
     if long_keys.isEmpty():
         candidates = _scan_versions(probes, versions, keys)
     else:
-        long_keys = materialize(long_keys)
-        scanned = _scan_versions(probes, versions.join(long_keys, keys, "left_anti"), keys)
-        searched = _search_versions(
-            probes.join(long_keys, keys, "left_semi"), versions.join(long_keys, keys, "left_semi"), keys
-        )
+        marks, is_long = materialize(long_keys.withColumn("_long", F.lit(True))), F.col("_long").isNotNull()
+        marked = lookup_join(versions, marks, keys, "left")
+        scanned = _scan_versions(probes, marked.where(~is_long), keys)
+        searched = _search_versions(lookup_join(probes, marks, keys), marked.where(is_long), keys)
         candidates = scanned.unionByName(searched, allowMissingColumns=True)
     best = candidates.groupBy("_id").agg(
         F.first("_event", ignorenulls=True).alias("_event"), F.max("version").alias("version")

@@ -1,4 +1,7 @@
-"""``MERGE`` and ``UPDATE`` as DataFrame transformations."""
+"""``MERGE`` and ``UPDATE`` as DataFrame transformations.
+
+Stored rows with a null key bypass the joins, which would send them all to one task only to find no match.
+"""
 
 from __future__ import annotations
 
@@ -39,7 +42,8 @@ def upsert(
     if not known_unique:
         require_unique_keys(batch, keys)
     keys, columns = list(keys), [quoted(name) for name in target.columns]
-    kept = target.join(batch.select(*keys), keys, "left_anti").select(*columns)
+    unmatched = target.where(has_key(keys)).join(batch.select(*keys), keys, "left_anti")
+    kept = unmatched.select(*columns).union(target.where(~has_key(keys)))
     if action_column is None:
         return kept.union(batch.select(*columns))
     stored_keys = target.select(*keys).distinct().withColumn(action_column, F.lit("updated"))
@@ -70,9 +74,10 @@ def update_where(rows: DataFrame, condition: Column | str, assignments: Mapping[
 def update_from(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Assign the other columns of ``changes``, which has one row per key, to the rows with that key; nulls too."""
     assigned = [name for name in changes.columns if name not in keys]
-    joined = rows.join(changes.select(*keys, F.struct(*assigned).alias("_new")), list(keys), "left")
+    new_values = changes.select(*keys, F.struct(*assigned).alias("_new"))
+    joined = rows.where(has_key(keys)).join(new_values, list(keys), "left")
     updated = update_where(joined, F.col("_new").isNotNull(), {name: F.col("_new")[name] for name in assigned})
-    return updated.select(*rows.columns)
+    return updated.select(*rows.columns).union(rows.where(~has_key(keys)))
 
 
 def not_yet_in(batch: DataFrame, stored: DataFrame, identity: Sequence[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Keys that hold too many rows for one task: finding them, and joining on them.
 
-Adaptive execution splits a skewed join only if both sides come straight from a shuffle. That rules out the commonest
-case here, rows joined to an aggregate of themselves, so those joins are salted instead.
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which rules out rows joined to
+an aggregate or a deduplicated table. So joins on a key that can be hot are salted instead.
 """
 
 from __future__ import annotations
@@ -54,8 +54,9 @@ def salted(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[Data
     salts = F.when(is_hot, spread(rows.sparkSession)).otherwise(1)
     # Equal values of different types have different hashes.
     table = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
+    # The partition tells copies of one row apart. Unlike a random number, it is the same when a task is run again.
     return (
-        rows.withColumn(_SALT, F.pmod(F.hash("*"), salts)),
+        rows.withColumn(_SALT, F.pmod(F.hash("*", F.spark_partition_id()), salts)),
         table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
         [*keys, _SALT],
     )

@@ -11,10 +11,11 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Window
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from shelflife import feed
+from shelflife.functions.clock import run_date
 from shelflife.operators import scd2, timeline
 from shelflife.operators.calendar import day_table, days_of, is_one_of
 from shelflife.plans.late import take_in_late_days
@@ -36,24 +37,26 @@ class Step:
     days: list[date]
 
 
-def run_backlog(warehouse: Warehouse, days_per_load: int = DAYS_PER_LOAD, max_steps: int | None = None) -> list[Step]:
+def run_backlog(
+    warehouse: Warehouse, first_day: date = date.min, days_per_load: int = DAYS_PER_LOAD, max_steps: int | None = None
+) -> list[Step]:
     """Do the steps that are due, all or the first ``max_steps``, and return them.
 
     A step takes up to ``days_per_load`` days at once. The tables come out exactly as if the days had been taken singly,
-    but are rewritten that many times less often.
+    but are rewritten that many times less often. Give a ``first_day`` if other jobs have loaded the days before it.
     """
     done = []
-    while (max_steps is None or len(done) < max_steps) and (step := next_step(warehouse, days_per_load)):
+    while (max_steps is None or len(done) < max_steps) and (step := next_step(warehouse, first_day, days_per_load)):
         log.info("%s of %s to %s", step.name, step.days[0], step.days[-1])
         _ACTIONS[step.name](warehouse, step.days)
         done.append(step)
     return done
 
 
-def next_step(warehouse: Warehouse, days_per_load: int = DAYS_PER_LOAD) -> Step | None:
+def next_step(warehouse: Warehouse, first_day: date = date.min, days_per_load: int = DAYS_PER_LOAD) -> Step | None:
     """The step that is due, judging by stored state alone; ``None`` if the backlog is cleared."""
     staged, snapshotted, entered = map(_last_day, (warehouse.staging, warehouse.history, warehouse.ledger))
-    landed = warehouse.raw.products.days()
+    landed = [day for day in warehouse.raw.products.days() if day >= first_day]
     due = {
         "snapshot": [day for day in landed if snapshotted < day <= staged],
         "ledger": [day for day in landed if entered < day <= snapshotted],
@@ -72,6 +75,8 @@ def _last_day(table: Table) -> date:
 
 
 def _upsert_days(warehouse: Warehouse, days: list[date]) -> None:
+    if (reached := last_staged_day(warehouse)) > days[0]:
+        raise ValueError(f"another job has loaded {warehouse.staging.name} up to {reached}; start after that day")
     stage(warehouse, days, label=str(days[-1]))
 
 
@@ -101,17 +106,24 @@ def _enter_days(warehouse: Warehouse, days: list[date]) -> None:
     bounds = recent.select(F.posexplode(F.array("valid_from", "valid_to").cast("array<date>")).alias("changed", "dt"))
     versions = bounds.where(is_one_of("dt", days)).withColumn("inserted", 1 - 2 * F.col("changed"))
 
-    events = warehouse.ledger.read().where(~is_one_of("dt", days))
-    for more in (day_table(warehouse.spark, days), delivered, versions):
+    events = day_table(warehouse.spark, days)
+    for more in (delivered, versions):
         events = events.unionByName(more, allowMissingColumns=True)
     counts = ("raw_rows", "rejected_rows", "inserted", "changed")
     per_day = events.groupBy("dt").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
 
-    # One row per calendar day is left by now.
-    so_far, inserted = Window.orderBy("dt"), F.col("inserted")
-    sizes = {"staged_rows": inserted, "history_rows": inserted + F.col("changed")}
-    entries = per_day.withColumns({name: F.sum(growth).over(so_far) for name, growth in sizes.items()})
-    warehouse.ledger.replace(entries, label=str(days[-1]))
+    sizes = {
+        "staged_rows": _size_after_each_day(warehouse.staging, F.col("inserted")),
+        "history_rows": _size_after_each_day(warehouse.history, F.col("inserted") + F.col("changed")),
+    }
+    earlier = warehouse.ledger.read().where(F.col("dt") < run_date(days[0]))
+    warehouse.ledger.replace(earlier.unionByName(per_day.withColumns(sizes)), label=str(days[-1]))
+
+
+def _size_after_each_day(table: Table, growth: Column) -> Column:
+    """The table's size now, less its ``growth`` on later days. The window has one row for each day of the step."""
+    later_days = Window.orderBy(F.desc("dt")).rowsBetween(Window.unboundedPreceding, -1)
+    return table.read().count() - F.zeroifnull(F.sum(growth).over(later_days))
 
 
 _ACTIONS = {"upsert": _upsert_days, "snapshot": _snapshot_days, "ledger": _enter_days, "splice": _splice_days}

@@ -59,17 +59,22 @@ class Database:
             log.warning("%s holds %d rows after %d were sent; loading it again", table, stored, sent)
         raise LoadMismatchError(f"{table} holds {stored} rows after {sent} were sent")
 
-    def append(self, table: str, rows: DataFrame, table_options: str = "") -> int:
+    def append(self, table: str, rows: DataFrame, table_options: str = "", replacing: str | None = None) -> int:
         """Add ``rows`` to an existing table, all or none of them, and return their number.
 
-        The executors fill a table of this call's own, and one statement inside the database copies it over.
+        The executors fill a table of this call's own, and one statement inside the database copies it over. Stored rows
+        that meet the SQL condition ``replacing`` are deleted in the same transaction.
         """
         inbox = f"{table}_in_{uuid.uuid4().hex[:8]}"
-        columns = ", ".join(map(self._quoted, rows.columns))
+        columns = ", ".join(map(self.quoted, rows.columns))
+        copy = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {inbox}"
         self.create_if_absent(inbox, rows.schema.toNullable(), table_options)
         try:
             appended = self.refresh(inbox, rows)
-            self.execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {inbox}")
+            if replacing:
+                self._execute_together(f"DELETE FROM {table} WHERE {replacing}", copy)
+            else:
+                self.execute(copy)
         finally:
             self.execute(f"DROP TABLE {inbox}")
         return appended
@@ -84,7 +89,7 @@ class Database:
         whole = reader.jdbc(self.url, table)
         if not split_by or self.connections == 1:
             return whole
-        column = self._quoted(split_by)
+        column = self.quoted(split_by)
         if isinstance(whole.schema[split_by].dataType, T.StringType):
             return reader.jdbc(self.url, table, predicates=_by_first_hex_digit(column, self.connections))
         lowest, highest = self._one_row(f"SELECT MIN({column}), MAX({column}) FROM {table}")
@@ -100,6 +105,10 @@ class Database:
         with self._statement() as statement:
             statement.execute(sql)
 
+    def quoted(self, column: str) -> str:
+        """A column's name as this database's SQL spells it."""
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
+
     def _insert(self, table: str, rows: DataFrame) -> None:
         self._writer(rows, table).save(mode="append")
 
@@ -108,8 +117,17 @@ class Database:
             url=self.url, dbtable=table, batchsize=self.batch_rows, numPartitions=self.connections, **self.options
         )
 
-    def _quoted(self, column: str) -> str:
-        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
+    def _execute_together(self, *statements: str) -> None:
+        with self._statement() as statement:
+            connection = statement.getConnection()
+            connection.setAutoCommit(False)
+            try:
+                for sql in statements:
+                    statement.execute(sql)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
 
     def _one_row(self, sql: str) -> list[str | None]:
         with self._statement() as statement:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelflife import schemas
+from shelflife.operators.skew import lookup_join
 from shelflife.streaming.runner import append_unseen, each_batch, start
 from shelflife.warehouse import Warehouse
 
@@ -14,13 +15,13 @@ _ALERT_KEY = ("dt", "id", "price")
 
 
 def stray_prices(prices: DataFrame, products: DataFrame, drop_below: float, rise_above: float) -> DataFrame:
-    """Each distinct day, id and price that lies outside the given multiples of its product's positive staged price."""
+    """The rows whose price lies outside the given multiples of their product's positive staged price."""
     staged = products.where(F.col("price") > 0).select(
         F.col("product_id").alias("id"), F.col("price").alias("staged_price"), "category"
     )
     price, usual = F.col("price"), F.col("staged_price")
     direction = F.when(price < drop_below * usual, "drop").when(price > rise_above * usual, "rise")
-    compared = prices.select(*_ALERT_KEY).distinct().join(staged, "id").withColumn("direction", direction)
+    compared = lookup_join(prices.select(*_ALERT_KEY), staged, ["id"]).withColumn("direction", direction)
     return compared.where(F.col("direction").isNotNull()).select(*schemas.PRICE_ALERT.names)
 
 

@@ -47,6 +47,10 @@ class RawZone:
         """The landed products of ``days``, which must all exist, or of every day, cast to the feed's declared types."""
         return self.products.read_days(self.products.days() if days is None else days, conform=feed.declared)
 
+    def stream_dumps(self) -> DataFrame:
+        """The products landed with the declared schema, now and in future, as a stream of feed rows."""
+        return feed.with_plain_names(self.spark.readStream.schema(feed.LANDED).parquet(self.products.path))
+
 
 class Warehouse:
     """All tables under one ``root``. Each is created on first use, in the namespace ``<name>_<layer>``."""

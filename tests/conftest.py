@@ -26,6 +26,8 @@ def spark(tmp_path_factory):
         "shelflife-tests",
         local_cores=8,
         settings={
+            # As on a cluster, a task that fails is tried again.
+            "spark.master": "local[8,2]",
             "spark.driver.memory": "4g",
             # Thousands of tiny jobs are over before the optimizing compiler could pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",

@@ -7,6 +7,7 @@ import pytest
 from shelflife.plans import marts
 from shelflife.plans.backlog import Step, run_backlog
 from shelflife.plans.late import take_in_late_days
+from shelflife.plans.staging import stage
 from tests import small_shop as shop
 from tests.small_shop import DAY_1, DAY_2, DAY_3, DAYS
 from tests.support import assert_same_rows, reopened, tuples
@@ -37,6 +38,18 @@ def test_a_day_that_lands_last_ends_up_where_it_belongs(warehouse, missed):
     assert_caught_up(warehouse)
 
 
+def test_a_backlog_takes_over_from_the_daily_jobs_only_after_their_days(warehouse):
+    shop.land(warehouse, shop.DUMPS)
+    for day in (DAY_1, DAY_2):
+        stage(warehouse, [day])
+        marts.snapshot(warehouse, day)
+    with pytest.raises(ValueError, match="up to 2024-01-31"):
+        run_backlog(warehouse)
+    run_backlog(warehouse, first_day=DAY_3)
+    assert_same_rows(shop.versions(warehouse), shop.VERSIONS)
+    assert_same_rows(warehouse.ledger.read(), shop.LEDGER[2:])
+
+
 def test_a_late_row_that_is_its_products_last_reaches_staging_too(warehouse):
     shop.land(warehouse, shop.DUMPS)
     run_backlog(warehouse)

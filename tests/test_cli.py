@@ -11,7 +11,7 @@ from shelflife.cli import main
 from shelflife.reports import REPORTS
 from shelflife.session import shared_root
 from tests import small_shop as shop
-from tests.support import files_under, tuples
+from tests.support import assert_same_rows, files_under, tuples
 
 
 @pytest.fixture
@@ -60,6 +60,13 @@ def test_a_restored_history_is_audited_and_repaired(spark, awkward, command, tmp
         command("restore", "--data", awkward, "--datasets", "stg_products")
 
 
+def test_the_staging_stream_follows_what_the_ingest_stream_lands(spark, warehouse, command, tmp_path):
+    shop.responses(spark).write.parquet(str(tmp_path / "answers"))
+    command("stream", "ingest", "--source", tmp_path / "answers")
+    command("stream", "staging")
+    assert_same_rows(warehouse.staging.read(), shop.STAGED)
+
+
 def test_a_dry_run_shows_its_result_and_leaves_no_files(spark, awkward, capsys):
     before = files_under(shared_root(spark))
     main(["query", "category_summary", "--data", str(awkward)])

@@ -76,6 +76,14 @@ def test_refresh_replaces_the_rows_and_keeps_the_definition(spark, database, tab
         database.execute(f"INSERT INTO {table} VALUES (-1, 'against the rule')")
 
 
+def test_a_read_split_by_a_hash_is_even_and_misses_no_other_text(spark, database, table):
+    rows = [(1, f"{number:02x}") for number in range(256)] + [(1, None), (1, ""), (1, "No hash")]
+    database.refresh(table, messages(spark, *rows))
+    found = database.read(table, split_by="msg")
+    assert_same_rows(found, rows)
+    assert [size for _, size in tuples(found.groupBy(F.spark_partition_id()).count())] == [32] * 7 + [35]
+
+
 def test_refresh_starts_over_if_a_task_inserted_twice(spark, database, table, monkeypatch):
     insert, repeats = jdbc.Database._insert, iter([2, 1, 2, 2, 2])
 
@@ -93,6 +101,8 @@ def test_refresh_starts_over_if_a_task_inserted_twice(spark, database, table, mo
 def test_append_adds_all_rows_or_none(spark, database, table):
     with pytest.raises(Exception, match="check constraint"):
         database.append(table, messages(spark, (1, "fine"), (-1, "against the rule")))
+    with pytest.raises(Exception, match="check constraint"):
+        database.append(table, messages(spark, (-1, "against the rule")), replacing='"id" = 0')
     with pytest.raises(Exception, match="planned failure"):
         database.append(table, failing(messages(spark, (1, "fine"))))
     assert database.append(table, messages(spark, (0, "stored"), (None, None))) == 2

@@ -33,6 +33,8 @@ WITH_A_PATH_FOR_HOT_KEYS = [
     "replay_run_aggregates",
     "replay_run_history",
     "scd2_apply",
+    "splice_late_rows",
+    "stream_price_alerts",
     "temporary_discounts",
     "top_price_movers",
 ]

@@ -291,6 +291,7 @@ def _as_json(value: object) -> object:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand for each function marked as a command."""
     parser = argparse.ArgumentParser(prog="shelflife", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (run, arguments) in _COMMANDS.items():
@@ -302,6 +303,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, in the session that ``spark-submit`` has set up or else in a local one."""
     options = build_parser().parse_args(arguments)
     # A named day is run as of its midnight. Today is run as of now, so that a later run can record further changes.
     if "as_of" in options and not getattr(options, "days", None):

@@ -20,10 +20,12 @@ LANDED = T.StructType([T.StructField(_LANDED_NAMES.get(f.name, f.name), f.dataTy
 
 
 def with_landed_names(feed: DataFrame) -> DataFrame:
+    """``rating_rate`` and ``rating_count`` under the names that they have in raw files."""
     return feed.withColumnsRenamed(_LANDED_NAMES)
 
 
 def with_plain_names(landed: DataFrame) -> DataFrame:
+    """The reverse of :func:`with_landed_names`."""
     return landed.withColumnsRenamed({landed_name: name for name, landed_name in _LANDED_NAMES.items()})
 
 
@@ -43,10 +45,12 @@ def declared(landed: DataFrame) -> DataFrame:
 
 
 def identified(products: DataFrame) -> DataFrame:
+    """The rows that have a product id."""
     return products.where(has_key(PRODUCT.keys))
 
 
 def unidentified(products: DataFrame) -> DataFrame:
+    """The rows that have none."""
     return products.where(~has_key(PRODUCT.keys))
 
 

@@ -19,6 +19,7 @@ from shelflife.operators.skew import lookup_join
 
 
 def open_versions(history: DataFrame) -> DataFrame:
+    """The versions that have not been closed: one per key, unless the history is damaged."""
     return history.where(F.col("valid_to").isNull())
 
 

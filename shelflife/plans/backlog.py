@@ -19,7 +19,7 @@ from shelflife.functions.clock import run_date
 from shelflife.operators import scd2, timeline
 from shelflife.operators.calendar import day_table, days_of, is_one_of
 from shelflife.plans.late import take_in_late_days
-from shelflife.plans.staging import stage
+from shelflife.plans.staging import last_staged_day, stage
 from shelflife.schemas import PRODUCT
 from shelflife.session import materialize, temporary_scratch
 from shelflife.sources.tables import Table
@@ -33,6 +33,8 @@ DAYS_PER_LOAD = 31
 
 @dataclass(frozen=True)
 class Step:
+    """An ``upsert``, ``snapshot``, ``ledger`` entry or ``splice``, and the days that it covers."""
+
     name: str
     days: list[date]
 

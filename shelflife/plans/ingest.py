@@ -29,6 +29,8 @@ ATTEMPT_ORDER = ("fetched_at", "response_id")
 
 @dataclass(frozen=True)
 class IngestReport:
+    """The rows landed, each day's folder, and the number of unusable responses by outcome."""
+
     rows: int
     locations: dict[date, str]
     failed_responses: dict[str, int]

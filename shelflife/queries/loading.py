@@ -9,6 +9,7 @@ from shelflife.warehouse import Warehouse
 
 
 def scratch_warehouse(spark: SparkSession, data_dir: str, *datasets: str) -> Warehouse:
+    """A new warehouse in the session's scratch space, with ``datasets`` restored into it."""
     warehouse = Warehouse.scratch(spark)
     restore(warehouse, data_dir, datasets)
     return warehouse

@@ -31,6 +31,7 @@ def sql_text(text: str) -> str:
 
 
 def create_namespace_if_absent(spark: SparkSession, namespace: str, location: str) -> None:
+    """Create a namespace whose tables are stored below ``location``."""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {sql_name(namespace)} LOCATION {sql_text(location)}")
 
 
@@ -60,6 +61,7 @@ def create_table_if_absent(
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
+    """The rows of the table with a qualified ``name``."""
     return spark.table(sql_name(name))
 
 

@@ -21,6 +21,7 @@ DATASET_SCHEMAS = {
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of :data:`DATASET_SCHEMAS`, read with its declared schema."""
     return spark.read.schema(DATASET_SCHEMAS[name]).parquet(f"{glob_escape(str(data_dir))}/{name}.parquet")
 
 

@@ -34,6 +34,8 @@ class Landing:
 
 @dataclass(frozen=True)
 class DayFolders:
+    """The day folders below ``path``, which need not exist yet."""
+
     spark: SparkSession
     path: str
 

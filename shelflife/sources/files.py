@@ -53,6 +53,7 @@ def parquet_layout(spark: SparkSession, folder: str) -> str | None:
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, if absent."""
     file_system, hadoop_path = _resolve(spark, path)
     file_system.mkdirs(hadoop_path)
 

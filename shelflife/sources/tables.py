@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelflife.functions.keys import quoted
 from shelflife.operators.counts import counted
 from shelflife.sources import catalog, files
 
@@ -87,7 +86,10 @@ class Table:
         return [self._path(write) for write in self._started() if write not in (writes[0], *writes[-2:])]
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*map(quoted, self.schema.names)).to(self.schema)
+        # ``to`` would fill a missing column with nulls.
+        if missing := set(self.schema.names) - set(rows.columns):
+            raise ValueError(f"the rows for {self.name} lack the columns {sorted(missing)}")
+        return rows.to(self.schema)
 
     def _path(self, write: _Write) -> str:
         return f"{self.folder}/{write.name}"

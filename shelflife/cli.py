@@ -51,6 +51,7 @@ _ARGUMENTS = {
     "--as-of": {"type": datetime.fromisoformat, "metavar": "TIME", "help": "the run time; UTC unless it has an offset"},
     "--url": {"nargs": "+", "default": [], "help": "addresses to fetch"},
     "--url-file": {"help": "a text file or folder with one address to fetch per line"},
+    "--fetch-tasks": {"type": int, "help": "tasks that fetch, four addresses at a time (default: one per core)"},
     "--responses": {"help": "Parquet files of answers fetched elsewhere (default: the warehouse's own log)"},
     "--strict": {"action": "store_true", "help": "fail on the first unusable answer"},
     "--infer-schema": {"action": "store_true", "help": "land every field that was sent, not only the declared ones"},
@@ -77,7 +78,7 @@ _ARGUMENTS = {
     "query": {"choices": list(all_queries()), "metavar": "query", "help": "one of %(choices)s"},
 }
 _WAREHOUSE = ("--root", "--name")
-_ANSWERS = ("--days", "--as-of", "--url", "--url-file", "--responses")
+_ANSWERS = ("--days", "--as-of", "--url", "--url-file", "--fetch-tasks", "--responses")
 _RESULT = ("--output", "--rows")
 
 _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
@@ -144,7 +145,8 @@ def _scripts(spark: SparkSession, options: Options) -> object:
 @_command("backlog", *_WAREHOUSE, "--first-day", "--days-per-load")
 def _backlog(spark: SparkSession, options: Options) -> object:
     """Load and snapshot every raw day that is due, resuming wherever the last run stopped."""
-    return {"steps": backlog.run_backlog(_warehouse(spark, options), options.first_day, options.days_per_load)}
+    warehouse = _warehouse(spark, options)
+    return {"steps": backlog.Backlog(warehouse, warehouse.raw, options.first_day, options.days_per_load).run()}
 
 
 @_command("backfill", *_WAREHOUSE)
@@ -259,7 +261,7 @@ def _responses(warehouse: Warehouse, options: Options) -> DataFrame:
         addresses = http.address_table(spark, options.url)
         if options.url_file:
             addresses = addresses.union(spark.read.text(options.url_file).where(F.trim("value") != ""))
-        return ingest.fetch_day(addresses, warehouse.raw.root, days[0])
+        return ingest.fetch_day(addresses, warehouse.raw.root, days[0], tasks=options.fetch_tasks)
     if options.responses:
         return spark.read.schema(schemas.RESPONSE).parquet(options.responses)
     return warehouse.raw.responses.read_days(days).select(*schemas.RESPONSE.names)

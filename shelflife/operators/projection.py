@@ -28,6 +28,8 @@ def project(
     ``count_failures_as`` adds a column with the number of a row's values that were lost in their cast.
     """
     present = {field.name: field.dataType for field in rows.schema}
+    if not count_failures_as and all(present.get(field.name) == field.dataType for field in target):
+        return rows.to(target)
     source = {
         field.name: field.name if field.name in present else (also_known_as or {}).get(field.name) for field in target
     }

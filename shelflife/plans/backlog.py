@@ -1,4 +1,4 @@
-"""Work through the raw days that have not been loaded yet, in a way that can be stopped and resumed anywhere.
+"""Work through the dumps that have not been loaded yet, in a way that can be stopped and resumed anywhere.
 
 Days go through three steps: the upsert into staging, the snapshot into the history, and their entry in the ledger.
 Each step is one atomic write, labelled with the last day it covers, so the three labels always tell which step is due.
@@ -11,7 +11,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflife import feed
@@ -19,7 +19,8 @@ from shelflife.functions.clock import run_date
 from shelflife.operators import scd2, timeline
 from shelflife.operators.calendar import day_table, days_of, is_one_of
 from shelflife.plans.late import take_in_late_days
-from shelflife.plans.staging import last_staged_day, stage
+from shelflife.plans.staging import last_staged_day, stage_rows
+from shelflife.raw import DumpSource
 from shelflife.schemas import PRODUCT
 from shelflife.session import materialize, temporary_scratch
 from shelflife.sources.tables import Table
@@ -39,36 +40,74 @@ class Step:
     days: list[date]
 
 
-def run_backlog(
-    warehouse: Warehouse, first_day: date = date.min, days_per_load: int = DAYS_PER_LOAD, max_steps: int | None = None
-) -> list[Step]:
-    """Do the steps that are due, all or the first ``max_steps``, and return them.
+@dataclass(frozen=True)
+class Backlog:
+    """The days of ``source``, usually the warehouse's raw zone, that are still to be loaded.
 
     A step takes up to ``days_per_load`` days at once. The tables come out exactly as if the days had been taken singly,
     but are rewritten that many times less often. Give a ``first_day`` if other jobs have loaded the days before it.
     """
-    done = []
-    while (max_steps is None or len(done) < max_steps) and (step := next_step(warehouse, first_day, days_per_load)):
-        log.info("%s of %s to %s", step.name, step.days[0], step.days[-1])
-        _ACTIONS[step.name](warehouse, step.days)
-        done.append(step)
-    return done
-
-
-def next_step(warehouse: Warehouse, first_day: date = date.min, days_per_load: int = DAYS_PER_LOAD) -> Step | None:
-    """The step that is due, judging by stored state alone; ``None`` if the backlog is cleared."""
-    staged, snapshotted, entered = map(_last_day, (warehouse.staging, warehouse.history, warehouse.ledger))
-    landed = [day for day in warehouse.raw.products.days() if day >= first_day]
-    due = {
-        "snapshot": [day for day in landed if snapshotted < day <= staged],
-        "ledger": [day for day in landed if entered < day <= snapshotted],
-        "upsert": [day for day in landed if staged < day][:days_per_load],
-    }
-    for name, days in due.items():
-        if days:
-            return Step(name, days)
-    missed = sorted(set(landed) - set(days_of(warehouse.ledger.read())))
-    return Step("splice", missed) if missed else None
+
+    warehouse: Warehouse
+    source: DumpSource
+    first_day: date = date.min
+    days_per_load: int = DAYS_PER_LOAD
+
+    def run(self, max_steps: int | None = None) -> list[Step]:
+        """Do the steps that are due, all or the first ``max_steps``, and return them."""
+        actions = {"upsert": self._upsert, "snapshot": self._snapshot, "ledger": self._enter, "splice": self._splice}
+        done = []
+        while (max_steps is None or len(done) < max_steps) and (step := self.next_step()):
+            log.info("%s of %s to %s", step.name, step.days[0], step.days[-1])
+            actions[step.name](step.days)
+            done.append(step)
+        return done
+
+    def next_step(self) -> Step | None:
+        """The step that is due, judging by stored state alone; ``None`` if the backlog is cleared."""
+        warehouse = self.warehouse
+        staged, snapshotted, entered = map(_last_day, (warehouse.staging, warehouse.history, warehouse.ledger))
+        delivered = [day for day in self.source.days() if day >= self.first_day]
+        due = {
+            "snapshot": [day for day in delivered if snapshotted < day <= staged],
+            "ledger": [day for day in delivered if entered < day <= snapshotted],
+            "upsert": [day for day in delivered if staged < day][: self.days_per_load],
+        }
+        for name, days in due.items():
+            if days:
+                return Step(name, days)
+        missed = sorted(set(delivered) - set(days_of(warehouse.ledger.read())))
+        return Step("splice", missed) if missed else None
+
+    def _upsert(self, days: list[date]) -> None:
+        if (reached := last_staged_day(self.warehouse)) > days[0]:
+            raise ValueError(f"another job has loaded staging up to {reached}; start after that day")
+        stage_rows(self.warehouse, self.source.dumps(days), days, label=str(days[-1]))
+
+    def _snapshot(self, days: list[date]) -> None:
+        """Staging shows only the last of the days, so the states in between are taken from their dumps."""
+        history, changes = self.warehouse.history, feed.changes(self.source.dumps(days))
+        with temporary_scratch(self.warehouse.spark):
+            versions = timeline.versions_after(history.read_open(), changes, PRODUCT)
+            if history.is_written:
+                versions = scd2.add_versions(history.read_recent(days[0]), materialize(versions), PRODUCT)
+            history.replace_recent(days[0], versions, label=str(days[-1]))
+
+    def _enter(self, days: list[date]) -> None:
+        warehouse = self.warehouse
+        counts = _count_days(days, self.source.dumps(days), warehouse.history.read_recent(days[0]))
+        sizes = {
+            "staged_rows": _size_after_each_day(warehouse.staging, F.col("inserted")),
+            "history_rows": _size_after_each_day(warehouse.history, F.col("inserted") + F.col("changed")),
+        }
+        earlier = warehouse.ledger.read().where(F.col("dt") < run_date(days[0]))
+        warehouse.ledger.replace(earlier.unionByName(counts.withColumns(sizes)), label=str(days[-1]))
+
+    def _splice(self, days: list[date]) -> None:
+        """A missed day takes changes away from the days after it, so those are counted again too."""
+        ledger = self.warehouse.ledger
+        take_in_late_days(self.warehouse, days, through=_last_day(ledger), source=self.source)
+        self._enter(sorted({*days, *(day for day in days_of(ledger.read()) if day > days[0])}))
 
 
 def _last_day(table: Table) -> date:
@@ -76,56 +115,21 @@ def _last_day(table: Table) -> date:
     return date.fromisoformat(label) if label else date.min
 
 
-def _upsert_days(warehouse: Warehouse, days: list[date]) -> None:
-    if (reached := last_staged_day(warehouse)) > days[0]:
-        raise ValueError(f"another job has loaded {warehouse.staging.name} up to {reached}; start after that day")
-    stage(warehouse, days, label=str(days[-1]))
-
-
-def _snapshot_days(warehouse: Warehouse, days: list[date]) -> None:
-    """Staging shows only the last of the days, so the states in between are taken from their raw folders."""
-    history, changes = warehouse.history, feed.changes(warehouse.raw.dumps(days))
-    with temporary_scratch(warehouse.spark):
-        versions = timeline.versions_after(history.read_open(), changes, PRODUCT)
-        if history.is_written:
-            versions = scd2.add_versions(history.read_recent(days[0]), materialize(versions), PRODUCT)
-        history.replace_recent(days[0], versions, label=str(days[-1]))
-
-
-def _splice_days(warehouse: Warehouse, days: list[date]) -> None:
-    """A missed day takes changes away from the days after it, so those are counted again too."""
-    take_in_late_days(warehouse, days, through=_last_day(warehouse.ledger))
-    _enter_days(warehouse, sorted({*days, *(day for day in days_of(warehouse.ledger.read()) if day > days[0])}))
-
-
-def _enter_days(warehouse: Warehouse, days: list[date]) -> None:
-    """Count what is stored, not what was sent, so that the ledger is evidence of what the steps did."""
-    delivered = warehouse.raw.dumps(days).select(
-        "dt", F.lit(1).alias("raw_rows"), F.col("id").isNull().cast("int").alias("rejected_rows")
-    )
+def _count_days(days: list[date], dumps: DataFrame, history: DataFrame) -> DataFrame:
+    """Changes are counted in the stored history, not in the dumps, so that the ledger is evidence of what was done."""
+    delivered = dumps.select("dt", F.lit(1).alias("raw_rows"), F.col("id").isNull().cast("int").alias("rejected_rows"))
     # A change closes one version and opens another. The versions opened beyond those are new products.
-    recent = warehouse.history.read_recent(days[0])
-    bounds = recent.select(F.posexplode(F.array("valid_from", "valid_to").cast("array<date>")).alias("changed", "dt"))
+    bounds = history.select(F.posexplode(F.array("valid_from", "valid_to").cast("array<date>")).alias("changed", "dt"))
     versions = bounds.where(is_one_of("dt", days)).withColumn("inserted", 1 - 2 * F.col("changed"))
 
-    events = day_table(warehouse.spark, days)
+    events = day_table(dumps.sparkSession, days)
     for more in (delivered, versions):
         events = events.unionByName(more, allowMissingColumns=True)
     counts = ("raw_rows", "rejected_rows", "inserted", "changed")
-    per_day = events.groupBy("dt").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
-
-    sizes = {
-        "staged_rows": _size_after_each_day(warehouse.staging, F.col("inserted")),
-        "history_rows": _size_after_each_day(warehouse.history, F.col("inserted") + F.col("changed")),
-    }
-    earlier = warehouse.ledger.read().where(F.col("dt") < run_date(days[0]))
-    warehouse.ledger.replace(earlier.unionByName(per_day.withColumns(sizes)), label=str(days[-1]))
+    return events.groupBy("dt").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
 
 
 def _size_after_each_day(table: Table, growth: Column) -> Column:
     """The table's size now, less its ``growth`` on later days. The window has one row for each day of the step."""
     later_days = Window.orderBy(F.desc("dt")).rowsBetween(Window.unboundedPreceding, -1)
     return table.read().count() - F.zeroifnull(F.sum(growth).over(later_days))
-
-
-_ACTIONS = {"upsert": _upsert_days, "snapshot": _snapshot_days, "ledger": _enter_days, "splice": _splice_days}

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
+import operator
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +18,10 @@ from shelflife.operators import responses as answers
 from shelflife.operators.calendar import days_of, is_one_of
 from shelflife.operators.counts import counted
 from shelflife.operators.flatten import flatten
+from shelflife.raw import RawZone
+from shelflife.session import in_parallel
 from shelflife.sources import http
 from shelflife.sources.day_folders import Landing
-from shelflife.warehouse import RawZone
 
 log = logging.getLogger(__name__)
 
@@ -55,12 +58,12 @@ def ingest(
     """
     zone, days = RawZone(responses.sparkSession, raw_root), sorted(set(days))
     judged = answers.with_outcome(responses.where(is_one_of("dt", days)), strict)
-    failures = set_aside_failures(judged, zone, days)
-
     pages = answers.latest_usable(judged, PAGE, ATTEMPT_ORDER, answers.records(schemas.PAYLOAD))
     records = answers.explode_records(pages, F.col("content"), keep=["dt"]).drop("element_no")
     rows = flatten(records).withColumn("ingested_at", iso_timestamp(run_timestamp(as_of)))
-    landing = zone.products.replace_days(rows)
+
+    writes = [partial(set_aside_failures, judged, zone, days), partial(zone.products.replace_days, rows)]
+    failures, landing = in_parallel(zone.spark, operator.call, writes)
     land_empty_days(judged, zone, sorted(set(days) - landing.locations.keys()), like=rows)
 
     report = IngestReport(landing.rows, {day: zone.products.location(day) for day in days}, failures)

@@ -16,7 +16,11 @@ def backfill_history(warehouse: Warehouse, dumps: DataFrame) -> int:
     return warehouse.history.replace(scd2.with_bookkeeping(timeline.versions_of(feed.changes(dumps), PRODUCT), PRODUCT))
 
 
-def repair_history(warehouse: Warehouse) -> int:
-    """Rewrite the history with gapless intervals, one open version per product and no version that changes nothing."""
+def repair_history(warehouse: Warehouse, damaged: DataFrame | None = None) -> int:
+    """Rewrite the history with gapless intervals, one open version per product and no version that changes nothing.
+
+    The versions are taken from ``damaged``, such as an export, or else from the table itself.
+    """
+    history = warehouse.history
     with temporary_scratch(warehouse.spark):
-        return warehouse.history.replace(versions.repair(warehouse.history.read(), PRODUCT))
+        return history.replace(versions.repair(history.read() if damaged is None else damaged, PRODUCT))

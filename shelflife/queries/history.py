@@ -95,8 +95,8 @@ def history_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history after its gaps, overlaps, extra open versions and redundant versions have been mended."""
-    warehouse = scratch_warehouse(spark, data_dir, "product_history")
-    rebuild.repair_history(warehouse)
+    warehouse = Warehouse.scratch(spark)
+    rebuild.repair_history(warehouse, read_dataset(spark, data_dir, "product_history"))
     return warehouse.history.read()
 
 

@@ -11,8 +11,7 @@ from shelflife.operators.dedup import keep_greatest, keep_greatest_with_counts
 from shelflife.operators.merge import upsert
 from shelflife.operators.projection import lookup
 from shelflife.plans.corrections import update_products
-from shelflife.plans.ingest import import_dumps
-from shelflife.plans.staging import stage
+from shelflife.plans.staging import stage, stage_rows
 from shelflife.queries.loading import scratch_warehouse
 from shelflife.schemas import PRODUCT
 from shelflife.session import materialize
@@ -23,20 +22,15 @@ from shelflife.warehouse import Warehouse
 def stage_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after loading every day of the feed into it."""
     warehouse = scratch_warehouse(spark, data_dir, "raw_products", "stg_products")
-    stage(warehouse, warehouse.raw.products.days())
+    stage(warehouse, warehouse.raw.days())
     return warehouse.staging.read()
 
 
 def stage_drifted_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A staging table built from day folders of which some have their numbers as text."""
+    """A staging table built from dumps of which some have their numbers as text."""
     warehouse = Warehouse.scratch(spark)
-    typed, text = read_dataset(spark, data_dir, "raw_products"), read_dataset(spark, data_dir, "raw_products_text")
-    # A day's folder has one schema, so a day that came both ways is landed as text, which loses nothing.
-    has_text = is_one_of("dt", days_of(text))
-    as_text = typed.where(has_text).select(*(F.col(field.name).cast(field.dataType) for field in text.schema))
-    import_dumps(typed.where(~has_text), warehouse.raw.root)
-    import_dumps(text.union(as_text), warehouse.raw.root)
-    stage(warehouse, warehouse.raw.products.days())
+    numeric, text = read_dataset(spark, data_dir, "raw_products"), read_dataset(spark, data_dir, "raw_products_text")
+    stage_rows(warehouse, feed.typed(numeric).union(feed.typed(text)))
     return warehouse.staging.read()
 
 

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflife.sources.files import OwnFolders
@@ -43,16 +43,21 @@ SESSION_DEFAULTS = {
 def build_session(
     app_name: str = "shelflife", local_cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. Without ``local_cores`` the master and all sizing are left to ``spark-submit``."""
-    options = dict(SESSION_DEFAULTS)
-    if local_cores:
-        options |= {
-            "spark.master": f"local[{local_cores}]",
-            "spark.sql.shuffle.partitions": str(local_cores),
-            # Opening a local file is nearly free, so files of a few megabytes are still worth splitting.
-            "spark.sql.files.openCostInBytes": "512k",
-        }
-    return SparkSession.builder.appName(app_name).config(map=options | dict(settings or {})).getOrCreate()
+    """Start a session. Without ``local_cores`` the master and all sizing are left to ``spark-submit``.
+
+    :data:`SESSION_DEFAULTS` apply only where neither ``settings`` nor ``spark-submit`` say otherwise.
+    """
+    local = {
+        "spark.master": f"local[{local_cores}]",
+        "spark.sql.shuffle.partitions": str(local_cores),
+        # Opening a local file is nearly free, so files of a few megabytes are still worth splitting.
+        "spark.sql.files.openCostInBytes": "512k",
+    }
+    chosen = (local if local_cores else {}) | dict(settings or {})
+    # What was submitted can be seen only once the JVM is connected.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen.items()))
+    defaults = {key: value for key, value in SESSION_DEFAULTS.items() if not SparkConf().contains(key)}
+    return SparkSession.builder.appName(app_name).config(map=defaults | chosen).getOrCreate()
 
 
 def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -17,6 +17,7 @@ from shelflife.sources import files
 
 log = logging.getLogger(__name__)
 
+_DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true"}
 _LOAD_ATTEMPTS = 3
 _SETTINGS = "spark.shelflife.jdbc."
 _REGISTRY = "org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry"
@@ -29,13 +30,11 @@ class LoadMismatchError(RuntimeError):
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC connection. ``options`` are Spark's JDBC options, such as ``user`` and ``password``."""
+    """A JDBC connection. ``options`` are Spark's, such as ``user``, ``password`` and ``numPartitions``."""
 
     spark: SparkSession
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
-    batch_rows: int = 10_000
 
     def create_if_absent(self, table: str, schema: T.StructType, table_options: str = "") -> None:
         """Create an empty table. ``table_options`` end the statement, for databases that need an engine or sort key."""
@@ -85,18 +84,19 @@ class Database:
         A number or a date is cut into equal ranges. Text is cut by its first character, which suits a hexadecimal hash:
         the pieces are then even, however skewed the keys behind it are.
         """
-        reader = self.spark.read.options(fetchsize=self.batch_rows, preferTimestampNTZ=True, **self.options)
-        whole = reader.jdbc(self.url, table)
-        if not split_by or self.connections == 1:
+        options = self._options()
+        connections, whole = int(options["numPartitions"]), self.spark.read.jdbc(self.url, table, properties=options)
+        if not split_by or connections == 1:
             return whole
         column = self.quoted(split_by)
         if isinstance(whole.schema[split_by].dataType, T.StringType):
-            return reader.jdbc(self.url, table, predicates=_by_first_hex_digit(column, self.connections))
+            pieces = _by_first_hex_digit(column, connections)
+            return self.spark.read.jdbc(self.url, table, predicates=pieces, properties=options)
         lowest, highest = self._one_row(f"SELECT MIN({column}), MAX({column}) FROM {table}")
         if lowest is None:
             return whole
         bounds = {"partitionColumn": split_by, "lowerBound": lowest, "upperBound": highest}
-        return reader.jdbc(self.url, table, properties=bounds | {"numPartitions": str(self.connections)})
+        return self.spark.read.jdbc(self.url, table, properties=options | bounds)
 
     def count(self, table: str) -> int:
         return int(self._one_row(f"SELECT COUNT(*) FROM {table}")[0])
@@ -112,10 +112,11 @@ class Database:
     def _insert(self, table: str, rows: DataFrame) -> None:
         self._writer(rows, table).save(mode="append")
 
+    def _options(self) -> dict[str, str]:
+        return _DEFAULT_OPTIONS | dict(self.options)
+
     def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
-        return rows.write.format("jdbc").options(
-            url=self.url, dbtable=table, batchsize=self.batch_rows, numPartitions=self.connections, **self.options
-        )
+        return rows.write.format("jdbc").options(url=self.url, dbtable=table, **self._options())
 
     def _execute_together(self, *statements: str) -> None:
         with self._statement() as statement:

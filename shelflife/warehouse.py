@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
-from dataclasses import dataclass
-from datetime import date
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from shelflife import feed, schemas
+from shelflife import schemas
+from shelflife.raw import RawZone
 from shelflife.session import scratch_folder
 from shelflife.sources import catalog, files
 from shelflife.sources.day_folders import DayFolders
@@ -22,36 +20,6 @@ AnyTable = TypeVar("AnyTable", bound=Table)
 STAGING_BUCKETS_SETTING = "spark.shelflife.stagingBuckets"
 
 
-@dataclass(frozen=True)
-class RawZone:
-    """The landing area. It needs no catalog."""
-
-    spark: SparkSession
-    root: str
-
-    @property
-    def products(self) -> DayFolders:
-        return DayFolders(self.spark, f"{self.root}/products")
-
-    @property
-    def responses(self) -> DayFolders:
-        """Every answer that was fetched, as it came."""
-        return DayFolders(self.spark, f"{self.root}/responses")
-
-    @property
-    def rejected_responses(self) -> DayFolders:
-        """The answers that could not be landed, each with its ``outcome``."""
-        return DayFolders(self.spark, f"{self.root}/rejected_responses")
-
-    def dumps(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The landed products of ``days``, which must all exist, or of every day, cast to the feed's declared types."""
-        return self.products.read_days(self.products.days() if days is None else days, conform=feed.declared)
-
-    def stream_dumps(self) -> DataFrame:
-        """The products landed with the declared schema, now and in future, as a stream of feed rows."""
-        return feed.with_plain_names(self.spark.readStream.schema(feed.LANDED).parquet(self.products.path))
-
-
 class Warehouse:
     """All tables under one ``root``. Each is created on first use, in the namespace ``<name>_<layer>``."""
 

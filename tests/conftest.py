@@ -31,6 +31,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # Thousands of tiny jobs are over before the optimizing compiler could pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+            "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.ui.showConsoleProgress": "false",

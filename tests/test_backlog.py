@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shelflife.plans import marts
-from shelflife.plans.backlog import Step, run_backlog
+from shelflife.plans.backlog import Backlog, Step
 from shelflife.plans.late import take_in_late_days
 from shelflife.plans.staging import stage
 from tests import small_shop as shop
@@ -13,6 +13,10 @@ from tests.small_shop import DAY_1, DAY_2, DAY_3, DAYS
 from tests.support import assert_same_rows, reopened, tuples
 
 
+def run_backlog(warehouse, max_steps: int | None = None, **options) -> list[Step]:
+    return Backlog(warehouse, warehouse.raw, **options).run(max_steps)
+
+
 def assert_caught_up(warehouse) -> None:
     assert_same_rows(warehouse.staging.read(), shop.STAGED)
     assert_same_rows(shop.versions(warehouse), shop.VERSIONS)

@@ -48,6 +48,17 @@ def project(
     return rows.select(*columns)
 
 
+def lost_values(rows: DataFrame, target: T.StructType, by: Sequence[str] = ()) -> DataFrame:
+    """The ``occurrences`` per ``by`` of each ``value`` that a lenient cast to its column in ``target`` makes null."""
+    entries = []
+    for field in target:
+        original = F.col(quoted(field.name))
+        is_lost = lenient_cast(original, rows.schema[field.name].dataType, field.dataType).isNull()
+        entries.append(F.when(is_lost, original.cast("string")).alias(field.name))
+    values = rows.select(*by, *entries).unpivot(list(by), None, "column_name", "value").dropna(subset="value")
+    return values.groupBy(*by, "column_name", "value").agg(F.count("*").alias("occurrences"))
+
+
 def stamp(rows: DataFrame, column: str, as_of: datetime | date | None = None) -> DataFrame:
     """Give every row the same load time."""
     return rows.withColumn(column, run_timestamp(as_of))

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelflife import feed
 from shelflife.operators.calendar import days_of, is_one_of
 from shelflife.operators.dedup import keep_greatest, keep_greatest_with_counts
 from shelflife.operators.merge import upsert
-from shelflife.operators.projection import lookup
+from shelflife.operators.projection import lookup, lost_values
 from shelflife.plans.corrections import update_products
 from shelflife.plans.staging import stage, stage_rows
 from shelflife.queries.loading import scratch_warehouse
-from shelflife.schemas import PRODUCT
+from shelflife.schemas import FEED, PRODUCT
 from shelflife.session import materialize
 from shelflife.sources.datasets import read_dataset
 from shelflife.warehouse import Warehouse
@@ -40,6 +41,12 @@ def typed_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.select("dt", "product_id", *PRODUCT.attributes, "failed_casts")
 
 
+def failed_cast_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The texts that could not be read as numbers, counted per day and column: a list to take to the feed's owner."""
+    numbers = T.StructType([field for field in FEED if isinstance(field.dataType, T.NumericType)])
+    return lost_values(read_dataset(spark, data_dir, "raw_products_text"), numbers, by=["dt"])
+
+
 def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per day and id, with how many copies and how many different versions the feed sent."""
     dumps = read_dataset(spark, data_dir, "raw_products")

@@ -60,7 +60,7 @@ class Table:
     def __init__(self, spark: SparkSession, name: str, folder: str, schema: T.StructType) -> None:
         self.spark, self.name, self.folder, self.schema = spark, name, folder.rstrip("/"), schema
         self._own_folders = files.OwnFolders(spark)
-        self._register()
+        self._known = self._register()
 
     @property
     def is_written(self) -> bool:
@@ -74,6 +74,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they are now. The result stays readable until the next write but one."""
+        self._catch_up()
         return catalog.scan_table(self.spark, self.name)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> int:
@@ -81,9 +82,12 @@ class Table:
         return self._write(self._conformed(rows), "whole", label)
 
     def expired_folders(self) -> list[str]:
-        """The folders of failed and long-superseded writes. Those of other processes are left to a retention job."""
-        writes = self._completed()
-        return [self._path(write) for write in self._started() if write not in (writes[0], *writes[-2:])]
+        """The folders of failed and long-superseded writes. Those of other processes are left to a retention job.
+
+        An unfinished write is known to have failed only once a later one has completed. Until then it may be running.
+        """
+        *_, previous, current = [_Write(0), *self._completed()]
+        return [self._path(write) for write in self._started()[1:] if write < current and write != previous]
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         # ``to`` would fill a missing column with nulls.
@@ -105,7 +109,7 @@ class Table:
         return self._find("v*/_SUCCESS")
 
     def _write(self, rows: DataFrame, scope: str, label: str | None, subfolders: Iterable[str] = ()) -> int:
-        before = self._completed()
+        before = self._catch_up()
         write = _Write(self._started()[-1].number + 1, scope, label or before[-1].label)
         if not _FOLDER_NAME.fullmatch(write.name):
             raise ValueError(f"a label may hold only letters, digits, dots and dashes: {label!r}")
@@ -115,13 +119,23 @@ class Table:
         observed, count = counted(rows)
         self._save(observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"), self._path(write))
         self._publish([*before, write], before)
+        self._known = write
         self._own_folders.remove_own(self.expired_folders())
         return count.get["rows"]
 
     def _save(self, writer: DataFrameWriter, folder: str) -> None:
         writer.parquet(folder, mode="append", partitionBy=self._partition_column)
 
-    def _register(self) -> None:
+    def _catch_up(self) -> list[_Write]:
+        """The completed writes, after following any that another process has made since this one last looked."""
+        writes = self._completed()
+        if writes[-1] != self._known:
+            self._known = self._register()
+            self.spark.catalog.refreshTable(catalog.sql_name(self.name))
+        return writes
+
+    def _register(self) -> _Write:
+        """Make the catalog show the last completed write, and return it."""
         writes = self._completed()
         if self.spark.catalog.tableExists(catalog.sql_name(self.name)):
             shown = self.spark.sql(f"SHOW TBLPROPERTIES {catalog.sql_name(self.name)} ('{_CURRENT_FOLDER}')")
@@ -143,6 +157,7 @@ class Table:
             )
         if published != self._path(writes[-1]):
             self._publish(writes, None)
+        return writes[-1]
 
     def _publish(self, writes: list[_Write], published: list[_Write] | None) -> None:
         self._repoint(writes, published)

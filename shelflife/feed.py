@@ -14,6 +14,9 @@ from shelflife.operators.projection import project
 from shelflife.operators.timeline import changes_in
 from shelflife.schemas import PRODUCT
 
+# Nearly every product has its own.
+FREE_TEXTS = ("title", "description", "image")
+
 # Landed files name nested fields by their path in the payload.
 _LANDED_NAMES = {"rating_rate": "rating.rate", "rating_count": "rating.count"}
 LANDED = T.StructType([T.StructField(_LANDED_NAMES.get(f.name, f.name), f.dataType) for f in schemas.FEED])

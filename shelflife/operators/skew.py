@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.shelflife.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 10_000
-_LEAST_SHARES = 1000
 _PROBES_PER_HOT_KEY = 25
 _SALT = "_salt"
 
@@ -21,14 +20,13 @@ _SALT = "_salt"
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the hot keys of ``rows``, or ``None`` if there are none.
 
-    A key is hot if it has more than ``spark.shelflife.hotKeyRows`` rows, and more than a thousandth of all rows or one
-    task's even share of them. That is judged from a sample of the key columns, in one job, so pass a scan or a stored
-    result and not a long computation. The answer decides only how rows are spread over tasks; a wrong guess cannot
-    change a result.
+    A key is hot if it has more than ``spark.shelflife.hotKeyRows`` rows, and more than half of what a task would get if
+    all rows were shared evenly. That is judged from a sample of the key columns, so pass a scan or a stored result and
+    not a long computation. The answer decides only how rows are spread over tasks; a wrong guess changes no result.
     """
     spark = rows.sparkSession
     least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    fraction, shares = min(1.0, _PROBES_PER_HOT_KEY / least_rows), max(_LEAST_SHARES, spread(spark))
+    fraction, shares = min(1.0, _PROBES_PER_HOT_KEY / least_rows), 2 * spread(spark)
     fingerprint = F.xxhash64(F.struct(*keys))
     sizes = rows.select(fingerprint.alias("key")).sample(fraction, seed=0).rollup("key").count()
     # Fewer than ``shares`` keys can have more than one share each, so the limit loses none of them.
@@ -40,7 +38,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 def spread(spark: SparkSession) -> int:
     """The number of pieces that hot rows are cut into: one for each task of a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def salted(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:

@@ -35,7 +35,7 @@ class RawZone:
     @property
     def products(self) -> DayFolders:
         """One flat row for each object that the API sent."""
-        return DayFolders(self.spark, f"{self.root}/products")
+        return DayFolders(self.spark, f"{self.root}/products", feed.FREE_TEXTS)
 
     @property
     def responses(self) -> DayFolders:

@@ -34,10 +34,14 @@ class Landing:
 
 @dataclass(frozen=True)
 class DayFolders:
-    """The day folders below ``path``, which need not exist yet."""
+    """The day folders below ``path``, which need not exist yet.
+
+    ``unrepeated`` columns rarely have a value twice in a day, so no time is spent on a Parquet dictionary for them.
+    """
 
     spark: SparkSession
     path: str
+    unrepeated: tuple[str, ...] = ()
 
     def location(self, day: date) -> str:
         return f"{self.path}/dt={day.isoformat()}"
@@ -107,7 +111,8 @@ class DayFolders:
 
     def _write(self, rows: DataFrame, folders: list[str]) -> Landing:
         observed, count = counted(rows, days=F.collect_set("dt").cast("array<string>"))
-        writer = observed.write.option("partitionOverwriteMode", "dynamic")
+        encodings = {f"parquet.enable.dictionary#{name}": False for name in self.unrepeated}
+        writer = observed.write.options(partitionOverwriteMode="dynamic", **encodings)
         writer.parquet(self.path, mode="overwrite", partitionBy=folders)
         days = sorted(map(date.fromisoformat, count.get["days"]))
         return Landing(count.get["rows"], {day: self.location(day) for day in days})

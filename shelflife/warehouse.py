@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from shelflife import schemas
+from shelflife.feed import FREE_TEXTS
 from shelflife.raw import RawZone
 from shelflife.session import scratch_folder
 from shelflife.sources import catalog, files
@@ -60,7 +61,7 @@ class Warehouse:
 
     def streamed(self, name: str) -> DayFolders:
         """Rows that a stream has taken in or put out, by day."""
-        return DayFolders(self.spark, f"{self.root}/streamed/{name}")
+        return DayFolders(self.spark, f"{self.root}/streamed/{name}", FREE_TEXTS)
 
     def table(self, layer: str, name: str, schema: T.StructType) -> Table:
         return self._open(Table, layer, name, schema)

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from shelflife import schemas
 from shelflife.functions.clock import run_time
+from shelflife.operators import scd2
 from shelflife.operators.versions import versions_of_key
 from shelflife.plans import backlog, corrections, daily, ingest, marts, publish, rebuild, restore, smoke, sql_scripts
 from shelflife.plans.ingest_inferred import ingest_inferred
 from shelflife.plans.late import take_in_late_days
+from shelflife.plans.sketching import sketch_dumps
 from shelflife.plans.staging import stage
 from shelflife.plans.summary import rebuild_summary
 from shelflife.queries.directory import all_queries
@@ -174,6 +176,13 @@ def _repair(spark: SparkSession, options: Options) -> object:
     return {"versions": rebuild.repair_history(_warehouse(spark, options))}
 
 
+@_command("sketch", *_WAREHOUSE, "--days", "--as-of")
+def _sketch(spark: SparkSession, options: Options) -> object:
+    """Store the id sketches of raw days, for the report approx_distinct_products."""
+    warehouse = _warehouse(spark, options)
+    return {"sketches": sketch_dumps(warehouse, warehouse.raw.dumps(_days(options)))}
+
+
 @_command("update", *_WAREHOUSE, "--where", "--set")
 def _update(spark: SparkSession, options: Options) -> object:
     """Assign values to the staged products that match a condition."""
@@ -209,6 +218,13 @@ def _history(spark: SparkSession, options: Options) -> None:
     _deliver(versions_of_key(history, schemas.PRODUCT, {"product_id": options.product_id}), options)
 
 
+@_command("catalog", *_WAREHOUSE, "--as-of", *_RESULT)
+def _catalog(spark: SparkSession, options: Options) -> None:
+    """Show the catalogue as the history has it now, or had it at a past moment."""
+    history = _warehouse(spark, options).history.read_recent(options.as_of)
+    _deliver(scd2.as_of(history, schemas.PRODUCT, options.as_of), options)
+
+
 @_command("sql", "statement", *_WAREHOUSE, *_RESULT)
 def _sql(spark: SparkSession, options: Options) -> None:
     """Run a SQL query over the warehouse's tables."""
@@ -271,7 +287,8 @@ def _open_tables(warehouse: Warehouse) -> list[Table]:
     """The tables of the daily jobs. Opening them also enters them in a catalog that does not know them yet."""
     serving = [warehouse.table("serving", table.name, table.schema) for table in SERVING_TABLES]
     quarantined = [publish.quarantine(warehouse, table) for table in SERVING_TABLES if table.constraints.required]
-    return [warehouse.staging, warehouse.history, warehouse.daily_prices, warehouse.ledger, *serving, *quarantined]
+    layers = [warehouse.staging, warehouse.history, warehouse.daily_prices, warehouse.id_sketches, warehouse.ledger]
+    return [*layers, *serving, *quarantined]
 
 
 def _deliver(result: DataFrame, options: Options) -> None:

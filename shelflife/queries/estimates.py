@@ -10,15 +10,16 @@ from shelflife.models.forecast import forecast_mean_prices
 from shelflife.models.prices import predict_prices
 from shelflife.models.repricing import predict_repricing
 from shelflife.models.segments import segment_products
+from shelflife.plans.sketching import sketch_dumps
 from shelflife.sources.datasets import read_dataset
 from shelflife.warehouse import Warehouse
 
 
 def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct products per category and week, and over all weeks, from stored daily sketches."""
-    daily = sketches.daily_id_sketches(read_dataset(spark, data_dir, "raw_products"))
-    stored = Warehouse.scratch(spark).materialize("mart", "daily_id_sketches", daily)
-    return sketches.distinct_products_by_week(stored.read())
+    warehouse = Warehouse.scratch(spark)
+    sketch_dumps(warehouse, read_dataset(spark, data_dir, "raw_products"))
+    return sketches.distinct_products_by_week(warehouse.id_sketches.read())
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

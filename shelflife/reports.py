@@ -20,6 +20,7 @@ _LAYERS = {
     "history": lambda warehouse: warehouse.history.read(),
     "open_versions": lambda warehouse: warehouse.history.read_open(),
     "daily_prices": lambda warehouse: warehouse.daily_prices.read(),
+    "sketches": lambda warehouse: warehouse.id_sketches.read(),
 }
 
 REPORTS = {
@@ -34,6 +35,7 @@ REPORTS = {
     "approx_frequent_ids": (sketches.frequent_ids, "feed"),
     "approx_catalog_overlap": (sketches.catalog_overlap, "feed"),
     "predict_price_change": (repricing.predict_repricing, "feed"),
+    "approx_distinct_products": (sketches.distinct_products_by_week, "sketches"),
     "stale_products": (turnover.stale_products, "staging", "feed"),
     "layer_reconciliation": (audits.reconcile, "staging", "open_versions"),
     "price_outliers": (product_prices.price_outliers, "staging"),

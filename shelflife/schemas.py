@@ -68,6 +68,7 @@ HISTORY = _struct(
 OBSERVATION = _struct(product_id=_LONG, dt=_DATE, **_ATTRIBUTES)
 DAILY_PRICES = _struct(category=_TEXT, agg_date=_DATE, **_PRICE_MEASURES)
 CATEGORY_SUMMARY = _struct(category=_TEXT, **_PRICE_MEASURES, total_ratings=_LONG, computed_at=_TIME)
+ID_SKETCH = _struct(dt=_DATE, category=_TEXT, row_count=_LONG, ids=T.BinaryType())
 PRICE_ALERT = _struct(dt=_DATE, id=_LONG, price=_DOUBLE, staged_price=_DOUBLE, category=_TEXT, direction=_TEXT)
 MESSAGE = _struct(id=_LONG, msg=_TEXT)
 LEDGER = _struct(

@@ -8,17 +8,20 @@ makes the batch that Spark repeats after a restart harmless.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelflife.operators.calendar import days_of
 from shelflife.operators.merge import not_yet_in
-from shelflife.session import temporary_scratch
+from shelflife.session import runs_in_one_process, temporary_scratch
 from shelflife.sources.day_folders import DayFolders
 from shelflife.warehouse import Warehouse
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:
     """Start or resume the stream called ``name``.
@@ -27,7 +30,22 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str
     """
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     named = triggered.queryName(f"{warehouse.name}_{name}")
-    return named.option("checkpointLocation", f"{warehouse.root}/streams/{name}").start()
+    with _fitting_state_partitions(warehouse.spark):
+        return named.option("checkpointLocation", f"{warehouse.root}/streams/{name}").start()
+
+
+@contextmanager
+def _fitting_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """A stream commits one state store per shuffle partition that it started with. One process needs one per core."""
+    configured, cores = int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism
+    if not runs_in_one_process(spark) or configured <= cores:
+        yield
+        return
+    spark.conf.set(_PARTITIONS, cores)
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, configured)
 
 
 def each_batch(stream: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append") -> DataStreamWriter:

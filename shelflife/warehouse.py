@@ -50,6 +50,11 @@ class Warehouse:
         """Prices and ratings per category, as each day's run found them."""
         return self.table("mart", "daily_prices", schemas.DAILY_PRICES)
 
+    @property
+    def id_sketches(self) -> Table:
+        """A sketch of the ids in each dump and category, which can be combined over any days."""
+        return self.table("mart", "id_sketches", schemas.ID_SKETCH)
+
     @property
     def ledger(self) -> Table:
         """The row counts of each finished day of a backlog."""

@@ -40,6 +40,8 @@ def test_from_an_address_to_a_corrected_price_in_the_history(spark, warehouse, c
     command("history", 1, "--output", tmp_path / "kettle")
     kettle = spark.read.parquet(str(tmp_path / "kettle")).selectExpr("version_no", "price", "string(valid_to)")
     assert tuples(kettle) == [(1, 20.0, "2024-01-30 12:00:00"), (2, 10.0, None)]
+    command("catalog", "--as-of", "2024-01-30T11:59", "--output", tmp_path / "before")
+    assert tuples(spark.read.parquet(str(tmp_path / "before")).select("product_id", "price"))[0] == (1, 20.0)
     cheapest = f"SELECT min(min_price) FROM {warehouse.name}_serving.category_summary"
     command("sql", cheapest, "--output", tmp_path / "min")
     assert tuples(spark.read.parquet(str(tmp_path / "min"))) == [(5.0,)]
@@ -67,6 +69,15 @@ def test_the_staging_stream_follows_what_the_ingest_stream_lands(spark, warehous
     assert_same_rows(warehouse.staging.read(), shop.STAGED)
 
 
+def test_sketching_a_day_again_does_not_count_it_twice(spark, warehouse, command, tmp_path):
+    shop.land(warehouse, shop.DUMPS)
+    command("sketch", "--days", shop.DAY_1, shop.DAY_2)
+    assert command("sketch", "--days", shop.DAY_2, shop.DAY_3) == {"sketches": 8}
+    command("report", "approx_distinct_products", "--output", tmp_path / "counts")
+    totals = spark.read.parquet(str(tmp_path / "counts")).where("week_start IS NULL").drop("week_start")
+    assert tuples(totals) == [("home", 7, 3), ("tech", 6, 3), ("toys", 2, 1)]
+
+
 def test_a_dry_run_shows_its_result_and_leaves_no_files(spark, awkward, capsys):
     before = files_under(shared_root(spark))
     main(["query", "category_summary", "--data", str(awkward)])

@@ -6,7 +6,7 @@ import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,6 +15,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the columns of ``rows`` has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of ``conditions``; true if there are none."""
     return reduce(operator.and_, conditions, F.lit(True))

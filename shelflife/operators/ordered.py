@@ -37,6 +37,11 @@ class OrderedGroups:
             return cls(tuple(keys), tuple(order), rows)
         return cls(tuple(keys), tuple(order), rows.where(~is_hot), _cut(rows.where(is_hot), [*keys, *order]))
 
+    @classmethod
+    def sliced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+        """Slices all keys without looking for hot ones, for rows that are known to crowd on few keys."""
+        return cls(tuple(keys), tuple(order), rows.limit(0), _cut(rows, [*keys, *order]))
+
     @property
     def rows(self) -> DataFrame:
         return self._ordinary if self._sliced is None else self._ordinary.unionByName(self._sliced.drop(_SLICE))
@@ -69,6 +74,10 @@ class OrderedGroups:
         """Add the least ``value`` up to and including each row."""
         return self._with_running(name, value, F.min, F.least)
 
+    def with_running_max(self, name: str, value: Column) -> OrderedGroups:
+        """Add the greatest ``value`` up to and including each row."""
+        return self._with_running(name, value, F.max, F.greatest)
+
     def with_row_number(self, name: str) -> OrderedGroups:
         """Number each group's rows from 1, in 64 bits."""
         return self.with_running_sum(name, F.lit(1))

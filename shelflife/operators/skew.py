@@ -6,15 +6,17 @@ an aggregate or a deduplicated table. So joins on a key that can be hot are salt
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflife.functions.keys import quoted, unused_name
+
 HOT_KEY_ROWS_SETTING = "spark.shelflife.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 10_000
 _PROBES_PER_HOT_KEY = 25
-_SALT = "_salt"
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -50,18 +52,19 @@ def salted(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[Data
     is_hot = hot_keys(rows, keys)
     if is_hot is None:
         return rows, table, list(keys)
-    salts = F.when(is_hot, spread(rows.sparkSession)).otherwise(1)
+    salt, salts = unused_name(rows, "_salt"), F.when(is_hot, spread(rows.sparkSession)).otherwise(1)
+    hashable = [quoted(name) for name, data_type in rows.dtypes if not re.search("map<|variant", data_type)]
     # Equal values of different types have different hashes.
     table = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
     # The partition tells copies of one row apart. Unlike a random number, it is the same when a task is run again.
     return (
-        rows.withColumn(_SALT, F.pmod(F.hash("*", F.spark_partition_id()), salts)),
-        table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
-        [*keys, _SALT],
+        rows.withColumn(salt, F.pmod(F.hash(*hashable, F.spark_partition_id()), salts)),
+        table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))),
+        [*keys, salt],
     )
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """The ``inner`` or ``left`` join of ``rows``, however skewed, to a ``table`` with one row per key."""
-    rows, table, keys = salted(rows, table, keys)
-    return rows.join(table, keys, how).drop(_SALT)
+    rows, table, salted_keys = salted(rows, table, keys)
+    return rows.join(table, salted_keys, how).drop(*salted_keys[len(keys) :])

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflife.sources.files import OwnFolders
+from shelflife.sources.files import OwnFolders, write_new_file
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -104,6 +107,21 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
         own_folders.remove_own([folder])
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python import this package, even if it is not installed there. Done once per application."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    name = f"{package.name}-modules.zip"
+    if any(path.endswith(f"/{name}") for path in context.listFiles):
+        return
+    with zipfile.ZipFile(content := io.BytesIO(), "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    # Not a temporary folder: executors that join later fetch the archive from here too.
+    path = f"{shared_root(spark).rstrip('/')}/shelflife/modules-{uuid.uuid4().hex}/{name}"
+    write_new_file(spark, path, content.getvalue())
+    context.addPyFile(path)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in a way that outlives any executor."""
     context = rows.sparkSession.sparkContext

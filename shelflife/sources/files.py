@@ -58,6 +58,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, which must not exist yet."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as file:
+        file.write(content)
+
+
 class OwnFolders:
     """Folders that this object created, which are the only ones it can remove."""
 

@@ -26,7 +26,7 @@ _ANSWER_FIELDS = [
 _ANSWER_ARROW_TYPES = [pa.timestamp("us"), pa.int32(), pa.string()]
 _BODIES_IN_MEMORY = 256
 
-# No other module runs in Python workers. Sending this one with the task spares installing the package there.
+# This module imports no other of the package. Sending it with the task spares installing the package on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 

@@ -1,29 +1,33 @@
 """A product's category from its title and description, by complement naive Bayes.
 
 Most words of a listing are boilerplate, and small categories have too few products to average that noise out. The
-complement form (Rennie et al., 2003) estimates each category from all the products outside it, and so is not misled.
+complement form (Rennie et al., 2003) estimates each category from all the products outside it, and so is not misled: a
+word speaks for a category to the degree that it is rarer outside it than overall.
+
+The model is a table of such weights, and is applied by a join, so there is no limit to words or categories. A word has
+a weight worth the name only where a category holds a real share of it. That can be true of at most fifty categories,
+so no product is paired with all of them.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.models import features
-from shelflife.operators.counts import collect_small
+from shelflife.operators.skew import lookup_join, salted
 from shelflife.session import materialize
 
-_MAX_CATEGORIES = 50_000
-# The model has a weight per category and word and travels with every task; the vocabulary shrinks to fit.
-_MAX_WEIGHTS = 2**23
-_MAX_TERMS = 2**18
+# How many products outside any category are presumed to have each word.
+_SMOOTHING = 3
+_LEAST_WEIGHT = 0.02
 
 
 def predict_categories(products: DataFrame) -> DataFrame:
-    """Every product with its ``split``, its stored ``category`` and the one learned from the ``train`` rows."""
+    """Every product with its ``split``, its stored ``category`` and the one learned from the ``train`` rows.
+
+    Ties go to the least category, and a product none of whose words says anything gets the commonest.
+    """
     described = products.dropna(subset="product_id").select(
         "product_id",
         features.split(F.col("category") != "").alias("split"),
@@ -32,20 +36,25 @@ def predict_categories(products: DataFrame) -> DataFrame:
     )
     described = materialize(described)
     training = described.where(F.col("split") == "train")
-    seen = collect_small(training.select("category").distinct(), _MAX_CATEGORIES, "categories")
-    categories = sorted(row["category"] for row in seen)
-    if len(categories) < 2:
-        predicted = described.withColumn("predicted_category", F.lit(min(categories, default=None)).cast("string"))
-    else:
-        predicted = _fit(training, categories).transform(described)
-    return predicted.select("product_id", "split", "category", "predicted_category")
-
-
-def _fit(training: DataFrame, categories: list[str]) -> PipelineModel:
-    terms = min(_MAX_TERMS, _MAX_WEIGHTS // len(categories))
-    vectorizer = features.fit_vectorizer(training, size=terms, min_products=2)
-    labels = StringIndexerModel.from_labels(categories, inputCol="category", outputCol="label")
-    examples = labels.transform(vectorizer.transform(training))
-    classifier = NaiveBayes(featuresCol="term_vector", modelType="complement").fit(examples)
-    names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories)
-    return PipelineModel([vectorizer, classifier, names])
+    commonest = training.groupBy("category").count().agg(F.min(F.struct(-F.col("count"), "category"))["category"])
+
+    terms, weights, keys = salted(
+        described.select("product_id", F.explode("terms").alias("term")), materialize(_weights(training)), ["term"]
+    )
+    scores = terms.join(weights, keys).groupBy("product_id", "category").agg(F.sum("weight").alias("score"))
+    best = scores.groupBy("product_id").agg(F.min(F.struct(-F.col("score"), "category"))["category"].alias("best"))
+    predicted = F.coalesce("best", F.lit(commonest.first()[0]).cast("string")).alias("predicted_category")
+    return described.join(best, "product_id", "left").select("product_id", "split", "category", predicted)
+
+
+def _weights(training: DataFrame) -> DataFrame:
+    """The ``weight`` of a ``term`` for a ``category``, in millionths, so that the order of a sum cannot break a tie."""
+    counts = materialize(training.withColumn("term", F.explode("terms")).groupBy("term", "category").count())
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    joined = counts
+    for key in ("term", "category"):
+        joined = lookup_join(joined, materialize(counts.groupBy(key).agg(F.sum("count").alias(f"of_{key}"))), [key])
+    words_outside = 1 - F.col("of_category") / (total + _SMOOTHING)
+    term_outside = 1 - F.col("count") / (F.col("of_term") + _SMOOTHING)
+    weight = F.log(words_outside / term_outside)
+    return joined.where(weight >= _LEAST_WEIGHT).select("term", "category", (weight * 1e6).cast("long").alias("weight"))

@@ -1,19 +1,25 @@
-"""A product's expected price from its texts, category and ratings, by ridge regression on the logarithm."""
+"""A product's expected price from its category, texts and ratings.
+
+The logarithm of the price is the mean of its category, which an aggregate and a join supply for any number of them,
+plus a ridge regression of what is left on all its words, hashed, and its ratings.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.models import features
+from shelflife.operators.skew import lookup_join
 from shelflife.session import materialize
 
-# Few enough terms for the normal equations, which take one pass over the data instead of one per iteration.
-_TERMS = 1024
-_RIDGE = 0.02
-_RATING_INPUTS = ("is_rated", "stars", "log_reviews")
+_HASHED_WEIGHTS = 2**18
+# How many products of the usual price a category, and a word, are presumed to have besides their own.
+_CATEGORY_PRIOR = 0.5
+_WORD_PRIOR = 20
+_ITERATIONS = 25
 
 
 def predict_prices(products: DataFrame) -> DataFrame:
@@ -21,27 +27,31 @@ def predict_prices(products: DataFrame) -> DataFrame:
 
     No prediction lies outside the range of the training prices.
     """
-    is_rated = F.coalesce(F.col("rating_rate").between(0, 5), F.lit(False))
-    category_term = F.array(F.concat_ws("", F.lit("category="), F.lower(F.trim("category"))))
+    # Ratings count as two more words, of half stars and of the order of magnitude of the number of reviews.
+    ratings = F.array(
+        F.concat_ws("=", F.lit("half stars"), F.rint(F.col("rating_rate") * 2)),
+        F.concat_ws("=", F.lit("log reviews"), F.rint(F.log1p(F.greatest("rating_count", F.lit(0))))),
+    )
     described = products.dropna(subset="product_id").select(
         "product_id",
         features.split(F.col("price") > 0).alias("split"),
         "price",
-        F.log("price").alias("label"),
-        F.concat(category_term, features.words("title", "description")).alias("terms"),
-        is_rated.cast("double").alias("is_rated"),
-        F.when(is_rated, F.col("rating_rate")).otherwise(0.0).alias("stars"),
-        F.log1p(F.greatest("rating_count", F.lit(0))).alias("log_reviews"),
+        F.concat_ws("", F.lower(F.trim("category"))).alias("category"),
+        F.concat(features.words("title", "description"), ratings).alias("terms"),
     )
     described = materialize(described)
-    is_training = F.col("split") == "train"
-    lowest, highest = described.where(is_training).agg(F.min("price"), F.max("price")).first()
+    is_training, log_price = F.col("split") == "train", F.log("price")
+    training = described.where(is_training)
+    lowest, highest, usual, size = training.agg(F.min("price"), F.max("price"), F.avg(log_price), F.count("*")).first()
     if lowest == highest:
         return described.select("product_id", "split", "price", F.lit(lowest).cast("double").alias("predicted_price"))
 
-    vectorizer = features.fit_vectorizer(described.where(is_training), size=_TERMS, min_products=3)
-    assembler = VectorAssembler(inputCols=["term_vector", *_RATING_INPUTS], outputCol="features")
-    inputs = assembler.transform(vectorizer.transform(described))
-    model = LinearRegression(solver="normal", regParam=_RIDGE).fit(inputs.where(is_training))
-    predicted = F.least(F.greatest(F.exp("prediction"), F.lit(lowest)), F.lit(highest))
-    return model.transform(inputs).select("product_id", "split", "price", predicted.alias("predicted_price"))
+    premium = F.sum(log_price - usual) / (F.count("*") + _CATEGORY_PRIOR)
+    premiums = materialize(training.groupBy("category").agg(premium.alias("premium")))
+    level = usual + F.zeroifnull("premium")
+    levelled = lookup_join(described, premiums, ["category"], "left").withColumn("label", log_price - level)
+    inputs = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_WEIGHTS).transform(levelled)
+    ridge = LinearRegression(solver="l-bfgs", maxIter=_ITERATIONS, regParam=_WORD_PRIOR / size, standardization=False)
+    predicted = F.least(F.greatest(F.exp(level + F.col("prediction")), F.lit(lowest)), F.lit(highest))
+    scored = ridge.fit(inputs.where(is_training)).transform(inputs)
+    return scored.select("product_id", "split", "price", predicted.alias("predicted_price"))

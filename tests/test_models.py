@@ -15,6 +15,7 @@ from shelflife.models.forecast import forecast_mean_prices
 from shelflife.models.prices import predict_prices
 from shelflife.models.repricing import predict_repricing
 from shelflife.models.segments import segment_products
+from shelflife.operators.projection import project
 from shelflife.queries import estimates
 from shelflife.sources.datasets import read_dataset
 from tests.support import assert_same_rows, frame, tuples
@@ -45,6 +46,23 @@ def test_predicted_prices_beat_the_median(spark, sample):
     assert error <= 0.75 * baseline
 
 
+def test_thousands_of_categories_are_all_learned(spark):
+    number = (F.col("id") / 5).cast("long")
+    products = spark.range(30_000).select(
+        F.col("id").alias("product_id"),
+        F.format_string("a fine thing%d with serial%d", number, "id").alias("title"),
+        F.exp(F.pmod(F.hash(number), F.lit(600)) / 100).alias("price"),
+        F.format_string("category %d", number).alias("category"),
+    )
+    products = project(products, schemas.STAGING)
+    categories = table(predict_categories(products).where("split = 'test'"))
+    assert len(categories) == 6000 and (categories.predicted_category == categories.category).all()
+    prices = table(predict_prices(products).where("split = 'test'"))
+    guesses = (prices.predicted_price, prices.price.median())
+    error, baseline = (np.log(guess / prices.price).abs().mean() for guess in guesses)
+    assert error <= 0.25 * baseline
+
+
 def test_repriced_products_get_the_higher_probability(spark, sample):
     rows = table(estimates.predict_price_change(spark, sample))
     assert rows.id.is_unique and rows.probability.between(0, 1).all()

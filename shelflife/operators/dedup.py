@@ -22,15 +22,12 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> Da
 
 
 def keep_greatest_per_time(rows: DataFrame, keys: Sequence[str], time: str, by: Sequence[str]) -> DataFrame:
-    """:func:`keep_greatest` per key and ``time``, partitioned by key alone and sorted by ``time``.
+    """:func:`keep_greatest` per key and ``time``, for a window over each key's times to follow.
 
-    A window over each key's times can follow without another shuffle. Only hot keys are shuffled twice: first to cut
-    them down to one row per time, which is then little enough for one task.
+    Both then share one shuffle, by key alone. If a key is too hot for that, the rows are shuffled by key and time
+    first, which cuts every key down to what one task can hold.
     """
-    is_hot = hot_keys(rows, keys)
-    if is_hot is not None:
-        rows = rows.where(~is_hot).union(keep_greatest(rows.where(is_hot), [*keys, time], by))
-    return keep_greatest(rows.repartition(*keys), [*keys, time], by)
+    return keep_greatest(rows.repartition(*keys) if hot_keys(rows, keys) is None else rows, [*keys, time], by)
 
 
 def keep_greatest_with_counts(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:

@@ -2,64 +2,36 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflife.operators.counts import collect_if_small
-from shelflife.session import checkpoint
+from shelflife.session import materialize
 
-_SMALL_CHAIN_ENTRIES = 50_000
-_STEPS_PER_CHECKPOINT = 5
+_STEPS_PER_WRITE = 5
 
 
-def project_shares(
-    moves: DataFrame, population: DataFrame, steps: int, small_chain_entries: int = _SMALL_CHAIN_ENTRIES
-) -> DataFrame:
+def project_shares(moves: DataFrame, population: DataFrame, steps: int) -> DataFrame:
     """Each ``state`` with its ``current_share`` and its expected ``projected_share`` after ``steps`` transitions.
 
     ``moves`` has the observed ``count`` for each ``source`` and ``target``; a state that was never left keeps all it
-    has. ``population`` has a ``count``, possibly 0, for every ``state``.
-
-    A chain with few transitions is a handful of model parameters, and is multiplied out in memory. A larger one takes
-    one join and aggregation per step.
+    has. ``population`` has a ``count``, possibly 0, for every ``state``. Each step is a join and an aggregation.
     """
     outflow = moves.groupBy("source").agg(F.sum("count").alias("outflow"))
     chances = moves.join(outflow, "source").select(
         F.col("source").alias("state"), "target", (F.col("count") / F.col("outflow")).alias("chance")
     )
     share = F.try_divide("count", population.agg(F.sum("count")).scalar())
-    chain = checkpoint(
+    chain = materialize(
         population.select("state", share.alias("current_share"))
         .join(chances, "state", "left")
         .withColumns({"target": F.coalesce("target", "state"), "chance": F.coalesce("chance", F.lit(1.0))})
     )
-    entries = collect_if_small(chain, small_chain_entries)
-    if entries is None:
-        return _step_with_joins(chain, steps)
-    shape = chain.select("state", "current_share", F.col("chance").alias("projected_share")).schema
-    return chain.sparkSession.createDataFrame(_step_in_memory(entries, steps), shape)
-
-
-def _step_in_memory(entries: list[Row], steps: int) -> pa.Table:
-    current = {entry["state"]: entry["current_share"] for entry in entries}
-    index = {state: position for position, state in enumerate(current)}
-    sources, targets = (np.array([index[entry[end]] for entry in entries], dtype=int) for end in ("state", "target"))
-    chances = np.array([entry["chance"] for entry in entries])
-    shares = np.array(list(current.values()), dtype=float)
-    for _ in range(steps):
-        shares = np.bincount(targets, weights=shares[sources] * chances, minlength=len(index))
-    return pa.table({"state": list(current), "current_share": list(current.values()), "projected_share": shares})
-
-
-def _step_with_joins(chain: DataFrame, steps: int) -> DataFrame:
     current = chain.select("state", "current_share").distinct()
     shares = current.withColumnRenamed("current_share", "share")
     for step in range(1, steps + 1):
         arriving = F.sum(F.col("share") * F.col("chance")).alias("share")
         shares = chain.join(shares, "state").groupBy("target").agg(arriving).withColumnRenamed("target", "state")
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            shares = checkpoint(shares)
+        if step % _STEPS_PER_WRITE == 0:
+            shares = materialize(shares)
     projected = F.coalesce("share", F.lit(0.0)).alias("projected_share")
     return current.join(shares, "state", "left").select("state", "current_share", projected)

@@ -153,14 +153,12 @@ def test_components_of_a_long_chain_and_of_hubs(spark, either_path):
     assert_same_rows(least_connected(edges), expected)
 
 
-@pytest.mark.parametrize("small_chain_entries", [1000, 0])
-def test_markov_projection_equals_the_matrix_power(spark, small_chain_entries):
+def test_markov_projection_equals_the_matrix_power(spark):
     moves = [("a", "a", 3), ("a", "b", 1), ("b", "a", 1), ("b", "c", 1), ("d", "a", 5)]
     projected = project_shares(
         frame(spark, moves, "source string, target string, count long"),
         frame(spark, zip("abcd", [6, 0, 1, 1]), "state string, count long"),
         steps=6,
-        small_chain_entries=small_chain_entries,
     )
     start, chances = np.array([6, 0, 1, 1]) / 8, [[0.75, 0.25, 0, 0], [0.5, 0, 0.5, 0], [0, 0, 1, 0], [1, 0, 0, 0]]
     assert_same_rows(projected, zip("abcd", start, start @ np.linalg.matrix_power(chances, 6)))

@@ -36,6 +36,32 @@ def summarize_categories(products: DataFrame) -> DataFrame:
     return products.groupBy("category").agg(*_price_measures(round_half_even), total_ratings)
 
 
+def partial_sums() -> list[Column]:
+    """Aggregates of some products, from which :func:`merged_measures` gives the measures of several such groups."""
+    return [
+        F.count("*").alias("products"),
+        *(F.sum(name).alias(f"{name}_sum") for name in ("price", "rating_rate")),
+        *(F.count(name).alias(f"{name}_values") for name in ("price", "rating_rate")),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    ]
+
+
+def merged_measures(rounded: Callable[[Column], Column]) -> list[Column]:
+    """The measures of the marts, as aggregates of :func:`partial_sums`."""
+
+    def mean(name: str) -> Column:
+        return rounded(F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_values")))
+
+    return [
+        F.sum("products").alias("product_count"),
+        mean("price").alias("avg_price"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+        mean("rating_rate").alias("avg_rating"),
+    ]
+
+
 def prices_over_spans(spans: DataFrame, horizon: Column) -> DataFrame:
     """The measures of :func:`daily_prices` per category and integer ``step`` below ``horizon``.
 
@@ -43,33 +69,13 @@ def prices_over_spans(spans: DataFrame, horizon: Column) -> DataFrame:
     up per span and then per block of steps, and only the blocks, about two for each step, are spread over their steps.
     The cost therefore follows neither the number of products nor how long their prices last.
     """
-    sums = {
-        "rows": F.count("*"),
-        "prices": F.count("price"),
-        "price_sum": F.sum("price"),
-        "ratings": F.count("rating_rate"),
-        "rating_sum": F.sum("rating_rate"),
-    }
-    merged = [F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price")]
-    merged += [F.sum(name).alias(name) for name in sums]
-
-    per_span = spans.groupBy("category", "first", "end").agg(
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
-        *(total.alias(name) for name, total in sums.items()),
-    )
+    per_span = spans.groupBy("category", "first", "end").agg(*partial_sums())
+    extremes = {"min_price": F.min, "max_price": F.max}
+    merged = [extremes.get(name, F.sum)(name).alias(name) for name in per_span.columns[3:]]
     bounded = per_span.withColumn("end", F.least("end", horizon))
     per_block = covering_blocks(bounded, "first", "end").groupBy("category", *BLOCK).agg(*merged)
-    per_step = per_block.withColumn("step", F.explode(numbers_in_block())).groupBy("category", "step").agg(*merged)
-    return per_step.select(
-        "category",
-        "step",
-        F.col("rows").alias("product_count"),
-        round_half_up(F.try_divide("price_sum", "prices")).alias("avg_price"),
-        "min_price",
-        "max_price",
-        round_half_up(F.try_divide("rating_sum", "ratings")).alias("avg_rating"),
-    )
+    per_step = per_block.withColumn("step", F.explode(numbers_in_block())).groupBy("category", "step")
+    return per_step.agg(*merged_measures(round_half_up))
 
 
 def daily_prices_from_history(history: DataFrame) -> DataFrame:

@@ -17,8 +17,12 @@ from shelflife.functions.clock import run_time
 from shelflife.operators import scd2
 from shelflife.operators.versions import versions_of_key
 from shelflife.plans import backlog, corrections, daily, ingest, marts, publish, rebuild, restore, smoke, sql_scripts
+from shelflife.plans.adoption import adopt_fields
+from shelflife.plans.compaction import TARGET_FILE_BYTES, compact_days
 from shelflife.plans.ingest_inferred import ingest_inferred
 from shelflife.plans.late import take_in_late_days
+from shelflife.plans.retries import ingest_until_landed
+from shelflife.plans.rollback import roll_back
 from shelflife.plans.sketching import sketch_dumps
 from shelflife.plans.staging import stage
 from shelflife.plans.summary import rebuild_summary
@@ -55,24 +59,29 @@ _ARGUMENTS = {
     "--url-file": {"help": "a text file or folder with one address to fetch per line"},
     "--fetch-tasks": {"type": int, "help": "tasks that fetch, four addresses at a time (default: one per core)"},
     "--responses": {"help": "Parquet files of answers fetched elsewhere (default: the warehouse's own log)"},
-    "--strict": {"action": "store_true", "help": "fail on the first unusable answer"},
+    "--strict": {"action": "store_true", "help": "land nothing unless every page's last answer is usable"},
     "--infer-schema": {"action": "store_true", "help": "land every field that was sent, not only the declared ones"},
     "--full-refresh": {"action": "store_true", "help": "rebuild the daily prices instead of merging into them"},
-    "--since": {"type": date.fromisoformat, "metavar": "DAY", "help": "send only what can have changed from then on"},
+    "--since": {"type": datetime.fromisoformat, "metavar": "TIME", "help": "send only what can have changed since"},
     "--table-options": {"default": "", "help": "text to end CREATE TABLE with; {sort_key} stands for the sort columns"},
     "--first-day": {"type": date.fromisoformat, "default": date.min, "help": "leave earlier days to other jobs"},
-    "--days-per-load": {"type": int, "default": backlog.DAYS_PER_LOAD, "help": "default: %(default)s"},
+    "--changes": {"action": "store_true", "help": "send only what has been rewritten since the last publication"},
+    "--tries": {"type": int, "default": 3, "help": "default: %(default)s"},
+    "--pause": {"type": float, "default": 60, "metavar": "SECONDS", "help": "between tries (default: %(default)s)"},
+    "--file-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "the size to aim at (default: %(default)s)"},
     "--where": {"required": True, "help": "a SQL condition"},
     "--set": {"required": True, "nargs": "+", "metavar": "COLUMN=SQL"},
     "--source": {"help": "a folder that Parquet files arrive in (default: the warehouse's raw products)"},
     "--every": {"help": "an interval like '1 minute' (default: take in what has arrived and stop)"},
-    "--scripts": {"default": sql_scripts.BUNDLED_SCRIPTS, "help": "a folder of .sql files (default: the bundled ones)"},
+    "--scripts": {"help": "a folder of .sql files to run on the published tables"},
     "--data": {"required": True, "help": "a folder of <dataset>.parquet"},
     "--datasets": {"nargs": "+", "choices": restore.DATASETS, "default": restore.DATASETS, "help": "default: all"},
     "--output": {"help": "a new folder to write the whole result to"},
     "--rows": {"type": int, "default": 50, "help": "the number of rows to show without --output"},
     "days": {"nargs": "+", "type": date.fromisoformat, "metavar": "day"},
     "edits": {"help": "a Parquet file or folder"},
+    "fields": {"nargs": "+", "metavar": "path=type", "help": "like shipping.weight_kg=double"},
+    "moment": {"type": datetime.fromisoformat, "help": "UTC unless it has an offset"},
     "product_id": {"type": int},
     "statement": {},
     "stream": {"choices": list(_STREAMS)},
@@ -94,12 +103,13 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("run", *_WAREHOUSE, *_ANSWERS, "--strict", "--table-options")
+@_command("run", *_WAREHOUSE, *_ANSWERS, "--strict", "--infer-schema", "--scripts", "--table-options")
 def _run(spark: SparkSession, options: Options) -> object:
     """Run the five daily jobs in order, from API answers to the category summary."""
     warehouse = _warehouse(spark, options)
     responses, store = _responses(warehouse, options), _store(warehouse, options)
-    return daily.run_days(warehouse, responses, _days(options), store, options.as_of, options.strict)
+    choices = {name: getattr(options, name) for name in ("strict", "infer_schema", "scripts")}
+    return daily.run_days(warehouse, responses, _days(options), store, options.as_of, **choices)
 
 
 @_command("ingest", *_WAREHOUSE, *_ANSWERS, "--strict", "--infer-schema")
@@ -110,6 +120,16 @@ def _ingest(spark: SparkSession, options: Options) -> object:
     return land(_responses(warehouse, options), warehouse.raw.root, _days(options), options.as_of, options.strict)
 
 
+@_command("retry", *_WAREHOUSE, "--as-of", "--url", "--url-file", "--fetch-tasks", "--tries", "--pause")
+def _retry(spark: SparkSession, options: Options) -> object:
+    """Job 1, all or nothing: fetch the day until one try gets every page."""
+    tries, root = [_addresses(spark, options)] * options.tries, _warehouse(spark, options).raw.root
+    made = ingest_until_landed(tries, root, options.as_of.date(), None, options.pause, tasks=options.fetch_tasks)
+    if not any(each.landed for each in made):
+        raise SystemExit(f"no try has landed: {json.dumps(_as_json(made))}")
+    return made
+
+
 @_command("stage", *_WAREHOUSE, "--days", "--as-of")
 def _stage(spark: SparkSession, options: Options) -> object:
     """Job 2: upsert raw days into the table of current products."""
@@ -122,10 +142,12 @@ def _marts(spark: SparkSession, options: Options) -> object:
     return marts.build_marts(_warehouse(spark, options), options.as_of, options.full_refresh)
 
 
-@_command("publish", *_WAREHOUSE, "--since", "--table-options")
+@_command("publish", *_WAREHOUSE, "--since", "--changes", "--table-options")
 def _publish(spark: SparkSession, options: Options) -> object:
     """Job 4: refresh the serving tables from the marts."""
     warehouse = _warehouse(spark, options)
+    if options.changes:
+        return publish.publish_changes(warehouse, _store(warehouse, options))
     return publish.publish(warehouse, _store(warehouse, options), since=options.since)
 
 
@@ -135,20 +157,19 @@ def _summary(spark: SparkSession, options: Options) -> object:
     return {"categories": rebuild_summary(_store(_warehouse(spark, options), options), options.as_of)}
 
 
-@_command("scripts", *_WAREHOUSE, "--scripts")
+@_command("scripts", *_WAREHOUSE, "--scripts", "--as-of", "--table-options")
 def _scripts(spark: SparkSession, options: Options) -> object:
-    """Build further summary tables from a folder of SQL scripts."""
-    warehouse = _warehouse(spark, options)
+    """Build further tables from the published ones with a folder of SQL scripts, by default the bundled summaries."""
+    warehouse, folder = _warehouse(spark, options), options.scripts or sql_scripts.BUNDLED_SCRIPTS
     _open_tables(warehouse)
-    parameters = {"history": warehouse.history.name, "target": warehouse.namespace("serving")}
-    return sql_scripts.run_scripts(spark, options.scripts, parameters)
+    return sql_scripts.run_on_published(warehouse, _store(warehouse, options), folder, options.as_of.date())
 
 
-@_command("backlog", *_WAREHOUSE, "--first-day", "--days-per-load")
+@_command("backlog", *_WAREHOUSE, "--first-day")
 def _backlog(spark: SparkSession, options: Options) -> object:
     """Load and snapshot every raw day that is due, resuming wherever the last run stopped."""
     warehouse = _warehouse(spark, options)
-    return {"steps": backlog.Backlog(warehouse, warehouse.raw, options.first_day, options.days_per_load).run()}
+    return {"steps": backlog.Backlog(warehouse, warehouse.raw, options.first_day).run()}
 
 
 @_command("backfill", *_WAREHOUSE)
@@ -164,6 +185,25 @@ def _late(spark: SparkSession, options: Options) -> object:
     return {"products_rebuilt": take_in_late_days(_warehouse(spark, options), options.days)}
 
 
+@_command("roll-back", "moment", *_WAREHOUSE)
+def _roll_back(spark: SparkSession, options: Options) -> object:
+    """Undo the loads, snapshots and daily prices after a moment."""
+    return roll_back(_warehouse(spark, options), options.moment)
+
+
+@_command("adopt", "fields", *_WAREHOUSE)
+def _adopt(spark: SparkSession, options: Options) -> object:
+    """Add landed payload fields to the staging table."""
+    types = dict(field.split("=", 1) for field in options.fields)
+    return {"staged_rows": adopt_fields(_warehouse(spark, options), types)}
+
+
+@_command("compact", "days", *_WAREHOUSE, "--file-bytes")
+def _compact(spark: SparkSession, options: Options) -> object:
+    """Rewrite the small files of raw days into few."""
+    return compact_days(spark, _warehouse(spark, options).raw.root, options.days, options.file_bytes)
+
+
 @_command("restore", *_WAREHOUSE, "--data", "--datasets")
 def _restore(spark: SparkSession, options: Options) -> object:
     """Start a warehouse from a folder of exported datasets."""
@@ -269,15 +309,19 @@ def _store(warehouse: Warehouse, options: Options) -> ServingStore:
     return DatabaseStore(database, options.table_options) if database else ParquetStore(warehouse)
 
 
+def _addresses(spark: SparkSession, options: Options) -> DataFrame:
+    listed = http.address_table(spark, options.url)
+    return listed.union(spark.read.text(options.url_file).where(F.trim("value") != "")) if options.url_file else listed
+
+
 def _responses(warehouse: Warehouse, options: Options) -> DataFrame:
     spark, days = warehouse.spark, _days(options)
     if options.url or options.url_file:
         if options.responses or len(days) > 1:
             raise SystemExit("addresses are fetched for one day, and instead of --responses")
-        addresses = http.address_table(spark, options.url)
-        if options.url_file:
-            addresses = addresses.union(spark.read.text(options.url_file).where(F.trim("value") != ""))
-        return ingest.fetch_day(addresses, warehouse.raw.root, days[0], tasks=options.fetch_tasks)
+        # A strict try stands or falls by its own answers.
+        addresses, earlier_tries = _addresses(spark, options), not options.strict
+        return ingest.fetch_day(addresses, warehouse.raw.root, days[0], earlier_tries, tasks=options.fetch_tasks)
     if options.responses:
         return spark.read.schema(schemas.RESPONSE).parquet(options.responses)
     return warehouse.raw.responses.read_days(days).select(*schemas.RESPONSE.names)
@@ -285,7 +329,7 @@ def _responses(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _open_tables(warehouse: Warehouse) -> list[Table]:
     """The tables of the daily jobs. Opening them also enters them in a catalog that does not know them yet."""
-    serving = [warehouse.table("serving", table.name, table.schema) for table in SERVING_TABLES]
+    serving = [table.open_in(warehouse, "serving") for table in SERVING_TABLES]
     quarantined = [publish.quarantine(warehouse, table) for table in SERVING_TABLES if table.constraints.required]
     layers = [warehouse.staging, warehouse.history, warehouse.daily_prices, warehouse.id_sketches, warehouse.ledger]
     return [*layers, *serving, *quarantined]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +25,23 @@ _LANDED_NAMES = {"rating_rate": "rating.rate", "rating_count": "rating.count"}
 LANDED = T.StructType([T.StructField(_LANDED_NAMES.get(f.name, f.name), f.dataType) for f in schemas.FEED])
 
 
+@dataclass(frozen=True)
+class AdoptedField:
+    """A payload field that staging keeps besides its usual columns: its dotted ``path``, and a SQL type."""
+
+    path: str
+    data_type: str
+
+    @property
+    def name(self) -> str:
+        return self.path.replace(".", "_")
+
+
+def with_adopted(schema: T.StructType, adopted: Sequence[AdoptedField]) -> T.StructType:
+    """``schema`` with a column for each of the ``adopted`` fields."""
+    return T.StructType([*schema, *(T.StructField(each.name, T.DataType.fromDDL(each.data_type)) for each in adopted)])
+
+
 def with_landed_names(feed: DataFrame) -> DataFrame:
     """``rating_rate`` and ``rating_count`` under the names that they have in raw files."""
     return feed.withColumnsRenamed(_LANDED_NAMES)
@@ -37,14 +57,18 @@ def is_late() -> Column:
     return F.coalesce(iso_date(F.col("ingested_at")) > F.col("dt"), F.lit(False))
 
 
-def typed(feed: DataFrame, count_failures_as: str | None = None) -> DataFrame:
+def typed(feed: DataFrame, count_failures_as: str | None = None, adopted: Sequence[AdoptedField] = ()) -> DataFrame:
     """``product_id``, ``dt`` and the attributes in their staging types, whatever types the dump came with."""
-    return project(feed, schemas.OBSERVATION, {"product_id": "id"} | _LANDED_NAMES, count_failures_as)
+    target = with_adopted(schemas.OBSERVATION, adopted)
+    return project(feed, target, {"product_id": "id"} | _LANDED_NAMES, count_failures_as)
 
 
-def declared(landed: DataFrame) -> DataFrame:
-    """Landed rows with all the columns of the feed, in their declared types."""
-    return project(landed, schemas.FEED, _LANDED_NAMES)
+def declared(landed: DataFrame, adopted: Sequence[AdoptedField] = ()) -> DataFrame:
+    """Landed rows with all the columns of the feed, and the ``adopted`` ones, in their declared types."""
+    paths = {each.name: each.path for each in adopted}
+    # A field that is itself called ``a_b`` must not stand in for ``a.b``.
+    namesakes = (name for name, path in paths.items() if name != path)
+    return project(landed.drop(*namesakes), with_adopted(schemas.FEED, adopted), _LANDED_NAMES | paths)
 
 
 def identified(products: DataFrame) -> DataFrame:
@@ -72,14 +96,16 @@ def changes(feed: DataFrame) -> DataFrame:
     return as_snapshots(changes_in(timelines(feed), PRODUCT, ["dt"]))
 
 
-def latest_observations(feed: DataFrame) -> DataFrame:
-    """One row per product: the last of its :func:`daily_observations`."""
-    return keep_greatest(identified(typed(feed)), PRODUCT.keys, ["dt", *PRODUCT.attributes])
+def latest_observations(feed: DataFrame, adopted: Sequence[AdoptedField] = ()) -> DataFrame:
+    """One row per product: the last of its :func:`daily_observations`. Adopted fields break the remaining ties."""
+    order = ["dt", *PRODUCT.attributes, *(each.name for each in adopted)]
+    return keep_greatest(identified(typed(feed, adopted=adopted)), PRODUCT.keys, order)
 
 
-def as_staged(observations: DataFrame) -> DataFrame:
+def as_staged(observations: DataFrame, adopted: Sequence[AdoptedField] = ()) -> DataFrame:
     """Observations as staging rows, loaded at the midnight that starts their day."""
-    return observations.withColumn("stg_updated_at", midnight(F.col("dt"))).select(*schemas.STAGING.names)
+    loaded = observations.withColumn("stg_updated_at", midnight(F.col("dt")))
+    return loaded.select(*schemas.STAGING.names, *(each.name for each in adopted))
 
 
 def as_snapshots(observations: DataFrame) -> DataFrame:

@@ -42,6 +42,9 @@ def lenient_cast(value: Column, source: T.DataType, target: T.DataType) -> Colum
     """``value``, which has type ``source``, as ``target``; null wherever it cannot be represented."""
     if source == target:
         return value
+    if isinstance(target, T.BooleanType):
+        # Spark would also take "yes", "0" and any number.
+        return F.when(value.cast("string").isin("true", "false"), value.cast("string") == "true")
     if isinstance(target, T.NumericType) and not isinstance(source, T.NumericType):
         parse = text_to_long if isinstance(target, T.IntegralType) else text_to_double
         value = parse(value.cast("string"))

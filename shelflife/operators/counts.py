@@ -1,15 +1,11 @@
-"""Row counts that cost no second scan, and small results brought back under a stated bound."""
+"""Row counts that cost no second scan."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, Row
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
-class TooManyRowsError(ValueError):
-    """A result that has to be small is not."""
-
-
 def counted(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
     """Count ``rows`` as they pass. After the first action, ``observation.get`` has ``rows`` and the ``metrics``.
 
@@ -18,17 +14,3 @@ def counted(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]
     observation = Observation()
     named = (metric.alias(name) for name, metric in metrics.items())
     return rows.observe(observation, F.count("*").alias("rows"), *named), observation
-
-
-def collect_if_small(rows: DataFrame, at_most: int) -> list[Row] | None:
-    """All of ``rows``, or ``None`` if there are more than ``at_most``."""
-    found = rows.limit(at_most + 1).collect()
-    return found if len(found) <= at_most else None
-
-
-def collect_small(rows: DataFrame, at_most: int, what: str) -> list[Row]:
-    """All of ``rows``. More than ``at_most`` is an error, never a shortened answer."""
-    found = collect_if_small(rows, at_most)
-    if found is None:
-        raise TooManyRowsError(f"more than {at_most} {what}")
-    return found

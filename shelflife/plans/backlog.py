@@ -1,7 +1,7 @@
 """Work through the dumps that have not been loaded yet, in a way that can be stopped and resumed anywhere.
 
-Days go through three steps: the upsert into staging, the snapshot into the history, and their entry in the ledger.
-Each step is one atomic write, labelled with the last day it covers, so the three labels always tell which step is due.
+Each day goes through three steps: the upsert into staging, the snapshot of staging, and its entry in the ledger.
+Each step is one atomic write, labelled with its day, so the three labels always tell which step is due.
 A day that lands after later ones are through is missing from the ledger, and is spliced in last.
 """
 
@@ -14,27 +14,23 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflife import feed
 from shelflife.functions.clock import run_date
-from shelflife.operators import scd2, timeline
 from shelflife.operators.calendar import day_table, days_of, is_one_of
+from shelflife.plans import marts
 from shelflife.plans.late import take_in_late_days
 from shelflife.plans.staging import last_staged_day, stage_rows
 from shelflife.raw import DumpSource
-from shelflife.schemas import PRODUCT
-from shelflife.session import materialize, temporary_scratch
 from shelflife.sources.tables import Table
 from shelflife.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# A month, which is also the span of the history that a snapshot has to rewrite in any case.
-DAYS_PER_LOAD = 31
+STEPS_PER_DAY = 3
 
 
 @dataclass(frozen=True)
 class Step:
-    """An ``upsert``, ``snapshot``, ``ledger`` entry or ``splice``, and the days that it covers."""
+    """The ``upsert``, ``snapshot`` or ``ledger`` entry of one day, or the ``splice`` of the days that were missed."""
 
     name: str
     days: list[date]
@@ -44,14 +40,12 @@ class Step:
 class Backlog:
     """The days of ``source``, usually the warehouse's raw zone, that are still to be loaded.
 
-    A step takes up to ``days_per_load`` days at once. The tables come out exactly as if the days had been taken singly,
-    but are rewritten that many times less often. Give a ``first_day`` if other jobs have loaded the days before it.
+    Give a ``first_day`` if other jobs have loaded the days before it.
     """
 
     warehouse: Warehouse
     source: DumpSource
     first_day: date = date.min
-    days_per_load: int = DAYS_PER_LOAD
 
     def run(self, max_steps: int | None = None) -> list[Step]:
         """Do the steps that are due, all or the first ``max_steps``, and return them."""
@@ -71,27 +65,21 @@ class Backlog:
         due = {
             "snapshot": [day for day in delivered if snapshotted < day <= staged],
             "ledger": [day for day in delivered if entered < day <= snapshotted],
-            "upsert": [day for day in delivered if staged < day][: self.days_per_load],
+            "upsert": [day for day in delivered if staged < day],
         }
         for name, days in due.items():
             if days:
-                return Step(name, days)
+                return Step(name, days[:1])
         missed = sorted(set(delivered) - set(days_of(warehouse.ledger.read())))
         return Step("splice", missed) if missed else None
 
     def _upsert(self, days: list[date]) -> None:
         if (reached := last_staged_day(self.warehouse)) > days[0]:
             raise ValueError(f"another job has loaded staging up to {reached}; start after that day")
-        stage_rows(self.warehouse, self.source.dumps(days), days, label=str(days[-1]))
+        stage_rows(self.warehouse, self.source.dumps(days), days, label=str(days[0]))
 
     def _snapshot(self, days: list[date]) -> None:
-        """Staging shows only the last of the days, so the states in between are taken from their dumps."""
-        history, changes = self.warehouse.history, feed.changes(self.source.dumps(days))
-        with temporary_scratch(self.warehouse.spark):
-            versions = timeline.versions_after(history.read_open(), changes, PRODUCT)
-            if history.is_written:
-                versions = scd2.add_versions(history.read_recent(days[0]), materialize(versions), PRODUCT)
-            history.replace_recent(days[0], versions, label=str(days[-1]))
+        marts.snapshot(self.warehouse, days[0], label=str(days[0]))
 
     def _enter(self, days: list[date]) -> None:
         warehouse = self.warehouse

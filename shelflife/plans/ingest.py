@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflife import feed, schemas
@@ -17,17 +17,20 @@ from shelflife.functions.clock import iso_timestamp, run_date, run_timestamp
 from shelflife.operators import responses as answers
 from shelflife.operators.calendar import days_of, is_one_of
 from shelflife.operators.counts import counted
+from shelflife.operators.dedup import keep_greatest
 from shelflife.operators.flatten import flatten
 from shelflife.raw import RawZone
-from shelflife.session import in_parallel
+from shelflife.session import in_parallel, temporary_scratch
 from shelflife.sources import http
-from shelflife.sources.day_folders import Landing
+from shelflife.sources.day_folders import Landing, by_day
 
 log = logging.getLogger(__name__)
 
 # A page can be fetched several times for one day; the last usable attempt counts.
 PAGE = ("url", "dt")
 ATTEMPT_ORDER = ("fetched_at", "response_id")
+# Up to a week, a file per task and day costs less than a shuffle by day.
+_FEW_DAYS = 7
 
 
 @dataclass(frozen=True)
@@ -39,13 +42,22 @@ class IngestReport:
     failed_responses: dict[str, int]
 
 
-def fetch_day(addresses: DataFrame, raw_root: str, day: date, **fetch_options) -> DataFrame:
-    """Fetch each ``url`` once, add the answers to the day's response log, and return that log, earlier tries too."""
-    stored = RawZone(addresses.sparkSession, raw_root).responses
+class UnusableAnswersError(RuntimeError):
+    """A strict ingest has landed nothing, because the last attempt at some ``pages`` failed."""
+
+    def __init__(self, pages: int, example: str) -> None:
+        super().__init__(f"{pages} pages have no usable answer, such as {example}")
+        self.pages = pages
+
+
+def fetch_day(addresses: DataFrame, raw_root: str, day: date, earlier_tries: bool = True, **fetch_options) -> DataFrame:
+    """Fetch each ``url`` once, add the answers to the day's response log, and return that log or just the new ones."""
+    spark = addresses.sparkSession
+    stored = RawZone(spark, raw_root).responses
     fetched = http.fetch(addresses.select("url"), **fetch_options)
     labelled = fetched.withColumns({"dt": run_date(day), "response_id": F.xxhash64("url", "fetched_at")})
-    stored.append(labelled.select(*schemas.RESPONSE.names))
-    return stored.read_as(schemas.RESPONSE, [day])
+    landing = stored.append(labelled.select(*schemas.RESPONSE.names))
+    return stored.read_as(schemas.RESPONSE, [day]) if earlier_tries else stored.read_landing(schemas.RESPONSE, landing)
 
 
 def ingest(
@@ -54,26 +66,44 @@ def ingest(
     """Land the products that ``responses`` hold for ``days`` under ``<raw_root>/products/dt=<day>``.
 
     A rerun replaces those days and no others. Unusable responses are stored under ``rejected_responses`` and counted
-    in the report, or with ``strict`` fail the job before anything is landed. A bad field costs only that field.
+    in the report. With ``strict``, nothing is landed if a page's last attempt is one of them. A bad field costs only
+    that field.
     """
     zone, days = RawZone(responses.sparkSession, raw_root), sorted(set(days))
-    judged = answers.with_outcome(responses.where(is_one_of("dt", days)), strict)
-    pages = answers.latest_usable(judged, PAGE, ATTEMPT_ORDER, answers.records(schemas.PAYLOAD))
-    records = answers.explode_records(pages, F.col("content"), keep=["dt"]).drop("element_no")
-    rows = flatten(records).withColumn("ingested_at", iso_timestamp(run_timestamp(as_of)))
-
-    writes = [partial(set_aside_failures, judged, zone, days), partial(zone.products.replace_days, rows)]
-    failures, landing = in_parallel(zone.spark, operator.call, writes)
-    land_empty_days(judged, zone, sorted(set(days) - landing.locations.keys()), like=rows)
-
+    with temporary_scratch(zone.spark):
+        judged = judge(responses, zone, days, answers.records(schemas.PAYLOAD), strict)
+
+        def land() -> Landing:
+            pages = answers.latest_usable(judged, PAGE, ATTEMPT_ORDER)
+            records = answers.explode_records(pages, F.col("content"), keep=["dt"]).drop("element_no")
+            rows = flatten(records).withColumn("ingested_at", iso_timestamp(run_timestamp(as_of)))
+            landed = zone.products.replace_days(by_day(rows) if len(days) > _FEW_DAYS else rows)
+            land_empty_days(judged, zone, sorted(set(days) - landed.locations.keys()), like=rows)
+            return landed
+
+        writes = [partial(set_aside_failures, judged, zone, days), land]
+        failures, landing = in_parallel(zone.spark, operator.call, writes)
     report = IngestReport(landing.rows, {day: zone.products.location(day) for day in days}, failures)
     log.info("landed %d rows in %s", report.rows, ", ".join(report.locations.values()))
     return report
 
 
+def judge(responses: DataFrame, zone: RawZone, days: list[date], content: Column, strict: bool) -> DataFrame:
+    """The responses of ``days``, parsed once and stored. ``strict`` sets the failures aside and raises if need be."""
+    judged = answers.parsed_once(responses.where(is_one_of("dt", days)), content)
+    if strict:
+        failed = keep_greatest(judged, PAGE, ATTEMPT_ORDER).where(F.col("outcome") != "ok")
+        example = F.format_string("%s from %.200s (status %s)", "outcome", "url", "http_status")
+        pages, first = failed.agg(F.count("*"), F.min(example)).first()
+        if pages:
+            set_aside_failures(judged, zone, days)
+            raise UnusableAnswersError(pages, first)
+    return judged
+
+
 def import_dumps(dumps: DataFrame, raw_root: str) -> Landing:
     """Land dumps that are flat already, such as an archive, replacing the days that they cover."""
-    return RawZone(dumps.sparkSession, raw_root).products.replace_days(feed.with_landed_names(dumps))
+    return RawZone(dumps.sparkSession, raw_root).products.replace_days(by_day(feed.with_landed_names(dumps)))
 
 
 def reland_late_days(dumps: DataFrame, raw_root: str) -> Landing:

@@ -11,9 +11,14 @@ from shelflife.session import temporary_scratch
 from shelflife.warehouse import Warehouse
 
 
+def history_of(dumps: DataFrame) -> DataFrame:
+    """The history that loading and snapshotting each day of ``dumps`` in turn would have left."""
+    return scd2.with_bookkeeping(timeline.versions_of(feed.changes(dumps), PRODUCT), PRODUCT)
+
+
 def backfill_history(warehouse: Warehouse, dumps: DataFrame) -> int:
-    """Replace the history by the one that loading and snapshotting each day of ``dumps`` in turn would have left."""
-    return warehouse.history.replace(scd2.with_bookkeeping(timeline.versions_of(feed.changes(dumps), PRODUCT), PRODUCT))
+    """Replace the history by the :func:`history_of` ``dumps``."""
+    return warehouse.history.replace(history_of(dumps))
 
 
 def repair_history(warehouse: Warehouse, damaged: DataFrame | None = None) -> int:

@@ -2,7 +2,7 @@
 CREATE TABLE IF NOT EXISTS IDENTIFIER(:target || '.category_counts') (
     category STRING,
     product_count BIGINT
-) USING parquet;
+) USING parquet LOCATION 'category_counts';
 
 INSERT OVERWRITE IDENTIFIER(:target || '.category_counts')
 SELECT category, count(*)

@@ -4,7 +4,7 @@ CREATE TABLE IF NOT EXISTS IDENTIFIER(:target || '.category_shares') (
     product_count BIGINT,
     product_share DOUBLE,
     size_rank BIGINT
-) USING parquet;
+) USING parquet LOCATION 'category_shares';
 
 -- The ranking runs over the distinct sizes, not the categories: n products allow fewer than sqrt(2n) of those.
 INSERT OVERWRITE IDENTIFIER(:target || '.category_shares')

@@ -113,7 +113,7 @@ def splice_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rebuild.backfill_history(warehouse, dumps.where(~feed.is_late()))
     before, late = warehouse.history.read(), dumps.where(feed.is_late())
     if late_days := days_of(late):
-        splice_history(warehouse, late, archive=dumps, first_day=late_days[0])
+        splice_history(warehouse, late, archive=dumps, days=late_days)
     revised = versions.with_revisions(before, warehouse.history.read(), PRODUCT)
     by_date = {name: F.col(name).cast("date") for name in ("valid_from", "valid_to")}
     return revised.select("product_id", *_VERSION, "revision").withColumns(by_date)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +31,7 @@ class RawZone:
 
     spark: SparkSession
     root: str
+    adopted: tuple[feed.AdoptedField, ...] = ()
 
     @property
     def products(self) -> DayFolders:
@@ -52,11 +53,14 @@ class RawZone:
 
     def dumps(self, days: Iterable[date] | None = None) -> DataFrame:
         """The landed products of ``days``, which must all exist, or of every day, cast to the feed's declared types."""
-        return self.products.read_days(self.products.days() if days is None else days, conform=feed.declared)
+        conform = partial(feed.declared, adopted=self.adopted)
+        return self.products.read_days(self.products.days() if days is None else days, conform)
 
     def stream_dumps(self) -> DataFrame:
         """The products landed with the declared schema, now and in future, as a stream of feed rows."""
-        return feed.with_plain_names(self.spark.readStream.schema(feed.LANDED).parquet(self.products.path))
+        # A file that vanishes has been compacted or landed again, and its rows arrive in a new one.
+        reader = self.spark.readStream.schema(feed.LANDED).option("ignoreMissingFiles", "true")
+        return feed.with_plain_names(reader.parquet(self.products.path))
 
 
 @dataclass

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,8 +46,7 @@ def create_table_if_absent(
     properties: Mapping[str, str] | None = None,
 ) -> None:
     """Create an empty table. Without a ``location`` the catalog owns its files, and dropping it removes them."""
-    columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
-    statement = f"CREATE TABLE IF NOT EXISTS {sql_name(name)} ({columns}) USING parquet"
+    statement = f"CREATE TABLE IF NOT EXISTS {sql_name(name)} ({_column_list(schema)}) USING parquet"
     if partition_by:
         statement += f" PARTITIONED BY ({quoted(partition_by)})"
     if buckets:
@@ -60,6 +59,13 @@ def create_table_if_absent(
     spark.sql(statement)
 
 
+def add_columns_if_absent(spark: SparkSession, name: str, columns: T.StructType) -> None:
+    """Extend a table's definition. Files that lack a column give nulls."""
+    present = scan_table(spark, name).columns
+    if absent := [field for field in columns if field.name not in present]:
+        spark.sql(f"ALTER TABLE {sql_name(name)} ADD COLUMNS ({_column_list(absent)})")
+
+
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """The rows of the table with a qualified ``name``."""
     return spark.table(sql_name(name))
@@ -83,3 +89,7 @@ def append_rows(name: str, rows: DataFrame) -> int:
 def drop_table(spark: SparkSession, name: str, if_exists: bool = False) -> None:
     """Drop a table. A missing one is an error unless ``if_exists``."""
     spark.sql(f"DROP TABLE {'IF EXISTS ' if if_exists else ''}{sql_name(name)}")
+
+
+def _column_list(fields: Iterable[T.StructField]) -> str:
+    return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in fields)

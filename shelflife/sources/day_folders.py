@@ -63,11 +63,25 @@ class DayFolders:
         return landing
 
     def append(self, rows: DataFrame) -> Landing:
-        """Add ``rows`` to their days, in a new subfolder of each.
+        """Add ``rows`` to their days, in a new subfolder of each, which is the location that is reported.
 
         Spark's own append mode shares its work folder between jobs, and would commit what a killed one left there.
         """
-        return self._write(rows.withColumn(_APPEND, F.lit(f"a{uuid.uuid4().hex}")), ["dt", _APPEND])
+        name = f"a{uuid.uuid4().hex}"
+        landing = self._write(rows.withColumn(_APPEND, F.lit(name)), ["dt", _APPEND])
+        return Landing(landing.rows, {day: f"{path}/{_APPEND}={name}" for day, path in landing.locations.items()})
+
+    def add_files_once(self, rows: DataFrame, work_folder: str) -> None:
+        """Add ``rows`` as files of their days' own folders, however often this is called with one ``work_folder``.
+
+        The files are written there and then moved, so a call that is repeated only moves what is left.
+        """
+        if not files.matching(self.spark, work_folder, "*/_SUCCESS"):
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.parquet(f"{work_folder}/{uuid.uuid4().hex}", partitionBy="dt")
+        written = f"{work_folder}/{files.matching(self.spark, work_folder, '*/_SUCCESS')[0].split('/')[0]}"
+        for name in files.matching(self.spark, written, "dt=*/*.parquet"):
+            files.move_file(self.spark, f"{written}/{name}", f"{self.path}/{name}")
 
     def replace_with_nothing(self, day: date, like: DataFrame) -> None:
         """Store ``day`` as present but without rows, with the columns of ``like``."""
@@ -91,23 +105,27 @@ class DayFolders:
         alike = defaultdict(list)
         for day in days:
             alike[files.parquet_layout(self.spark, self.location(day))].append(day)
-        scans = [self._scan(same_days, self._schema_of(same_days[0])) for same_days in alike.values()]
+        scans = [self._scan(map(self.location, same), self._schema_of(same[0])) for same in alike.values()]
         conformed = map(conform, scans) if conform else scans
         return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), conformed)
 
     def read_as(self, schema: T.StructType, days: Iterable[date] | None = None) -> DataFrame:
         """Whatever is stored, for all days or some, of a dataset whose days are known to share ``schema``."""
         present = self.days() if days is None else sorted(set(days) & set(self.days()))
-        if not present:
+        return self.read_landing(schema, Landing(0, {day: self.location(day) for day in present}))
+
+    def read_landing(self, schema: T.StructType, landing: Landing) -> DataFrame:
+        """Just the rows that one write has stored."""
+        if not landing.locations:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self._scan(present, schema).select(*map(quoted, schema.names))
+        return self._scan(landing.locations.values(), schema).select(*map(quoted, schema.names))
 
     def _schema_of(self, day: date) -> T.StructType:
         return self.spark.read.parquet(files.glob_escape(self.location(day))).schema
 
-    def _scan(self, days: list[date], schema: T.StructType) -> DataFrame:
+    def _scan(self, folders: Iterable[str], schema: T.StructType) -> DataFrame:
         reader = self.spark.read.schema(_with_day(schema)).option("basePath", self.path)
-        return reader.parquet(*(files.glob_escape(self.location(day)) for day in days))
+        return reader.parquet(*map(files.glob_escape, folders))
 
     def _write(self, rows: DataFrame, folders: list[str]) -> Landing:
         observed, count = counted(rows, days=F.collect_set("dt").cast("array<string>"))
@@ -118,5 +136,10 @@ class DayFolders:
         return Landing(count.get["rows"], {day: self.location(day) for day in days})
 
 
+def by_day(rows: DataFrame) -> DataFrame:
+    """Rows of many days, arranged so that each day gets files by its size and not one from every task."""
+    return rows.hint("rebalance", "dt")
+
+
 def _with_day(schema: T.StructType) -> T.StructType:
     return T.StructType([*(field for field in schema if field.name != "dt"), T.StructField("dt", T.DateType())])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from contextlib import closing
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -39,16 +39,25 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
+def _data_files(spark: SparkSession, folder: str) -> Iterator[JavaObject]:
+    """The status of each file below ``folder`` that Spark would read."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    for status in file_system.listStatus(hadoop_path):
+        if not status.getPath().getName().startswith(("_", ".")):
+            yield from _data_files(spark, status.getPath().toString()) if status.isDirectory() else [status]
+
+
+def data_file_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """The size in bytes of each data file below ``folder``."""
+    return [status.getLen() for status in _data_files(spark, folder)]
+
+
 def parquet_layout(spark: SparkSession, folder: str) -> str | None:
     """The physical schema of one Parquet file below ``folder``, as text. It takes one footer and no Spark job."""
-    file_system, hadoop_path = _resolve(spark, folder)
-    prefix, listing = file_system.makeQualified(hadoop_path).toString(), file_system.listFiles(hadoop_path, True)
-    while listing.hasNext():
-        path = listing.next().getPath()
-        if not re.search(r"/[_.]", path.toString().removeprefix(prefix)):
-            reader = java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
-            with closing(reader.open(file_system.getConf(), path)) as file:
-                return file.getFileMetaData().getSchema().toString()
+    for status in _data_files(spark, folder):
+        reader = java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(reader.open(spark._jsc.hadoopConfiguration(), status.getPath())) as file:
+            return file.getFileMetaData().getSchema().toString()
     return None
 
 
@@ -65,6 +74,21 @@ def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
         file.write(content)
 
 
+def read_small_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a file that :func:`write_new_file` has written."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as file:
+        return bytes(file.readAllBytes())
+
+
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a path that nothing has yet, creating the folders above it."""
+    (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
 class OwnFolders:
     """Folders that this object created, which are the only ones it can remove."""
 

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -21,7 +22,6 @@ _DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10
 _LOAD_ATTEMPTS = 3
 _SETTINGS = "spark.shelflife.jdbc."
 _REGISTRY = "org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry"
-_HEX_DIGITS = "0123456789abcdef"
 
 
 class LoadMismatchError(RuntimeError):
@@ -81,16 +81,16 @@ class Database:
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """The table's rows, over several connections if there is a column to ``split_by``.
 
-        A number or a date is cut into equal ranges. Text is cut by its first character, which suits a hexadecimal hash:
-        the pieces are then even, however skewed the keys behind it are.
+        Choose one that leads the table's sort key, so that each connection reads only its own range. Integers are cut
+        where the rows are, and other numbers and dates into ranges of equal width.
         """
         options = self._options()
         connections, whole = int(options["numPartitions"]), self.spark.read.jdbc(self.url, table, properties=options)
         if not split_by or connections == 1:
             return whole
         column = self.quoted(split_by)
-        if isinstance(whole.schema[split_by].dataType, T.StringType):
-            pieces = _by_first_hex_digit(column, connections)
+        if isinstance(whole.schema[split_by].dataType, T.IntegralType):
+            pieces = _between_cuts(column, self._cuts(table, column, connections))
             return self.spark.read.jdbc(self.url, table, predicates=pieces, properties=options)
         lowest, highest = self._one_row(f"SELECT MIN({column}), MAX({column}) FROM {table}")
         if lowest is None:
@@ -109,6 +109,21 @@ class Database:
         """A column's name as this database's SQL spells it."""
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
 
+    def _cuts(self, table: str, column: str, pieces: int) -> list[int]:
+        """Where to cut an integer column. The fullest range is halved in turn, so gaps between ids waste no piece."""
+
+        def span(condition: str) -> tuple[int, int, int]:
+            found = self._one_row(f"SELECT COUNT(*), MIN({column}), MAX({column}) FROM {table} WHERE {condition}")
+            return tuple(int(value or 0) for value in found)
+
+        spans = {span(f"{column} IS NOT NULL")}
+        while len(spans) < pieces and (wide := [(rows, low, high) for rows, low, high in spans if low < high]):
+            spans.remove(fullest := max(wide))
+            _, low, high = fullest
+            middle = (low + high) // 2
+            spans |= {span(f"{column} BETWEEN {a} AND {b}") for a, b in ((low, middle), (middle + 1, high))}
+        return sorted(low for _, low, _ in spans)[1:]
+
     def _insert(self, table: str, rows: DataFrame) -> None:
         self._writer(rows, table).save(mode="append")
 
@@ -150,11 +165,12 @@ class Database:
                 yield statement
 
 
-def _by_first_hex_digit(column: str, pieces: int) -> list[str]:
-    """Conditions of which each row meets exactly one. The last also takes nulls and text that is no hash."""
-    pieces = min(pieces, len(_HEX_DIGITS))
-    shares = [" OR ".join(f"{column} LIKE '{digit}%'" for digit in _HEX_DIGITS[n::pieces]) for n in range(1, pieces)]
-    return [*shares, f"{column} IS NULL OR NOT ({' OR '.join(shares)})"]
+def _between_cuts(column: str, cuts: list[int]) -> list[str]:
+    """Conditions of which each row meets exactly one. The first also takes the nulls."""
+    if not cuts:
+        return ["1 = 1"]
+    inner = (f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts))
+    return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
 
 
 def configured_database(spark: SparkSession) -> Database | None:

@@ -18,14 +18,16 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelflife.operators.counts import counted
 from shelflife.sources import catalog, files
+from shelflife.sources.id_ranges import IdRanges
 
 _FOLDER_NAME = re.compile(r"v(\d+)-(whole|parts)(?:-([\w.-]+))?")
 _CURRENT_FOLDER = "shelflife.folder"
@@ -65,15 +67,24 @@ class Table:
     @property
     def is_written(self) -> bool:
         """Whether any write has completed."""
-        return self._completed()[-1].number > 0
+        return self.write_number > 0
 
     @property
     def label(self) -> str | None:
         """The last label given to a write. It changes in the same instant as the rows, so it can record progress."""
         return self._completed()[-1].label
 
+    @property
+    def write_number(self) -> int:
+        """The number of the last completed write."""
+        return self._completed()[-1].number
+
     def read(self) -> DataFrame:
         """The rows as they are now. The result stays readable until the next write but one."""
+        return self.read_by_name()
+
+    def read_by_name(self) -> DataFrame:
+        """The table as SQL sees it."""
         self._catch_up()
         return catalog.scan_table(self.spark, self.name)
 
@@ -81,6 +92,21 @@ class Table:
         """Make ``rows``, which may be derived from this table, its contents. Returns their number."""
         return self._write(self._conformed(rows), "whole", label)
 
+    def widen(self, columns: T.StructType, rows: DataFrame) -> int:
+        """Like :meth:`replace`, with further ``columns``. If the write fails, the table does not get them."""
+        narrow, self.schema = self.schema, T.StructType([*self.schema, *columns])
+        try:
+            written = self.replace(rows)
+        except BaseException:
+            self.schema = narrow
+            raise
+        catalog.add_columns_if_absent(self.spark, self.name, columns)
+        return written
+
+    def aligned(self, rows: DataFrame) -> DataFrame:
+        """``rows`` arranged so that a join with this table moves as little as possible."""
+        return rows
+
     def expired_folders(self) -> list[str]:
         """The folders of failed and long-superseded writes. Those of other processes are left to a retention job.
 
@@ -186,6 +212,11 @@ class KeyedTable(Table):
             self._buckets = catalog.Buckets(int(recorded[0].removeprefix(_BUCKETS)), tuple(keys))
         super().__init__(spark, name, folder, schema)
 
+    @staticmethod
+    def is_stored_in(spark: SparkSession, folder: str) -> bool:
+        """Whether ``folder`` holds a table of this kind, as opposed to a partitioned one or none."""
+        return any(files.matching(spark, folder, pattern) for pattern in (f"{_BUCKETS}*", "v*/*.parquet"))
+
     def aligned(self, rows: DataFrame) -> DataFrame:
         """``rows`` partitioned like the table. Spark skips the shuffle for rows that already are."""
         return rows.repartition(self._buckets.count, *self._buckets.keys) if self._buckets else rows
@@ -204,34 +235,66 @@ class KeyedTable(Table):
         catalog.drop_table(self.spark, passing_name)
 
 
-class HistoryTable(Table):
-    """A type-2 history, partitioned by the month in which versions were closed, with the open ones in ``open``.
+@dataclass(frozen=True)
+class Parts:
+    """A choice of partitions: the periods that pass a test, and in each of them some id ``ranges`` or all rows."""
 
-    A change can affect only versions that had not ended before it, so a snapshot or a late row writes only the recent
-    partitions, and earlier months stay in the folders of earlier writes. Its cost follows the size of the catalogue,
-    however many years of history lie behind it. In the catalog the partition is one more column, ``part``.
+    has_period: Callable[[str], bool] = lambda period: True
+    ranges: IdRanges | None = None
+
+
+class PartitionedTable(Table):
+    """A table of which a write can replace some partitions. The others stay in the folders of earlier writes.
+
+    A partition holds the rows of one ``period``, or, if it was written by id ranges, of one range in it. In the catalog
+    it is one more column, ``part``. Files are sorted by ``sort_key``, so that a lookup skips most of each.
     """
 
     _partition_column = _PARTITION
 
-    def read(self) -> DataFrame:
-        return self._read_partitions(lambda _: True)
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        folder: str,
+        schema: T.StructType,
+        period: Column | None = None,
+        sort_key: Sequence[str] = (),
+    ) -> None:
+        self.period, self._sort_key = F.lit("all") if period is None else period.cast("string"), sort_key
+        super().__init__(spark, name, folder, schema)
 
-    def read_open(self) -> DataFrame:
-        return self._read_partitions(lambda partition: partition == _OPEN)
+    def read(self) -> DataFrame:
+        return self.read_parts(Parts())
 
-    def read_recent(self, since: date) -> DataFrame:
-        """The open versions, and those closed in the month of ``since`` or later."""
-        return self._read_partitions(lambda partition: _is_recent(partition, since))
+    def read_parts(self, parts: Parts) -> DataFrame:
+        """By path and not by name, since the catalog would look the partitions up only when the rows are used."""
+        folders = list(self._chosen(parts).values())
+        rows = self.spark.read.schema(self.schema).parquet(*map(files.glob_escape, folders or [self._path(_Write(0))]))
+        return rows if folders else rows.limit(0)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> int:
         return self._write(self._partitioned(rows), "whole", label)
 
-    def replace_recent(self, since: date, rows: DataFrame, label: str | None = None) -> int:
-        """Store ``rows`` in place of :meth:`read_recent`. None of them may end in an earlier month."""
+    def replace_parts(self, parts: Parts, rows: DataFrame, label: str | None = None) -> int:
+        """Store ``rows``, none of which may lie outside ``parts``, in place of :meth:`read_parts`."""
         # A partition that is left without rows gets an empty folder, which hides the one written before.
-        replaced = [f"{_PARTITION}={value}" for value in self._locations(self._completed()) if _is_recent(value, since)]
-        return self._write(self._partitioned(rows), "parts", label, replaced)
+        replaced = [f"{_PARTITION}={value}" for value in self._chosen(parts)]
+        return self._write(self._partitioned(rows, parts.ranges), "parts", label, replaced)
+
+    def relabel(self, label: str) -> None:
+        """Give the table a new label, and leave all its rows where they are."""
+        nothing = Parts(lambda period: False)
+        self.replace_parts(nothing, self.read_parts(nothing), label)
+
+    def covering(self, parts: Parts) -> Parts:
+        """``parts``, extended to all id ranges if some of their rows are not stored by such ranges yet."""
+        if parts.ranges:
+            every = parts.ranges.all()
+            for value, path in self._chosen(Parts(parts.has_period)).items():
+                if value.partition(".")[2] not in every.chosen and files.matching(self.spark, path, "*.parquet"):
+                    return Parts(parts.has_period, every)
+        return parts
 
     def expired_folders(self) -> list[str]:
         writes = self._completed()
@@ -240,15 +303,22 @@ class HistoryTable(Table):
         superseded = (path for write, _, path in self._stored_partitions() if self._path(write) in partly_used)
         return sorted((set(super().expired_folders()) - partly_used) | (set(superseded) - in_use))
 
-    def _partitioned(self, rows: DataFrame) -> DataFrame:
-        month = F.col("valid_to").cast("date").cast("string").substr(1, _MONTH_LENGTH)
-        return self._conformed(rows).withColumn(_PARTITION, F.coalesce(month, F.lit(_OPEN)))
-
-    def _read_partitions(self, is_wanted: Callable[[str], bool]) -> DataFrame:
-        """By path and not by name, since the catalog would look the partitions up only when the rows are used."""
-        folders = [path for value, path in sorted(self._locations(self._completed()).items()) if is_wanted(value)]
-        rows = self.spark.read.schema(self.schema).parquet(*map(files.glob_escape, folders or [self._path(_Write(0))]))
-        return rows if folders else rows.limit(0)
+    def _partitioned(self, rows: DataFrame, ranges: IdRanges | None = None) -> DataFrame:
+        if ranges is None:
+            placed = self._conformed(rows).withColumn(_PARTITION, self.period)
+        else:
+            value = F.concat_ws(".", self.period, ranges.name())
+            placed = self._conformed(rows).withColumn(_PARTITION, value).hint("rebalance", _PARTITION)
+        return placed.sortWithinPartitions(_PARTITION, *self._sort_key)
+
+    def _chosen(self, parts: Parts) -> dict[str, str]:
+        """The value and the folder of each stored partition among ``parts``."""
+        ranges, chosen = self.covering(parts).ranges, {}
+        for value, path in sorted(self._locations(self._completed()).items()):
+            period, _, id_range = value.partition(".")
+            if parts.has_period(period) and (ranges is None or ranges == ranges.all() or id_range in ranges.chosen):
+                chosen[value] = path
+        return chosen
 
     def _stored_partitions(self) -> list[tuple[_Write, str, str]]:
         """Every partition folder there is, oldest first: its write, its value and its path."""
@@ -283,8 +353,45 @@ class HistoryTable(Table):
             self._alter("DROP " + ", ".join(map(spec, dropped)))
 
 
-def _is_recent(partition: str, since: date) -> bool:
-    return partition == _OPEN or partition >= since.isoformat()[:_MONTH_LENGTH]
+class HistoryTable(PartitionedTable):
+    """A type-2 history, partitioned by the month in which versions were closed, with the open ones in ``open``.
+
+    A change can affect only versions that had not ended before it, so a snapshot or a late row writes only the recent
+    partitions. Its cost follows the size of the catalogue, however many years of history lie behind it. A damaged
+    version that ends before it starts counts as closed at its start.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, folder: str, schema: T.StructType) -> None:
+        month = F.greatest("valid_from", "valid_to").cast("date").cast("string").substr(1, _MONTH_LENGTH)
+        period = F.when(F.col("valid_to").isNull(), _OPEN).otherwise(month)
+        super().__init__(spark, name, folder, schema, period, sort_key=("product_id", "valid_from"))
+
+    @staticmethod
+    def recent(since: date, ranges: IdRanges | None = None) -> Parts:
+        """The open versions, and those closed in the month of ``since`` or later."""
+        return Parts(partial(_is_recent, since=since), ranges)
+
+    def read_open(self) -> DataFrame:
+        return self.read_parts(Parts(lambda period: period == _OPEN))
+
+    def read_recent(self, since: date) -> DataFrame:
+        return self.read_parts(self.recent(since))
+
+    def replace_recent(self, since: date, rows: DataFrame, label: str | None = None) -> int:
+        """Store ``rows`` in place of :meth:`read_recent`. None of them may end in an earlier month."""
+        return self.replace_parts(self.recent(since), rows, label)
+
+    def unchanged_before(self, write_number: int) -> date | None:
+        """A day such that no write after ``write_number`` has touched what was closed before it, if there is one."""
+        if _last_whole(self._completed()).number > write_number:
+            return None
+        rewritten = (value for write, value, _ in self._stored_partitions() if write.number > write_number)
+        periods = {value.partition(".")[0] for value in rewritten}
+        return min((date.fromisoformat(f"{month}-01") for month in periods - {_OPEN}), default=date.max)
+
+
+def _is_recent(period: str, since: date) -> bool:
+    return period == _OPEN or period >= since.isoformat()[:_MONTH_LENGTH]
 
 
 def _last_whole(writes: list[_Write]) -> _Write:

@@ -42,7 +42,7 @@ def watch_prices(
     def append(batch: DataFrame, _: int) -> None:
         staged = warehouse.staging.read() if products is None else products
         alerts = stray_prices(batch, staged, drop_below, rise_above)
-        append_unseen(warehouse.streamed("price_alerts"), alerts, _ALERT_KEY, batch)
+        append_unseen(warehouse.streamed("price_alerts"), alerts, _ALERT_KEY)
 
     return [start(each_batch(dumps.select(*_ALERT_KEY).dropna(), append), warehouse, "price_alerts", every)]
 

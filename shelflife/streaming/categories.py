@@ -1,34 +1,48 @@
 """Streams that keep the category tables up to date from the feed.
 
 A new row can displace an earlier one, which must then leave its category's minimum and maximum too. A running
-aggregate cannot take values back, so both streams keep the rows that count and aggregate those again.
+aggregate cannot take values back, so both streams keep the rows that count, and their partial sums, by ranges of ids.
+A batch sums only the ranges that it touches again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelflife import feed, schemas
-from shelflife.analytics.category_prices import daily_prices
-from shelflife.operators.calendar import is_one_of
+from shelflife import feed
+from shelflife.analytics.category_prices import merged_measures, partial_sums
+from shelflife.functions.rounding import round_half_even, round_half_up
+from shelflife.operators.calendar import days_of, is_one_of
+from shelflife.operators.merge import upsert
 from shelflife.plans.summary import store_summary
+from shelflife.schemas import PRODUCT
 from shelflife.serving import ParquetStore
+from shelflife.session import materialize
+from shelflife.sources.id_ranges import IdRanges
+from shelflife.sources.tables import PartitionedTable, Parts
 from shelflife.streaming.products import latest_products
 from shelflife.streaming.runner import each_batch, start
 from shelflife.warehouse import Warehouse
 
 
 def maintain_daily_prices(dumps: DataFrame, warehouse: Warehouse, every: str | None = None) -> list[StreamingQuery]:
-    """Keep the daily table at the prices of each day's own dump. Only the days in a batch are aggregated again."""
-    archive, table = warehouse.streamed("daily_prices_feed"), warehouse.daily_prices
+    """Keep the daily table at the prices of each day's own dump."""
+    keys, table = [*PRODUCT.keys, "dt"], warehouse.daily_prices
 
     def merge(batch: DataFrame, _: int) -> None:
-        if days := list(archive.append(batch).locations):
-            observations = feed.daily_observations(archive.read_as(schemas.OBSERVATION, days))
-            other_days = table.read().where(~is_one_of("agg_date", days))
-            table.replace(other_days.unionByName(daily_prices(observations, F.col("dt"))))
+        arrived = materialize(feed.daily_observations(batch))
+        days, kept = days_of(arrived), warehouse.stream_state("daily_products", arrived.schema, F.col("dt"))
+        parts = Parts(set(map(str, days)).__contains__, IdRanges.touched_by(arrived))
+        stored = kept.read_parts(parts)
+        winners = materialize(feed.daily_observations(arrived.unionByName(stored.join(arrived, keys, "left_semi"))))
+        kept.replace_parts(parts, upsert(stored, winners, keys, known_unique=True))
+        sums = _sum_again(warehouse, "daily_sums", kept, parts, by=["category", "dt"])
+        prices = sums.groupBy("category", F.col("dt").alias("agg_date")).agg(*merged_measures(round_half_up))
+        table.replace(table.read().where(~is_one_of("agg_date", days)).unionByName(prices))
 
     return [start(each_batch(feed.identified(feed.typed(dumps)), merge), warehouse, "daily_prices", every)]
 
@@ -36,7 +50,29 @@ def maintain_daily_prices(dumps: DataFrame, warehouse: Warehouse, every: str | N
 def maintain_summary(dumps: DataFrame, warehouse: Warehouse, every: str | None = None) -> list[StreamingQuery]:
     """Keep the category summary at the latest observation of every product."""
 
-    def refresh(products: DataFrame, _: int) -> None:
-        store_summary(ParquetStore(warehouse), products)
+    def refresh(touched: DataFrame, _: int) -> None:
+        winners = materialize(touched.drop("dt", "title", "description"))
+        kept = warehouse.stream_state("summary_products", winners.schema)
+        parts, ratings = Parts(ranges=IdRanges.touched_by(winners)), F.sum("rating_count").alias("rating_count")
+        kept.replace_parts(parts, upsert(kept.read_parts(parts), winners, PRODUCT.keys, known_unique=True))
+        sums = _sum_again(warehouse, "summary_sums", kept, parts, ratings, by=["category"])
+        summary = sums.groupBy("category").agg(*merged_measures(round_half_even), ratings.alias("total_ratings"))
+        store_summary(ParquetStore(warehouse), summary)
+
+    return [start(each_batch(latest_products(dumps), refresh, "update"), warehouse, "category_summary", every)]
+
+
+def _sum_again(
+    warehouse: Warehouse, name: str, products: PartitionedTable, parts: Parts, *more: Column, by: Sequence[str]
+) -> DataFrame:
+    """Renew the partial sums of ``parts`` in the table ``name``, and return those of all ranges in their periods."""
+
+    def sums_of(chosen: Parts) -> DataFrame:
+        # One of the ids goes with the sums, to place them in their range.
+        groups = products.read_parts(chosen).groupBy(*by, parts.ranges.name().alias("ids"))
+        return groups.agg(F.min("product_id").alias("product_id"), *partial_sums(), *more).drop("ids")
 
-    return [start(each_batch(latest_products(dumps), refresh, "complete"), warehouse, "category_summary", every)]
+    table = warehouse.stream_state(name, sums_of(parts).schema, products.period)
+    stale = table.covering(parts)
+    table.replace_parts(stale, sums_of(stale))
+    return table.read_parts(Parts(parts.has_period))

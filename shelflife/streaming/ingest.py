@@ -11,36 +11,34 @@ from shelflife import feed, schemas
 from shelflife.functions.clock import iso_timestamp
 from shelflife.operators import responses as answers
 from shelflife.operators.flatten import flatten
-from shelflife.streaming.runner import start
+from shelflife.streaming.runner import checkpoint_folder, each_batch, start
 from shelflife.warehouse import Warehouse
 
+_NAME = "raw_products"
 _LANDED = T.StructType([schemas.RESPONSE["response_id"], T.StructField("element_no", T.IntegerType()), *feed.LANDED])
 
 
 def land_responses(responses: DataFrame, warehouse: Warehouse, every: str | None = None) -> list[StreamingQuery]:
     """Append the products of every usable response to its day's raw folder, and the others to the rejected ones.
 
-    Refetches are landed too; ``response_id`` and ``element_no`` say where each row came from. Both are file sinks,
-    whose commit log makes each row appear exactly once. A raw zone is written by this stream or by the batch job,
-    not by both.
+    Refetches are landed too; ``response_id`` and ``element_no`` say where each row came from. A body is parsed once,
+    and each row appears exactly once. A raw zone is written by this stream or by the batch job, not by both.
     """
-    judged = answers.with_outcome(responses)
-    sinks = {
-        "raw_products": (_flat_products(judged), warehouse.raw.products),
-        "rejected_responses": (answers.failures(judged), warehouse.raw.rejected_responses),
-    }
-    return [
-        start(rows.writeStream.format("parquet").partitionBy("dt").option("path", folders.path), warehouse, name, every)
-        for name, (rows, folders) in sinks.items()
-    ]
+
+    def land(batch: DataFrame, number: int) -> None:
+        parsed = answers.parsed_once(batch, answers.records(schemas.PAYLOAD))
+        work_folder = f"{checkpoint_folder(warehouse, _NAME)}/landings/{number}"
+        warehouse.raw.products.add_files_once(_flat_products(parsed), f"{work_folder}/products")
+        warehouse.raw.rejected_responses.add_files_once(answers.failures(parsed), f"{work_folder}/rejected")
+
+    return [start(each_batch(responses, land), warehouse, _NAME, every)]
 
 
 def landed_products(warehouse: Warehouse) -> DataFrame:
-    """All rows that :func:`land_responses` has committed: where each came from, and the columns of the feed."""
-    return warehouse.spark.read.schema(_LANDED).parquet(warehouse.raw.products.path)
+    """All rows that :func:`land_responses` has landed: where each came from, and the columns of the feed."""
+    return warehouse.raw.products.read_as(_LANDED)
 
 
-def _flat_products(judged: DataFrame) -> DataFrame:
-    stamped = judged.withColumn("ingested_at", iso_timestamp(F.col("fetched_at")))
-    origin = ["response_id", "dt", "ingested_at"]
-    return flatten(answers.explode_records(stamped, answers.records(schemas.PAYLOAD), keep=origin))
+def _flat_products(parsed: DataFrame) -> DataFrame:
+    stamped = parsed.withColumn("ingested_at", iso_timestamp(F.col("fetched_at")))
+    return flatten(answers.explode_records(stamped, F.col("content"), keep=["response_id", "dt", "ingested_at"]))

@@ -11,10 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelflife import feed, schemas
 from shelflife.plans.late import splice_history
-from shelflife.plans.rebuild import backfill_history
+from shelflife.plans.rebuild import history_of
 from shelflife.plans.staging import merge_into_staging
 from shelflife.schemas import PRODUCT
 from shelflife.session import materialize
+from shelflife.sources.id_ranges import IdRanges
+from shelflife.sources.tables import Parts
 from shelflife.streaming.runner import append_unseen, each_batch, start
 from shelflife.warehouse import Warehouse
 
@@ -28,7 +30,7 @@ def deduplicate_feed(dumps: DataFrame, warehouse: Warehouse, every: str | None =
     """Append each distinct observation to :func:`distinct_feed` once, however often and late it is redelivered."""
 
     def append(batch: DataFrame, _: int) -> None:
-        append_unseen(warehouse.streamed("distinct_feed"), batch, batch.columns, batch)
+        append_unseen(warehouse.streamed("distinct_feed"), batch, batch.columns)
 
     observations = dumps.select(*_DISTINCT_FEED.names).dropna(subset="id")
     return [start(each_batch(observations, append), warehouse, "distinct_feed", every)]
@@ -58,8 +60,9 @@ def maintain_staging(dumps: DataFrame, warehouse: Warehouse, every: str | None =
 
     def merge(touched: DataFrame, number: int) -> None:
         # Stored first, because the merge reads its batch twice, and each reading would load and commit the state.
-        report = merge_into_staging(warehouse, materialize(feed.as_staged(touched)))
-        log.info("%s after batch %d: %s", warehouse.staging.name, number, report)
+        batch = materialize(feed.as_staged(touched))
+        report = merge_into_staging(warehouse, batch, ranges=IdRanges.touched_by(batch))
+        log.info("batch %d has rewritten %d rows of %s", number, report.staged_rows, warehouse.staging.name)
 
     def set_aside(strays: DataFrame, number: int) -> None:
         landing = warehouse.set_aside(f"streamed_without_id/batch={number}").replace_days(strays)
@@ -78,11 +81,13 @@ def maintain_history(dumps: DataFrame, warehouse: Warehouse, every: str | None =
         raise ValueError(f"{history.name} was not built by this stream, which cannot know what it has been made from")
 
     def merge(batch: DataFrame, _: int) -> None:
-        first_day = min(archive.append(batch).locations, default=None)
-        if first_day and history.is_written:
-            since_then = archive.read_as(schemas.OBSERVATION, (day for day in archive.days() if day >= first_day))
-            splice_history(warehouse, batch, since_then, first_day)
-        elif first_day:
-            backfill_history(warehouse, archive.read_as(schemas.OBSERVATION))
+        landing = archive.append(batch)
+        days, arrived = sorted(landing.locations), archive.read_landing(schemas.OBSERVATION, landing)
+        ranges = IdRanges.touched_by(arrived)
+        if days and history.is_written:
+            since_then = archive.read_as(schemas.OBSERVATION, (day for day in archive.days() if day >= days[0]))
+            splice_history(warehouse, arrived, since_then, days, ranges)
+        elif days:
+            history.replace_parts(Parts(ranges=ranges), history_of(arrived))
 
     return [start(each_batch(feed.identified(feed.typed(dumps)), merge), warehouse, "history", every)]

@@ -2,26 +2,25 @@
 
 None of the streams has a watermark, since a dump can be redelivered weeks late and must still count. So only state that
 the catalogue bounds, a row per product, is kept in Spark's state store. State that grows with every day is kept in day
-folders, of which a batch reads just the days that it touches. Each sink is indifferent to order and repetition, which
-makes the batch that Spark repeats after a restart harmless.
+folders, and tables are cut into ranges of ids, so that a batch reads and rewrites just the days and ranges that it
+touches. Each sink is indifferent to order and repetition, which makes the batch that Spark repeats after a restart
+harmless.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelflife.operators.calendar import days_of
 from shelflife.operators.merge import not_yet_in
-from shelflife.session import runs_in_one_process, temporary_scratch
+from shelflife.operators.skew import lookup_join
+from shelflife.session import materialize, temporary_scratch
 from shelflife.sources.day_folders import DayFolders
 from shelflife.warehouse import Warehouse
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:
     """Start or resume the stream called ``name``.
@@ -30,22 +29,12 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str
     """
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     named = triggered.queryName(f"{warehouse.name}_{name}")
-    with _fitting_state_partitions(warehouse.spark):
-        return named.option("checkpointLocation", f"{warehouse.root}/streams/{name}").start()
-
-
-@contextmanager
-def _fitting_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """A stream commits one state store per shuffle partition that it started with. One process needs one per core."""
-    configured, cores = int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism
-    if not runs_in_one_process(spark) or configured <= cores:
-        yield
-        return
-    spark.conf.set(_PARTITIONS, cores)
-    try:
-        yield
-    finally:
-        spark.conf.set(_PARTITIONS, configured)
+    return named.option("checkpointLocation", checkpoint_folder(warehouse, name)).start()
+
+
+def checkpoint_folder(warehouse: Warehouse, name: str) -> str:
+    """Where the stream called ``name`` keeps its progress."""
+    return f"{warehouse.root}/streams/{name}"
 
 
 def each_batch(stream: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append") -> DataStreamWriter:
@@ -69,7 +58,10 @@ def await_all(streams: Sequence[StreamingQuery]) -> None:
             stream.stop()
 
 
-def append_unseen(target: DayFolders, rows: DataFrame, identity: Sequence[str], batch: DataFrame) -> int:
-    """Append once each of ``rows``, derived from ``batch``, that is not stored yet. Only its days are searched."""
-    stored = target.read_as(rows.schema, days_of(batch) if target.days() else [])
+def append_unseen(target: DayFolders, rows: DataFrame, identity: Sequence[str]) -> int:
+    """Append once each of ``rows`` that is not stored yet. Only stored rows of their days and ids are shuffled."""
+    stored = target.read_as(rows.schema, [])
+    if target.days():
+        keys = materialize(rows.select("dt", "id").distinct())
+        stored = lookup_join(target.read_as(rows.schema, days_of(keys)), keys, keys.columns)
     return target.append(not_yet_in(rows, stored, identity)).rows

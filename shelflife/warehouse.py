@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Sequence
+from dataclasses import asdict
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from shelflife import schemas
-from shelflife.feed import FREE_TEXTS
+from shelflife.feed import FREE_TEXTS, AdoptedField, with_adopted
 from shelflife.raw import RawZone
 from shelflife.session import scratch_folder
 from shelflife.sources import catalog, files
 from shelflife.sources.day_folders import DayFolders
-from shelflife.sources.tables import HistoryTable, KeyedTable, Table
+from shelflife.sources.tables import HistoryTable, KeyedTable, PartitionedTable, Table
 
 AnyTable = TypeVar("AnyTable", bound=Table)
 
@@ -26,7 +29,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, name: str = "shop") -> None:
         self.spark, self.root, self.name = spark, files.qualified(spark, str(root)), name
-        self.raw = RawZone(spark, f"{self.root}/raw")
+        self.raw = RawZone(spark, f"{self.root}/raw", self._read_adopted())
         self._tables: dict[tuple[str, str], Table] = {}
 
     @classmethod
@@ -35,15 +38,32 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}")
 
     @property
-    def staging(self) -> KeyedTable:
-        """The last known state of every product ever seen."""
+    def adopted(self) -> tuple[AdoptedField, ...]:
+        """The payload fields that staging has been widened by."""
+        return self.raw.adopted
+
+    def record_adopted(self, fields: Sequence[AdoptedField]) -> None:
+        """Have all later loads, of any process, fill ``fields`` too."""
+        path = f"{self.root}/ops/adopted_fields/{len(self.adopted):06d}.json"
+        files.write_new_file(self.spark, path, json.dumps([asdict(field) for field in fields]).encode())
+        self.raw = RawZone(self.spark, self.raw.root, self._read_adopted())
+
+    @property
+    def staging(self) -> Table:
+        """The last known state of every product ever seen. It is bucketed or partitioned as it was when it was new."""
+        folder, keys = f"{self.root}/stg/products", schemas.PRODUCT.keys
+        if table := self._tables.get(("stg", "products")):
+            return table
         buckets = int(self.spark.conf.get(STAGING_BUCKETS_SETTING, "0"))
-        return self._open(KeyedTable, "stg", "products", schemas.STAGING, keys=schemas.PRODUCT.keys, buckets=buckets)
+        schema, is_new = with_adopted(schemas.STAGING, self.adopted), not files.matching(self.spark, folder, "*")
+        if buckets and is_new or KeyedTable.is_stored_in(self.spark, folder):
+            return self._open(KeyedTable, "stg", "products", schema, keys=keys, buckets=buckets)
+        return self._open(PartitionedTable, "stg", "products", schema)
 
     @property
     def history(self) -> HistoryTable:
         """Every version of every product."""
-        return self._open(HistoryTable, "mart", "product_history", schemas.HISTORY)
+        return self.history_table("mart", "product_history", schemas.HISTORY)
 
     @property
     def daily_prices(self) -> Table:
@@ -71,6 +91,13 @@ class Warehouse:
     def table(self, layer: str, name: str, schema: T.StructType) -> Table:
         return self._open(Table, layer, name, schema)
 
+    def history_table(self, layer: str, name: str, schema: T.StructType) -> HistoryTable:
+        return self._open(HistoryTable, layer, name, schema)
+
+    def stream_state(self, name: str, schema: T.StructType, period: Column | None = None) -> PartitionedTable:
+        """A table in which a stream keeps what it needs from one batch to the next."""
+        return self._open(PartitionedTable, "state", name, schema.toNullable(), period=period)
+
     def materialize(self, layer: str, name: str, rows: DataFrame) -> Table:
         """Rebuild a table from a query, taking its schema from that query if the table is new."""
         table = self.table(layer, name, rows.schema.toNullable())
@@ -83,6 +110,12 @@ class Warehouse:
         catalog.create_namespace_if_absent(self.spark, namespace, f"{self.root}/{layer}")
         return namespace
 
+    def _read_adopted(self) -> tuple[AdoptedField, ...]:
+        folder = f"{self.root}/ops/adopted_fields"
+        paths = (f"{folder}/{name}" for name in files.matching(self.spark, folder, "*.json"))
+        records = (json.loads(files.read_small_file(self.spark, path)) for path in paths)
+        return tuple(AdoptedField(**field) for record in records for field in record)
+
     def _open(self, kind: type[AnyTable], layer: str, name: str, schema: T.StructType, **layout) -> AnyTable:
         if (layer, name) not in self._tables:
             qualified_name, folder = f"{self.namespace(layer)}.{name}", f"{self.root}/{layer}/{name}"

@@ -130,3 +130,12 @@ def plan_of(rows: DataFrame) -> str:
     with session_settings(rows.sparkSession, settings), redirect_stdout(io.StringIO()) as printed:
         rows.explain()
     return printed.getvalue()
+
+
+def shuffled_rows(spark: SparkSession) -> dict[int, int]:
+    """The number of rows that each recent stage has written to a shuffle."""
+    context, java = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
+    context.listenerBus().waitUntilEmpty()
+    stages = context.statusStore().stageList(None, False, False, java.new_array(java.jvm.double, 0), None)
+    listed = java.jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)
+    return {stage.stageId(): stage.shuffleWriteRecords() for stage in listed}

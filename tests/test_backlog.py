@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 import pytest
 
 from shelflife.plans import marts
 from shelflife.plans.backlog import Backlog, Step
+from shelflife.plans.corrections import update_products
 from shelflife.plans.late import take_in_late_days
 from shelflife.plans.staging import stage
 from tests import small_shop as shop
@@ -23,16 +26,52 @@ def assert_caught_up(warehouse) -> None:
     assert_same_rows(warehouse.ledger.read(), shop.LEDGER)
 
 
-@pytest.mark.parametrize("loads", [[[DAY_1], [DAY_2], [DAY_3]], [[DAY_1, DAY_2], [DAY_3]]], ids=["singly", "in twos"])
-def test_a_backlog_stopped_after_every_step_does_each_step_once(warehouse, loads):
+def test_a_backlog_stopped_after_every_step_does_each_step_once(warehouse):
     shop.land(warehouse, shop.DUMPS)
     done = []
-    while steps := run_backlog(reopened(warehouse), days_per_load=len(loads[0]), max_steps=1):
+    while steps := run_backlog(reopened(warehouse), max_steps=1):
         done += steps
-    assert done == [Step(name, days) for days in loads for name in ("upsert", "snapshot", "ledger")]
+    assert done == [Step(name, [day]) for day in DAYS for name in ("upsert", "snapshot", "ledger")]
     assert_caught_up(warehouse)
 
 
+def test_a_staged_edit_reaches_the_history_and_a_day_without_changes_is_finished_too(warehouse):
+    shop.land(warehouse, shop.DUMPS | {DAY_3: shop.DUMPS[DAY_2]})
+    run_backlog(warehouse, max_steps=3)
+    update_products(warehouse, "product_id = 4", {"price": 9.0})
+    assert len(run_backlog(warehouse, max_steps=99)) == 6
+    mouse = [(4, 15.0, "wired", DAY_1, DAY_2), (4, 9.0, "wired", DAY_2, None)]
+    assert_same_rows(shop.versions(warehouse).where("product_id = 4"), mouse)
+
+
+def test_snapshotted_edits_survive_a_late_day_and_staging_agrees_with_the_open_versions(warehouse):
+    shop.land(warehouse, {day: shop.DUMPS[day] for day in (DAY_1, DAY_3)})
+    run_backlog(warehouse)
+    update_products(warehouse, "product_id IN (1, 4)", {"price": 777.0})
+    edited_on = DAY_3 + timedelta(days=1)
+    marts.snapshot(warehouse, edited_on)
+    shop.land(warehouse, {DAY_2: [*shop.DUMPS[DAY_2], (4, "Mouse", 9.0, "tech", "wired", 5.0, 30)]})
+    assert [take_in_late_days(warehouse, [DAY_2]) for _ in range(2)] == [4, 0]
+
+    kettle = [(1, 20.0, DAY_1, DAY_2), (1, 1.24, DAY_2, DAY_3), (1, 20.0, DAY_3, edited_on)]
+    mouse = [(4, 15.0, DAY_1, DAY_2), (4, 9.0, DAY_2, edited_on)]
+    edits = [(product, 777.0, edited_on, None) for product in (1, 4)]
+    assert_same_rows(shop.versions(warehouse).where("product_id IN (1, 4)").drop("description"), kettle + mouse + edits)
+    staged = warehouse.staging.read().where("product_id = 4").selectExpr("price", "date(stg_updated_at)")
+    assert tuples(staged) == [(777.0, DAY_2)] and marts.snapshot(warehouse) == 0
+
+
+def test_a_corrected_day_replaces_what_its_load_had_opened_at_the_time_of_that_load(warehouse):
+    shop.land(warehouse, shop.DUMPS)
+    for moment in (loaded_at := datetime(2024, 1, 30, 0, 5), datetime(2024, 1, 31, 0, 5)):
+        stage(warehouse, [moment.date()], moment)
+        marts.snapshot(warehouse, moment)
+    shop.land(warehouse, {DAY_1: [(4, "Mouse", 9.0, "tech", "wired", 5.0, 30)]})
+    assert take_in_late_days(warehouse, [DAY_1]) == 1
+    mouse = warehouse.history.read().where("product_id = 4").select("price", "valid_from", "valid_to")
+    assert tuples(mouse) == [(9.0, loaded_at, None)] and marts.snapshot(warehouse) == 0
+
+
 @pytest.mark.parametrize("missed", [DAY_1, DAY_2], ids=str)
 def test_a_day_that_lands_last_ends_up_where_it_belongs(warehouse, missed):
     shop.land(warehouse, {day: shop.DUMPS[day] for day in DAYS if day != missed})

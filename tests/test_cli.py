@@ -11,7 +11,7 @@ from shelflife.cli import main
 from shelflife.reports import REPORTS
 from shelflife.session import shared_root
 from tests import small_shop as shop
-from tests.support import assert_same_rows, files_under, tuples
+from tests.support import assert_same_rows, files_under, reopened, tuples
 
 
 @pytest.fixture
@@ -27,9 +27,11 @@ def command(warehouse, capsys):
 
 def test_from_an_address_to_a_corrected_price_in_the_history(spark, warehouse, command, tmp_path):
     page = tmp_path / "products.json"
-    page.write_text(shop.body_of(shop.DAY_1))
-    report = command("run", "--url", page.as_uri(), "--days", shop.DAY_1)
-    assert (report["ingest"]["rows"], report["staging"]["2024-01-30"]["staged_rows"]) == (5, 5)
+    page.write_text(shop.body_of(shop.DAY_1).replace('"id": 5', '"id": 5, "colour": "red"'))
+    report = command("run", "--url", page.as_uri(), "--days", shop.DAY_1, "--infer-schema")["2024-01-30"]
+    assert (report["ingest"]["rows"], report["staging"]["staged_rows"]) == (5, 5)
+    assert command("adopt", "colour=string") == {"staged_rows": 5}
+    assert reopened(warehouse).staging.read().where("colour = 'red'").count() == 1
 
     assert command("update", "--where", "product_id = 1", "--set", "price=price / 2") == {"staged_rows": 5}
     assert command("marts", "--as-of", "2024-01-30T15:00+03:00") == {"versions_opened": 1, "daily_price_rows": 3}

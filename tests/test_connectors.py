@@ -76,12 +76,13 @@ def test_refresh_replaces_the_rows_and_keeps_the_definition(spark, database, tab
         database.execute(f"INSERT INTO {table} VALUES (-1, 'against the rule')")
 
 
-def test_a_read_split_by_a_hash_is_even_and_misses_no_other_text(spark, database, table):
-    rows = [(1, f"{number:02x}") for number in range(256)] + [(1, None), (1, ""), (1, "No hash")]
+def test_a_read_is_split_into_as_many_ranges_as_asked_for_despite_far_off_ids(spark, database, table):
+    rows = [(number, "") for number in [*range(400), None, 2**40, 2**63 - 1]]
     database.refresh(table, messages(spark, *rows))
-    found = database.read(table, split_by="msg")
+    found = jdbc.Database(spark, database.url, {"numPartitions": "24"}).read(table, split_by="id")
     assert_same_rows(found, rows)
-    assert [size for _, size in tuples(found.groupBy(F.spark_partition_id()).count())] == [32] * 7 + [35]
+    sizes = [size for _, size in tuples(found.groupBy(F.spark_partition_id()).count())]
+    assert len(sizes) == 24 and max(sizes) <= 25
 
 
 def test_refresh_starts_over_if_a_task_inserted_twice(spark, database, table, monkeypatch):

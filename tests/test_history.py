@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelflife.operators import scd2, timeline, versions
 from shelflife.operators.dimension import Dimension
 from shelflife.session import checkpoint
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, plan_of, tuples
 
 SHELF = Dimension(keys=("shop", "item"), attributes=("stock", "note"), tracked=("stock",))
 OBSERVATION = "shop string, item int, stock int, note string, valid_from timestamp_ntz"
@@ -87,6 +87,16 @@ def test_splicing_in_late_observations_equals_having_had_them_in_time(spark, obs
     assert revised.count() < len({row[:2] for row in late})
 
 
+def test_a_splice_spreads_a_hot_key_and_lets_rows_without_a_key_pass(spark, tiny_hot_keys):
+    hot = [("x", 1, number % 2, "a", TIMES[1] + timedelta(minutes=number)) for number in range(200)]
+    keyless = built(spark, [(None, number, 1, "a", TIMES[0]) for number in range(50)])
+    history, late = built(spark, hot).union(keyless), [("x", 1, 0, "late", TIMES[0])]
+    arrived = frame(spark, late, OBSERVATION)
+    spliced = timeline.splice(history, arrived, timeline.first_surprises(history, arrived, SHELF), SHELF)
+    assert "_slice" in plan_of(spliced)
+    assert_same_rows(spliced.select(*VERSION), simulated(late + hot) + tuples(keyless.select(*VERSION)))
+
+
 @pytest.mark.parametrize("moment", TIMES[:2])
 def test_a_change_must_come_after_the_start_of_its_open_version(spark, moment):
     history = built(spark, [("x", 1, 1, "a", TIMES[1])])

@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from shelflife.plans.ingest import fetch_day, ingest
+from shelflife.plans.ingest import UnusableAnswersError, fetch_day, import_dumps, ingest
 from shelflife.plans.ingest_inferred import ingest_inferred
 from shelflife.queries import expected_sql
 from shelflife.queries.landing import ingest_inferred_schema, ingest_raw
@@ -84,11 +84,28 @@ def test_an_empty_catalogue_empties_a_day_but_an_outage_does_not(spark, warehous
 
 
 @either_job
-def test_strict_mode_lands_nothing_if_one_answer_is_bad(spark, warehouse, job):
-    answers = responses(spark, (DAY_1, 500, "[]"), (DAY_1, 200, body_of(DAY_1)))
-    with pytest.raises(Exception, match="http_error from products"):
-        job(answers, warehouse.raw.root, [DAY_1], strict=True)
-    assert warehouse.raw.products.days() == []
+def test_strict_mode_lands_nothing_until_the_last_attempt_is_good(spark, warehouse, job):
+    good, bad = (DAY_1, 200, body_of(DAY_1)), (DAY_1, 500, "[]")
+    with pytest.raises(UnusableAnswersError, match="http_error from products"):
+        job(responses(spark, good, bad), warehouse.raw.root, [DAY_1], strict=True)
+    assert warehouse.raw.products.days() == [] and warehouse.raw.rejected_responses.days() == [DAY_1]
+    assert job(responses(spark, good, bad, good), warehouse.raw.root, [DAY_1], strict=True).rows == 5
+
+
+def test_a_very_wide_day_loses_no_field_and_does_not_affect_another(spark, warehouse):
+    wide = [{"id": n, "box": {"cm": 1, f"side{n}": n}, **{f"key{n}_{k}": k for k in range(70)}} for n in range(100)]
+    answers = responses(spark, (DAY_1, 200, json.dumps([*wide, {"title": "rare"}])), (DAY_2, 200, '[{"a": 1}]'))
+    ingest_inferred(answers, warehouse.raw.root, [DAY_1, DAY_2], max_columns=3)
+    landed = warehouse.raw.products.read_day(DAY_1).select("id", "title", "`box.cm`", F.to_json("other_fields"))
+    rare, *others = tuples(landed)
+    assert rare == (None, "rare", None, None)
+    assert [{"id": number} | json.loads(rest) for number, *_, rest in others] == wide
+    assert warehouse.raw.products.read_day(DAY_2).columns == ["a", "ingested_at", "dt"]
+
+
+def test_many_days_are_landed_in_a_file_each_and_not_one_per_task(spark, warehouse, awkward):
+    landing = import_dumps(read_dataset(spark, str(awkward), "raw_products").repartition(6), warehouse.raw.root)
+    assert len(files_under(warehouse.raw.products.path)) == len(landing.locations)
 
 
 def test_a_refetch_is_logged_beside_the_earlier_try_and_wins(spark, warehouse, tmp_path):

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelflife.operators.counts import TooManyRowsError, collect_small
 from shelflife.operators.dedup import keep_greatest, keep_greatest_with_counts
 from shelflife.operators.merge import (
     RepeatedKeyError,
@@ -86,9 +85,3 @@ def test_lookup_of_an_unknown_or_null_key_finds_nothing(spark):
     rows = frame(spark, [(1, None), (None, "b")], KEYED)
     assert_same_rows(lookup(rows, {"key": 1}, ["text"]), [(None,)])
     assert lookup(rows, {"key": 2}).isEmpty() and lookup(rows, {"key": None}).isEmpty()
-
-
-def test_a_result_over_its_bound_is_an_error_and_not_cut_short(spark):
-    assert len(collect_small(spark.range(3), 3, "numbers")) == 3
-    with pytest.raises(TooManyRowsError):
-        collect_small(spark.range(4), 3, "numbers")

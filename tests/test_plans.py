@@ -7,9 +7,10 @@ import re
 import pytest
 
 from shelflife import feed
-from shelflife.operators import timeline
+from shelflife.operators import responses, timeline
+from shelflife.plans.ingest import ATTEMPT_ORDER, PAGE
 from shelflife.queries.directory import all_queries
-from shelflife.schemas import PRODUCT
+from shelflife.schemas import PAYLOAD, PRODUCT
 from shelflife.sources.datasets import read_dataset
 from tests.support import plan_of, session_settings
 
@@ -74,6 +75,13 @@ def test_a_body_is_parsed_once(spark, awkward):
     assert plan_of(QUERIES["parse_json_array"](spark, str(awkward))).count("from_json") == 1
 
 
+def test_landing_parses_no_body_again_and_shuffles_no_content(spark, awkward):
+    parsed = responses.parsed_once(read_dataset(spark, str(awkward), "api_responses"), responses.records(PAYLOAD))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        plans = plan_of(responses.latest_usable(parsed, PAGE, ATTEMPT_ORDER)) + plan_of(responses.failures(parsed))
+    assert not re.search("from_json|Exchange hashpartitioning", plans)
+
+
 def test_repeats_are_dropped_before_the_shuffle(spark, awkward):
     plan = plan_of(feed.latest_observations(read_dataset(spark, str(awkward), "raw_products")))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)

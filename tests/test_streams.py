@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import date
 from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
@@ -11,14 +12,25 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelflife import feed
+from shelflife import feed, schemas
 from shelflife.plans.restore import restore
 from shelflife.queries import expected_sql
 from shelflife.serving import SERVING_SUMMARY, ParquetStore
 from shelflife.sources.datasets import read_dataset, stream_dataset
+from shelflife.sources.id_ranges import ID_RANGES_SETTING
 from shelflife.streaming import alerts, categories, ingest, products
 from shelflife.streaming.runner import await_all, each_batch, start
-from tests.support import assert_same_rows, reopened, run_duckdb
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    files_under,
+    reopened,
+    run_duckdb,
+    session_settings,
+    shuffled_rows,
+    tuples,
+    write_datasets,
+)
 
 
 def forget_last_commits(warehouse) -> None:
@@ -94,6 +106,43 @@ def test_no_alert_is_repeated(spark, awkward, run_roughly, assert_as_stated):
     assert_as_stated(alerts.price_alerts(run_roughly(watch)), "stream_price_alerts")
 
 
+@pytest.mark.parametrize(
+    ("job", "result", "name"),
+    [
+        (products.deduplicate_feed, products.distinct_feed, "stream_dedup_feed"),
+        (products.maintain_staging, lambda shop: shop.staging.read(), "stream_upsert_products"),
+        (products.maintain_history, lambda shop: shop.history.read(), "stream_scd2_history"),
+        (categories.maintain_daily_prices, lambda shop: shop.daily_prices.read(), "stream_daily_category_prices"),
+        (categories.maintain_summary, lambda shop: ParquetStore(shop).read(SERVING_SUMMARY), "stream_category_summary"),
+    ],
+    ids=["dedup", "staging", "history", "daily prices", "summary"],
+)
+def test_a_tiny_batch_neither_shuffles_nor_rewrites_the_whole_state(spark, warehouse, tmp_path, job, result, name):
+    folder, inbox = write_datasets(tmp_path), tmp_path / "inbox"
+    row = {"dt": date(2026, 1, 1), "category": "a", "price": 1.0}
+    large, tiny = [row | {"id": number * 7} for number in range(20_000)], [row | {"id": 7, "price": 2.0}]
+    inbox.mkdir()
+    for rows in (large, tiny):
+        pq.write_table(arrow_table(rows, schemas.FEED), inbox / f"{len(rows)}.parquet")
+        files, shuffled = files_under(warehouse.root), shuffled_rows(spark)
+        await_all(job(spark.readStream.schema(schemas.FEED).parquet(str(inbox)), warehouse))
+    assert sum(pq.read_metadata(path).num_rows for path in files_under(warehouse.root) - files) < 2000
+    assert max(count for stage, count in shuffled_rows(spark).items() if stage not in shuffled) < 2000
+    pq.write_table(arrow_table(large + tiny, schemas.FEED), folder / "raw_products.parquet")
+    expected = run_duckdb(expected_sql(name), folder)
+    assert_same_rows(result(warehouse).select(*expected.schema.names), expected)
+
+
+def test_the_number_of_id_ranges_can_change_between_batches(spark, warehouse, tmp_path):
+    for count, ids in (("4", range(0, 40_000, 1000)), ("3", [1])):
+        rows = [{"id": number, "dt": date(2026, 1, 1)} for number in ids]
+        pq.write_table(arrow_table(rows, schemas.FEED), tmp_path / f"{count}.parquet")
+        with session_settings(spark, {ID_RANGES_SETTING: count}):
+            dumps = spark.readStream.schema(schemas.FEED).parquet(str(tmp_path))
+            await_all(categories.maintain_summary(dumps, warehouse))
+    assert tuples(ParquetStore(warehouse).read(SERVING_SUMMARY).select("product_count")) == [(41,)]
+
+
 def test_the_history_stream_refuses_a_history_that_it_did_not_build(spark, awkward, warehouse):
     restore(warehouse, str(awkward), ["product_history"])
     with pytest.raises(ValueError, match="not built by this stream"):

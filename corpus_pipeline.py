@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 
 from shelflife.llm import queries
 from shelflife.llm.decontamination import Benchmark
-from shelflife.llm.packing import pack_documents
 from shelflife.llm.secret_scan import SecretScanner
 from shelflife.llm.simhash import drop_near_duplicates
-from shelflife.llm.tokens import read_vocabulary
 from shelflife.session import materialize
 
 
@@ -45,8 +43,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, a null text as an empty one, into sequences of at most 1024 tokens, and list the pieces."""
-    return queries.piece_manifest(pack_documents(docs, read_vocabulary(queries.VOCABULARY)))
+    """Pack every row, a null text as an empty one, into sequences of at most 1024 tokens: a row per piece."""
+    return queries.packed_pieces(docs)
 
 
 STAGES = [

@@ -48,15 +48,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tiered_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 1024 tokens."""
-    return piece_manifest(pack_documents(read_table(spark, data_dir, "documents"), read_vocabulary(VOCABULARY)))
+    return packed_pieces(read_table(spark, data_dir, "documents")).drop("ids")
 
 
-def piece_manifest(sequences: DataFrame) -> DataFrame:
-    """The pieces of packed ``sequences``, with a checksum in place of their ids."""
-    pieces = pieces_of(sequences).withColumn("ids_crc32", F.crc32("ids"))
-    return pieces.select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "tier", "step_id", "rank"
-    )
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces into which ``docs`` are packed, each with its place, its step, its ``ids`` and their checksum."""
+    pieces = pieces_of(pack_documents(docs, read_vocabulary(VOCABULARY))).withColumn("ids_crc32", F.crc32("ids"))
+    place = ("sequence_id", "offset", "tier", "step_id", "rank")
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", *place, "ids")
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Running vectorised Python over a column of texts, a cache-sized slice at a time.
 
-A text is never cut, so a task needs memory in proportion to its longest text, whatever the size of its partition.
+Working arrays take dozens of bytes per character. So a very long text is a slice of its own, which operators go through
+section by section, and a task needs little more memory than its longest text, whatever the size of its partition.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelflife.session import ship_package
 
-_SLICE_BYTES = 1 << 18
+SECTION_CHARS = 1 << 18
+_SLICE_BYTES = SECTION_CHARS
 _SLICE_ROWS = 256
 
 
@@ -42,6 +45,17 @@ def as_strings(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in as_bytes(texts)]
 
 
+def in_sections(texts: pa.Array, overlap: int = 0) -> Iterator[list[str]]:
+    """The strings of a slice at once or, if it is one very long text, as that text's consecutive sections."""
+    strings = as_strings(texts)
+    if len(strings) != 1 or len(text := strings[0]) <= SECTION_CHARS:
+        yield strings
+        return
+    count = -(-len(text) // SECTION_CHARS)
+    for first, end in pairwise(len(text) * cut // count for cut in range(count + 1)):
+        yield [text[first : end + overlap]]
+
+
 def per_text(rows: DataFrame, text: str, function: Callable[[pa.Array], Sequence], fields: str) -> Column:
     """A struct of ``fields`` for each row. ``function`` takes a slice of texts and returns the values of each field."""
     ship_package(rows.sparkSession)

@@ -9,9 +9,6 @@ from enum import IntEnum
 from functools import cache
 
 import numpy as np
-import pyarrow as pa
-
-from shelflife.llm.batches import as_strings
 
 #: The golden ratio in 64 bits: an odd multiplier that spreads every input bit over the high bits.
 GOLDEN = 0x9E3779B97F4A7C15
@@ -62,9 +59,8 @@ class Characters:
     lengths: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, gap: int = 1) -> Characters:
-        strings, separator = as_strings(texts), "\n" * gap
-        codes = np.frombuffer(separator.join(["", *strings, ""]).encode("utf-32-le"), "<u4").astype(np.intp)
+    def of(cls, strings: list[str], gap: int = 1) -> Characters:
+        codes = np.frombuffer(("\n" * gap).join(["", *strings, ""]).encode("utf-32-le"), "<u4").astype(np.intp)
         lengths = np.fromiter(map(len, strings), np.int64, len(strings))
         kinds, lower = _tables()
         return cls(lower.take(codes), kinds.take(codes), np.cumsum(lengths + gap) - lengths, lengths)

@@ -13,6 +13,7 @@ spaces should be segmented first.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.functions.keys import unused_name
-from shelflife.llm.batches import document_key, per_partition, slices, type_of
+from shelflife.llm.batches import SECTION_CHARS, as_strings, document_key, per_partition, slices, type_of
 from shelflife.llm.characters import Characters, Words, numbered_parts
 from shelflife.llm.spaced_seeds import SeedFilter, SpacedSeeds
 from shelflife.operators.skew import lookup_join, salted
@@ -96,8 +97,9 @@ class Benchmark:
         items = self._excerpts.select("excerpt", "owner", "words").toDF("item_excerpt", "item_id", "item_words")
         aligned = lookup_join(alignments, items, ["item_excerpt"]).join(excerpts, "excerpt")
         windows = aligned.select(
-            F.col("owner").alias("document"), "item_id", "item_excerpt", "shift", F.inline(_windows(self._seeds))
+            F.col("owner").alias("document"), "item_id", "item_excerpt", F.inline(_windows(self._seeds))
         )
+        # An item that is shorter than a window can lie in two excerpts of a document.
         matching = windows.where(F.col("substitutions") <= F.col("allowed")).distinct()
         return matching.groupBy("document", "item_id").agg(
             F.count("*").alias("windows"),
@@ -122,8 +124,37 @@ def _stored_excerpts(texts: DataFrame, seeds: SpacedSeeds, wanted: Broadcast | N
 
 
 def _excerpts(texts: pa.Array, seeds: SpacedSeeds, wanted: SeedFilter | None) -> Iterator[tuple]:
-    characters = Characters.of(texts)
-    words = Words.of(characters)
+    strings = as_strings(texts)
+    if len(strings) == 1:
+        sections = _sections(strings[0], seeds.window)
+    else:
+        characters = Characters.of(strings)
+        sections = [(Words.of(characters), characters.starts)]
+    for words, origins in sections:
+        yield from _excerpts_of_words(words, origins, seeds, wanted)
+
+
+def _sections(text: str, window: int) -> Iterator[tuple[Words, np.ndarray]]:
+    """The words of a text in sections, of which each window lies in exactly one, and where the text begins in each."""
+    first, size = 0, SECTION_CHARS
+    while True:
+        characters = Characters.of([text[first : first + size]])
+        words = Words.of(characters)
+        # The last word may have been cut.
+        whole = len(words.hashes) - 1
+        if first + size >= len(text):
+            yield words, characters.starts - first
+            return
+        if whole < window:
+            size *= 2
+            continue
+        yield replace(words, bounds=np.array([0, whole])), characters.starts - first
+        first += words.starts[whole - window + 1] - characters.starts[0]
+
+
+def _excerpts_of_words(
+    words: Words, origins: np.ndarray, seeds: SpacedSeeds, wanted: SeedFilter | None
+) -> Iterator[tuple]:
     hashes, spans = seeds.hashes(words.hashes), np.array([len(mask) for mask in seeds.masks])
     passed = wanted.may_hold(hashes) if wanted else np.ones(hashes.shape, bool)
 
@@ -141,8 +172,8 @@ def _excerpts(texts: pa.Array, seeds: SpacedSeeds, wanted: SeedFilter | None) ->
             yield (
                 row,
                 words.hashes[first:end].view(np.int64),
-                words.starts[first:end] - characters.starts[row],
-                words.ends[first:end] - characters.starts[row],
+                words.starts[first:end] - origins[row],
+                words.ends[first:end] - origins[row],
                 hashes[masks, first + places].view(np.int64),
                 places.astype(np.int32),
             )
@@ -163,6 +194,7 @@ def _windows(seeds: SpacedSeeds) -> Column:
         return F.struct(
             F.size(F.array_remove(F.zip_with(ours, theirs, lambda a, b: a == b), True)).alias("substitutions"),
             F.when(width == seeds.window, seeds.substitutions).otherwise(0).alias("allowed"),
+            (place + shift).alias("item_place"),
             F.col("starts")[place].alias("start"),
             F.col("ends")[place + width - 1].alias("end"),
         )

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflife.llm.batches import per_text
+from shelflife.llm.batches import in_sections, per_text
 from shelflife.llm.characters import GOLDEN, Characters, Kind
 from shelflife.llm.sampling import DRAW, as_matrix, bounded_sample, collected
 
@@ -43,25 +43,17 @@ class Presence:
 
     @classmethod
     def of(cls, texts: pa.Array, longest_gram: int) -> Presence:
-        characters = Characters.of(texts, gap=longest_gram)
-        codes = characters.lowered * (characters.kinds <= Kind.MARK.value) + np.uint32(1)
-        # A text's n-grams start in the gap before it or in itself, and end in the next gap at the latest.
-        rows = np.repeat(np.arange(len(texts), dtype=np.uint32) << _HASH_BITS, characters.lengths + longest_gram)
-        cells, hashes = np.empty((longest_gram, len(rows)), np.uint32), np.zeros(len(rows), np.uint32)
-        for length, cell in enumerate(cells):
-            hashes = ((hashes ^ hashes >> 15) + codes[length : length + len(rows)]) * np.uint32(GOLDEN >> 32)
-            np.bitwise_or(hashes >> 32 - _HASH_BITS, rows, out=cell)
-        cells = cells.ravel()
-        cells.sort()
-        cells = np.append(cells[:1], np.compress(cells[1:] != cells[:-1], cells[1:])).astype(np.intp)
-
+        sections = (_cells(strings, longest_gram) for strings in in_sections(texts, overlap=longest_gram - 1))
+        cells, has_letter = next(sections)
+        for more_cells, more_letters in sections:
+            cells, has_letter = np.union1d(cells, more_cells), has_letter | more_letters
         occurs, columns = np.zeros(_BUCKETS, bool), np.empty(_BUCKETS, np.intp)
         occurs[cells & _BUCKETS - 1] = True
         buckets = np.flatnonzero(occurs)
         columns[buckets] = np.arange(len(buckets))
         matrix = np.zeros((len(texts), len(buckets)), bool)
         matrix[cells >> _HASH_BITS, columns[cells & _BUCKETS - 1]] = True
-        return cls(matrix, buckets, np.minimum.reduceat(characters.kinds, characters.starts) <= Kind.UPPER)
+        return cls(matrix, buckets, has_letter)
 
     def times(self, rows_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The unit-length presence vectors times a matrix, of which ``rows_of`` gives the rows of some buckets."""
@@ -176,6 +168,22 @@ class LanguageModel:
         return names, scores
 
 
+def _cells(strings: list[str], longest_gram: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text's row and an n-gram's bucket, each as one number, and which texts have a letter."""
+    characters = Characters.of(strings, gap=longest_gram)
+    codes = characters.lowered * (characters.kinds <= Kind.MARK.value) + np.uint32(1)
+    # A text's n-grams start in the gap before it or in itself, and end in the next gap at the latest.
+    rows = np.repeat(np.arange(len(strings), dtype=np.uint32) << _HASH_BITS, characters.lengths + longest_gram)
+    cells, hashes = np.empty((longest_gram, len(rows)), np.uint32), np.zeros(len(rows), np.uint32)
+    for length, cell in enumerate(cells):
+        hashes = ((hashes ^ hashes >> 15) + codes[length : length + len(rows)]) * np.uint32(GOLDEN >> 32)
+        np.bitwise_or(hashes >> 32 - _HASH_BITS, rows, out=cell)
+    cells = cells.ravel()
+    cells.sort()
+    distinct = np.append(cells[:1], np.compress(cells[1:] != cells[:-1], cells[1:]))
+    return distinct.astype(np.intp), np.minimum.reduceat(characters.kinds, characters.starts) <= Kind.UPPER
+
+
 def _grams(texts: pa.Array, longest_gram: int) -> list[list[np.ndarray]]:
     presence = Presence.of(texts, longest_gram)
     return [[presence.buckets[row].astype(np.int32) for row in presence.matrix]]

@@ -8,6 +8,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
+from shelflife.llm.batches import in_sections
 from shelflife.llm.characters import GOLDEN, Characters, Kind, Words, numbered_parts
 
 _LONGEST_WORD = 16
@@ -28,9 +29,15 @@ class Bags:
         """Each whole text, cut into equal passages of at most ``passage_chars``. A null or empty one is one passage.
 
         The features are the square roots of shares: of pairs of kinds of characters, of word lengths, of hashed words,
-        and of words that repeat; the last is how full the passage is.
+        and of words that repeat; the last is how full the passage is. In a very long text, repeats are looked for
+        section by section.
         """
-        characters = Characters.of(texts)
+        sections = [cls._of_strings(strings, passage_chars) for strings in in_sections(texts)]
+        return cls(np.vstack([bags.features for bags in sections]), sum(bags.sizes for bags in sections))
+
+    @classmethod
+    def _of_strings(cls, strings: list[str], passage_chars: int) -> Bags:
+        characters = Characters.of(strings)
         words = Words.of(characters)
         sizes = np.maximum(-(-characters.lengths // passage_chars), 1)
         owners, numbers = numbered_parts(sizes)

@@ -10,6 +10,8 @@ Texts are read once. Everything after that works on distinct fingerprints, so an
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import combinations, islice, pairwise, repeat
 
@@ -19,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflife.llm.batches import as_bytes, document_key, per_text
+from shelflife.llm.batches import SECTION_CHARS, as_bytes, document_key, per_text
 from shelflife.operators.components import least_connected
 from shelflife.operators.dedup import keep_greatest
 from shelflife.operators.skew import lookup_join, spread
@@ -28,6 +30,7 @@ from shelflife.session import materialize
 _BITS = 64
 _SEED = 42
 _GREATEST_DISTANCE = 4
+_SECTION = re.compile(rb"(?s).{1,%d}\S*" % SECTION_CHARS)
 _SIGNATURE = ["mask", "signature"]
 #: How many members of a bucket of the limiting size are expected in the sample that looks for crowded ones.
 _PROBES_PER_BUCKET = 8
@@ -109,14 +112,25 @@ def _grouped(
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
-    majorities = np.zeros((len(texts), _BITS), bool)
+    ones, shingles = np.zeros((len(texts), _BITS), np.int64), np.zeros((len(texts), 1), np.int64)
     for row, text in enumerate(as_bytes(texts)):
-        words = text.lower().split()
-        shingles = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))))
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), np.uint64)
-        ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint32)
-        majorities[row] = ones > len(hashes) // 2
-    return [np.packbits(majorities).view(np.int64)]
+        for section in _shingles(text, shingle_words):
+            hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, section), repeat(_SEED)), np.uint64)
+            ones[row] += np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint32)
+            shingles[row] += len(hashes)
+    return [np.packbits(2 * ones > shingles).view(np.int64)]
+
+
+def _shingles(text: bytes, size: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """The shingles that end in each section of the text, or all its words as one if they are too few."""
+    words = []
+    for section in _SECTION.finditer(text):
+        # Of the words that are carried over, the first only shows that the text has had a whole shingle.
+        skipped = len(words) >= size
+        words = words[-size:] + section[0].lower().split()
+        yield zip(*(islice(words, skipped + first, None) for first in range(size)))
+    if 0 < len(words) < size:
+        yield [words]
 
 
 def _signatures(fingerprints: DataFrame, max_distance: int) -> DataFrame:

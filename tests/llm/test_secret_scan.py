@@ -25,7 +25,8 @@ def spans_of(spark, texts: list[str | None]) -> list[list[tuple]]:
 
 def test_pattern_spans_equal_those_of_plain_searches(spark):
     random = Random(7)
-    parts = ["token", "PassWord", "api_key", "ſecret", "toKen", "=", ":", " ", '"', "AKIA", "A1B2C3D4", "0123abcd", "é😀"]
+    parts = ["token", "PassWord", "api_key", "ſecret", "toKen", "=", ":", " ", '"']
+    parts += ["AKIA", "A1B2C3D4", "0123abcd", "é😀"]
     texts = ["".join(random.choices(parts, [1] * 5 + [3] * 5 + [5, 6, 1], k=60)) for _ in range(300)]
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]

@@ -7,6 +7,7 @@ from random import Random
 import pytest
 import xxhash
 
+from shelflife.llm.batches import SECTION_CHARS
 from shelflife.llm.simhash import close_links, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import documents, prose, with_clashes
 from tests.support import frame, tuples
@@ -40,6 +41,8 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
     originals = [prose(random, 600) for _ in range(8)]
     texts = [text + " " + prose(random, extra) for text in originals for extra in (0, 0, 1, 2, 4, 8, 30)]
     texts += [None, "", " \t\n", "One", "oNE", "É", "é", "two words", "two words", "a b c d", "a\x0bb\x0cc\rd"]
+    gap = " " * SECTION_CHARS * 2
+    texts += [gap.join("ab"), gap.join("abcd"), f"a b c{gap}", " ".join(f"{n}" * 50_000 for n in range(20))]
     prints = list(map(fingerprint, texts))
     links = [(a, b) for a, b in combinations(range(len(texts)), 2) if distance(prints[a], prints[b]) <= 2]
     assert {distance(prints[a], prints[b]) for a, b in links} == {0, 1, 2}

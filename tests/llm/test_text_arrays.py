@@ -24,7 +24,7 @@ def test_slices_cover_all_texts_and_give_a_long_one_its_own():
 @settings(max_examples=200)
 @given(st.lists(st.none() | st.text("aAbé1 .\n𝒜漢", max_size=20), min_size=1, max_size=6))
 def test_words_are_equal_just_if_their_hashes_are(texts):
-    characters = Characters.of(pa.array(texts, pa.string()))
+    characters = Characters.of(as_strings(pa.array(texts, pa.string())))
     words = Words.of(characters)
     expected = [regex.findall(r"[\p{L}\p{M}\p{N}]+", text or "") for text in texts]
     assert np.diff(words.bounds).tolist() == list(map(len, expected))

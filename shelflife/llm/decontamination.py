@@ -37,6 +37,11 @@ class Benchmark:
 
     Items that are null or too short match nothing. Of items with the same text, the least id stands for all.
     ``filter_bytes`` bounds the one thing that is broadcast.
+
+    A seed that occurs more than ``seed_limit`` times in the items, as those of a common instruction do, would pair
+    every document that has it with all of them. Around such seeds, windows are matched by exact keys instead. No
+    document is missed that way, but of the items that it overlaps in the very same words, only the least is sure to be
+    named.
     """
 
     def __init__(
@@ -47,11 +52,14 @@ class Benchmark:
         *,
         seeds: SpacedSeeds = SpacedSeeds(),
         filter_bytes: int = 32 << 20,
+        seed_limit: int = 64,
     ) -> None:
         distinct = items.groupBy(F.col(text).cast("string").alias("text")).agg(F.min(item_id).alias("owner"))
         self._seeds = seeds
         self._excerpts = _stored_excerpts(distinct, seeds)
-        self._filter = items.sparkSession.sparkContext.broadcast(SeedFilter.of(_seeds(self._excerpts), filter_bytes))
+        occurrences = materialize(_seeds(self._excerpts).groupBy("seed").count())
+        self._crowded = occurrences.where(F.col("count") > seed_limit).select("seed")
+        self._filter = items.sparkSession.sparkContext.broadcast(SeedFilter.of(occurrences, filter_bytes))
 
     def overlaps(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
         """One row for each document and ``item_id`` that overlap.
@@ -89,11 +97,7 @@ class Benchmark:
     def _overlaps(self, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         texts = docs.select(document_key(doc_id, text).alias("owner"), F.col(text).cast("string").alias("text"))
         excerpts = _stored_excerpts(texts, self._seeds, self._filter)
-        here, there, keys = salted(
-            _seeds(excerpts), _seeds(self._excerpts).toDF("item_excerpt", "seed", "item_place"), ["seed"]
-        )
-        shift = (F.col("item_place") - F.col("place")).alias("shift")
-        alignments = materialize(here.join(there, keys).select("excerpt", "item_excerpt", shift).distinct())
+        alignments = materialize(self._alignments(excerpts).distinct())
         items = self._excerpts.select("excerpt", "owner", "words").toDF("item_excerpt", "item_id", "item_words")
         aligned = lookup_join(alignments, items, ["item_excerpt"]).join(excerpts, "excerpt")
         windows = aligned.select(
@@ -108,6 +112,42 @@ class Benchmark:
             F.max("end").alias("end"),
         )
 
+    def _alignments(self, excerpts: DataFrame) -> DataFrame:
+        """The pairs of ``excerpt`` and ``item_excerpt`` that are worth verifying, at a ``shift`` of so many words."""
+        if self._crowded.isEmpty():
+            return _sharing_a_seed(_seeds(excerpts), _seeds(self._excerpts))
+        crowded = materialize(self._crowded)
+        ordinary = _sharing_a_seed(_seeds(excerpts), _seeds(self._excerpts).join(crowded, "seed", "left_anti"))
+        ours, theirs = (materialize(_exact_keys(side, crowded, self._seeds)) for side in (excerpts, self._excerpts))
+        first = F.min(F.struct("owner", "start", "excerpt", "place"))
+        first_items = theirs.where("is_whole").groupBy("seed").agg(first.alias("first")).select("seed", "first.*")
+        return ordinary.union(_sharing_a_seed(ours, materialize(first_items)))
+
+
+def _sharing_a_seed(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    items = theirs.select("seed", F.col("excerpt").alias("item_excerpt"), F.col("place").alias("item_place"))
+    here, there, keys = salted(ours.select("seed", "excerpt", "place"), items, ["seed"])
+    shift = F.col("item_place") - F.col("place")
+    return here.join(there, keys).select("excerpt", "item_excerpt", shift.alias("shift"))
+
+
+def _exact_keys(excerpts: DataFrame, crowded: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """For each window that holds a crowded seed, a ``seed`` of its own for every way in which it could match."""
+    place, width = F.col("place"), F.col("width")
+    earliest = F.greatest(place - (seeds.window - min(map(len, seeds.masks))), F.lit(0))
+    hits = lookup_join(_seeds(excerpts), crowded, ["seed"])
+    windows = hits.select("excerpt", F.explode(F.sequence(earliest, place)).alias("place")).distinct()
+    ways = (F.struct(F.lit(size).alias("width"), F.lit(kept).alias("kept")) for size, kept in seeds.matches())
+    keyed = windows.join(excerpts, "excerpt").select("*", F.inline(F.array(*ways)))
+    return keyed.where(place + width <= F.size("words")).select(
+        F.xxhash64(width, "kept", F.transform("kept", lambda offset: F.col("words")[place + offset])).alias("seed"),
+        "excerpt",
+        "place",
+        "owner",
+        F.col("starts")[place].alias("start"),
+        (width == F.least(F.lit(seeds.window), F.size("words"))).alias("is_whole"),
+    )
+
 
 def _stored_excerpts(texts: DataFrame, seeds: SpacedSeeds, wanted: Broadcast | None = None) -> DataFrame:
     """The numbered excerpts of each ``owner``'s ``text``; with a filter, only those with seeds that it may hold."""

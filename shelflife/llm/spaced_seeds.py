@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -44,6 +45,12 @@ class SpacedSeeds:
             if not any(placement.isdisjoint(replaced) for placement in placements):
                 raise ValueError(f"the masks miss a window with substitutions at {replaced}")
 
+    def matches(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Every way to be an overlap: the number of words, and the places among them that must be equal."""
+        for width in range(self.shortest_item, self.window + 1):
+            equal = width - self.substitutions if width == self.window else width
+            yield from ((width, np.array(places, np.int32)) for places in combinations(range(width), equal))
+
     def hashes(self, words: np.ndarray) -> np.ndarray:
         """For each mask, a row with the seed that starts at each of the hashed ``words``."""
         padded = np.append(words, np.zeros(max(map(len, self.masks)), np.uint64))

@@ -73,9 +73,11 @@ def drop_near_duplicates(
     grouped = _grouped(docs, doc_id, text, shingle_words, max_distance, bucket_limit)
     first = F.min(F.struct(F.col("document.id").isNull(), "document"))["document"]
     kept = grouped.groupBy("group").agg(first.alias("document")).select("document")
+    # In the stored key's very type, or the join would cast it and could not reuse the shuffle that removes repeats.
+    document = document_key(doc_id, text).cast(kept.schema["document"].dataType)
     # Boxed, so that the working columns cannot meet any of the caller's.
-    boxed = docs.select(document_key(doc_id, text).alias("document"), F.struct("*").alias("row"))
-    return keep_greatest(boxed, ["document"], ["document"]).join(kept, "document", "left_semi").select("row.*")
+    boxed = docs.select(document.alias("document"), F.struct("*").alias("row"))
+    return keep_greatest(boxed, ["document"], ["document"]).join(kept, "document").select("row.*")
 
 
 def close_links(fingerprints: DataFrame, max_distance: int = 2, bucket_limit: int = 256) -> DataFrame:

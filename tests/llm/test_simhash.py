@@ -10,7 +10,7 @@ import xxhash
 from shelflife.llm.batches import SECTION_CHARS
 from shelflife.llm.simhash import close_links, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import documents, prose, with_clashes
-from tests.support import frame, tuples
+from tests.support import frame, plan_of, session_settings, tuples
 
 
 def signed(bits: int) -> int:
@@ -74,6 +74,9 @@ def test_one_row_of_each_group_stays(spark, tiny_hot_keys):
     docs = with_clashes(documents(spark, rows), "document", "row", "fingerprint", "group", "_place")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        # One shuffle of the texts, and two of the keys that stay.
+        assert plan_of(kept).count("Exchange") == 3
     expected = [(None, nameless), (1, None), (3, long), (5, copied), (5, "one id, another text")]
     assert tuples(kept.select("doc_id", "text")) == tuples(expected)
     sizes = near_duplicate_groups(docs).groupBy("component_id").count()

@@ -117,9 +117,9 @@ class VectorIndex:
         """
         shelf_of_leaf, fields = self._shelves(), f"query_id {type_of(queries, 'id')}, id {type_of(self.rows, 'id')}"
         route = partial(_route, tree=self.tree, leaf_rows=self.leaf_rows, shelves=shelf_of_leaf, visits=visits, k=k)
-        visitors = materialize(
-            per_partition(self._comparable(queries), route, f"{_fields(queries)}, shelf int, leaves array<int>")
-        )
+        # A query is few bytes but a long walk, so they are not left in the partitions that their size would give.
+        walking = self._comparable(queries).repartition(queries.sparkSession.sparkContext.defaultParallelism)
+        visitors = materialize(per_partition(walking, route, f"{_fields(queries)}, shelf int, leaves array<int>"))
         visitors, rows = self._in_blocks(visitors, shelf_of_leaf)
         dimensions = self.tree.value.dimensions
 

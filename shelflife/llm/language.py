@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shelflife.llm.batches import in_sections, per_text
 from shelflife.llm.characters import GOLDEN, Characters, Kind
-from shelflife.llm.sampling import DRAW, as_matrix, bounded_sample, collected
+from shelflife.llm.sampling import DRAW, as_matrix, bounded_sample, collected, first_drawn
 
 UNDETERMINED = "und"
 _HASH_BITS = 18
@@ -121,7 +121,7 @@ class LanguageModel:
         labelled = docs.select(F.col(text).cast("string").alias("text"), F.col(lang).cast("string").alias("lang"))
         drawn = bounded_sample(labelled.where(F.col("lang").isNotNull()), "text", sample_rows, stratum="lang")
         sample = drawn.where(F.col("text").rlike(r"\p{L}"))
-        first = sample.orderBy(DRAW).limit(landmarks)
+        first = first_drawn(sample, landmarks)
         grams = per_text(first, "text", partial(_grams, longest_gram=longest_gram), "grams array<int>")["grams"]
         chosen = Landmarks.of([buckets.values.to_numpy() for buckets in collected(first.select(DRAW, grams))[1]])
         if not len(chosen.norms):

@@ -27,10 +27,17 @@ def bounded_sample(rows: DataFrame, key: str, max_rows: int, stratum: str | None
         sizes = materialize(rows.groupBy(stratum).agg(F.count("*").alias("stratum_rows")))
         rows, draw, share = rows.join(sizes, stratum), chance * F.col("stratum_rows"), max_rows / max(sizes.count(), 1)
     drawn = rows.select(*columns, draw.alias(DRAW)).where(F.col(DRAW) < share)
-    stored = materialize(keep_greatest(drawn, [DRAW], columns).repartition(_SAMPLE_FILES))
-    # Only the draws are ranked, since a limit on the rows themselves would bring them all to one task.
-    last_draw = stored.select(DRAW).orderBy(DRAW).limit(max_rows).agg(F.max(DRAW)).first()[0]
-    return stored.where(F.col(DRAW) <= F.lit(last_draw))
+    return first_drawn(materialize(keep_greatest(drawn, [DRAW], columns).repartition(_SAMPLE_FILES)), max_rows)
+
+
+def first_drawn(sample: DataFrame, count: int) -> DataFrame:
+    """The ``count`` rows with the least draws.
+
+    A limit on the sorted rows would bring them all to one task, or, once Spark has moved a Python function below it,
+    take whichever rows arrive first.
+    """
+    last_draw = sample.select(DRAW).orderBy(DRAW).limit(count).agg(F.max(DRAW)).first()[0]
+    return sample.where(F.col(DRAW) <= F.lit(last_draw))
 
 
 def collected(sample: DataFrame) -> pa.Table:

@@ -45,6 +45,14 @@ def test_held_out_accuracy_even_of_a_rare_language(spark, model):
     assert "Exchange" not in plan_of(identified) and plan_of(identified).count("ArrowEvalPython") == 1
 
 
+def test_the_model_does_not_depend_on_how_the_rows_are_laid_out(spark):
+    random = Random(20)
+    rows = [(prose(random, 30, language), language) for language in list(SYLLABLES) * 40]
+    layouts = frame(spark, rows, LABELLED), frame(spark, rows[::-1], LABELLED).repartition(7)
+    first, second = (LanguageModel.fit(docs, sample_rows=90, landmarks=20).weights for docs in layouts)
+    assert np.allclose(first, second, atol=1e-6)
+
+
 def test_odd_rows(spark, model):
     random = Random(12)
     known = prose(random, 30, "bb")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import closing
 
@@ -68,10 +69,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small file, which must not exist yet."""
-    file_system, hadoop_path = _resolve(spark, path)
+    """Write a small file, which must not exist yet. It appears whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    file_system, hadoop_path = _resolve(spark, draft)
     with closing(file_system.create(hadoop_path, False)) as file:
         file.write(content)
+    move_file(spark, draft, path)
 
 
 def read_small_file(spark: SparkSession, path: str) -> bytes:

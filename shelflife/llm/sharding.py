@@ -21,16 +21,13 @@ from operator import attrgetter
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflife.functions.keys import unused_name
 from shelflife.llm.characters import GOLDEN
-from shelflife.operators.skew import spread
+from shelflife.operators.ordered import OrderedGroups
 from shelflife.session import materialize, ship_package
 
-_RANGES_PER_TASK = 8
-
 
 @dataclass(frozen=True)
 class Shard:
@@ -100,18 +97,14 @@ def assign_shards(rows: DataFrame, tree: ShardTree, key: str = "doc_id", into: s
 def number_slots(placed: DataFrame, key: str = "doc_id", ties: Sequence[str] = ()) -> DataFrame:
     """Add each row's ``slot`` in its ``shard``, gapless from 0, in a shuffled order that ``key`` and ``ties`` decide.
 
-    Rows that agree in those take consecutive slots. No task numbers a whole shard: it is cut into ranges of the hash,
-    and each range starts where the counts of the earlier ones end. The rows are stored once, so keep them narrow.
+    Rows that agree in those take consecutive slots. No task numbers a whole shard, or all copies of a row: the order is
+    cut into even slices, and each starts where the counts of the earlier ones end. The rows are stored and shuffled, so
+    keep them narrow.
     """
-    part, first = unused_name(placed, "hash_range"), unused_name(placed, "first_slot")
-    order = F.xxhash64(F.lit("slot"), key, *ties)
-    stored = materialize(placed)
-    ranges = spread(placed.sparkSession) * _RANGES_PER_TASK // max(stored.select("shard").distinct().count(), 1) + 1
-    ranged = stored.withColumn(part, F.shiftright(order, 64 - ranges.bit_length()))
-    earlier = Window.partitionBy("shard").orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    starts = ranged.groupBy("shard", part).agg(F.coalesce(F.sum(F.count("*")).over(earlier), F.lit(0)).alias(first))
-    place = F.row_number().over(Window.partitionBy("shard", part).orderBy(order, key, *ties))
-    return ranged.join(starts, ["shard", part]).withColumn("slot", F.col(first) + place - 1).drop(part, first)
+    order = F.struct(F.xxhash64(F.lit("slot"), key, *ties), key, *ties, F.monotonically_increasing_id())
+    boxed = materialize(placed.select("shard", order.alias("order"), F.struct("*").alias("row")))
+    numbered = OrderedGroups.sliced(boxed, ["shard"], ["order"]).with_row_number("number").rows
+    return numbered.select(F.col("row").withField("slot", F.col("number") - 1).alias("row")).select("row.*")
 
 
 def write_shards(rows: DataFrame, tree: ShardTree, path: str, key: str = "doc_id") -> None:

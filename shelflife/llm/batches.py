@@ -89,11 +89,6 @@ def type_of(rows: DataFrame, column: str) -> str:
     return rows.select(column).schema[0].dataType.simpleString()
 
 
-def document_key(doc_id: str, text: str) -> Column:
-    """What a verdict is joined back on. It is never null, and tells apart texts whose id is missing or repeated."""
-    return F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"))
-
-
 def _record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [pa.array(values, field.type) for values, field in zip(columns, schema, strict=True)]
     return pa.RecordBatch.from_arrays(arrays, schema=schema)

@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.functions.keys import unused_name
-from shelflife.llm.batches import SECTION_CHARS, as_strings, document_key, per_partition, slices, type_of
+from shelflife.llm.batches import SECTION_CHARS, as_strings, per_partition, slices, type_of
 from shelflife.llm.characters import Characters, Words, numbered_parts
+from shelflife.llm.identity import document_key
 from shelflife.llm.spaced_seeds import SeedFilter, SpacedSeeds
 from shelflife.operators.skew import lookup_join, salted
 from shelflife.session import materialize

@@ -5,11 +5,12 @@ Long licences are best read from their files: any DataFrame with ``licence`` and
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from itertools import product
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
@@ -137,8 +138,9 @@ _OPENINGS = (
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """Rows of ``licence`` and ``text``: each wording with and without a title, and the one-line notices."""
-    licences, texts = zip(*_wordings(), strict=True)
-    return spark.createDataFrame(pa.table({"licence": licences, "text": texts}))
+    listed = json.dumps([{"licence": licence, "text": text} for licence, text in _wordings()])
+    rows = F.from_json(F.lit(listed), "array<struct<licence: string, text: string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(rows))
 
 
 def _wordings() -> Iterator[tuple[str, str]]:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflife.llm.batches import document_key
+from shelflife.llm.identity import document_key
 from shelflife.llm.known_licences import known_licences
 from shelflife.session import materialize
 

@@ -21,7 +21,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflife.llm.batches import SECTION_CHARS, as_bytes, document_key, per_text
+from shelflife.llm.batches import SECTION_CHARS, as_bytes, per_text
+from shelflife.llm.identity import document_key
 from shelflife.operators.components import least_connected
 from shelflife.operators.dedup import keep_greatest
 from shelflife.operators.skew import lookup_join, spread

@@ -85,8 +85,7 @@ def close_links(fingerprints: DataFrame, max_distance: int = 2, bucket_limit: in
     """Edges (``child``, ``parent``) that connect, directly or not, all fingerprints within the distance."""
     if not 0 <= max_distance <= _GREATEST_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {_GREATEST_DISTANCE}")
-    # Each fingerprint becomes dozens of rows, so they are dealt to all tasks however few bytes they are.
-    distinct = materialize(fingerprints.select("fingerprint").distinct().repartition(spread(fingerprints.sparkSession)))
+    distinct = _stored_distinct(fingerprints)
     stride = max(1, bucket_limit // _PROBES_PER_BUCKET)
     probes = _signatures(distinct.where(F.pmod(F.xxhash64("fingerprint"), F.lit(stride)) == 0), max_distance)
     sizes = probes.groupBy(*_SIGNATURE).count()
@@ -94,7 +93,7 @@ def close_links(fingerprints: DataFrame, max_distance: int = 2, bucket_limit: in
     signatures = _signatures(distinct, max_distance)
     if crowded.isEmpty():
         return _verified_pairs(signatures, max_distance)
-    crowd = materialize(signatures.join(crowded, _SIGNATURE, "left_semi").select("fingerprint").distinct())
+    crowd = _stored_distinct(signatures.join(crowded, _SIGNATURE, "left_semi"))
     ordinary = _verified_pairs(signatures.join(crowded, _SIGNATURE, "left_anti"), max_distance)
     return ordinary.unionByName(_links_through_midpoints(crowd, max_distance))
 
@@ -136,6 +135,11 @@ def _shingles(text: bytes, size: int) -> Iterator[Iterable[Sequence[bytes]]]:
         yield [words]
 
 
+def _stored_distinct(rows: DataFrame) -> DataFrame:
+    """Each fingerprint will become dozens of rows, so they are dealt to all tasks however few bytes they are."""
+    return materialize(rows.select("fingerprint").distinct().repartition(spread(rows.sparkSession)))
+
+
 def _signatures(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Each fingerprint once per variant: the ``mask`` of the bits that count, and the ``wildcard`` bit, if any."""
     count = max_distance // 2 + 1

@@ -48,7 +48,7 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, folder)
         assert docs.dtypes == first.dtypes
         gone.append([row[0] for row in before - Counter(tuples(docs))])
     assert gone == [[101, 102], [1, 103], [104], [105]]
-    redacted = f"{start} [REDACTED]"
+    redacted = f"{start} password=[REDACTED]"
     assert tuples(docs.where("doc_id = 105").select("text", "n_chars")) == [(redacted, len(redacted))]
 
     tokenizer = Tokenizer.from_str(read_vocabulary(queries.VOCABULARY))

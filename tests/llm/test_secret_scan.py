@@ -32,7 +32,7 @@ def test_pattern_spans_equal_those_of_plain_searches(spark):
     rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     kinds = set()
     for text, spans in zip(texts, spans_of(spark, texts), strict=True):
-        found = [(kind, *m.span()) for kind, rule, g, n in rules for m in re.finditer(rule, text) if len(m[g]) >= n]
+        found = [(kind, *m.span(g)) for kind, rule, g, n in rules for m in re.finditer(rule, text) if len(m[g]) >= n]
         assert [span for span in spans if span[0] != "random"] == sorted(found, key=lambda span: span[1])
         kinds |= {span[0] for span in found}
     assert len(kinds) == 3
@@ -93,9 +93,9 @@ def test_the_threshold_is_that_of_benjamini_and_hochberg():
 def test_redaction_with_odd_rows(spark):
     long = "word " * 400_000
     cases = [
-        (1, "é token = 'abcdef0123456789abcdef0123', bye", "é [REDACTED]', bye"),
-        (2, long + "passwd:hunter22", long + "[REDACTED]"),
-        (None, "secret=abcdef secret=abc AKIA" + "A" * 16, "[REDACTED] secret=abc [REDACTED]"),
+        (1, "é token = 'abcdef0123456789abcdef0123', bye", "é token = '[REDACTED]', bye"),
+        (2, long + "passwd:hunter22", long + "passwd:[REDACTED]"),
+        (None, "secret=abcdef secret=abc AKIA" + "A" * 16, "secret=[REDACTED] secret=abc [REDACTED]"),
         *[(3, text, text) for text in (None, "", "", "token: none")],
     ]
     rows = frame(spark, [(doc_id, text, -1) for doc_id, text, _ in cases], "doc_id long, text string, n long")

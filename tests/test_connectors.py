@@ -82,7 +82,8 @@ def test_a_read_is_split_into_as_many_ranges_as_asked_for_despite_far_off_ids(sp
     found = jdbc.Database(spark, database.url, {"numPartitions": "24"}).read(table, split_by="id")
     assert_same_rows(found, rows)
     sizes = [size for _, size in tuples(found.groupBy(F.spark_partition_id()).count())]
-    assert len(sizes) == 24 and max(sizes) <= 25
+    # The first range also takes the null.
+    assert len(sizes) == 24 and max(sizes[0] - 1, *sizes[1:]) <= 25
 
 
 def test_refresh_starts_over_if_a_task_inserted_twice(spark, database, table, monkeypatch):

@@ -27,7 +27,9 @@ from shelflife.llm.batches import as_strings, per_partition, slices, type_of
 from shelflife.llm.tokens import encoder_for
 
 _ID_TYPE = np.dtype("<u4")
-_SEQUENCES_PER_BATCH = 1024
+_SEQUENCES_PER_BATCH = 256
+#: A waiting document takes the memory of this many tokens, however short it is.
+_LEAST_POOL_SHARE = 32
 
 
 @dataclass(frozen=True)
@@ -151,11 +153,13 @@ class _Pool:
 
 def _packed_pools(documents: Iterable[_Piece], layout: Layout) -> Iterator[list[_Sequence]]:
     """The sequences of each pool. What might not fill a window waits for the next pool."""
-    pool, longest = _Pool(), layout.tiers[-1]
+    pool, longest, taken = _Pool(), layout.tiers[-1], 0
     for document in documents:
         for first in range(0, document.doc_tokens, longest):
             pool.add(document.cut(first, first + longest))
-        if pool.tokens >= layout.pool_tokens:
+        taken += max(document.doc_tokens, _LEAST_POOL_SHARE)
+        if taken >= layout.pool_tokens:
+            taken = 0
             yield list(_sequences(pool, layout, leave=longest - 1))
     yield list(_sequences(pool, layout, leave=0))
 

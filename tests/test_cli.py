@@ -49,6 +49,19 @@ def test_from_an_address_to_a_corrected_price_in_the_history(spark, warehouse, c
     assert tuples(spark.read.parquet(str(tmp_path / "min"))) == [(5.0,)]
 
 
+def test_a_day_is_retried_compacted_loaded_and_rolled_back(command, tmp_path):
+    page, as_of = tmp_path / "products.json", ("--as-of", shop.DAY_2)
+    retry = ("retry", "--url", page.as_uri(), "--tries", 2, "--pause", 0, "--fetch-tasks", 1, *as_of)
+    with pytest.raises(SystemExit, match="no try has landed"):
+        command(*retry)
+    page.write_text(shop.body_of(shop.DAY_2))
+    assert [(made["landed"], made["stored_rows"]) for made in command(*retry)] == [(True, 5)]
+    assert command("compact", shop.DAY_2)["2024-01-31"]["files_after"] == 1
+    assert command("run", "--strict", *as_of)["2024-01-31"]["summary_rows"] == 3
+    assert command("roll-back", shop.DAY_1)["history"] == {"removed": 5, "changed": 0}
+    assert command("publish", "--changes")["product_history"]["rows"] == 0
+
+
 def test_a_restored_history_is_audited_and_repaired(spark, awkward, command, tmp_path):
     def defects(name: str) -> int:
         command("report", "history_integrity_audit", "--output", tmp_path / name)

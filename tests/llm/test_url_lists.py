@@ -1,3 +1,5 @@
+"""The addresses, the user in one of them and the list entries are made up for the tests."""
+
 from __future__ import annotations
 
 from datetime import datetime, timedelta

@@ -9,6 +9,9 @@ digests are shuffled.
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -104,4 +107,6 @@ def _digest(wording: Column) -> Column:
     canonical = F.when(wording == _RIGHTS_RESERVED, wording).otherwise(F.replace(wording, F.lit(_RIGHTS_RESERVED)))
     for variant, spelling in EQUIVALENT_SPELLINGS.items():
         canonical = F.replace(canonical, F.lit(variant), F.lit(spelling))
-    return F.sha2(canonical, 256)
+    # Spark searches a string much faster than it replaces in one, and most wordings have nothing to replace.
+    has_variant = reduce(operator.or_, map(wording.contains, [_RIGHTS_RESERVED, *EQUIVALENT_SPELLINGS]))
+    return F.sha2(F.when(has_variant, canonical).otherwise(wording), 256)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,23 +25,45 @@ class KMeansTree:
     leaves: dict[int, int]
 
     @classmethod
-    def fit(cls, vectors: np.ndarray, branching: int, leaf_size: int) -> KMeansTree:
-        """Split ``vectors`` into at most ``branching`` clusters, and those again, until they hold ``leaf_size``."""
+    def fit(
+        cls,
+        vectors: np.ndarray,
+        branching: int,
+        leaf_size: int,
+        rows_per_vector: float = 1.0,
+        max_leaves: float = math.inf,
+    ) -> KMeansTree:
+        """Split ``vectors`` into at most ``branching`` clusters, and those again, until they hold ``leaf_size``.
+
+        Each vector of the sample stands for ``rows_per_vector`` rows. Splitting also ends at ``max_leaves``.
+        """
         random = np.random.default_rng(0)
-        centroids, reach, children, leaves = [np.zeros(vectors.shape[1])], [0.0], {}, {}
+        centroids, reach, children = [np.zeros(vectors.shape[1])], [0.0], {}
         unsplit = [(0, vectors)]
         while unsplit:
             node, members = unsplit.pop()
-            clusters = _k_means(members, min(branching, math.ceil(len(members) / leaf_size)), random)
-            if len(clusters) < 2:
-                leaves[node] = len(leaves)
-                continue
-            children[node] = range(len(centroids), len(centroids) + len(clusters))
-            centroids += [cluster.mean(axis=0) for cluster in clusters]
-            # The greatest of n normal values lies about sqrt(2 ln n) deviations above their mean.
-            reach += [math.sqrt(2 * math.log(len(cluster)) * cluster.var(axis=0).mean()) for cluster in clusters]
-            unsplit += zip(children[node], clusters, strict=True)
-        return cls(np.array(centroids), np.array(reach), children, leaves)
+            other_leaves = len(centroids) - len(children) - 1
+            count = min(branching, math.ceil(len(members) / leaf_size), max_leaves - other_leaves)
+            if len(clusters := _k_means(members, count, random)) > 1:
+                children[node] = range(len(centroids), len(centroids) + len(clusters))
+                centroids += [cluster.mean(axis=0) for cluster in clusters]
+                reach += [_reach(cluster, rows_per_vector) for cluster in clusters]
+                unsplit += zip(children[node], clusters, strict=True)
+        return cls(np.array(centroids), np.array(reach), children, _numbered_leaves(children))
+
+    def grafted(self, subtrees: Mapping[int, KMeansTree]) -> KMeansTree:
+        """This tree with each of ``subtrees`` in place of the leaf of that number. All leaves are numbered anew."""
+        centroids, reach, children, nodes = [self.centroids], [self.reach], dict(self.children), len(self.reach)
+        for node, leaf in self.leaves.items():
+            if subtree := subtrees.get(leaf):
+                # The subtree's root is the old leaf itself, and its other nodes follow all that there are.
+                shift = nodes - 1
+                for parent, below in subtree.children.items():
+                    children[parent + shift if parent else node] = range(below.start + shift, below.stop + shift)
+                centroids.append(subtree.centroids[1:])
+                reach.append(subtree.reach[1:])
+                nodes += len(subtree.reach) - 1
+        return KMeansTree(np.concatenate(centroids), np.concatenate(reach), children, _numbered_leaves(children))
 
     @property
     def dimensions(self) -> int:
@@ -73,6 +95,21 @@ class KMeansTree:
                 heapq.heappush(queue, branch)
 
 
+def _numbered_leaves(children: Mapping[int, range]) -> dict[int, int]:
+    leaves, unseen = {}, [0]
+    while unseen:
+        if (node := unseen.pop()) in children:
+            unseen += children[node]
+        else:
+            leaves[node] = len(leaves)
+    return leaves
+
+
+def _reach(cluster: np.ndarray, rows_per_vector: float) -> float:
+    """The greatest of n normal values lies about sqrt(2 ln n) deviations above their mean."""
+    return math.sqrt(2 * math.log(len(cluster) * rows_per_vector) * cluster.var(axis=0).mean())
+
+
 def _k_means(vectors: np.ndarray, count: int, random: np.random.Generator) -> list[np.ndarray]:
     """The members of at most ``count`` clusters. Seeded as k-means++, so that copies do not take all the seeds."""
     if count < 2:

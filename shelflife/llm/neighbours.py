@@ -1,8 +1,10 @@
 """Approximate nearest neighbours by inner product, in a hierarchical k-means tree.
 
-The tree is fitted on a bounded sample, and every row is stored with its leaf. A query walks the tree best bin first and
-is scored against the rows of the leaves that it visits. How many that must be depends on the data, so it is calibrated:
-a sample of the queries is answered by brute force, and the visits are widened until enough of those answers are found.
+The top of the tree is fitted on a bounded sample. Executors fit a subtree under each of its leaves, so that the number
+of leaves grows with the square root of the rows, and every row is stored with its leaf. A query walks the tree best bin
+first and is scored against the rows of the leaves that it visits. How many that must be depends on the data, so it is
+calibrated: a sample of the queries is answered by brute force, and the visits are widened until enough of those answers
+are found.
 
 Neighbouring leaves share a shelf, and a query travels once to each shelf that it needs. Shelves with many rows or many
 visitors are cut into blocks, so a task's memory is bounded even if one vector makes up a third of the data.
@@ -11,8 +13,9 @@ visitors are cut into blocks, so a task's memory is bounded even if one vector m
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import groupby
 from typing import NamedTuple
@@ -26,13 +29,17 @@ from pyspark.sql import functions as F
 
 from shelflife.llm.batches import per_partition, type_of
 from shelflife.llm.kmeans_tree import KMeansTree
-from shelflife.llm.sampling import DRAW, as_matrix, bounded_sample, collected
+from shelflife.llm.sampling import DRAW, as_matrix, bounded_sample, collected, uniform_draw
 from shelflife.operators.dedup import keep_greatest
 from shelflife.session import materialize
 
 _SCORES_AT_ONCE = 1 << 21
 _QUERIES_AT_ONCE = 64
 _BLOCK = ("shelf", "row_block", "query_block")
+#: k-means leaves many clusters less than full, so a tree needs room for this many times the leaves that would suffice.
+_LEAF_ALLOWANCE = 3
+#: A leaf with this many times the rows that it was fitted for is searched for copies, which k-means cannot separate.
+_CROWDING = 4
 
 
 class Calibration(NamedTuple):
@@ -60,6 +67,7 @@ class VectorIndex:
     tree: Broadcast
     rows: DataFrame
     leaf_rows: np.ndarray
+    planned_leaf_rows: float
     block_rows: int
 
     @classmethod
@@ -70,41 +78,62 @@ class VectorIndex:
         sample_rows: int = 32_768,
         branching: int = 16,
         leaf_size: int = 64,
+        tree_bytes: int = 64 << 20,
         block_rows: int = 32_768,
     ) -> VectorIndex:
-        """Index all vectors of the commonest length, by a tree that is fitted on at most ``sample_rows`` of them.
+        """Index all vectors of the commonest length.
 
-        A leaf holds up to ``leaf_size`` of the sample, so the sample also bounds the tree, which is broadcast. A task
-        holds about ``block_rows`` rows and as many queries at a time.
+        The top of the tree is fitted on at most ``sample_rows`` of them, and each subtree on about as many at most. A
+        leaf holds up to ``leaf_size`` of its sample. The tree is broadcast: the sample bounds its top, and the
+        centroids of all subtrees take at most ``tree_bytes``. A task holds about ``block_rows`` rows and as many
+        queries at a time.
         """
         lengths = vectors.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length")
-        dimensions = (lengths.first() or [1])[0]
-        vectors = vectors.where(F.size("vector") == dimensions)
-        sample = collected(bounded_sample(vectors, "id", sample_rows))
-        fitted = KMeansTree.fit(_matrix(sample, dimensions), branching, leaf_size)
-        tree = vectors.sparkSession.sparkContext.broadcast(fitted)
-
-        def with_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-            return ((*batch.columns, tree.value.leaves_of(_matrix(batch, dimensions))) for batch in batches)
-
-        rows = materialize(per_partition(vectors, with_leaves, f"{_fields(vectors)}, leaf int"))
-        leaf_rows = np.zeros(len(fitted.leaves), np.int64)
-        for leaf, count in rows.groupBy("leaf").count().collect():
-            leaf_rows[leaf] = count
-        return cls(tree, rows, leaf_rows, block_rows)
+        dimensions, count = lengths.first() or (1, 0)
+        vectors, context = vectors.where(F.size("vector") == dimensions), vectors.sparkSession.sparkContext
+        sample = _matrix(collected(bounded_sample(vectors, "id", sample_rows)), dimensions)
+        fit, sampled = partial(KMeansTree.fit, branching=branching, leaf_size=leaf_size), max(len(sample), 1)
+        fitted = fit(sample, rows_per_vector=count / sampled)
+
+        # A tree has fewer than two nodes per leaf, each with a centroid and a reach in doubles.
+        max_leaves = tree_bytes // (2 * 8 * (dimensions + 1))
+        wanted = min(count, leaf_size * min(2 * math.isqrt(count), max_leaves // _LEAF_ALLOWANCE))
+        if wanted >= 2 * sampled:
+            shares = np.bincount(fitted.leaves_of(sample), minlength=len(fitted.leaves)).clip(1) / sampled
+            rates, budgets = np.minimum(wanted, sample_rows / shares) / count, shares / shares.sum() * max_leaves
+            subtrees = _subtrees(vectors, context.broadcast(fitted), fit, rates, budgets.astype(int))
+            fitted, sampled = fitted.grafted(subtrees), wanted
+
+        tree = context.broadcast(fitted)
+        rows = materialize(_with_leaves(vectors, tree))
+        return cls(tree, rows, _counts(rows, "leaf", len(fitted.leaves)), leaf_size * count / sampled, block_rows)
+
+    def for_top(self, k: int) -> VectorIndex:
+        """An index with the same answers for up to ``k`` neighbours, in which copies of a vector cost no more time.
+
+        Ties go to the lesser id and only a query's own is skipped, so none but the first ``k + 1`` copies can be found.
+        """
+        crowded = np.flatnonzero(self.leaf_rows > max(_CROWDING * self.planned_leaf_rows, k + 1))
+        if not len(crowded):
+            return self
+        is_crowded = F.col("leaf").isin(crowded.tolist())
+        # Spark plans a filter on the row number as a partial limit before the shuffle.
+        copy = F.row_number().over(Window.partitionBy("leaf", "vector").orderBy("id"))
+        numbered = self.rows.where(is_crowded).withColumn("copy", copy)
+        first_copies = materialize(numbered.where(F.col("copy") <= k + 1).drop("copy"))
+        leaf_rows = self.leaf_rows.copy()
+        leaf_rows[crowded] = _counts(first_copies, "leaf", len(leaf_rows))[crowded]
+        return replace(self, rows=self.rows.where(~is_crowded).unionByName(first_copies), leaf_rows=leaf_rows)
 
     def calibrate(self, queries: DataFrame, k: int, recall: float = 0.95, sample_queries: int = 400) -> Calibration:
         """Widen the visits until they find ``recall`` of what brute force finds for a sample of the queries."""
         if not 0 <= recall <= 1:
             raise ValueError("recall must be from 0 to 1")
-        tree = self.tree.value
         sample = bounded_sample(self._comparable(queries), "id", sample_queries).drop(DRAW)
         exact = self.search(sample, k, visits=len(self.leaf_rows)).groupBy(F.col("query_id").alias("id"))
-        answers = sample.join(exact.agg(F.collect_list("leaf").alias("leaves")), "id").toArrow()
-        needed = []
-        for query, leaves in zip(_matrix(answers, tree.dimensions), answers["leaves"].to_pylist(), strict=True):
-            needed += (np.argsort(list(tree.best_bins(query)))[leaves] + 1).tolist()
-        needed, visits = np.array(needed or [1]), 1
+        answers = _on_all_cores(sample.join(exact.agg(F.collect_list("leaf").alias("leaves")), "id"))
+        turns = per_partition(answers, partial(_turns, tree=self.tree), "turn int").toArrow()["turn"]
+        needed, visits = np.array(turns.to_pylist() or [1]), 1
         while np.mean(needed <= visits) < recall:
             visits = min(math.ceil(visits * 1.05), len(self.leaf_rows))
         return Calibration(visits, float(np.mean(needed <= visits)))
@@ -113,12 +142,11 @@ class VectorIndex:
         """Each query's ``k`` best in ``visits`` leaves: ``query_id``, ``rank``, ``id``, ``score`` and ``leaf``.
 
         More leaves are visited if those hold too few rows. A query never finds its own id, ties go to the lesser id,
-        and a query of another length than the index finds nothing.
+        and a query of another length than the index finds nothing. If vectors may repeat, search :meth:`for_top`.
         """
         shelf_of_leaf, fields = self._shelves(), f"query_id {type_of(queries, 'id')}, id {type_of(self.rows, 'id')}"
         route = partial(_route, tree=self.tree, leaf_rows=self.leaf_rows, shelves=shelf_of_leaf, visits=visits, k=k)
-        # A query is few bytes but a long walk, so they are not left in the partitions that their size would give.
-        walking = self._comparable(queries).repartition(queries.sparkSession.sparkContext.defaultParallelism)
+        walking = _on_all_cores(self._comparable(queries))
         visitors = materialize(per_partition(walking, route, f"{_fields(queries)}, shelf int, leaves array<int>"))
         visitors, rows = self._in_blocks(visitors, shelf_of_leaf)
         dimensions = self.tree.value.dimensions
@@ -142,16 +170,17 @@ class VectorIndex:
 
     def _in_blocks(self, visitors: DataFrame, shelf_of_leaf: np.ndarray) -> tuple[DataFrame, DataFrame]:
         """Both sides, dealt into the blocks of their shelf and repeated for each block of the other side."""
-        shelf_rows = np.bincount(shelf_of_leaf, self.leaf_rows)
-        shelf_visitors = np.zeros(len(shelf_rows))
-        for shelf, count in visitors.groupBy("shelf").count().collect():
-            shelf_visitors[shelf] = count
+        spark, shelf_rows = visitors.sparkSession, np.bincount(shelf_of_leaf, self.leaf_rows)
+        shelf_visitors = _counts(visitors, "shelf", len(shelf_rows))
         busy = np.flatnonzero(shelf_rows * shelf_visitors).astype(np.int32)
         blocks = {
             name: np.maximum(np.rint(counts[busy] / self.block_rows), 1).astype(np.int32)
             for name, counts in {"row_blocks": shelf_rows, "query_blocks": shelf_visitors}.items()
         }
-        plan = F.broadcast(visitors.sparkSession.createDataFrame(pa.table({"shelf": busy} | blocks)))
+        # Both tables have at most a row per leaf.
+        plan = F.broadcast(spark.createDataFrame(pa.table({"shelf": busy} | blocks)))
+        leaves = np.arange(len(shelf_of_leaf), dtype=np.int32)
+        shelves = F.broadcast(spark.createDataFrame(pa.table({"leaf": leaves, "shelf": shelf_of_leaf})))
 
         def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
             return (
@@ -161,7 +190,7 @@ class VectorIndex:
                 .drop(*blocks)
             )
 
-        rows = self.rows.withColumn("shelf", F.lit(shelf_of_leaf)[F.col("leaf")])
+        rows = self.rows.join(shelves, "leaf")
         return dealt(visitors, "query_block", "row_block"), dealt(rows, "row_block", "query_block")
 
 
@@ -180,7 +209,7 @@ def nearest_neighbours(
     and ``calibrated_recall`` of the search. See :func:`usable_vectors` and :class:`VectorIndex` for the rows that take
     no part and for ties; if none is left on either side, the result is empty.
     """
-    index = VectorIndex.build(usable_vectors(rows, vec_id, vector))
+    index = VectorIndex.build(usable_vectors(rows, vec_id, vector)).for_top(k)
     asked = usable_vectors(queries, vec_id, vector)
     calibration = index.calibrate(asked, k, recall)
     return index.search(asked, k, calibration.visits).select(
@@ -201,6 +230,55 @@ def _matrix(rows: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarray:
     return as_matrix(rows["vector"], dimensions).astype(np.float64)
 
 
+def _counts(rows: DataFrame, number: str, size: int) -> np.ndarray:
+    """How many rows have each value, from 0 up to ``size``, in the column ``number``."""
+    counted, counts = rows.groupBy(number).count().toArrow(), np.zeros(size, np.int64)
+    counts[counted[number].to_numpy()] = counted["count"].to_numpy()
+    return counts
+
+
+def _on_all_cores(queries: DataFrame) -> DataFrame:
+    """A query is few bytes but a long walk, so they are not left in the partitions that their size would give."""
+    return queries.repartition(queries.sparkSession.sparkContext.defaultParallelism)
+
+
+def _with_leaves(vectors: DataFrame, tree: Broadcast) -> DataFrame:
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        return ((*batch.columns, tree.value.leaves_of(_matrix(batch, tree.value.dimensions))) for batch in batches)
+
+    return per_partition(vectors, descend, f"{_fields(vectors)}, leaf int")
+
+
+def _subtrees(
+    vectors: DataFrame, top: Broadcast, fit: partial[KMeansTree], rates: np.ndarray, budgets: np.ndarray
+) -> dict[int, KMeansTree]:
+    """A tree for each leaf of ``top``, fitted in a task on its rate of the rows, within its budget of leaves."""
+
+    def subtree_of(members: pa.Table) -> pa.Table:
+        leaf, sample = members["leaf"][0].as_py(), _matrix(members.sort_by("id"), top.value.dimensions)
+        subtree = fit(sample, rows_per_vector=1 / rates[leaf], max_leaves=budgets[leaf])
+        return pa.table({"leaf": members["leaf"][:1], "subtree": [pickle.dumps(subtree)]})
+
+    placed = _with_leaves(vectors.where(uniform_draw("id") < float(rates.max())), top)
+    samples = placed.where(uniform_draw("id") < F.lit(rates)[F.col("leaf")])
+    by_leaf = samples.repartition(vectors.sparkSession.sparkContext.defaultParallelism, "leaf").groupBy("leaf")
+    fitted = by_leaf.applyInArrow(subtree_of, "leaf int, subtree binary")
+    return {leaf: pickle.loads(subtree) for leaf, subtree in fitted.collect()}
+
+
+def _turns(batches: Iterator[pa.RecordBatch], tree: Broadcast) -> Iterator[tuple]:
+    """For each of every query's ``leaves``, with which visit its walk gets there."""
+    for batch in batches:
+        for query, leaves in zip(_matrix(batch, tree.value.dimensions), batch["leaves"].to_pylist(), strict=True):
+            turn_of, unseen = {}, set(leaves)
+            for turn, leaf in enumerate(tree.value.best_bins(query), 1):
+                turn_of[leaf] = turn
+                unseen.discard(leaf)
+                if not unseen:
+                    break
+            yield ([turn_of[leaf] for leaf in leaves],)
+
+
 def _route(
     batches: Iterator[pa.RecordBatch], tree: Broadcast, leaf_rows: np.ndarray, shelves: np.ndarray, visits: int, k: int
 ) -> Iterator[tuple]:
@@ -211,7 +289,7 @@ def _route(
             queries, stops = batch.slice(first, _QUERIES_AT_ONCE), []
             for row, query in enumerate(_matrix(queries, tree.value.dimensions)):
                 leaves, seen = [], 0
-                for leaf in tree.value.best_bins(query):
+                for leaf in tree.value.best_bins(query) if visits < len(sizes) else range(len(sizes)):
                     leaves.append(leaf)
                     seen += sizes[leaf]
                     if len(leaves) >= visits and seen > k:
@@ -222,46 +300,65 @@ def _route(
 
 
 def _best_of_block(visitors: pa.Table, rows: pa.Table, dimensions: int, k: int) -> pa.Table:
-    rows = rows.sort_by("leaf")
+    visitors, rows = visitors.combine_chunks(), rows.sort_by("leaf")
     vectors, row_leaves = _matrix(rows, dimensions), rows["leaf"].to_numpy()
     id_order = pc.rank(rows["id"].combine_chunks()).to_numpy()
     own_rows = pc.index_in(visitors["id"], rows["id"].combine_chunks()).fill_null(-1).to_numpy()
-    found, step = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))], _SCORES_AT_ONCE // max(len(rows), 1) + 1
-    for first in range(0, len(visitors) if len(rows) else 0, step):
-        part = visitors.slice(first, step)
-        queries = _matrix(part, dimensions)
-        scores = _visited_scores(queries, part["leaves"].combine_chunks(), vectors, row_leaves)
-        own = own_rows[first : first + step]
-        scores[own >= 0, own[own >= 0]] = -np.inf
-        asking, answering, exact = _contenders(scores, queries, vectors, k)
+    visits, longest = visitors["leaves"].combine_chunks(), np.linalg.norm(vectors, axis=1).max(initial=0)
+    found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
+    for party in _parties(visits, row_leaves) if len(visitors) and len(rows) else []:
+        queries = _matrix(visitors.select(["vector"]).take(party), dimensions)
+        slack = 1e-12 * longest * np.linalg.norm(queries, axis=1)
+        # One more than asked for, since a query may be its own best.
+        pairs = _contenders(queries, visits.take(party), vectors, row_leaves, k + 1, slack)
+        asking, answering = pairs[:, own_rows[party][pairs[0]] != pairs[1]]
+        exact = _products(queries, asking, vectors, answering)
         order = np.lexsort((id_order[answering], -exact, asking))
-        best = order[np.arange(len(order)) - np.searchsorted(asking, asking) < k]
-        found.append((asking[best] + first, answering[best], exact[best]))
+        best = order[np.arange(len(order)) - np.searchsorted(asking[order], asking[order]) < k]
+        found.append((party[asking[best]], answering[best], exact[best]))
     asking, answering, exact = map(np.concatenate, zip(*found, strict=True))
     ids, leaves = rows.select(["id", "leaf"]).take(answering).columns
     return pa.table({"query_id": visitors["id"].take(asking), "id": ids, "score": exact, "leaf": leaves})
 
 
-def _visited_scores(queries: np.ndarray, visits: pa.Array, vectors: np.ndarray, row_leaves: np.ndarray) -> np.ndarray:
-    """One matrix product per leaf, of its visitors and its rows. What is not visited scores minus infinity."""
-    scores = np.full((len(queries), len(vectors)), -np.inf)
+def _parties(visits: pa.Array, row_leaves: np.ndarray) -> list[np.ndarray]:
+    """The visitors in groups that start at nearby leaves, and whose scores fit in memory together."""
     visitors, visited = pc.list_parent_indices(visits).to_numpy(), visits.flatten().to_numpy()
-    for leaf, first, count in zip(*np.unique(row_leaves, return_index=True, return_counts=True), strict=True):
-        asking = visitors[visited == leaf]
-        scores[asking, first : first + count] = queries[asking] @ vectors[first : first + count].T
-    return scores
+    sizes = np.searchsorted(row_leaves, visited, "right") - np.searchsorted(row_leaves, visited)
+    order = np.argsort(pc.list_element(visits, 0).to_numpy(), kind="stable")
+    numbers = np.cumsum(np.bincount(visitors, sizes)[order]) // _SCORES_AT_ONCE
+    return np.split(order, np.flatnonzero(np.diff(numbers)) + 1)
+
 
+def _contenders(
+    queries: np.ndarray, visits: pa.Array, vectors: np.ndarray, row_leaves: np.ndarray, k: int, slack: np.ndarray
+) -> np.ndarray:
+    """The places of the query and of the row in each pair that is within ``slack`` of that query's ``k`` best.
 
-def _contenders(scores: np.ndarray, queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """The pairs that may be among a query's ``k`` best, by query, with their products summed in one fixed order.
+    There is one matrix product per leaf, of its visitors and its rows, so what is not visited costs nothing.
+    """
+    visitors, visited = pc.list_parent_indices(visits).to_numpy(), visits.flatten().to_numpy()
+    order = np.argsort(visited, kind="stable")
+    leaves, starts = np.unique(visited[order], return_index=True)
+    firsts, ends = np.searchsorted(row_leaves, leaves), np.searchsorted(row_leaves, leaves, "right")
+    best, scored = np.full((len(queries), k), -np.inf), []
+    for asking, first, end in zip(np.split(visitors[order], starts[1:]), firsts, ends, strict=True):
+        scores = queries[asking] @ vectors[first:end].T
+        best[asking] = np.partition(np.hstack([best[asking], scores]), -k, axis=1)[:, -k:]
+        scored.append((asking, first, scores))
+    least, pairs = best.min(axis=1) - slack, []
+    for asking, first, scores in scored:
+        askers, members = np.nonzero(scores >= least[asking, None])
+        pairs.append(np.stack([asking[askers], first + members]))
+    return np.hstack(pairs)
+
+
+def _products(queries: np.ndarray, asking: np.ndarray, vectors: np.ndarray, answering: np.ndarray) -> np.ndarray:
+    """The inner products of some pairs, summed in one fixed order.
 
     A matrix product rounds a sum differently depending on where it lies, which would break ties between equal vectors.
     """
-    place = max(len(vectors) - k, 0)
-    slack = 1e-12 * np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max()
-    least = np.partition(scores, place, axis=1)[:, place] - slack
-    asking, answering = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
-    exact = np.zeros(len(asking))
+    products = np.zeros(len(asking))
     for of_queries, of_vectors in zip(queries.T, vectors.T, strict=True):
-        exact += of_queries[asking] * of_vectors[answering]
-    return asking, answering, exact
+        products += of_queries[asking] * of_vectors[answering]
+    return products

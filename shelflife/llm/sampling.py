@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.operators.dedup import keep_greatest
@@ -14,13 +14,18 @@ DRAW = "draw"
 _SAMPLE_FILES = 8
 
 
+def uniform_draw(key: str) -> Column:
+    """A number from 0 up to 1 that looks random, and is always the same for one value of ``key``."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit("sample"), key), 11) / 2.0**53
+
+
 def bounded_sample(rows: DataFrame, key: str, max_rows: int, stratum: str | None = None) -> DataFrame:
     """At most ``max_rows`` rows with different values of ``key``, stored, with a column ``draw`` to order them by.
 
     Every value of ``stratum`` gets an equal share of the sample, or all its rows if it has fewer. Rows are thinned by
     a hash of ``key`` where they lie, so only about ``max_rows`` of them are shuffled.
     """
-    columns, chance = rows.columns, F.shiftrightunsigned(F.xxhash64(F.lit("sample"), key), 11) / 2.0**53
+    columns, chance = rows.columns, uniform_draw(key)
     if stratum is None:
         draw, share = chance * rows.count(), max_rows
     else:

@@ -35,6 +35,36 @@ def test_the_traversal_reaches_every_leaf_once():
     assert sorted(tree.best_bins(vectors[0])) == list(range(len(tree.leaves)))
 
 
+def test_a_grafted_tree_parts_each_leaf_as_its_subtree_does():
+    vectors = clustered(1000).astype(float)
+    top = KMeansTree.fit(vectors[:100], branching=4, leaf_size=20)
+    coarse = top.leaves_of(vectors)
+    subtrees = {leaf: KMeansTree.fit(vectors[coarse == leaf], 3, 10, max_leaves=leaf + 1) for leaf in (0, 2, 5)}
+    grafted = top.grafted(subtrees)
+    assert len(grafted.leaves) == len(top.leaves) + 2 + 5
+    assert sorted(grafted.best_bins(vectors[0])) == list(range(len(grafted.leaves)))
+    fine = grafted.leaves_of(vectors)
+    assert (fine[coarse == 5] == 7 + subtrees[5].leaves_of(vectors[coarse == 5])).all()
+    assert (fine[coarse == 3] == 5).all() and (fine[coarse < 2] == coarse[coarse < 2]).all()
+
+
+def test_the_tree_outgrows_its_first_sample_but_not_its_bytes(spark):
+    vectors = clustered(6000)
+    rows = usable_vectors(frame(spark, enumerate(vectors.tolist()), VECTOR))
+    top, bounded, grown = (
+        VectorIndex.build(rows, sample_rows=200, leaf_size=20, tree_bytes=size) for size in (0, 30_000, 1 << 20)
+    )
+    assert len(top.leaf_rows) < len(bounded.leaf_rows) < len(grown.leaf_rows) / 2
+    assert bounded.tree.value.centroids.nbytes <= top.tree.value.centroids.nbytes + 30_000
+    assert grown.leaf_rows.sum() == 6000 and grown.leaf_rows.max() < top.leaf_rows.max() / 4
+    queries = rows.where("id % 20 = 0")
+    visits = grown.calibrate(queries, 10, sample_queries=100).visits
+    found = set(tuples(grown.search(queries, 10, visits).select("query_id", "id")))
+    exact = brute_force(vectors, range(0, 6000, 20), 10)
+    assert np.mean([(query, other) in found for query, _, other, _ in exact]) >= 0.9
+    assert visits < len(grown.leaf_rows) / 10
+
+
 def test_calibrated_recall_holds_for_other_queries_with_few_visits(spark):
     vectors = clustered(4000)
     rows = usable_vectors(frame(spark, enumerate(vectors.tolist()), VECTOR))
@@ -56,6 +86,24 @@ def test_visiting_all_leaves_is_exact_when_copies_fill_many_blocks(spark):
     assert index.search(rows.where("id = 1"), 300, visits=1).count() == 300
 
 
+def test_the_first_copies_of_a_vector_answer_for_all(spark):
+    vectors = clustered(600)
+    vectors[::3] = 2 * vectors[0]
+    rows = usable_vectors(frame(spark, enumerate(vectors.tolist()), VECTOR))
+    index = VectorIndex.build(rows, leaf_size=20).for_top(7)
+    assert index.rows.count() == index.leaf_rows.sum() == 400 + 8
+    found = index.search(rows.where("id % 10 = 0"), 7, visits=len(index.leaf_rows))
+    assert tuples(found.drop("leaf")) == brute_force(vectors, range(0, 600, 10), 7)
+
+
+def test_different_vectors_with_equal_scores_are_ranked_by_id(spark):
+    vectors = np.random.default_rng(4).integers(1, 3, (500, 6)).astype(np.float32)
+    rows = usable_vectors(frame(spark, enumerate(vectors.tolist()), VECTOR))
+    index = VectorIndex.build(rows, leaf_size=20, block_rows=100)
+    found = index.search(rows.where("id % 10 = 0"), 25, visits=len(index.leaf_rows))
+    assert tuples(found.drop("leaf")) == brute_force(vectors, range(0, 500, 10), 25)
+
+
 def test_odd_rows(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [0.5, 9.0]), (2, [2.0, 5.0]), (3, [2.0, -5.0]), (4, [-1.0, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 2.0, 3.0]]

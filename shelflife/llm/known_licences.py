@@ -1,6 +1,7 @@
 """The wording of common short licences and of the standard notices that apply longer ones, by SPDX identifier.
 
-Long licences are best read from their files: any DataFrame with ``licence`` and ``text`` can serve as the catalogue.
+The long licences themselves are known by their digests. Any DataFrame with ``licence`` and ``text`` can serve as the
+catalogue instead.
 """
 
 from __future__ import annotations
@@ -56,6 +57,10 @@ _BSD_ENDORSEMENT = """
 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
 products derived from this software without specific prior written permission.
 """
+_BSD_AUTHOR_ENDORSEMENT = """
+3. The name of the author may not be used to endorse or promote products derived from this software without specific
+prior written permission.
+"""
 _BSD_DISCLAIMER = """
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
 INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
@@ -66,6 +71,23 @@ WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWIS
 THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
 
+_ZLIB = """\
+This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable
+for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it
+and redistribute it freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software. If
+you use this software in a product, an acknowledgment in the product documentation would be appreciated but is not
+required.
+
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original
+software.
+
+3. This notice may not be removed or altered from any source distribution.
+"""
+
 _APACHE_NOTICE = """\
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the
 License. You may obtain a copy of the License at
@@ -94,12 +116,59 @@ TEXTS = {
     "0BSD": [_ISC_GRANT + _ISC_DISCLAIMER],
     "Apache-2.0": [_APACHE_NOTICE + _APACHE_TERMS, _APACHE_NOTICE],
     "BSD-2-Clause": [_BSD_CONDITIONS + _BSD_DISCLAIMER],
-    "BSD-3-Clause": [_BSD_CONDITIONS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER],
+    "BSD-3-Clause": [
+        _BSD_CONDITIONS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER,
+        _BSD_CONDITIONS + _BSD_AUTHOR_ENDORSEMENT + _BSD_DISCLAIMER,
+    ],
     "GPL-2.0-or-later": [_GPL_NOTICE.format(2)],
     "GPL-3.0-or-later": [_GPL_NOTICE.format(3)],
     "ISC": [_ISC_GRANT + _ISC_CONDITION + _ISC_DISCLAIMER],
     "MIT": [MIT],
     "MPL-2.0": [_MPL_NOTICE],
+    "Zlib": [_ZLIB],
+}
+
+#: What ``licence_digests`` gives for the official texts of long licences, so these change with the normalisation. Where
+#: there are three, they are of the whole, of all but the appendix on how to apply it, and of that without its closing
+#: line. A GNU licence by itself does not grant its later versions.
+DIGESTS = {
+    "Apache-2.0": [
+        "c25c8425664d67d12d093c218833ba77ff50ea115ce3679293b6934b99556d15",
+        "e89288ed745dd888f6bf44690d35589fd05286b9bbc1ae9c86e4b04c30e2e072",
+        "a62f76ef0b216a860242941c33519f45af2a4790afad0f345406cf8baacdabaa",
+    ],
+    "Artistic-1.0-Perl": ["e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c"],
+    "CC0-1.0": ["a83267b03cb06d3ee8c8c3d1ae130169e4e84dd674f92a5b455b04eaf444821b"],
+    "GFDL-1.2-only": ["14d7cb1f2f4ab09c5b38733a11c56491926bbc58cc236c129d09cbcf088a7325"],
+    "GFDL-1.3-only": ["2eb68d3aa5766687531e81d62cf23da9b0d5570c3ccad7ae77ef0453014de39a"],
+    "GPL-1.0-only": [
+        "d828d70838f7937ae3f952000f5d230fbd5428a1459337149419ff080fe0b027",
+        "0939bd7518c3a8cb44a4d826eef82f243b88534aaa69624ef4d05835e92bd7f5",
+        "1bbc413a3f1b9b22f99c73b34beed9e051e75a3d73072791e39840062c2b28be",
+    ],
+    "GPL-2.0-only": [
+        "ec3d209b9612d76b180bad8548b562940324fefab479f689a90769fd1ac99d7f",
+        "2e01bf56372714460693056fa3528848dc6354fcbdd16191c3d6980161d6cbb0",
+        "d0c1803ab9db70aec917e9d0d229be9f88d4b559bffc7334ddacdd18e4f084fa",
+    ],
+    "GPL-3.0-only": [
+        "a5eb962472ce66f97408775f36cee1db114647784a50b9f63aa121cfb16c459e",
+        "907eeae0147de1368df9acfca3c6a6452a985622ad09e65e904be9a74ed46396",
+        "d40d3147369fa54395a0eb2503364dac4c1969ad7f1079228736d8b59b2a765a",
+    ],
+    "LGPL-2.0-only": [
+        "b52c52caeeec187e542bb72773615124aa970146f02b339eeaad118bab3e330a",
+        "49d9ceecefca00eb05373c1f66d5826a0c3071ce469ac27ff7dfb50153e9d098",
+        "fd742490c876207ba60eda2255c5898ee34dbe0c5639416c2af6b94f21c6e9b5",
+    ],
+    "LGPL-2.1-only": [
+        "fd58a1b985a3221582f02cc210ab8762404c72903d1bd4150b0fce9d7f153132",
+        "dd627a46666a800d1e9068037baf2f4d6c8dd28f161bc00b316426563d51136d",
+        "cf6186a13ffc54f038ae6ac58dafc06098c6e3457174c76664968ec27e242900",
+    ],
+    "LGPL-3.0-only": ["3fd8c609ab9d50abd8cf8a51de58489cc08be69be96b0cae8e720ee4670ed12a"],
+    "MPL-1.1": ["d340c8c1aa4deb8ccbbafeae6f90b6c2186e24735ce6d5ad3b63f30d7c75b460"],
+    "MPL-2.0": ["b7ece7659c1de403fb19e9d54a59a8fa2acd1cfaa6da7920e226fe84c3a4cf3a"],
 }
 
 #: What licences are called in titles and one-line notices, besides by their identifier.
@@ -124,6 +193,7 @@ NAMES = {
     "LGPL-3.0-only": ["GNU Lesser General Public License, version 3", "LGPL-3.0", "LGPLv3"],
     "MIT": ["MIT License (MIT)"],
     "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0"],
+    "Zlib": [],
 }
 
 #: How one-line notices begin.
@@ -131,15 +201,21 @@ _OPENINGS = (
     "Distributed under",
     "Licensed under",
     "Released under",
+    "SPDX-License-Identifier:",
     "This project is licensed under",
     "This work is licensed under",
 )
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """Rows of ``licence`` and ``text``: each wording with and without a title, and the one-line notices."""
-    listed = json.dumps([{"licence": licence, "text": text} for licence, text in _wordings()])
-    rows = F.from_json(F.lit(listed), "array<struct<licence: string, text: string>>")
+    """Rows of ``licence`` and either ``text`` or ``canonical_digest``.
+
+    The texts are each wording with and without a title, and the one-line notices.
+    """
+    listed = [{"licence": licence, "text": text} for licence, text in _wordings()]
+    listed += [{"licence": name, "canonical_digest": digest} for name, digests in DIGESTS.items() for digest in digests]
+    fields = "licence: string, text: string, canonical_digest: string"
+    rows = F.from_json(F.lit(json.dumps(listed)), f"array<struct<{fields}>>")
     return spark.range(1, numPartitions=1).select(F.inline(rows))
 
 

@@ -1,10 +1,10 @@
 """Licence detection by canonical digests.
 
-A text is reduced to what matters in a licence: case, spacing, punctuation, list numbering and copyright lines go, and
-equivalent spellings become one. The SHA-256 of what is left is then joined to those of the known licences, so a match
-means that not a word differs. Each text is looked up in its entirety, which finds licence files; its paragraphs and
-lines are looked up too, which finds the notices in other documents. Only DataFrame functions are used, and only
-digests are shuffled.
+A text is reduced to what matters in a licence: case, spacing, punctuation, list numbering, copyright lines and the
+holder's name go, and equivalent spellings become one. The SHA-256 of what is left is then joined to those of the known
+licences, so a match means that no other word differs. Each text is looked up in its entirety, which finds licence
+files; its paragraphs and lines are looked up too, which finds the notices in other documents. Only DataFrame functions
+are used, and only digests are shuffled.
 """
 
 from __future__ import annotations
@@ -12,12 +12,13 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.llm.identity import document_key
 from shelflife.llm.known_licences import known_licences
 from shelflife.session import materialize
+from shelflife.sources.files import glob_escape
 
 #: Stems that are spelled in two ways, and the spelling that is kept. They are replaced once the spaces are gone.
 EQUIVALENT_SPELLINGS = {
@@ -43,19 +44,43 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
-_MARGIN = r"^[^\p{L}\p{N}\n]*"
+_MARGIN = r"^[^\p{L}\p{N}\v]*"
 # A year, a sign or a placeholder tells a copyright line from a wrapped sentence that begins with the same word.
 _COPYRIGHT_LINE = r"(?:copyright[ \t:]*+(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\)[ \t]*+\d{4}).*+"
-_LIST_NUMBER = r"(?:\d{1,2}|[a-z]|[ivx]{1,4})[.)](?=[ \t])"
+_NUMERAL = r"(?:\d{1,2}|[a-z]|[ivx]{1,4})"
+# A numeral in brackets goes wherever it stands, since wrapping a text anew can move it to the start of a line.
+_IGNORED = rf"(?m){_MARGIN}(?:{_COPYRIGHT_LINE}|{_NUMERAL}[.)](?=[ \t]))|\({_NUMERAL}\)"
 _RIGHTS_RESERVED = "allrightsreserved"
+_LIABILITY = "innoeventshall"
+#: The words before and after each place where a licence with a clause on liability lets its holder fill in a name.
+_NAME_SLOTS = (
+    ("neitherthenameof", "contributorsmaybeusedtoendorse"),
+    ("softwareisprovidedby", "asisandanyexpress"),
+    ("asisand", "disclaimsallwarranties"),
+    (_LIABILITY, "beliableforany"),
+)
+_LONGEST_NAME = 80
+
+
+def read_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """A catalogue from a folder with one text file per licence, which is named by the file without any ``.txt``."""
+    files = spark.read.text(glob_escape(str(folder)), wholetext=True)
+    # Spark gives the name as part of a URI, in which a plus is no space.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return files.select(F.regexp_replace(name, r"\.txt$", "").alias("licence"), F.col("value").alias("text"))
 
 
 def licence_digests(licences: DataFrame) -> DataFrame:
-    """The distinct ``digest`` and ``licence`` of rows with a ``licence`` and its ``text``. Blank ones are left out."""
-    named = licences.where(F.col("licence").isNotNull())
-    wordings = named.select("licence", _without_breaks(_bare_lines(F.col("text"))).alias("wording"))
-    wording = F.col("wording")
-    return wordings.where(wording != "").select(_digest(wording).alias("digest"), "licence").distinct()
+    """The distinct ``digest`` and ``licence`` of rows with a ``licence`` and its ``text``. Blank ones are left out.
+
+    A row without a text may give its ``canonical_digest`` instead.
+    """
+    given = F.col("canonical_digest") if "canonical_digest" in licences.columns else F.lit(None)
+    wordings = licences.select(
+        "licence", _without_breaks(_bare_lines(F.col("text"))).alias("wording"), given.cast("string").alias("given")
+    )
+    digest = F.when(F.col("wording") != "", _digest(F.col("wording"))).otherwise(F.col("given"))
+    return wordings.select(digest.alias("digest"), "licence").dropna().distinct()
 
 
 def scan_licences(
@@ -94,7 +119,7 @@ def scan_licences(
 def _bare_lines(text: Column) -> Column:
     """Only the lower-case letters, the digits and the line breaks, without copyright lines and list numbers."""
     lowered = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("&"), F.lit("and"))
-    kept = F.regexp_replace(lowered, f"(?md){_MARGIN}(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})", "")
+    kept = F.regexp_replace(lowered, _IGNORED, "")
     return F.regexp_replace(kept, r"[^\p{L}\p{N}\n]++", "")
 
 
@@ -107,6 +132,8 @@ def _digest(wording: Column) -> Column:
     canonical = F.when(wording == _RIGHTS_RESERVED, wording).otherwise(F.replace(wording, F.lit(_RIGHTS_RESERVED)))
     for variant, spelling in EQUIVALENT_SPELLINGS.items():
         canonical = F.replace(canonical, F.lit(variant), F.lit(spelling))
+    for before, after in _NAME_SLOTS:
+        canonical = F.regexp_replace(canonical, f"{before}.{{1,{_LONGEST_NAME}}}?{after}", before + after)
     # Spark searches a string much faster than it replaces in one, and most wordings have nothing to replace.
-    has_variant = reduce(operator.or_, map(wording.contains, [_RIGHTS_RESERVED, *EQUIVALENT_SPELLINGS]))
+    has_variant = reduce(operator.or_, map(wording.contains, [_RIGHTS_RESERVED, _LIABILITY, *EQUIVALENT_SPELLINGS]))
     return F.sha2(F.when(has_variant, canonical).otherwise(wording), 256)

@@ -2,12 +2,18 @@ from __future__ import annotations
 
 import hashlib
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from shelflife.llm.known_licences import MIT, RIGHTS_RESERVED, TEXTS, known_licences
-from shelflife.llm.licences import licence_digests, scan_licences
+from shelflife.llm.licences import licence_digests, read_licences, scan_licences
 from tests.llm.corpus import documents, with_clashes
 from tests.support import frame, plan_of, tuples
 
+#: Where Debian and its descendants keep the official texts.
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
+
 
 def test_entire_texts_match_whatever_their_form(spark):
     # The copyright holders are made up.
@@ -25,6 +31,48 @@ def test_entire_texts_match_whatever_their_form(spark):
     assert "Python" not in plan_of(found)
 
 
+def test_a_holder_may_fill_in_a_name_but_add_no_condition(spark):
+    # The company is made up.
+    named = " ".join(TEXTS["BSD-3-Clause"][0].replace("\n1.", "").replace("\n2.", "").replace("\n3.", "").split())
+    for holder in ("the copyright holder", "THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "THE COPYRIGHT HOLDER"):
+        named = named.replace(holder, "Nobody & Søn, Ltd.")
+    cases = [
+        (named, "BSD-3-Clause"),
+        (TEXTS["ISC"][0].replace("THE AUTHOR", "NOBODY LTD."), "ISC"),
+        (("Copyright 1999 Nobody\n" + MIT).replace("\n", "\r"), "MIT"),
+        ("// SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0-or-later"),
+        ("// SPDX-License-Identifier: MIT AND GPL-2.0-only", None),
+        (named.replace("are met:", "are met: It is not sold."), None),
+        (named.replace("EVENT SHALL", "EVENT SHALL" + " anyone but the buyer," * 5), None),
+    ]
+    found = scan_licences(documents(spark, enumerate(text for text, _ in cases)))
+    assert tuples(found.select("doc_id", "text_licence")) == list(enumerate(licence for _, licence in cases))
+
+
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="the official texts are not installed")
+def test_long_licences_are_known_by_their_digests(spark):
+    files = {"Apache-2.0": "Apache-2.0", "CC0-1.0": "CC0-1.0", "MPL-2.0": "MPL-2.0", "LGPL-2.1": "LGPL-2.1-only"}
+    files |= {"GPL-2": "GPL-2.0-only", "GPL-3": "GPL-3.0-only", "LGPL-3": "LGPL-3.0-only", "GFDL-1.3": "GFDL-1.3-only"}
+    cases = [((SYSTEM_LICENCES / name).read_text(), licence) for name, licence in files.items()]
+    apache = cases[0][0]
+    cases += [
+        (apache.partition("APPENDIX")[0], "Apache-2.0"),
+        (apache.replace("[yyyy] [name of copyright owner]", "2024 Nobody").replace("http:", "https:"), "Apache-2.0"),
+        ("\n\n".join(" ".join(paragraph.split()) for paragraph in apache.split("\n\n")), "Apache-2.0"),
+        (apache.replace("irrevocable", "revocable"), None),
+    ]
+    found = scan_licences(documents(spark, enumerate(text for text, _ in cases)))
+    assert tuples(found.select("doc_id", "text_licence")) == list(enumerate(licence for _, licence in cases))
+
+
+def test_a_folder_of_texts_as_the_catalogue(spark, tmp_path):
+    for name, text in {"Own 1.0+.txt": "Do as\nyou like.", "Other-2.0": "Ask first.", "Blank.txt": ""}.items():
+        (tmp_path / name).write_text(text)
+    docs = documents(spark, [(1, "do as you like"), (2, "ASK FIRST"), (3, "")])
+    found = scan_licences(docs, read_licences(spark, str(tmp_path)))
+    assert tuples(found.select("doc_id", "text_licence")) == [(1, "Own 1.0+"), (2, "Other-2.0"), (3, None)]
+
+
 def test_notices_and_odd_rows(spark):
     wrapped = textwrap.indent(TEXTS["MPL-2.0"][0], "// ")
     rows = [

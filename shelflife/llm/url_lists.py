@@ -52,9 +52,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame, url: str = "url", ti
 
     Of the entries in force at ``time`` the most specific decides: the longest domain, then the longest path. The
     verdict is its action, or ``unlisted`` if there is none, or ``undecidable`` if the capture has no host or no time.
-    Hosts are compared without case, paths by whole decoded segments; scheme, user, port, query and fragment do not
-    count. Repeated rows are each judged. All columns of ``captures`` are shuffled once, so select the needed ones
-    first.
+    Hosts are compared without case, paths by whole segments, decoded and with ``.`` and ``..`` resolved; scheme, user,
+    port, query and fragment do not count. Repeated rows are each judged. All columns of ``captures`` are shuffled once,
+    so select the needed ones first.
     """
     visit = unused_name(captures, "visit")
     keyed = captures.withColumn(visit, F.struct(_address(F.col(url)).alias("address"), F.col(time).alias("at")))
@@ -71,10 +71,26 @@ def judge_captures(captures: DataFrame, entries: DataFrame, url: str = "url", ti
 
 def _address(url: Column) -> Column:
     """``host/segment/...`` in one spelling, or null if there is no host."""
+    # Browsers and crawlers read a backslash as a slash.
+    url = F.replace(url, F.lit("\\"), F.lit("/"))
     host = F.btrim(F.lower(F.regexp_extract(url, _URL, 1)), F.lit("."))
-    path = F.regexp_extract(url, _URL, 2)
-    decoded = F.regexp_replace(F.coalesce(F.try_url_decode(path), path), "/{2,}", "/")
-    return F.when(host != "", F.btrim(F.concat(host, decoded), F.lit("/")))
+    return F.when(host != "", F.concat(host, _resolved(_decoded(F.regexp_extract(url, _URL, 2)))))
+
+
+def _decoded(path: Column) -> Column:
+    """A plus, or a percent sign that begins no escape, stands for itself. Spark's decoder is one for forms."""
+    return F.url_decode(F.replace(F.regexp_replace(path, "%(?![0-9A-Fa-f]{2})", "%25"), F.lit("+"), F.lit("%2B")))
+
+
+def _resolved(path: Column) -> Column:
+    """``/segment/...`` as a server finds it: without empty segments and ``.``, and one level up for each ``..``."""
+
+    def step(reached: Column, segment: Column) -> Column:
+        above = F.left(reached, F.length(reached) - F.length(F.substring_index(reached, "/", -1)) - 1)
+        below = F.concat_ws("/", reached, segment)
+        return F.when(segment == "..", above).when(segment.isin("", "."), reached).otherwise(below)
+
+    return F.aggregate(F.split(path, "/"), F.lit(""), step)
 
 
 def _depths(address: Column) -> tuple[Column, Column]:

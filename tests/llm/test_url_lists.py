@@ -64,6 +64,26 @@ def test_odd_captures(spark):
     assert "Python" not in plan_of(judged)
 
 
+def test_no_spelling_of_a_path_escapes_its_entry(spark):
+    entries = [(pattern, "block", day(1), None, None) for pattern in ("a.test/forum", "a.test/c++")]
+    cases = [
+        ("https://a.test/./forum", "block"),
+        ("https://a.test/news/../forum/1", "block"),
+        ("https://a.test/../../é/%2e%2E/forum", "block"),
+        ("https://a.test/%66orum/100%", "block"),
+        ("https://a.test/%66orum/%FF%-1", "block"),
+        ("https://a.test\\forum\\1", "block"),
+        ("https://a.test/c%2B%2B/", "block"),
+        ("https://a.test/c%20%20", "unlisted"),
+        ("https://a.test/forum/../news", "unlisted"),
+        ("https://a.test/.../forum", "unlisted"),
+        ("https://b.test/../a.test/forum", "unlisted"),
+        ("https://b.test\\@a.test/forum", "unlisted"),
+    ]
+    captures = frame(spark, [(1, url, day(2)) for url, _ in cases], CAPTURE)
+    assert tuples(judge_captures(captures, frame(spark, entries, ENTRY)).select("url", "verdict")) == tuples(cases)
+
+
 def test_empty_tables(spark):
     captures, entries = frame(spark, [(1, "a.test", day(1))], CAPTURE), frame(spark, [], ENTRY)
     assert tuples(judge_captures(captures, entries).select("verdict")) == [("unlisted",)]

@@ -9,6 +9,8 @@ Only DataFrame functions are used. The work is linear in captures plus entries,
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,12 +87,36 @@ def _decoded(path: Column) -> Column:
 def _resolved(path: Column) -> Column:
     """``/segment/...`` as a server finds it: without empty segments and ``.``, and one level up for each ``..``."""
 
-    def step(reached: Column, segment: Column) -> Column:
-        above = F.left(reached, F.length(reached) - F.length(F.substring_index(reached, "/", -1)) - 1)
-        below = F.concat_ws("/", reached, segment)
-        return F.when(segment == "..", above).when(segment.isin("", "."), reached).otherwise(below)
+    def joined(segments: Column) -> Column:
+        reached = F.when(F.array_contains(segments, ".."), _never_left(segments)).otherwise(segments)
+        return F.concat_ws("/", F.lit(""), reached)
+
+    return _using(F.array_remove(F.array_remove(F.split(path, "/"), ""), "."), joined)
+
+
+def _never_left(segments: Column) -> Column:
+    """The names that no later ``..`` cancels.
+
+    Each segment is a step between two levels, and a name stays if it is the last step between its two. Sorting finds
+    those without building the path anew at every step, which would take minutes for the address of a crawler trap.
+    """
+    steps = F.transform(segments, lambda name, place: F.struct(place.alias("place"), name.alias("name")))
 
-    return F.aggregate(F.split(path, "/"), F.lit(""), step)
+    def levelled(is_up: bool, level: Callable[[Column, Column], Column]) -> Column:
+        alike = F.filter(steps, lambda step: (step["name"] == "..") == is_up)
+        return F.transform(alike, lambda step, n: F.struct(level(step["place"], n).alias("level"), step.alias("step")))
+
+    def last_of_each_level(ordered: Column) -> Column:
+        return F.filter(ordered, lambda step, n: ~step["level"].eqNullSafe(F.get(ordered, n + 1)["level"]))
+
+    # Of the steps before the n-th of one direction, n go its way and all others go the opposite way.
+    downs, ups = levelled(False, lambda place, n: 2 * n - place + 1), levelled(True, lambda place, n: place - 2 * n)
+    return F.array_remove(_using(F.sort_array(F.concat(downs, ups)), last_of_each_level)["step"]["name"], "..")
+
+
+def _using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often it is referred to."""
+    return F.transform(F.array(value), body)[0]
 
 
 def _depths(address: Column) -> tuple[Column, Column]:
@@ -101,16 +127,19 @@ def _depths(address: Column) -> tuple[Column, Column]:
 def _listed_patterns(visits: DataFrame, intervals: DataFrame) -> DataFrame:
     """Each distinct visit once for every pattern that covers its address and has ever been listed."""
     patterns = materialize(intervals.select("pattern").distinct())
-    # What is deeper than every listed pattern cannot match, so an absurdly long address costs no more than another.
-    most_labels, most_segments = patterns.agg(*map(F.max, _depths(F.col("pattern")))).first()
-    labels, segments = _depths(F.col("address"))
+    # Only a depth that some pattern has can match. A list of n characters has about sqrt(2 n) of them at most.
+    listed_depths = patterns.agg(*map(F.collect_set, _depths(F.col("pattern")))).first()
+    labels, segments = (
+        F.array_intersect(F.sequence(F.lit(0), depth), F.lit(listed).cast("array<int>"))
+        for depth, listed in zip(_depths(F.col("address")), listed_depths, strict=True)
+    )
     host = F.substring_index("address", "/", 1)
     domain = F.call_function("substring_index", host, F.lit("."), -F.col("labels"))
     folder = F.call_function("substring_index", F.col("address"), F.lit("/"), F.col("segments") + 1)
     covering = (
         materialize(visits.distinct())
-        .withColumn("labels", F.explode(F.sequence(F.lit(1), F.least(labels, F.lit(most_labels or 1)))))
-        .withColumn("segments", F.explode(F.sequence(F.lit(0), F.least(segments, F.lit(most_segments or 0)))))
+        .withColumn("labels", F.explode(labels))
+        .withColumn("segments", F.explode(segments))
         .withColumn("pattern", F.concat(domain, F.substr(folder, F.length(host) + 1)))
     )
     return materialize(lookup_join(covering, patterns, ["pattern"]))

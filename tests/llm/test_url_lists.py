@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from datetime import datetime, timedelta
 from random import Random
 
@@ -84,6 +85,24 @@ def test_no_spelling_of_a_path_escapes_its_entry(spark):
     assert tuples(judge_captures(captures, frame(spark, entries, ENTRY)).select("url", "verdict")) == tuples(cases)
 
 
+def test_paths_are_resolved_as_a_file_system_does(spark):
+    random = Random(2)
+    names = ["a", "b", "c", "..", "..", ".", "", "..."]
+    paths = ["/./" + "/".join(random.choices(names, k=random.randrange(12))) for _ in range(400)]
+    entries = [(f"{n}.test{path}", "block", day(1), None, None) for n, path in enumerate(paths)]
+    resolved = [(f"{n}.test{posixpath.normpath(path).rstrip('/')}",) for n, path in enumerate(paths)]
+    assert tuples(validity_intervals(frame(spark, entries, ENTRY)).select("pattern")) == tuples(resolved)
+
+
+def test_a_crawler_trap_is_judged_even_if_it_is_listed_itself(spark):
+    trap = "a.test" + "/x" * 200_000
+    entries = [(trap, "block", day(1), None, "trap"), ("a.test/forum", "allow", day(1), None, "forum")]
+    urls = [f"{trap}/y", f"{trap}/..", trap + "/.." * 200_000 + "/forum"]
+    captures = frame(spark, [(n, url, day(2)) for n, url in enumerate(urls)], CAPTURE)
+    judged = judge_captures(captures, frame(spark, entries, ENTRY))
+    assert tuples(judged.select("page_id", "reason")) == [(0, "trap"), (1, None), (2, "forum")]
+
+
 def test_empty_tables(spark):
     captures, entries = frame(spark, [(1, "a.test", day(1))], CAPTURE), frame(spark, [], ENTRY)
     assert tuples(judge_captures(captures, entries).select("verdict")) == [("unlisted",)]

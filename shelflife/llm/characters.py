@@ -12,6 +12,12 @@ import numpy as np
 
 #: The golden ratio in 64 bits: an odd multiplier that spreads every input bit over the high bits.
 GOLDEN = 0x9E3779B97F4A7C15
+#: Unicode's combining diacritical marks.
+_ACCENTS = range(0x300, 0x370)
+#: The soft hyphen, the spaces and joiners of no width, the marks of direction, and the byte order mark.
+_INVISIBLE = (0xAD, 0x200B, 0x200C, 0x200D, 0x200E, 0x200F, 0x2060, 0xFEFF)
+#: The blocks of Chinese characters.
+_IDEOGRAPHS = (slice(0x3400, 0xA000), slice(0xF900, 0xFB00), slice(0x20000, 0x40000))
 
 
 class Kind(IntEnum):
@@ -45,6 +51,21 @@ def _tables() -> tuple[np.ndarray, np.ndarray]:
     return kinds, lower
 
 
+@cache
+def _folding_tables() -> tuple[np.ndarray, np.ndarray]:
+    """The plain form of every code point, or 0 for an accent or an invisible sign, and whether it is an ideograph."""
+    kinds = _tables()[0]
+    plain, is_ideograph = np.arange(len(kinds), dtype=np.uint32), np.zeros(len(kinds), bool)
+    without_accents = dict.fromkeys(_ACCENTS)
+    for letter in filter(unicodedata.decomposition, map(chr, np.flatnonzero(kinds <= Kind.DIGIT.value).tolist())):
+        if len(base := unicodedata.normalize("NFKD", letter).lower().translate(without_accents)) == 1:
+            plain[ord(letter)] = ord(base)
+    plain[[*_ACCENTS, *_INVISIBLE]] = 0
+    for block in _IDEOGRAPHS:
+        is_ideograph[block] = True
+    return plain, is_ideograph
+
+
 @dataclass(frozen=True)
 class Characters:
     """Texts laid end to end, with line breaks before each and after the last.
@@ -80,14 +101,35 @@ class Words:
 
     @classmethod
     def of(cls, characters: Characters) -> Words:
-        inside, size = characters.kinds <= Kind.DIGIT.value, len(characters.kinds)
+        inside = characters.kinds <= Kind.DIGIT.value
         starts, ends = (np.flatnonzero(inside[1:] != inside[:-1]) + 1).reshape(-1, 2).T
-        # A word's polynomial hash is a difference of prefix sums, scaled so that its place no longer matters.
-        powers = np.cumprod(np.full(size, GOLDEN, np.uint64))
-        sums = np.cumsum(powers * characters.lowered)
-        hashes = (sums[ends - 1] - sums[starts - 1]) * powers[size - starts] * np.uint64(pow(GOLDEN, -size, 2**64))
-        hashes = (hashes ^ hashes >> 32) * np.uint64(GOLDEN)
-        return cls(starts, ends, hashes ^ hashes >> 29, np.searchsorted(starts, np.append(characters.starts, size)))
+        return cls(starts, ends, _hashes(characters.lowered, starts, ends), _bounds(characters, starts))
+
+    @classmethod
+    def folded(cls, characters: Characters) -> Words:
+        """Words that also ignore accents, invisible signs and width, and in which an ideograph stands alone."""
+        plain, is_ideograph = _folding_tables()
+        codes = plain.take(characters.lowered)
+        places = np.flatnonzero(codes)
+        codes, inside = codes.take(places), characters.kinds.take(places) <= Kind.DIGIT.value
+        joining = inside & ~is_ideograph.take(codes)
+        parted = ~(joining[1:] & joining[:-1])
+        starts, ends = np.flatnonzero(inside[1:] & parted) + 1, np.flatnonzero(inside[:-1] & parted) + 1
+        return cls(places[starts], places[ends], _hashes(codes, starts, ends), _bounds(characters, places[starts]))
+
+
+def _hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A word's polynomial hash is a difference of prefix sums, scaled so that its place no longer matters."""
+    size = len(codes)
+    powers = np.cumprod(np.full(size, GOLDEN, np.uint64))
+    sums = np.cumsum(powers * codes)
+    hashes = (sums[ends - 1] - sums[starts - 1]) * powers[size - starts] * np.uint64(pow(GOLDEN, -size, 2**64))
+    hashes = (hashes ^ hashes >> 32) * np.uint64(GOLDEN)
+    return hashes ^ hashes >> 29
+
+
+def _bounds(characters: Characters, starts: np.ndarray) -> np.ndarray:
+    return np.searchsorted(starts, np.append(characters.starts, len(characters.kinds)))
 
 
 def numbered_parts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

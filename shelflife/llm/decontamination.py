@@ -6,8 +6,9 @@ seeds of both are joined; a shared seed proposes an alignment of two excerpts, a
 The corpus is read once and its text is not shuffled: a filter of the benchmark's seeds lets only the excerpts that may
 share one leave their task. The filter has a bounded size, and the result does not depend on it.
 
-Words are runs of letters, marks and digits, compared without case by a 64-bit hash. Scripts that are written without
-spaces should be segmented first.
+Words are runs of letters, marks and digits, compared by a 64-bit hash that ignores case, accents, width and invisible
+signs such as soft hyphens. Each Chinese character is a word, which parts Japanese too. Other scripts that are written
+without spaces, such as Thai, should be segmented first.
 """
 
 from __future__ import annotations
@@ -170,7 +171,7 @@ def _excerpts(texts: pa.Array, seeds: SpacedSeeds, wanted: SeedFilter | None) ->
         sections = _sections(strings[0], seeds.window)
     else:
         characters = Characters.of(strings)
-        sections = [(Words.of(characters), characters.starts)]
+        sections = [(Words.folded(characters), characters.starts)]
     for words, origins in sections:
         yield from _excerpts_of_words(words, origins, seeds, wanted)
 
@@ -180,7 +181,7 @@ def _sections(text: str, window: int) -> Iterator[tuple[Words, np.ndarray]]:
     first, size = 0, SECTION_CHARS
     while True:
         characters = Characters.of([text[first : first + size]])
-        words = Words.of(characters)
+        words = Words.folded(characters)
         # The last word may have been cut.
         whole = len(words.hashes) - 1
         if first + size >= len(text):

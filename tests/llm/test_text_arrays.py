@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import unicodedata
+
 import numpy as np
 import pyarrow as pa
 import regex
@@ -32,6 +34,17 @@ def test_words_are_equal_just_if_their_hashes_are(texts):
     assert len(set(zip(spelled, words.hashes))) == len(set(spelled)) == len(set(words.hashes))
 
 
+@settings(max_examples=200)
+@given(st.lists(st.text("aAeéÉ1 .\n𝒜漢字か\N{COMBINING ACUTE ACCENT}\N{SOFT HYPHEN}", max_size=20), min_size=1))
+def test_folded_words_are_those_of_the_plain_text(texts):
+    words = Words.folded(Characters.of(texts))
+    plain = [regex.sub(r"[\p{M}\p{Cf}]", "", unicodedata.normalize("NFKD", text)).lower() for text in texts]
+    expected = [regex.findall(r"\p{Han}|[^\W\p{Han}]+", text) for text in plain]
+    assert np.diff(words.bounds).tolist() == list(map(len, expected))
+    spelled = [word for text in expected for word in text]
+    assert len(set(zip(spelled, words.hashes))) == len(set(spelled)) == len(set(words.hashes))
+
+
 def test_malformed_utf8_is_read_as_replacement_characters(spark):
     rows = frame(spark, [(b"a\xffb",)], "raw binary").select(F.col("raw").cast("string").alias("text"))
     result = per_text(rows, "text", lambda texts: [as_strings(texts)], "text string")

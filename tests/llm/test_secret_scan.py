@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import base64
 import re
+import textwrap
 from random import Random
 
 import numpy as np
@@ -56,6 +58,19 @@ def test_a_key_is_found_behind_a_path_and_reported_once(spark):
     assert found == [[("random", 28, 52)], [("random", 0, 26)]]
 
 
+def test_a_wrapped_key_is_one_span_down_to_its_last_line(spark):
+    random = Random(10)
+    shapes = [(106, 64, "\n"), (49, 64, "\r\n"), (400, 70, "\n    "), (30_000, 76, "\n")]
+    bodies = [(base64.b64encode(random.randbytes(size)).decode(), width, end) for size, width, end in shapes]
+    keys = [end.join(textwrap.wrap(body, width)) for body, width, end in bodies]
+    found = spans_of(spark, [f"-----BEGIN KEY-----\n{key}\n-----END KEY-----\nThanks" for key in keys])
+    assert found == [[("random", 20, 20 + len(key))] for key in keys]
+    assert spans_of(spark, [f"{keys[0][:64]}\nis the key", f"{keys[0][:40]}\nThanks"]) == [
+        [("random", 0, 64)],
+        [("random", 0, 40)],
+    ]
+
+
 def test_keys_of_letters_alone_need_the_evidence_of_decoys(spark):
     random = Random(9)
     keys = ["".join(random.choices(BY_NAME["lower letters"].alphabet.decode(), k=48)) for _ in range(30)]

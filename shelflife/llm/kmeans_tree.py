@@ -10,6 +10,8 @@ from dataclasses import dataclass
 import numpy as np
 
 _LLOYD_PASSES = 12
+#: The tree sees no component beyond this, so that no sum of squares overflows. Scores use the vectors as they are.
+_LARGEST = 1e100
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,7 @@ class KMeansTree:
         """
         random = np.random.default_rng(0)
         centroids, reach, children = [np.zeros(vectors.shape[1])], [0.0], {}
-        unsplit = [(0, vectors)]
+        unsplit = [(0, _in_range(vectors))]
         while unsplit:
             node, members = unsplit.pop()
             other_leaves = len(centroids) - len(children) - 1
@@ -71,6 +73,7 @@ class KMeansTree:
 
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always following the nearest centroid."""
+        vectors = _in_range(vectors)
         found, descending = np.empty(len(vectors), np.int32), [(0, np.arange(len(vectors)))]
         while descending:
             node, rows = descending.pop()
@@ -83,6 +86,7 @@ class KMeansTree:
 
     def best_bins(self, query: np.ndarray) -> Iterator[int]:
         """All leaves, lazily, the most promising first. Branches that were passed over wait in one priority queue."""
+        query = _in_range(query)
         length, queue = math.sqrt(query @ query), [(0.0, 0)]
         while queue:
             _, node = heapq.heappop(queue)
@@ -95,6 +99,10 @@ class KMeansTree:
                 heapq.heappush(queue, branch)
 
 
+def _in_range(vectors: np.ndarray) -> np.ndarray:
+    return vectors.clip(-_LARGEST, _LARGEST)
+
+
 def _numbered_leaves(children: Mapping[int, range]) -> dict[int, int]:
     leaves, unseen = {}, [0]
     while unseen:

@@ -207,7 +207,7 @@ def nearest_neighbours(
 
     The columns are ``query_id``, ``rank`` from 1, the row's id, ``score`` in double precision, and the ``leaf_visits``
     and ``calibrated_recall`` of the search. See :func:`usable_vectors` and :class:`VectorIndex` for the rows that take
-    no part and for ties; if none is left on either side, the result is empty.
+    no part and for ties; if none is left on either side, the result is empty. A score that overflows is infinite.
     """
     index = VectorIndex.build(usable_vectors(rows, vec_id, vector)).for_top(k)
     asked = usable_vectors(queries, vec_id, vector)
@@ -299,6 +299,7 @@ def _route(
             yield *queries.take(list(rows)).columns, *columns
 
 
+@np.errstate(over="ignore", invalid="ignore")
 def _best_of_block(visitors: pa.Table, rows: pa.Table, dimensions: int, k: int) -> pa.Table:
     visitors, rows = visitors.combine_chunks(), rows.sort_by("leaf")
     vectors, row_leaves = _matrix(rows, dimensions), rows["leaf"].to_numpy()
@@ -348,7 +349,8 @@ def _contenders(
         scored.append((asking, first, scores))
     least, pairs = best.min(axis=1) - slack, []
     for asking, first, scores in scored:
-        askers, members = np.nonzero(scores >= least[asking, None])
+        # Where a bound has overflowed into NaN, all rows contend.
+        askers, members = np.nonzero(~(scores < least[asking, None]))
         pairs.append(np.stack([asking[askers], first + members]))
     return np.hstack(pairs)
 

@@ -112,5 +112,13 @@ def test_odd_rows(spark):
     assert tuples(found.select(found.columns[:4])) == [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1.0)]
 
 
+def test_vectors_whose_squares_overflow_or_vanish(spark):
+    vectors = clustered(300).astype(float)
+    vectors[[7, 20]] *= [[1e170], [1e-200]]
+    rows = frame(spark, enumerate(vectors.tolist()), "vec_id long, embedding array<double>")
+    found = nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), 5, recall=1)
+    assert tuples(found.select(found.columns[:4])) == brute_force(vectors, range(0, 300, 20), 5)
+
+
 def test_an_empty_table(spark):
     assert nearest_neighbours(frame(spark, [], VECTOR), frame(spark, [(1, [1.0])], VECTOR), 3).isEmpty()

@@ -146,26 +146,39 @@ class LanguageModel:
         return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score")})
 
     def keep(
-        self, docs: DataFrame, text: str = "text", languages: Collection[str] | None = None, min_score: float = 0.5
+        self,
+        docs: DataFrame,
+        text: str = "text",
+        languages: Collection[str] | None = None,
+        min_score: float = 0.5,
+        min_pair_score: float = 0.98,
     ) -> DataFrame:
-        """The rows that are in one of ``languages``, by default any learned one, with at least ``min_score``."""
+        """The rows that are in one of ``languages``, by default any learned one, with at least ``min_score``.
+
+        A text that is half in one language and half in another reaches that in neither. It stays if both are among
+        ``languages`` and have ``min_pair_score`` together.
+        """
         prediction = self._prediction(docs, text)
         wanted = sorted(set(self.languages if languages is None else languages) - {UNDETERMINED})
-        return docs.where(prediction["lang_pred"].isin(wanted) & (prediction["score"] >= min_score))
+        is_bilingual = prediction["second_lang"].isin(wanted) & (prediction["pair_score"] >= min_pair_score)
+        return docs.where(prediction["lang_pred"].isin(wanted) & ((prediction["score"] >= min_score) | is_bilingual))
 
     def _prediction(self, docs: DataFrame, text: str) -> Column:
         model = docs.sparkSession.sparkContext.broadcast(self)
-        return per_text(docs, text, lambda texts: model.value._predict(texts), "lang_pred string, score double")
+        fields = "lang_pred string, second_lang string, score double, pair_score double"
+        return per_text(docs, text, lambda texts: model.value._predict(texts), fields)
 
-    def _predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+    def _predict(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        """The two likeliest languages of each text, the chance of the first, and that of either."""
+        names, scores = np.full((len(texts), 2), UNDETERMINED, object), np.zeros((len(texts), 2))
         if self.languages:
             presence = Presence.of(texts, self.longest_gram)
             chances = _chances(presence.times(lambda buckets: self.weights[buckets]))[presence.has_letter]
-            names[presence.has_letter] = np.array(self.languages, object)[chances.argmax(axis=1)]
-            # Rounded, so that the order of a summation does not show.
-            scores[presence.has_letter] = chances.max(axis=1).round(9)
-        return names, scores
+            best = np.argsort(-chances, kind="stable")[:, :2]
+            names[presence.has_letter, : best.shape[1]] = np.array(self.languages, object)[best]
+            scores[presence.has_letter, : best.shape[1]] = np.take_along_axis(chances, best, axis=1)
+        # Rounded, so that the order of a summation does not show.
+        return *names.T, *scores.cumsum(axis=1).round(9).T
 
 
 def _cells(strings: list[str], longest_gram: int) -> tuple[np.ndarray, np.ndarray]:

@@ -53,6 +53,14 @@ def test_the_model_does_not_depend_on_how_the_rows_are_laid_out(spark):
     assert np.allclose(first, second, atol=1e-6)
 
 
+def test_a_text_in_two_wanted_languages_stays(spark, model):
+    random = Random(21)
+    halves = [f"{prose(random, 100, 'aa')} {prose(random, 100, 'bb')}" for _ in range(40)]
+    undecided = model.identify(documents(spark, enumerate(halves))).where("score < 0.9")
+    assert model.keep(undecided, min_score=0.9).count() == undecided.count() > 20
+    assert model.keep(undecided, languages=["aa", "cc"], min_score=0.9).isEmpty()
+
+
 def test_odd_rows(spark, model):
     random = Random(12)
     known = prose(random, 30, "bb")

@@ -22,8 +22,8 @@ from shelflife.session import build_session, scratch_folder, temporary_scratch
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are more likely than not in one of the languages that the corpus is labelled with.
 
-    Texts that are null or have no letter go, and a document whose own ``lang`` is null is judged like any other. If
-    there is no label to learn from, only the texts without a letter go.
+    A text that is written in two of them stays. Texts that are null or have no letter go, and a document whose own
+    ``lang`` is null is judged like any other. If there is no label to learn from, only the texts without a letter go.
     """
     model = queries.language_model(docs)
     return model.keep(docs) if model.languages else docs.where(F.col("text").rlike(r"\p{L}"))

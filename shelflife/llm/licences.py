@@ -3,8 +3,8 @@
 A text is reduced to what matters in a licence: case, spacing, punctuation, list numbering, copyright lines and the
 holder's name go, and equivalent spellings become one. The SHA-256 of what is left is then joined to those of the known
 licences, so a match means that no other word differs. Each text is looked up in its entirety, which finds licence
-files; its paragraphs and lines are looked up too, which finds the notices in other documents. Only DataFrame functions
-are used, and only digests are shuffled.
+files; its paragraphs and lines are looked up too, which finds the notices and licence headers in other documents. Only
+DataFrame functions are used, and only digests are shuffled.
 """
 
 from __future__ import annotations
@@ -89,31 +89,65 @@ def scan_licences(
     """One row per document: its id, the ``digest`` of its entire text, and what was found.
 
     ``text_licence`` is the licence that the entire text is, and ``licences`` lists, in order, all that the text, one of
-    its paragraphs or one of its lines is. If several licences share a wording, the former is the least of them.
+    its lines or a run of its paragraphs is. If several licences share a wording, the former is the least of them. A run
+    must be parted as the catalogue's text is, so a licence that is known only by its digest is not found as one.
     ``licences`` defaults to :func:`known_licences`.
 
     A text that is null, or of which nothing is left, has no digest and matches nothing. A null id is an id like any
     other. Rows that repeat both id and text are reported once.
     """
     # Stored, so that Spark knows its size and builds a broadcast hash join only if it is small.
-    known = materialize(licence_digests(known_licences(docs.sparkSession) if licences is None else licences))
+    known = materialize(_known_parts(known_licences(docs.sparkSession) if licences is None else licences))
+    # Blank texts can be common, and would all meet in one task if the catalogue had to be shuffled.
+    has_digest = F.coalesce("digest", F.hash("document").cast("string")) == F.col("known")
+    may_be = F.col("is_paragraph") | (F.col("places") == 1)
+    looked_up = _parts(docs, doc_id, text).join(known, has_digest & may_be, "left")
+    # The paragraphs of a licence follow each other just if they agree on where it begins.
+    runs = (
+        looked_up.where((F.col("part") == 0) | F.col("licence").isNotNull())
+        .groupBy("document", "licence", "edition", "places", (F.col("part") - F.col("place")).alias("first"))
+        .agg(F.max(F.when(F.col("part") == 0, F.col("digest"))).alias("digest"), F.collect_set("place").alias("seen"))
+    )
+    found = runs.groupBy("document").agg(
+        F.max("digest").alias("digest"),
+        F.min(F.when(F.col("digest").isNotNull(), F.col("licence"))).alias("text_licence"),
+        F.array_sort(F.collect_set(F.when(F.size("seen") == F.col("places"), F.col("licence")))).alias("licences"),
+    )
+    return found.select(F.col("document.id").alias(doc_id), "digest", "text_licence", "licences")
+
+
+def _parts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """The ``digest`` of each ``part``: number 0 is the entire text, then come its paragraphs, then its other lines."""
     bare = docs.select(document_key(doc_id, text).alias("document"), _bare_lines(F.col(text)).alias("lines"))
-    paragraphs = F.transform(F.split("lines", "\n\n"), _without_breaks)
-    wordings = F.concat(F.array(_without_breaks(F.col("lines"))), paragraphs, F.split("lines", "\n"))
-    parts = bare.select("document", F.posexplode(F.array_distinct(wordings)).alias("part", "wording"))
-    digest = F.when(F.col("wording") != "", _digest(F.col("wording")))
-    # Blank parts are as common as documents, and would all meet in one task if the catalogue had to be shuffled.
-    looked_up = parts.select("document", (F.col("part") == 0).alias("is_entire"), digest.alias("digest")).join(
-        known.withColumnRenamed("digest", "known"),
-        F.coalesce("digest", F.hash("document").cast("string")) == F.col("known"),
-        "left",
+    parted = bare.withColumn("paragraphs", _paragraphs(F.col("lines")))
+    # A single paragraph is the entire text again.
+    count = F.when(F.size("paragraphs") > 1, F.size("paragraphs")).otherwise(0)
+    lines = F.array_except(F.split("lines", "\n"), F.array_append("paragraphs", ""))
+    wordings = F.concat(F.array(_without_breaks(F.col("lines"))), F.slice("paragraphs", 1, count), lines)
+    listed = parted.select("document", count.alias("count"), wordings.alias("wordings"))
+    return listed.select("document", "count", F.posexplode_outer("wordings").alias("part", "wording")).select(
+        "document",
+        "part",
+        F.col("part").between(1, F.col("count")).alias("is_paragraph"),
+        F.when(F.col("wording") != "", _digest(F.col("wording"))).alias("digest"),
     )
-    found = looked_up.where(F.col("is_entire") | F.col("licence").isNotNull()).groupBy("document")
-    return found.agg(
-        F.max(F.when(F.col("is_entire"), F.col("digest"))).alias("digest"),
-        F.min(F.when(F.col("is_entire"), F.col("licence"))).alias("text_licence"),
-        F.array_sort(F.collect_set("licence")).alias("licences"),
-    ).select(F.col("document.id").alias(doc_id), "digest", "text_licence", "licences")
+
+
+def _known_parts(licences: DataFrame) -> DataFrame:
+    """The ``known`` digest at each ``place`` of an ``edition`` of a licence: its entire text, or its paragraphs."""
+    entire = licence_digests(licences).select("licence", F.array("digest").alias("digests"))
+    parted = licences.select("licence", F.transform(_paragraphs(_bare_lines(F.col("text"))), _digest).alias("digests"))
+    editions = entire.union(parted).dropna().distinct()
+    return editions.select(
+        "licence",
+        F.xxhash64("digests").alias("edition"),
+        F.size("digests").alias("places"),
+        F.posexplode("digests").alias("place", "known"),
+    )
+
+
+def _paragraphs(lines: Column) -> Column:
+    return F.array_remove(F.transform(F.split(lines, "\n\n"), _without_breaks), "")
 
 
 def _bare_lines(text: Column) -> Column:

@@ -97,6 +97,22 @@ def test_notices_and_odd_rows(spark):
     ]
 
 
+def test_a_licence_of_several_paragraphs_is_found_within_a_document(spark):
+    grant, condition, disclaimer = MIT.split("\n\n")
+    cases = [
+        (textwrap.indent(f"Copyright 2024 Nobody\n\n{MIT}", "# ", lambda line: True) + "\nimport os\n", ["MIT"]),
+        ("\n\n".join(["We bundle:", TEXTS["BSD-3-Clause"][0], "and", MIT, MIT]), ["BSD-3-Clause", "MIT"]),
+        ("\n\n".join([TEXTS["BSD-3-Clause"][0], TEXTS["BSD-2-Clause"][0]]), ["BSD-2-Clause", "BSD-3-Clause"]),
+        ("\n\n".join([grant, condition, "The Software shall be used for good.", disclaimer]), []),
+        ("\n\n".join([grant, disclaimer, condition]), []),
+        ("\n\n".join([grant, disclaimer]), []),
+        (grant, []),
+    ]
+    rows = list(enumerate(text for text, _ in cases))
+    found = scan_licences(documents(spark, rows * 3)).select("doc_id", "text_licence", "licences")
+    assert tuples(found) == [(n, None, licences) for n, (_, licences) in enumerate(cases)]
+
+
 def test_a_catalogue_of_ones_own_and_empty_tables(spark):
     rows = [("B", "Do as you like."), ("A", "do as you like"), ("C", None), ("D", "!"), (None, "Do as you like.")]
     catalogue, docs = frame(spark, rows, "licence string, text string"), documents(spark, [(1, "DO AS\nYOU LIKE")])

@@ -11,6 +11,8 @@ from string import digits as DIGITS
 
 import numpy as np
 
+#: Nine letters that are among the commonest in most languages of the Latin script.
+_COMMON_LETTERS = b"aeilnorst"
 _Z = np.linspace(-6, 12, 721)
 _LOG_TAIL = np.log([math.erfc(z / math.sqrt(2)) / 2 for z in _Z])
 
@@ -62,7 +64,9 @@ def infer_encoding(token: bytes) -> Encoding | None:
 
 def randomness(strings: np.ndarray, encoding: Encoding) -> np.ndarray:
     """For each row of symbols, the chance that a random string shows as much order: all tests by Fisher's method."""
-    tests = [symbol_uniformity, runs, serial_correlation, *[class_uniformity] * (len(encoding.classes) > 1)]
+    tests = [symbol_uniformity, common_letters, runs, serial_correlation]
+    if len(encoding.classes) > 1:
+        tests.append(class_uniformity)
     evidence = -sum(test(strings, encoding) for test in tests)
     return np.exp(-evidence) * sum(evidence**term / math.factorial(term) for term in range(len(tests)))
 
@@ -78,6 +82,12 @@ def class_uniformity(strings: np.ndarray, encoding: Encoding) -> np.ndarray:
     return _chi_squared(np.repeat(np.arange(len(sizes), dtype=np.uint8), sizes)[strings], sizes)
 
 
+def common_letters(strings: np.ndarray, encoding: Encoding) -> np.ndarray:
+    """The same over two cells, the letters that words are mostly made of and all else, which exposes joined words."""
+    is_common = np.array([symbol in _COMMON_LETTERS for symbol in encoding.alphabet.lower()], np.uint8)
+    return _chi_squared(is_common[strings], np.bincount(is_common))
+
+
 def runs(strings: np.ndarray, encoding: Encoding) -> np.ndarray:
     """The log p-value of the number of runs in the lower and the upper half of the alphabet."""
     is_high, pairs = strings >= len(encoding.alphabet) // 2, strings.shape[1] - 1

@@ -90,6 +90,7 @@ def test_random_strings_pass_the_battery(encoding, length):
     ("text", "test"),
     [
         ("0f3c" * 16, randomness.symbol_uniformity),
+        ("deadbeefacadeaccede" * 4, randomness.common_letters),
         ("08192a3b4c5d6e7f" * 4, randomness.runs),
         ("0123456789abcdeffedcba9876543210" * 2, randomness.serial_correlation),
     ],

@@ -169,5 +169,6 @@ def _digest(wording: Column) -> Column:
     for before, after in _NAME_SLOTS:
         canonical = F.regexp_replace(canonical, f"{before}.{{1,{_LONGEST_NAME}}}?{after}", before + after)
     # Spark searches a string much faster than it replaces in one, and most wordings have nothing to replace.
-    has_variant = reduce(operator.or_, map(wording.contains, [_RIGHTS_RESERVED, _LIABILITY, *EQUIVALENT_SPELLINGS]))
+    triggers = [_RIGHTS_RESERVED, *EQUIVALENT_SPELLINGS, *(before for before, _ in _NAME_SLOTS)]
+    has_variant = reduce(operator.or_, map(wording.contains, triggers))
     return F.sha2(F.when(has_variant, canonical).otherwise(wording), 256)

@@ -113,6 +113,19 @@ def test_a_licence_of_several_paragraphs_is_found_within_a_document(spark):
     assert tuples(found) == [(n, None, licences) for n, (_, licences) in enumerate(cases)]
 
 
+def test_a_header_that_names_its_holder_is_found_before_code(spark):
+    # The company is made up.
+    named = TEXTS["BSD-3-Clause"][0].replace("name of the copyright holder", "name of Acme Inc.")
+    header = textwrap.indent(f"Copyright 2024 Acme Inc.\n\n{named}", "# ", lambda line: True)
+    cases = [
+        (f"{header}\nimport os\n", ["BSD-3-Clause"]),
+        ("\n\n".join(["We bundle:", named, "and", MIT]), ["BSD-3-Clause", "MIT"]),
+        (f"{header.replace('without specific', 'with no')}\nimport os\n", []),
+    ]
+    found = scan_licences(documents(spark, enumerate(text for text, _ in cases)))
+    assert tuples(found.select("doc_id", "licences")) == list(enumerate(licences for _, licences in cases))
+
+
 def test_a_catalogue_of_ones_own_and_empty_tables(spark):
     rows = [("B", "Do as you like."), ("A", "do as you like"), ("C", None), ("D", "!"), (None, "Do as you like.")]
     catalogue, docs = frame(spark, rows, "licence string, text string"), documents(spark, [(1, "DO AS\nYOU LIKE")])

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from shelflife.functions.keys import unused_name
 from shelflife.llm.batches import SECTION_CHARS, as_strings, per_partition, slices, type_of
 from shelflife.llm.characters import Characters, Words, numbered_parts
+from shelflife.llm.common_windows import CommonWindows
 from shelflife.llm.identity import document_key
 from shelflife.llm.spaced_seeds import SeedFilter, SpacedSeeds
 from shelflife.operators.skew import lookup_join, salted
@@ -41,9 +42,8 @@ class Benchmark:
     ``filter_bytes`` bounds the one thing that is broadcast.
 
     A seed that occurs more than ``seed_limit`` times in the items, as those of a common instruction do, would pair
-    every document that has it with all of them. Around such seeds, windows are matched by exact keys instead. No
-    document is missed that way, but of the items that it overlaps in the very same words, only the least is sure to be
-    named.
+    every document that has it with all of them. Around such seeds, windows are matched by exact keys instead, and the
+    keys that are as frequent are resolved once for all documents that match the same ones. No result depends on it.
     """
 
     def __init__(
@@ -57,7 +57,7 @@ class Benchmark:
         seed_limit: int = 64,
     ) -> None:
         distinct = items.groupBy(F.col(text).cast("string").alias("text")).agg(F.min(item_id).alias("owner"))
-        self._seeds = seeds
+        self._seeds, self._seed_limit = seeds, seed_limit
         self._excerpts = _stored_excerpts(distinct, seeds)
         occurrences = materialize(_seeds(self._excerpts).groupBy("seed").count())
         self._crowded = occurrences.where(F.col("count") > seed_limit).select("seed")
@@ -70,8 +70,9 @@ class Benchmark:
         the code points ``start`` and ``end`` of the document. Null and empty texts overlap nothing, a null id is an id
         like any other, and rows that repeat both id and text count once.
         """
-        found = self._overlaps(docs, doc_id, text)
-        return found.select(F.col("document.id").alias(doc_id), *found.columns[1:])
+        own, common = self._overlaps(docs, doc_id, text)
+        found = common.overlaps(own) if common else own
+        return found.select(F.col("document.id").alias(doc_id), "item.item_id", *found.columns[2:])
 
     def flag(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
         """For every row its id, whether it is ``contaminated``, by how many ``items``, and its largest overlap.
@@ -79,8 +80,10 @@ class Benchmark:
         That overlap has the columns of :meth:`overlaps`, null if there is none. Ties go to the least ``item_id``.
         """
         details = ("item_id", "windows", "substitutions", "start", "end")
-        per_document = self._overlaps(docs, doc_id, text).groupBy("document")
-        found = per_document.agg(F.count("*").alias("items"), F.min(F.struct(-F.col("windows"), *details)).alias("top"))
+        own, common = self._overlaps(docs, doc_id, text)
+        leading = common.leading_overlaps(own) if common else own.withColumn("items", F.lit(1))
+        top = F.min(F.struct(-F.col("windows"), "item.item_id", *details[1:]))
+        found = leading.groupBy("document").agg(F.sum("items").alias("items"), top.alias("top"))
         flagged = docs.select(document_key(doc_id, text).alias("document")).join(materialize(found), "document", "left")
         return flagged.select(
             F.col("document.id").alias(doc_id),
@@ -92,38 +95,54 @@ class Benchmark:
     def drop_contaminated(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
         """The rows of ``docs`` that overlap no item."""
         key = unused_name(docs, "document")
+        matching, crowded_keys = self._matches(docs, doc_id, text)
+        found = matching.select(F.col("document").alias(key))
+        if crowded_keys:
+            found = found.union(crowded_keys[0].select("owner"))
         # Stored, so that Spark knows its size, and spares the texts a shuffle if it is small.
-        contaminated = materialize(self._overlaps(docs, doc_id, text).select(F.col("document").alias(key)).distinct())
-        return docs.join(contaminated, document_key(doc_id, text) == F.col(key), "left_anti")
+        return docs.join(materialize(found.distinct()), document_key(doc_id, text) == F.col(key), "left_anti")
+
+    def _overlaps(self, docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, CommonWindows | None]:
+        """The overlaps that were verified pair by pair, and the common windows, if any, which those do not count."""
+        matching, crowded_keys = self._matches(docs, doc_id, text)
+        common = CommonWindows(*crowded_keys, self._seeds) if crowded_keys else None
+        marked = common.mark(matching) if common else matching.withColumn("is_common", F.lit(False))
+        # In a struct, a null id joins like any other.
+        own = marked.groupBy("document", F.struct("item_id").alias("item")).agg(
+            F.count_if(~F.col("is_common")).alias("windows"),
+            F.min("substitutions").alias("substitutions"),
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+        )
+        return own, common
 
-    def _overlaps(self, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    def _matches(self, docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, list[DataFrame]]:
+        """The pairs of windows that match in the :meth:`_alignments`, and the crowded keys that those leave out."""
         texts = docs.select(document_key(doc_id, text).alias("owner"), F.col(text).cast("string").alias("text"))
         excerpts = _stored_excerpts(texts, self._seeds, self._filter)
-        alignments = materialize(self._alignments(excerpts).distinct())
+        alignments, crowded_keys = self._alignments(excerpts)
         items = self._excerpts.select("excerpt", "owner", "words").toDF("item_excerpt", "item_id", "item_words")
-        aligned = lookup_join(alignments, items, ["item_excerpt"]).join(excerpts, "excerpt")
+        aligned = lookup_join(materialize(alignments.distinct()), items, ["item_excerpt"]).join(excerpts, "excerpt")
         windows = aligned.select(
             F.col("owner").alias("document"), "item_id", "item_excerpt", F.inline(_windows(self._seeds))
         )
         # An item that is shorter than a window can lie in two excerpts of a document.
-        matching = windows.where(F.col("substitutions") <= F.col("allowed")).distinct()
-        return matching.groupBy("document", "item_id").agg(
-            F.count("*").alias("windows"),
-            F.min("substitutions").alias("substitutions"),
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-        )
+        return windows.where(F.col("substitutions") <= F.col("allowed")).distinct(), crowded_keys
 
-    def _alignments(self, excerpts: DataFrame) -> DataFrame:
-        """The pairs of ``excerpt`` and ``item_excerpt`` that are worth verifying, at a ``shift`` of so many words."""
+    def _alignments(self, excerpts: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+        """The pairs of ``excerpt`` and ``item_excerpt`` that are worth verifying, at a ``shift`` of so many words.
+
+        If some exact keys are too crowded to be paired, the documents' and the items' rows of those come second.
+        """
         if self._crowded.isEmpty():
-            return _sharing_a_seed(_seeds(excerpts), _seeds(self._excerpts))
+            return _sharing_a_seed(_seeds(excerpts), _seeds(self._excerpts)), []
         crowded = materialize(self._crowded)
         ordinary = _sharing_a_seed(_seeds(excerpts), _seeds(self._excerpts).join(crowded, "seed", "left_anti"))
-        ours, theirs = (materialize(_exact_keys(side, crowded, self._seeds)) for side in (excerpts, self._excerpts))
-        first = F.min(F.struct("owner", "start", "excerpt", "place"))
-        first_items = theirs.where("is_whole").groupBy("seed").agg(first.alias("first")).select("seed", "first.*")
-        return ordinary.union(_sharing_a_seed(ours, materialize(first_items)))
+        ours = materialize(_exact_keys(excerpts, crowded, self._seeds))
+        theirs = materialize(_exact_keys(self._excerpts, crowded, self._seeds).where("is_whole"))
+        frequent = materialize(theirs.groupBy("seed").count().where(F.col("count") > self._seed_limit).select("seed"))
+        rare = _sharing_a_seed(ours, materialize(theirs.join(frequent, "seed", "left_anti")))
+        return ordinary.union(rare), [materialize(lookup_join(side, frequent, ["seed"])) for side in (ours, theirs)]
 
 
 def _sharing_a_seed(ours: DataFrame, theirs: DataFrame) -> DataFrame:
@@ -146,7 +165,9 @@ def _exact_keys(excerpts: DataFrame, crowded: DataFrame, seeds: SpacedSeeds) ->
         "excerpt",
         "place",
         "owner",
+        "width",
         F.col("starts")[place].alias("start"),
+        F.col("ends")[place + width - 1].alias("end"),
         (width == F.least(F.lit(seeds.window), F.size("words"))).alias("is_whole"),
     )
 

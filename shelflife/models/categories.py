@@ -4,14 +4,14 @@ Most words of a listing are boilerplate, and small categories have too few produ
 complement form (Rennie et al., 2003) estimates each category from all the products outside it, and so is not misled: a
 word speaks for a category to the degree that it is rarer outside it than overall.
 
-The model is a table of such weights, and is applied by a join, so there is no limit to words or categories. A word has
-a weight worth the name only where a category holds a real share of it. That can be true of at most fifty categories,
-so no product is paired with all of them.
+The model is a table of such weights, and is applied by a join, so there is no limit to words or categories. Every
+weight counts. One likely category is scored first, and then only those that could reach its score, so boilerplate does
+not pair a product with all categories unless it could decide between them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflife.models import features
@@ -20,7 +20,6 @@ from shelflife.session import materialize
 
 # How many products outside any category are presumed to have each word.
 _SMOOTHING = 3
-_LEAST_WEIGHT = 0.02
 
 
 def predict_categories(products: DataFrame) -> DataFrame:
@@ -38,23 +37,62 @@ def predict_categories(products: DataFrame) -> DataFrame:
     training = described.where(F.col("split") == "train")
     commonest = training.groupBy("category").count().agg(F.min(F.struct(-F.col("count"), "category"))["category"])
 
-    terms, weights, keys = salted(
-        described.select("product_id", F.explode("terms").alias("term")), materialize(_weights(training)), ["term"]
-    )
-    scores = terms.join(weights, keys).groupBy("product_id", "category").agg(F.sum("weight").alias("score"))
+    weights, unseen = _weights(training)
+    terms = materialize(_known_terms(described, weights))
+    scores = _scores(_contenders(terms, weights, unseen), terms, weights, unseen)
     best = scores.groupBy("product_id").agg(F.min(F.struct(-F.col("score"), "category"))["category"].alias("best"))
     predicted = F.coalesce("best", F.lit(commonest.first()[0]).cast("string")).alias("predicted_category")
     return described.join(best, "product_id", "left").select("product_id", "split", "category", predicted)
 
 
-def _weights(training: DataFrame) -> DataFrame:
-    """The ``weight`` of a ``term`` for a ``category``, in millionths, so that the order of a sum cannot break a tie."""
+def _weights(training: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``weight`` of a ``term`` for each ``category`` that has it, and each category's for a term ``unseen`` in it.
+
+    Both are in millionths, so that the order of a sum cannot break a tie. The latter is never positive.
+    """
     counts = materialize(training.withColumn("term", F.explode("terms")).groupBy("term", "category").count())
     total = counts.agg(F.sum("count")).first()[0] or 0
-    joined = counts
-    for key in ("term", "category"):
-        joined = lookup_join(joined, materialize(counts.groupBy(key).agg(F.sum("count").alias(f"of_{key}"))), [key])
-    words_outside = 1 - F.col("of_category") / (total + _SMOOTHING)
+    words_outside = 1 - F.sum("count") / (total + _SMOOTHING)
+    unseen = materialize(counts.groupBy("category").agg((F.log(words_outside) * 1e6).cast("long").alias("unseen")))
+    of_terms = materialize(counts.groupBy("term").agg(F.sum("count").alias("of_term")))
+    joined = lookup_join(lookup_join(counts, of_terms, ["term"]), unseen, ["category"])
     term_outside = 1 - F.col("count") / (F.col("of_term") + _SMOOTHING)
-    weight = F.log(words_outside / term_outside)
-    return joined.where(weight >= _LEAST_WEIGHT).select("term", "category", (weight * 1e6).cast("long").alias("weight"))
+    weight = F.col("unseen") - (F.log(term_outside) * 1e6).cast("long")
+    return materialize(joined.select("term", "category", weight.alias("weight"))), unseen
+
+
+def _known_terms(described: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each product's terms that occur in training, with the ``most`` that each adds to a score, and its favourite."""
+    peaks = weights.groupBy("term").agg(
+        F.greatest(F.max("weight"), F.lit(0)).alias("most"),
+        F.min(F.struct(-F.col("weight"), "category"))["category"].alias("favourite"),
+    )
+    return lookup_join(described.select("product_id", F.explode("terms").alias("term")), materialize(peaks), ["term"])
+
+
+def _contenders(terms: DataFrame, weights: DataFrame, unseen: DataFrame) -> DataFrame:
+    """For each product with a word that says anything, every ``category`` that may have its highest score."""
+    likely = F.min(F.struct(-F.col("most"), "favourite"))["favourite"].alias("category")
+    guesses = terms.where(F.col("most") > 0).groupBy("product_id").agg(likely)
+    bars = materialize(_scores(guesses, terms, weights, unseen).select("product_id", F.col("score").alias("bar")))
+
+    # The weakest words, which even together stay below the bar, cannot bring in a category on their own.
+    of_product = Window.partitionBy("product_id")
+    is_weak = F.sum("most").over(of_product.orderBy("most", "term")) < F.col("bar")
+    ranked = terms.join(bars, "product_id").withColumn("is_weak", is_weak)
+    needed = F.col("bar") - F.sum(F.when(F.col("is_weak"), F.col("most")).otherwise(0)).over(of_product)
+    telling = ranked.withColumn("needed", needed).where(~F.col("is_weak")).select("product_id", "term", "needed")
+    telling, table, keys = salted(materialize(telling), weights, ["term"])
+    sums = telling.join(table, keys).groupBy("product_id", "category", "needed").agg(F.sum("weight").alias("sum"))
+    reaching = sums.where(F.col("sum") >= F.col("needed")).select("product_id", "category")
+
+    # A category that has none of a product's words cannot beat the one that loses least by an unseen word.
+    mildest = F.lit(unseen.agg(F.min(F.struct(-F.col("unseen"), "category"))["category"]).first()[0]).cast("string")
+    return reaching.union(bars.where(F.col("bar") <= 0).select("product_id", mildest)).distinct()
+
+
+def _scores(pairs: DataFrame, terms: DataFrame, weights: DataFrame, unseen: DataFrame) -> DataFrame:
+    """The ``score`` of each pair of a ``product_id`` and a ``category``, from all of the product's known terms."""
+    rows = lookup_join(materialize(pairs), unseen, ["category"]).join(terms.select("product_id", "term"), "product_id")
+    weighted = lookup_join(rows, weights, ["term", "category"], "left")
+    return weighted.groupBy("product_id", "category").agg(F.sum(F.coalesce("weight", "unseen")).alias("score"))

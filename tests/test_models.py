@@ -63,6 +63,32 @@ def test_thousands_of_categories_are_all_learned(spark):
     assert error <= 0.25 * baseline
 
 
+def test_categories_that_only_shared_words_tell_apart_are_learned(spark):
+    number = (F.col("id") / 5).cast("long")
+    products = spark.range(60 * 55 * 5).select(
+        F.col("id").alias("product_id"),
+        F.format_string("a brand%d type%d", number % 60, (number / 60).cast("long")).alias("title"),
+        F.format_string("category %d", number).alias("category"),
+    )
+    rows = table(predict_categories(project(products, schemas.STAGING)).where("split = 'test'"))
+    assert len(rows) == 60 * 55 and (rows.predicted_category == rows.category).all()
+
+
+def test_the_predicted_category_is_the_best_of_scoring_all(spark):
+    random = np.random.default_rng(3)
+    has = random.random((400, 30)) < np.geomspace(0.9, 0.01, 30)
+    labels, train = np.minimum(random.geometric(0.3, 400), 9) - 1, np.arange(400) % 5 != 0
+    counts = np.array([has[train & (labels == label)].sum(axis=0) for label in range(9)])
+    outside = 1 - counts.sum(axis=1, keepdims=True) / (counts.sum() + 3), 1 - counts / (counts.sum(axis=0) + 3)
+    weights = np.subtract(*(np.trunc(np.log(share) * 1e6) for share in outside)) * counts.any(axis=0)
+    says_anything = (has & (weights > 0).any(axis=0)).any(axis=1)
+    expected = np.where(says_anything, (has @ weights.T).argmax(axis=1), np.bincount(labels[train]).argmax())
+    titles = [" ".join(f"word{place}" for place in np.flatnonzero(row)) for row in has]
+    rows = [{"product_id": n, "title": title, "category": str(labels[n])} for n, title in enumerate(titles)]
+    found = predict_categories(frame(spark, rows, schemas.STAGING)).select("product_id", "predicted_category")
+    assert tuples(found) == list(enumerate(map(str, expected)))
+
+
 def test_repriced_products_get_the_higher_probability(spark, sample):
     rows = table(estimates.predict_price_change(spark, sample))
     assert rows.id.is_unique and rows.probability.between(0, 1).all()

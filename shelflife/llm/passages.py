@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -15,6 +16,7 @@ _LONGEST_WORD = 16
 _WORD_BITS = 6
 _REPEATS = 3
 FEATURES = len(Kind) ** 2 + _LONGEST_WORD + 2**_WORD_BITS + _REPEATS + 1
+_REPEATED_TRIPLES = FEATURES - 2
 
 
 @dataclass(frozen=True)
@@ -29,14 +31,21 @@ class Bags:
         """Each whole text, cut into equal passages of at most ``passage_chars``. A null or empty one is one passage.
 
         The features are the square roots of shares: of pairs of kinds of characters, of word lengths, of hashed words,
-        and of words that repeat; the last is how full the passage is. In a very long text, repeats are looked for
-        section by section.
+        and of words that repeat; the last is how full the passage is. A very long text is encoded section by section,
+        but its repeated triples are looked for in all of it.
         """
-        sections = [cls._of_strings(strings, passage_chars) for strings in in_sections(texts)]
-        return cls(np.vstack([bags.features for bags in sections]), sum(bags.sizes for bags in sections))
+        sections, hashes, word_counts = zip(
+            *(cls._of_strings(strings, passage_chars) for strings in _between_words(in_sections(texts))), strict=True
+        )
+        features = np.vstack([bags.features for bags in sections])
+        if len(sections) > 1:
+            shares = _repeated_triples(np.concatenate(hashes), np.concatenate(word_counts))
+            features[:, _REPEATED_TRIPLES] = np.sqrt(shares.astype(np.float32))
+        return cls(features, sum(bags.sizes for bags in sections))
 
     @classmethod
-    def _of_strings(cls, strings: list[str], passage_chars: int) -> Bags:
+    def _of_strings(cls, strings: list[str], passage_chars: int) -> tuple[Bags, np.ndarray, np.ndarray]:
+        """The bags, the hashes of their words, and how many of those each passage has."""
         characters = Characters.of(strings)
         words = Words.of(characters)
         sizes = np.maximum(-(-characters.lengths // passage_chars), 1)
@@ -47,7 +56,8 @@ class Bags:
         lengths = np.diff(firsts, append=len(pairs))
         of_pair = np.repeat(np.arange(len(firsts)), lengths)
         of_word = of_pair[words.starts - 1]
-        word_counts = np.maximum(np.bincount(of_word, minlength=len(firsts)), 1)[:, None]
+        in_passage = np.bincount(of_word, minlength=len(firsts))
+        word_counts = np.maximum(in_passage, 1)[:, None]
 
         def histogram(passages: np.ndarray, values: np.ndarray, width: int) -> np.ndarray:
             return np.bincount(passages * width + values, minlength=len(firsts) * width).reshape(-1, width)
@@ -59,7 +69,7 @@ class Bags:
             *(histogram(of_word[repeated], 0, 1) / word_counts for repeated in _repeats(words, of_word, owners)),
             (lengths[:, None] - 1) / passage_chars,
         ]
-        return cls(np.sqrt(np.hstack(shares, dtype=np.float32)), sizes)
+        return cls(np.sqrt(np.hstack(shares, dtype=np.float32)), sizes), words.hashes, in_passage
 
     @cached_property
     def starts(self) -> np.ndarray:
@@ -78,6 +88,26 @@ class Bags:
         return np.repeat(values, self.sizes, axis=0)
 
 
+def _between_words(sections: Iterator[list[str]]) -> Iterator[list[str]]:
+    """The same sections, but a word that reaches the end of one moves to the next, unless it is all that there is."""
+    strings = next(sections)
+    for (following,) in sections:
+        gaps = np.flatnonzero(Characters.of(strings).kinds[1:-1] > Kind.DIGIT.value)
+        cut = gaps[-1] + 1 if len(gaps) else len(strings[0])
+        yield [strings[0][:cut]]
+        strings = [strings[0][cut:] + following]
+    yield strings
+
+
+def _repeated_triples(hashes: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+    """For each passage of one text, the share of its words that end a triple that the text already had."""
+    triples = (hashes[:-2] * np.uint64(GOLDEN) + hashes[1:-1]) * np.uint64(GOLDEN) + hashes[2:]
+    repeated = np.ones(len(triples), bool)
+    repeated[np.unique(triples, return_index=True)[1]] = False
+    so_far = np.searchsorted(np.flatnonzero(repeated) + 2, np.cumsum(word_counts))
+    return np.diff(so_far, prepend=0) / np.maximum(word_counts, 1)
+
+
 def _repeats(words: Words, passages: np.ndarray, texts: np.ndarray) -> list[np.ndarray]:
     """The words that equal the one before, those that their passage had, and those that end a triple their text had."""
     places, hashes, of_text = np.arange(len(words.hashes)), words.hashes, texts[passages]

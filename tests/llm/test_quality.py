@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from shelflife.llm.attention import GatedAttention
+from shelflife.llm.batches import SECTION_CHARS
 from shelflife.llm.passages import Bags
 from shelflife.llm.quality import QualityModel
 from tests.llm.corpus import documents, prose, with_clashes
@@ -40,6 +41,14 @@ def test_a_text_has_the_same_passages_in_any_company():
     assert np.array_equal(together.features, np.vstack(alone))
 
 
+@pytest.mark.parametrize("count", [300, SECTION_CHARS // 10, SECTION_CHARS // 6])
+def test_a_text_that_is_pasted_twice_repeats_its_triples_at_any_length(count):
+    text = "".join(f"w{number:06} " for number in range(count))
+    shares = Bags.of(pa.array([text * 2]), 500).features[:, -2]
+    middle = len(shares) // 2
+    assert (shares[: middle - 1] == 0).all() and (shares[middle + 2 :] == 1).all()
+
+
 def test_attention_finds_the_one_bad_passage_from_document_labels(spark):
     random = Random(14)
     texts, spoiled = [], []

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.llm import queries
+from tests.llm.corpus import documents
 from tests.llm.test_simhash import fingerprint
 from tests.support import tuples
 
@@ -48,6 +49,21 @@ def test_secret_spans_are_counted_and_digested(spark, folder):
         assert digest == hashlib.sha256(base.encode()).hexdigest()
 
 
+def test_the_span_of_an_assignment_starts_at_its_name(spark, tmp_path):
+    # The passwords and keys are made up for the test.
+    cases = {
+        "😀 PassWord = 'hunter22'": (1, 0, 0, "assign:2:22"),
+        f"token:AKIA{'Z' * 16}": (1, 1, 0, "assign:0:26,access:6:26"),
+        f"{'0' * 23}apikey=zzzzzz": (1, 0, 1, "hex:0:24,assign:23:36"),
+        "password=short": (0, 0, 0, ""),
+    }
+    documents(spark, enumerate(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    assert tuples(queries.secret_spans(spark, str(tmp_path))) == [
+        (number, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for number, (*counts, spans) in enumerate(cases.values())
+    ]
+
+
 def test_shard_placement_describes_every_document(spark, folder, docs):
     placed = queries.shard_placement(spark, folder)
     expected = [(n, len(text.encode()) + 16, zlib.crc32(text.encode()), "key") for n, text, *_ in tuples(docs)]

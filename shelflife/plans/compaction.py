@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -46,7 +46,7 @@ def compact_days(
         wanted = math.ceil(sum(sizes) / target_bytes)
         if len(sizes) <= wanted:
             return Compaction(rows.count(), len(sizes), sum(sizes), len(sizes))
-        written = folders.replace_days(rows.coalesce(wanted), also=[day]).rows
+        written = replace(folders, only_day=day).replace_days(rows.coalesce(wanted), also=[day]).rows
         return Compaction(written, len(sizes), sum(sizes), len(data_file_sizes(spark, folders.location(day))))
 
     report = dict(zip(days, in_parallel(spark, compact, days), strict=True))

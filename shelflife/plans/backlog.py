@@ -47,6 +47,9 @@ class Backlog:
     source: DumpSource
     first_day: date = date.min
 
+    def __post_init__(self) -> None:
+        self.warehouse.prepare_for_daily_loads()
+
     def run(self, max_steps: int | None = None) -> list[Step]:
         """Do the steps that are due, all or the first ``max_steps``, and return them."""
         actions = {"upsert": self._upsert, "snapshot": self._snapshot, "ledger": self._enter, "splice": self._splice}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelflife.plans import marts
@@ -13,7 +14,7 @@ from shelflife.plans.late import take_in_late_days
 from shelflife.plans.staging import stage
 from tests import small_shop as shop
 from tests.small_shop import DAY_1, DAY_2, DAY_3, DAYS
-from tests.support import assert_same_rows, reopened, tuples
+from tests.support import assert_same_rows, failing, files_under, reopened, session_settings, shuffled_rows, tuples
 
 
 def run_backlog(warehouse, max_steps: int | None = None, **options) -> list[Step]:
@@ -35,6 +36,47 @@ def test_a_backlog_stopped_after_every_step_does_each_step_once(warehouse):
     assert_caught_up(warehouse)
 
 
+def lamps(count: int, price: float) -> list[tuple]:
+    return [(number, "Lamp", price, "home", "bright", 4.0, 1) for number in range(count)]
+
+
+def test_a_day_shuffles_neither_staging_nor_the_history(spark, warehouse):
+    shop.land(warehouse, {DAY_1: lamps(2000, 1.0), DAY_2: lamps(10, 2.0), DAY_3: lamps(10, 3.0)})
+    run_backlog(warehouse, max_steps=3)
+    last_stage = max(shuffled_rows(spark))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        run_backlog(reopened(warehouse))
+    assert sum(rows for number, rows in shuffled_rows(spark).items() if number > last_stage) < 500
+    assert tuples(warehouse.ledger.read())[-1] == (DAY_3, 10, 0, 0, 10, 2000, 2020)
+
+
+def test_a_snapshot_leaves_closed_versions_in_their_files_and_writes_few_sorted_ones(warehouse):
+    shop.land(warehouse, {DAY_1: lamps(200, 1.0), DAY_2: lamps(100, 2.0)})
+    run_backlog(warehouse)
+    history = warehouse.history
+    closed = set(history.read().inputFiles()) - set(history.read_open().inputFiles())
+    update_products(warehouse, "product_id % 3 = 0", {"price": 9.0})
+    assert marts.snapshot(warehouse, datetime(2024, 1, 31, 12)) == 67
+    assert closed and closed < set(history.read().inputFiles())
+    assert history.read().count() == history.read_by_name().count() == 367
+    # Each of the eight buckets has a file of kept versions and one of new ones.
+    assert len(history.read_open().inputFiles()) <= 16
+    for path in files_under(history.folder):
+        stored = pq.ParquetFile(path).read()["product_id"].to_pylist()
+        assert stored == sorted(stored)
+
+
+def test_a_failed_write_leaves_the_bucketed_tables_as_they_were(warehouse):
+    shop.land(warehouse, shop.DUMPS)
+    run_backlog(warehouse, max_steps=4)
+    staging, history = warehouse.staging, warehouse.history
+    for write, rows in ((staging.replace_aligned, staging.read()), (history.replace_open, history.read())):
+        with pytest.raises(Exception, match="planned failure"):
+            write(failing(rows), str(DAY_3))
+    assert len(run_backlog(reopened(warehouse))) == 5
+    assert_caught_up(warehouse)
+
+
 def test_a_staged_edit_reaches_the_history_and_a_day_without_changes_is_finished_too(warehouse):
     shop.land(warehouse, shop.DUMPS | {DAY_3: shop.DUMPS[DAY_2]})
     run_backlog(warehouse, max_steps=3)
